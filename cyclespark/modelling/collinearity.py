@@ -14,7 +14,7 @@ from fractions import Fraction
 from itertools import combinations_with_replacement
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclespark.modelling.solvers import TICKS_PER_UNIT
@@ -150,13 +150,17 @@ def feature_correlations(observations: DataFrame, settings: Settings = DEFAULTS)
             ),
         )
 
+    def above_lowest(column: str, keys: Sequence[str]) -> Column:
+        # Subtracting in decimals keeps the small moves of a large level, which a double would lose.
+        return (F.col(column) - F.min(column).over(Window.partitionBy(*keys))).cast("double")
+
     features = wide_panel(observations, codes, settings).withColumns(
-        {code.lower(): F.col(code.lower()).cast("double") for code in codes}
+        {code.lower(): above_lowest(code.lower(), ECONOMY) for code in codes}
     )
     return (
         monthly_panel(observations, settings)
         .where(F.col("value").isNotNull())
-        .withColumn("value", F.col("value").cast("double"))
+        .withColumn("value", above_lowest("value", SERIES))
         .join(features, MONTH_KEY)
         .groupBy(*SERIES)
         .agg(F.array(*map(against, codes)).alias("pairs"))

@@ -174,6 +174,7 @@ def load_report(
         .join(requested.select(*history).distinct(), history, "full")
         .join(known.withColumn("is_known", F.lit(True)), history, "left")
         .join(clashes, history, "left")
+        .withColumn("fault", F.when(F.isnull("rows_landed"), "empty").otherwise(F.col("fault")))
         .fillna(0, ["rows_landed", "rows_skipped"])
         .withColumns({"rows_loaded": loaded, "status": status})
         .drop("fault", "clash", "is_known")

@@ -11,6 +11,7 @@ from cyclespark.plans.workspace import SNAPSHOT_SETTINGS
 from cyclespark.schemas import ECONOMY
 from cyclespark.settings import Settings
 from cyclespark.sources.folders import scratch_folder
+from cyclespark.sources.formats import PARQUET
 from cyclespark.sources.snapshot import Snapshot
 
 
@@ -101,6 +102,5 @@ def event_study_by_group(
     study = event_studies.by_group(event_studies.indicator_study(grouped, events, settings), groups)
 
     path = (scratch_folder(spark, "event-study") / "by_group").path
-    study.write.partitionBy("group_name").parquet(path)
-    published = spark.read.schema(study.schema).parquet(path).select(study.columns)
+    published = PARQUET.write_split(study, path, by="group_name")
     return published if group is None else published.where(F.col("group_name") == group)

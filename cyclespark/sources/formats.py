@@ -28,6 +28,15 @@ class FileFormat:
         """Add the rows to a folder, as new files."""
         rows.write.format(self.name).options(**self.write_options).mode("append").save(path)
 
+    def write_split(self, rows: DataFrame, path: str, by: str) -> DataFrame:
+        """Write one subfolder per value of a text column that is never null, and read all back.
+
+        A filter on that column then opens the files of one subfolder only.
+        """
+        rows.write.format(self.name).options(**self.write_options).partitionBy(by).save(path)
+        # Spark gives the empty text the same subfolder as null.
+        return self.read(rows.sparkSession, rows.schema, path).fillna("", [by]).select(rows.columns)
+
 
 PARQUET = FileFormat("parquet")
 
