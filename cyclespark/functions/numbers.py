@@ -30,6 +30,11 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def single_bit(position: Column) -> Column:
+    """A bigint with only the bit at this position, from 0 to 63, set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+
 def sigmoid(log_odds: Column) -> Column:
     """The probability that belongs to these log-odds."""
     return 1 / (1 + F.exp(-log_odds))

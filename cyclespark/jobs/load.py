@@ -37,7 +37,8 @@ def create_warehouse(warehouse: Warehouse, snapshot: Snapshot) -> None:
 
     Each table is filled in one step, so the job can be repeated after a stop at any point.
     """
-    warehouse.declare()
+    if warehouse.namespace:
+        warehouse.declare()
     fills = [
         partial(warehouse.tables[name].replace, snapshot.read(name))
         for name in LOADED_TABLES

@@ -15,7 +15,7 @@ from cyclespark.operators import panels
 from cyclespark.schemas import ECONOMY
 from cyclespark.settings import DEFAULTS, Settings
 from cyclespark.sources.folders import Folder
-from cyclespark.sources.formats import CSV
+from cyclespark.sources.formats import CSV, PARQUET, FileFormat
 from cyclespark.sources.tables import Table
 from cyclespark.sources.warehouse import Warehouse
 
@@ -28,17 +28,20 @@ SCORE_SCHEMA = "economy_id bigint, obs_date date, predicted_probability double"
 class RiskStore:
     """The saved stages of the risk model. Each method makes one from those before and replaces it.
 
-    What analysts open by hand is CSV with a header; the rest is Parquet.
+    ``stage_format`` is the format of the panel, the labels and the model input. CSV suits those
+    who open them by hand; Parquet lets later stages skip the series that they do not need.
     """
 
-    def __init__(self, folder: Folder, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, folder: Folder, settings: Settings = DEFAULTS, stage_format: FileFormat = PARQUET
+    ) -> None:
         self.settings = settings
-        self.panel = Table(folder / "panel", PANEL_SCHEMA, file_format=CSV)
-        self.labels = Table(folder / "labels", LABEL_SCHEMA, file_format=CSV)
-        self.screening = Table(folder / "screening", screening.RESULT_SCHEMA, file_format=CSV)
+        self.panel = Table(folder / "panel", PANEL_SCHEMA, file_format=stage_format)
+        self.labels = Table(folder / "labels", LABEL_SCHEMA, file_format=stage_format)
         self.model_input = Table(
-            folder / "model_input", inputs.input_schema(settings), file_format=CSV
+            folder / "model_input", inputs.input_schema(settings), file_format=stage_format
         )
+        self.screening = Table(folder / "screening", screening.RESULT_SCHEMA, file_format=CSV)
         self.models = Table(folder / "models", logistic.MODEL_SCHEMA)
         self.unfitted = Table(folder / "unfitted", UNFITTED_SCHEMA)
         self.scores = Table(folder / "scores", SCORE_SCHEMA)
@@ -117,7 +120,7 @@ def refresh_risk(
     stages = {
         "merge": lambda: merge_observations(warehouse, updates, run),
         "panel": lambda: store.save_panel(observations.read()),
-        "labels": lambda: store.save_labels(labels.forward_targets(observations.read(), settings)),
+        "labels": lambda: store.save_labels(labels.forward_targets(store.panel.read(), settings)),
         "model_input": store.save_model_input,
         "train": lambda: store.train(economies=warehouse.indicators.read()),
         "publish": lambda: store.publish(warehouse.probabilities),

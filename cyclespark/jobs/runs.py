@@ -11,8 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cyclespark.sources.exports import export
 from cyclespark.sources.folders import Folder
-from cyclespark.sources.formats import PARQUET
 
 logger = logging.getLogger(__name__)
 
@@ -37,12 +37,7 @@ class Run:
     def keep(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         """The run's Parquet table of this name, which is made and written only the first time."""
         target = self.folder / name
-        if target.exists():
-            return self.read(name)
-        rows, pending = make(), self.folder.temporary("pending")
-        PARQUET.write(rows, pending.path)
-        pending.move_to(target)
-        return PARQUET.read(self.spark, rows.schema, target.path)
+        return self.read(name) if target.exists() else export(make(), target)
 
     def read(self, name: str) -> DataFrame:
         """A table that this run has kept."""

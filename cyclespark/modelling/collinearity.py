@@ -137,30 +137,35 @@ def feature_correlations(observations: DataFrame, settings: Settings = DEFAULTS)
     """
     codes = settings.series_behind(settings.features)
 
+    def from_last(column: str, keys: Sequence[str]) -> Column:
+        # Every pair shares the calendar's last month. Measured from there, in decimals, a constant
+        # is exactly 0 and the small moves of a large level survive as doubles.
+        last = F.first(column).over(Window.partitionBy(*keys).orderBy(F.desc("obs_date")))
+        return (F.col(column) - last).cast("double")
+
     def against(code: str) -> Column:
         other = F.col(code.lower())
         own = F.when(other.isNotNull(), F.col("value"))
-        both_vary = (F.min(own) < F.max(own)) & (F.min(other) < F.max(other))
-        pearson = F.covar_pop(own, other) / F.sqrt(F.var_pop(own) * F.var_pop(other))
+        months = F.count(other)
+
+        def co_moment(left: Column, right: Column) -> Column:
+            return F.sum(left * right) - F.sum(left) * F.sum(right) / months
+
+        spread = F.sqrt(co_moment(own, own) * co_moment(other, other))
+        pearson = F.greatest(F.least(co_moment(own, other) / spread, F.lit(1.0)), F.lit(-1.0))
         return F.struct(
             F.lit(code).alias("feature"),
-            F.count(own).alias("months"),
-            F.when(both_vary, F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0))).alias(
-                "correlation"
-            ),
+            months.alias("months"),
+            F.when(months > 0, F.when(spread > 0, pearson)).alias("correlation"),
         )
 
-    def above_lowest(column: str, keys: Sequence[str]) -> Column:
-        # Subtracting in decimals keeps the small moves of a large level, which a double would lose.
-        return (F.col(column) - F.min(column).over(Window.partitionBy(*keys))).cast("double")
-
     features = wide_panel(observations, codes, settings).withColumns(
-        {code.lower(): above_lowest(code.lower(), ECONOMY) for code in codes}
+        {code.lower(): from_last(code.lower(), ECONOMY) for code in codes}
     )
     return (
         monthly_panel(observations, settings)
         .where(F.col("value").isNotNull())
-        .withColumn("value", above_lowest("value", SERIES))
+        .withColumn("value", from_last("value", SERIES))
         .join(features, MONTH_KEY)
         .groupBy(*SERIES)
         .agg(F.array(*map(against, codes)).alias("pairs"))

@@ -26,9 +26,10 @@ def feature_value(feature: str, settings: Settings) -> Column:
     return F.col(feature.lower()).cast("double").alias(feature.lower())
 
 
-def input_series(settings: Settings) -> list[str]:
-    """The series codes from which the model input is made."""
-    return [*settings.series_behind(settings.candidates), settings.trigger]
+def input_months(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The wide panel of the series from which the model input is made."""
+    codes = [*settings.series_behind(settings.candidates), settings.trigger]
+    return wide_panel(observations, codes, settings)
 
 
 def input_schema(settings: Settings) -> str:
@@ -45,17 +46,21 @@ def _complete_rows(months: DataFrame, settings: Settings, *extra: str) -> DataFr
     return months.select(*MONTH_KEY, *extra, *features, "target").dropna()
 
 
-def model_input(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The model input, straight from the observations."""
-    months = wide_panel(observations, input_series(settings), settings)
+def label_months(months: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The model input from :func:`input_months`."""
     target = fires_within(warning_flag(settings), settings.horizon)
     return _complete_rows(months.withColumn("target", target), settings)
 
 
+def model_input(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The model input, straight from the observations."""
+    return label_months(input_months(observations, settings), settings)
+
+
 def model_input_by_horizon(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The model input of every ``horizon``, from a single panel."""
     flag = warning_flag(settings)
-    months = wide_panel(observations, input_series(settings), settings).withColumns(
+    months = input_months(observations, settings).withColumns(
         {target_name(horizon): fires_within(flag, horizon) for horizon in settings.horizons}
     )
     targets = [

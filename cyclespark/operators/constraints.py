@@ -38,28 +38,25 @@ class Constraints:
 def violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
     """Every row once for each ``rule`` that it breaks, repeats included."""
     key = list(constraints.key)
-    taken = constraints.stored.select(*key, F.lit(True).alias("is_stored")).distinct()
-    key_rules = {"duplicate_key": F.col("count") > 1, "stored_key": F.col("is_stored")}
+    taken = constraints.stored.select(*key, F.lit(True).alias("stored_key")).distinct()
     # The offending keys are written down, so that the join back to the rows can be a broadcast
     # when they are few, and can be split when one of them is very frequent.
     bad_keys = materialize(
-        rows.dropna(subset=key)
-        .groupBy(*key)
-        .count()
+        rows.groupBy(*key)
+        .agg((F.count("*") > 1).alias("duplicate_key"))
         .join(taken, key, "left")
-        .transform(_breaking, key_rules)
-        .select(*key, "rule"),
+        .where("duplicate_key OR stored_key"),
         "bad-keys",
     )
-    found = [_breaking(rows, constraints.row_rules), rows.join(bad_keys, key)]
+    marked = rows.withColumns(dict(constraints.row_rules)).join(bad_keys, key, "left")
     if constraints.parents is not None:
-        orphans = rows.join(constraints.parents, constraints.parents.columns, "left_anti")
-        found.append(orphans.withColumn("rule", F.lit("foreign_key")))
-    return stack(found)
-
-
-def _breaking(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    return rows.where(any_of(rules.values())).withColumn("rule", F.explode(names_where(rules)))
+        parents = constraints.parents.distinct().withColumn("has_parent", F.lit(True))
+        marked = marked.join(materialize(parents, "parents"), constraints.parents.columns, "left")
+        marked = marked.withColumn("foreign_key", F.isnull("has_parent"))
+    broken = {rule: F.col(rule) for rule in constraints.rules}
+    return marked.where(any_of(broken.values())).select(
+        *rows.columns, F.explode(names_where(broken)).alias("rule")
+    )
 
 
 def count_violations(rows: DataFrame, violations: DataFrame, rules: Sequence[str]) -> DataFrame:

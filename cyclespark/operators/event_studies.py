@@ -40,7 +40,9 @@ def around_events(
     linked = rows.withColumns(
         {"prior_date": F.lag(date).over(in_time), "prior_value": F.lag(value).over(in_time)}
     )
-    windows = linked.join(events, list(on)).where(F.abs(F.datediff(day, event_day)) <= days)
+    # The rows are sorted by key already, and compress so well that Spark might broadcast them.
+    pairs = linked.join(events.hint("merge"), list(on))
+    windows = pairs.where(F.abs(F.datediff(day, event_day)) <= days)
 
     candidate_date = F.when(day <= event_day, day).when(
         F.col("prior_date") <= event_day, F.col("prior_date")

@@ -1,10 +1,10 @@
-"""First rows, last rows and running totals."""
+"""Newest rows, presentation order and running totals."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclespark.sources.folders import materialize
@@ -20,6 +20,15 @@ def most_recent(rows: DataFrame, keys: Sequence[str], date: str = "obs_date") ->
     return newest.select(rows.columns)
 
 
+def presented(rows: DataFrame, groups: Sequence[str], *within: Column | str) -> DataFrame:
+    """All rows in order of ``groups``, which must be bounded in size, and ``within`` each group.
+
+    A global sort first samples its input to find even ranges, and would compute it twice for
+    that. After a shuffle, the sample only reads the shuffle's files.
+    """
+    return rows.repartition(*groups).orderBy(*groups, *within)
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]
 ) -> DataFrame:

@@ -110,8 +110,7 @@ def latest_vs_history(observations: DataFrame, episodes: DataFrame) -> DataFrame
     tagged = tag_regime(readings, hand_out(series_of(observations), episodes), SERIES)
 
     def mean_in(state: int) -> Column:
-        value = F.when(F.col("state") == state, F.col("value"))
-        return F.try_divide(F.sum(value).cast("double"), F.count(value))
+        return F.avg(F.when(F.col("state") == state, F.col("value").cast("double")))
 
     return (
         tagged.withColumn("latest", F.max_by("value", "obs_date").over(Window.partitionBy(*SERIES)))

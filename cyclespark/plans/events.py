@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclespark.operators import event_studies, sketches
+from cyclespark.operators.ordering import presented
 from cyclespark.operators.regimes import recession_starts
 from cyclespark.plans.workspace import SNAPSHOT_SETTINGS
 from cyclespark.schemas import ECONOMY
 from cyclespark.settings import Settings
+from cyclespark.sources.exports import export_split
 from cyclespark.sources.folders import scratch_folder
-from cyclespark.sources.formats import PARQUET
 from cyclespark.sources.snapshot import Snapshot
 
 
@@ -26,7 +27,7 @@ def market_event_study(
     """Every ticker's closes a year before and after each recession start, rebased to 100."""
     data = Snapshot(spark, data_dir)
     study = _market_study(data, data.tickers, settings)
-    return study.orderBy(*ECONOMY, "episode_number", "ticker", "trade_date")
+    return presented(study, [*ECONOMY, "episode_number", "ticker"], "trade_date")
 
 
 def event_overlay(
@@ -69,7 +70,7 @@ def indicator_event_study(
     observations = Snapshot(spark, data_dir).observations
     events = recession_starts(observations, settings)
     study = event_studies.indicator_study(observations, events, settings)
-    return study.orderBy(*ECONOMY, "episode_number", "indicator_id", "obs_date")
+    return presented(study, [*ECONOMY, "episode_number", "indicator_id"], "obs_date")
 
 
 def indicator_event_difference(
@@ -101,6 +102,5 @@ def event_study_by_group(
     events = recession_starts(data.observations, settings)
     study = event_studies.by_group(event_studies.indicator_study(grouped, events, settings), groups)
 
-    path = (scratch_folder(spark, "event-study") / "by_group").path
-    published = PARQUET.write_split(study, path, by="group_name")
+    published = export_split(study, scratch_folder(spark, "event-study") / "study", "group_name")
     return published if group is None else published.where(F.col("group_name") == group)

@@ -13,6 +13,7 @@ from cyclespark.plans.workspace import SNAPSHOT_SETTINGS, Workspace
 from cyclespark.schemas import ECONOMY, SERIES
 from cyclespark.settings import INVERSION_FLAG, Settings
 from cyclespark.sources.folders import materialize
+from cyclespark.sources.formats import CSV
 from cyclespark.sources.snapshot import Snapshot
 
 
@@ -21,7 +22,7 @@ def monthly_panel(
 ) -> DataFrame:
     """Save all series, aligned on month ends and carried forward, and read the panel back."""
     workspace = Workspace(spark, data_dir)
-    return workspace.risk_store(settings).save_panel(workspace.snapshot.observations)
+    return workspace.risk_store(settings, CSV).save_panel(workspace.snapshot.observations)
 
 
 def forward_targets(
@@ -32,7 +33,7 @@ def forward_targets(
     targets = materialize(
         labels.forward_targets(workspace.snapshot.observations, settings), "targets"
     )
-    workspace.risk_store(settings).save_labels(targets)
+    workspace.risk_store(settings, CSV).save_labels(targets)
     return targets
 
 
@@ -49,7 +50,7 @@ def screen_indicators(
 ) -> DataFrame:
     """Screen every candidate series at every horizon; saves the results, panel and labels."""
     workspace = Workspace(spark, data_dir)
-    observations, store = workspace.snapshot.observations, workspace.risk_store(settings)
+    observations, store = workspace.snapshot.observations, workspace.risk_store(settings, CSV)
     steps = [
         partial(store.save_screening, screening.screen(observations, settings)),
         partial(store.save_panel, observations),
@@ -99,7 +100,7 @@ def model_input(
 ) -> DataFrame:
     """Save the candidates' panel and the labels, and from those files the model's training table."""
     workspace = Workspace(spark, data_dir)
-    observations, store = workspace.snapshot.observations, workspace.risk_store(settings)
+    observations, store = workspace.snapshot.observations, workspace.risk_store(settings, CSV)
     steps = [
         partial(store.save_panel, observations, settings.series_behind(settings.candidates)),
         partial(store.save_labels, labels.forward_targets(observations, settings)),

@@ -14,6 +14,7 @@ from cyclespark.operators.ordering import most_recent
 from cyclespark.plans.workspace import SNAPSHOT_SETTINGS, Workspace
 from cyclespark.schemas import ECONOMY, MONTH_KEY
 from cyclespark.settings import Settings
+from cyclespark.sources.folders import materialize
 from cyclespark.sources.snapshot import Snapshot
 
 
@@ -21,12 +22,12 @@ def _model_input(spark: SparkSession, data_dir: str, settings: Settings) -> Data
     return inputs.model_input(Snapshot(spark, data_dir).observations, settings)
 
 
-def _feature_months(observations: DataFrame, settings: Settings) -> DataFrame:
-    return panels.wide_panel(observations, settings.series_behind(settings.features), settings)
-
-
-def _models(observations: DataFrame, settings: Settings) -> DataFrame:
-    return logistic.train(inputs.model_input(observations, settings), settings)
+def _months_and_models(observations: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The features' wide panel and the models trained on it, from one scan of the observations."""
+    months = materialize(inputs.input_months(observations, settings), "input-months")
+    readings = inputs.columns_of(settings.series_behind(settings.features))
+    models = logistic.train(inputs.label_months(months, settings), settings)
+    return months.select(*MONTH_KEY, *readings), models
 
 
 def train_recession_model(
@@ -131,9 +132,10 @@ def publish_probabilities(
     workspace = Workspace(spark, data_dir)
     observations, store = workspace.snapshot.observations, workspace.risk_store(settings)
     warehouse = workspace.empty_warehouse()
+    models = logistic.train(inputs.model_input(observations, settings), settings)
     steps = [
         partial(store.save_panel, observations, settings.series_behind(settings.features)),
-        partial(store.models.replace, _models(observations, settings)),
+        partial(store.models.replace, models),
         warehouse.declare,
     ]
     side_by_side(spark, steps)
@@ -146,9 +148,8 @@ def probabilities_with_regime(
 ) -> DataFrame:
     """Each economy's probability history, laid over its actual episodes."""
     observations = Snapshot(spark, data_dir).observations
-    history = logistic.predict(
-        _feature_months(observations, settings), _models(observations, settings), settings
-    ).select(*MONTH_KEY, "predicted_probability")
+    months, models = _months_and_models(observations, settings)
+    history = logistic.predict(months, models, settings).select(*MONTH_KEY, "predicted_probability")
     return regimes.tag_regime(history, regimes.episodes(observations, settings), ECONOMY)
 
 
@@ -156,11 +157,9 @@ def current_risk(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
 ) -> DataFrame:
     """Each economy's latest probability, with the readings behind it."""
-    observations = Snapshot(spark, data_dir).observations
-    latest = most_recent(_feature_months(observations, settings), ECONOMY)
-    readings = [column for column in latest.columns if column not in MONTH_KEY]
-    scored = logistic.predict(latest, _models(observations, settings), settings)
-    return scored.select(*MONTH_KEY, "predicted_probability", *readings)
+    months, models = _months_and_models(Snapshot(spark, data_dir).observations, settings)
+    latest = logistic.predict(most_recent(months, ECONOMY), models, settings)
+    return latest.select(*MONTH_KEY, "predicted_probability", *months.drop(*MONTH_KEY).columns)
 
 
 def refresh_risk_end_to_end(

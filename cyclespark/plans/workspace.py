@@ -12,6 +12,7 @@ from cyclespark.jobs.risk import RiskStore
 from cyclespark.jobs.runs import Run, side_by_side
 from cyclespark.settings import Settings
 from cyclespark.sources.folders import scratch_folder
+from cyclespark.sources.formats import PARQUET, FileFormat
 from cyclespark.sources.landing import Landing
 from cyclespark.sources.snapshot import Snapshot
 from cyclespark.sources.warehouse import Warehouse
@@ -53,9 +54,9 @@ class Workspace:
         """A run that knows nothing of earlier ones."""
         return Run(self.spark, (self.folder / f"run-{uuid.uuid4().hex}").path)
 
-    def risk_store(self, settings: Settings) -> RiskStore:
+    def risk_store(self, settings: Settings, stage_format: FileFormat = PARQUET) -> RiskStore:
         """The place for the saved stages of the risk model."""
-        return RiskStore(self.folder / "risk", settings)
+        return RiskStore(self.folder / "risk", settings, stage_format)
 
     @property
     def _namespace(self) -> str:

@@ -26,6 +26,12 @@ class Folder:
         """The last part of the path."""
         return self.path.rstrip("/").rsplit("/", 1)[-1]
 
+    @property
+    def parent(self) -> Folder:
+        """The folder that holds this one."""
+        system, path = self._hadoop()
+        return Folder(self.spark, system.makeQualified(path).getParent().toString())
+
     @property
     def uri(self) -> str:
         """The absolute path with its scheme."""

@@ -24,18 +24,10 @@ class FileFormat:
         reader = spark.read.format(self.name).schema(schema).options(**self.read_options)
         return reader.load(list(paths))
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Add the rows to a folder, as new files."""
-        rows.write.format(self.name).options(**self.write_options).mode("append").save(path)
-
-    def write_split(self, rows: DataFrame, path: str, by: str) -> DataFrame:
-        """Write one subfolder per value of a text column that is never null, and read all back.
-
-        A filter on that column then opens the files of one subfolder only.
-        """
-        rows.write.format(self.name).options(**self.write_options).partitionBy(by).save(path)
-        # Spark gives the empty text the same subfolder as null.
-        return self.read(rows.sparkSession, rows.schema, path).fillna("", [by]).select(rows.columns)
+    def write(self, rows: DataFrame, path: str, split_by: str | None = None) -> None:
+        """Add the rows to a folder as new files, optionally in a subfolder per value of a column."""
+        writer = rows.write.format(self.name).options(**self.write_options)
+        writer.save(path, mode="append", partitionBy=split_by)
 
 
 PARQUET = FileFormat("parquet")
@@ -47,7 +39,14 @@ JSON = FileFormat(
 # A header line, doubled quotes, and an empty cell for null. Spaces and line breaks are kept.
 CSV = FileFormat(
     "csv",
-    read_options={"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"},
+    read_options={
+        "header": "true",
+        "enforceSchema": "false",
+        "escape": '"',
+        "multiLine": "true",
+        "preferDate": "false",
+        "mode": "FAILFAST",
+    },
     write_options={
         "header": "true",
         "escape": '"',

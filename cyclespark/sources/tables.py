@@ -3,8 +3,8 @@
 Every write goes to a new folder, which is renamed into place once it is complete::
 
     <table>/00001/rows/00001             the rows of version 1, as written by replace()
-    <table>/00001/rows/00002-<label>     an appended batch
-    <table>/00001/changes/00003          upserted and removed keys, applied when reading
+    <table>/00001/rows/00002.<label>     an appended batch
+    <table>/00001/changes/00003          inserted, updated and removed rows, applied when reading
     <table>/00002/...                    the next replace() or compact(), which supersedes it
 
 Nothing is rewritten in place or deleted, so a DataFrame keeps its answer while the table moves
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cyclespark.operators.changes import ACTION, INSERTED, KEPT, REMOVED, UPDATED
-from cyclespark.operators.selection import conform
+from cyclespark.operators.selection import conform, stack
 from cyclespark.sources.folders import Folder
 from cyclespark.sources.formats import PARQUET, FileFormat
 
@@ -76,15 +76,17 @@ class Table:
         """The table's rows, each with the last ``action`` on it since the table was compacted."""
         version = self._version()
         rows = self._scan(self._row_folders(version), self.schema).withColumn(ACTION, F.lit(KEPT))
-        change_folders = version.glob("changes/*")
-        if not change_folders:
+        writes = version.glob("changes/*")
+        if not writes:
             return rows
-        changes = latest = self._scan(change_folders, self._change_schema)
-        if len(change_folders) > 1:
+        latest = self._scan_changes(writes, INSERTED, UPDATED, REMOVED)
+        if len(writes) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_WRITE_NUMBER))
-            latest = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        untouched = rows.join(changes, self.key, "left_anti").select(rows.columns)
-        return untouched.union(latest.where(F.col(ACTION) != REMOVED).select(rows.columns))
+            latest = latest.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        # Most changes insert, and hide no row. Spark sees the size of the others in their files.
+        untouched = rows.join(self._scan_changes(writes, UPDATED, REMOVED), self.key, "left_anti")
+        current = stack([untouched, latest.where(F.col(ACTION) != REMOVED)])
+        return current.select(rows.columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, in one step, and return them as written."""
@@ -100,23 +102,27 @@ class Table:
         The label names the batch. If one with that label is in the table already, nothing is
         written and the earlier batch is returned, so a job can safely be run again.
         """
-        earlier = self.folder.glob(f"[0-9]*/*/[0-9]*-{label}")
-        if earlier:
+        if earlier := self.folder.glob(f"[0-9]*/rows/[0-9]*.{label}"):
             return self._scan(earlier, self.schema)
-        if self._version().glob("changes/*"):
+        if earlier := self.folder.glob(f"[0-9]*/changes/[0-9]*.{label}/{ACTION}={INSERTED}"):
+            return self._scan(earlier, self.schema)
+        version = self._version()
+        if version.glob("changes/*"):
             # Among the plain rows, the batch would be hidden by an earlier removal of its keys.
-            inserted = self._write_changes(rows.withColumn(ACTION, F.lit(INSERTED)), f"-{label}")
+            inserted = self._write_changes(rows.withColumn(ACTION, F.lit(INSERTED)), f".{label}")
             return inserted.drop(ACTION)
-        version = self._version()
-        target = version / "rows" / f"{self._next_write(version):05d}-{label}"
-        self._commit(self._write_pending(rows, self.schema), target)
+        pending = self.folder.temporary("pending")
+        self._format.write(conform(rows, self.schema), pending.path)
+        target = version / "rows" / f"{self._next_write(version):05d}.{label}"
+        self._commit(pending, target)
         return self._scan([target], self.schema)
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Insert or replace one row per key, all or nothing, and return the changes as written.
 
-        Rows whose optional ``action`` column says ``removed`` take their key out of the table.
-        Only the changes are written, so the cost does not grow with the table.
+        The rows may bring the ``action`` that ``changes.compare`` gave them; those ``removed``
+        take their key out of the table. Only the changes are written, so the cost does not grow
+        with the table.
         """
         if ACTION not in changes.columns:
             changes = changes.withColumn(ACTION, F.lit(UPDATED))
@@ -141,15 +147,15 @@ class Table:
             raise ValueError(f"{self.folder.name} has no key to match changes by")
         version = self._version()
         number = self._next_write(version)
-        written = self._write_pending(
-            changes.withColumn(_WRITE_NUMBER, F.lit(number)), self._change_schema
-        )
-        if not self._scan([written], self._change_schema).isEmpty():
+        numbered = changes.withColumn(_WRITE_NUMBER, F.lit(number))
+        written = self.folder.temporary("pending")
+        self._format.write(conform(numbered, self._change_schema), written.path, split_by=ACTION)
+        if written.glob(f"{ACTION}=*"):
             target = version / "changes" / f"{number:05d}{suffix}"
             self._commit(written, target)
             written = target
             self._compact_if_due()
-        return self._scan([written], self._change_schema).drop(_WRITE_NUMBER)
+        return self._scan_changes([written], INSERTED, UPDATED, REMOVED).drop(_WRITE_NUMBER)
 
     def _compact_if_due(self) -> None:
         version = self._version()
@@ -159,11 +165,6 @@ class Table:
         if (version / "changes").size() >= COMPACT_AT_SHARE * row_bytes:
             self.compact()
 
-    def _write_pending(self, rows: DataFrame, schema: StructType) -> Folder:
-        pending = self.folder.temporary("pending")
-        self._format.write(conform(rows, schema), pending.path)
-        return pending
-
     def _commit(self, pending: Folder, target: Folder) -> None:
         pending.move_to(target)
         if self._on_write:
@@ -184,6 +185,13 @@ class Table:
     def _next_write(version: Folder) -> int:
         return len(version.glob("*/[0-9]*")) + 1
 
+    def _scan_changes(self, writes: Sequence[Folder], *actions: str) -> DataFrame:
+        def scan(action: str) -> DataFrame:
+            folders = [found for write in writes for found in write.glob(f"{ACTION}={action}")]
+            return self._scan(folders, self._change_schema).withColumn(ACTION, F.lit(action))
+
+        return stack(map(scan, actions))
+
     def _scan(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
         spark = self.folder.spark
         if not folders:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from cyclespark import schemas
+from cyclespark.sources.exports import export
 from cyclespark.sources.folders import Folder
 from cyclespark.sources.snapshot import Snapshot
 from cyclespark.sources.tables import Table
@@ -76,6 +77,11 @@ class Warehouse:
         for table in self.tables.values():
             self._publish(table)
 
+    def export(self, snapshot: Snapshot) -> None:
+        """Write all five tables into a snapshot that does not hold them yet."""
+        for name, table in self.tables.items():
+            export(table.read(), snapshot.location(name))
+
     def sql_name(self, name: str) -> str:
         """The name under which SQL finds one of this warehouse's tables or views."""
         return f"{self.namespace}.{name}"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cyclespark import schemas
+from cyclespark.functions.numbers import single_bit
 from cyclespark.operators.joins import series_directory
 from cyclespark.operators.vintages import newest_releases, release
 from cyclespark.schemas import OBSERVATION_KEY, SERIES
@@ -91,7 +92,7 @@ class MonthlyValues(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         # One bit per day of the month counts distinct dates exactly, in state of a fixed size.
-        day = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("obs_date"))
+        day = single_bit(F.dayofmonth("obs_date"))
         months = (
             stream.where(F.col("value").isNotNull())
             .groupBy(*SERIES, F.last_day("obs_date").alias("month_end"))

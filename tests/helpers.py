@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -98,12 +97,6 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def queries_of(module) -> list:
-    """The public functions that a module of ``plans`` defines."""
-    functions = inspect.getmembers(module, inspect.isfunction)
-    return [f for name, f in functions if f.__module__ == module.__name__ and name[0] != "_"]
-
-
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of its columns, as sorted tuples."""
     chosen = frame.select(*columns) if columns else frame

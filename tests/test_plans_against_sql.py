@@ -5,37 +5,24 @@ from __future__ import annotations
 import pytest
 
 from cyclespark.plans import (
-    events,
     events_sql,
-    exploration,
     exploration_sql,
-    features,
     features_sql,
-    loading,
     loading_sql,
-    status,
     status_sql,
-    streams,
     streams_sql,
 )
-from tests.helpers import assert_matches_sql, queries_of
+from cyclespark.plans.catalog import QUERIES
+from tests.helpers import assert_matches_sql
 
-AREAS = [
-    (status, status_sql),
-    (events, events_sql),
-    (exploration, exploration_sql),
-    (features, features_sql),
-    (loading, loading_sql),
-    (streams, streams_sql),
-]
-STATED = [
-    pytest.param(query, getattr(statements, query.__name__.upper()), id=query.__name__)
-    for module, statements in AREAS
-    for query in queries_of(module)
-    if hasattr(statements, query.__name__.upper())
-]
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for module in (status_sql, events_sql, exploration_sql, features_sql, loading_sql, streams_sql)
+    for name in QUERIES
+    if hasattr(module, name.upper())
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
