@@ -90,7 +90,7 @@ def refresh_histories(warehouse: Warehouse, series_values: DataFrame, run: Run)
             remove_absent=True,
         ),
     )
-    table.upsert(changes.changed(differences))
+    table.upsert(changes.changed(differences), run.label)
     action = F.col(changes.ACTION)
     return differences.groupBy(*SERIES).agg(
         F.count_if(action == changes.INSERTED).alias("rows_added"),

@@ -22,7 +22,7 @@ linked AS (
   WINDOW in_time AS (PARTITION BY economy_id, indicator_code ORDER BY obs_date)
 ),
 windows AS (
-  SELECT
+  SELECT /*+ MERGE(series_events) */
     *,
     CASE
       WHEN obs_date <= event_date THEN obs_date

@@ -22,7 +22,7 @@ linked AS (
   WINDOW in_time AS (PARTITION BY ticker ORDER BY trade_date)
 ),
 windows AS (
-  SELECT
+  SELECT /*+ MERGE(ticker_events) */
     *,
     CASE
       WHEN trade_date <= event_date THEN trade_date

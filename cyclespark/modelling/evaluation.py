@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclespark.functions.dates import calendar_months, month_end, month_number
 from cyclespark.functions.numbers import sigmoid
 from cyclespark.modelling import folds, logistic, metrics
 from cyclespark.modelling.inputs import columns_of
@@ -68,3 +69,28 @@ def backtest(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return logistic.score_tests(fitted, features).select(
         *MONTH_KEY, "train_rows", sigmoid(F.col("score")).alias("predicted_probability"), "target"
     )
+
+
+def warnings_before(
+    probabilities: DataFrame, starts: DataFrame, months: int, alarm_above: float = 0.5
+) -> DataFrame:
+    """Per recession start, whether a probability of the ``months`` before it raised the alarm.
+
+    ``first_alarm`` and ``lead_months`` are null for a recession that came unannounced. Those
+    without any scored month before them give no row.
+    """
+    probability = F.col("predicted_probability")
+    run_up = F.sequence(month_number("event_date") - months, month_number("event_date") - 1)
+    first_alarm = F.min(F.when(probability > alarm_above, F.col("obs_date")))
+    return (
+        starts.withColumn("month", F.explode(run_up))
+        .withColumn("obs_date", month_end("month"))
+        .join(probabilities, MONTH_KEY)
+        .groupBy(*starts.columns)
+        .agg(
+            F.count("*").alias("months_scored"),
+            F.max(probability).alias("peak_probability"),
+            first_alarm.alias("first_alarm"),
+            calendar_months(first_alarm, "event_date").alias("lead_months"),
+        )
+    )

@@ -11,13 +11,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclespark.functions.numbers import sigmoid
 from cyclespark.modelling import folds, solvers
 from cyclespark.modelling.inputs import columns_of, feature_value
-from cyclespark.schemas import ECONOMY
+from cyclespark.schemas import ECONOMY, MONTH_KEY
 from cyclespark.settings import DEFAULTS, Settings
 
 MODEL_SCHEMA = """
@@ -70,15 +70,16 @@ def fit(splits: DataFrame, features: Sequence[str], used: Column | None = None)
     return splits.withColumns(fitted).drop("train")
 
 
-def contributions(values: Sequence[Column]) -> list[Column]:
-    """What each feature value adds to the log-odds of the row's ``model``."""
-    mean, scale, coefficient = (F.col("model")[name] for name in PER_FEATURE)
-    return [coefficient[i] * ((value - mean[i]) / scale[i]) for i, value in enumerate(values)]
+def z_scores(values: Sequence[Column], scaling: Column) -> list[Column]:
+    """Feature values standardised by the ``mean`` and ``scale`` arrays of a struct."""
+    return [(value - scaling["mean"][i]) / scaling["scale"][i] for i, value in enumerate(values)]
 
 
 def log_odds(values: Sequence[Column]) -> Column:
     """The log-odds that the row's ``model`` gives to these feature values."""
-    return sum(contributions(values), F.col("model.intercept"))
+    model = F.col("model")
+    terms = (model["coefficient"][i] * z for i, z in enumerate(z_scores(values, model)))
+    return sum(terms, model["intercept"])
 
 
 def score_tests(fitted: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -115,6 +116,21 @@ def train(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return model_table(fit(training_splits(rows, features, settings), features), features)
 
 
+def ranked_coefficients(models: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each model's coefficients from the lowest up, and whether their sign makes economic sense."""
+    coefficient = F.col("coefficient")
+    ascending = Window.partitionBy(*ECONOMY).orderBy(F.round(coefficient, 9), "feature")
+    expected = F.when(F.col("feature").isin(list(settings.risk_lowering)), -1).otherwise(1)
+    return models.select(
+        *ECONOMY,
+        F.row_number().over(ascending).alias("position"),
+        "feature",
+        coefficient,
+        F.exp(coefficient).alias("odds_ratio"),
+        (expected * coefficient >= -NEGLIGIBLE_COEFFICIENT).alias("has_expected_sign"),
+    )
+
+
 def with_model(months: DataFrame, models: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The months of a wide panel that have all features, each with its economy's ``model``."""
 
@@ -139,6 +155,25 @@ def predict(months: DataFrame, models: DataFrame, settings: Settings = DEFAULTS)
     )
 
 
+def explain(months: DataFrame, models: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split the log-odds of :func:`predict` into the intercept and one row per feature."""
+    values = [feature_value(feature, settings) for feature in settings.features]
+    terms = [
+        F.struct(
+            F.lit(feature).alias("feature"),
+            value.cast("double").alias("value"),
+            z_score.alias("z_score"),
+            (F.col("model.coefficient")[index] * z_score).alias("contribution"),
+        )
+        for index, (feature, value, z_score) in enumerate(
+            zip(settings.features, values, z_scores(values, F.col("model")))
+        )
+    ]
+    return with_model(months, models, settings).select(
+        *MONTH_KEY, F.inline(F.array(*terms)), "model.intercept"
+    )
+
+
 def eliminate_wrong_signs(
     rows: DataFrame, features: Sequence[str], settings: Settings = DEFAULTS
 ) -> DataFrame:

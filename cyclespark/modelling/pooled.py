@@ -83,7 +83,7 @@ def train(rows: DataFrame, settings: Settings = DEFAULTS) -> PooledModel:
     fittable = 0 < positives < count
     intercept, coefficients = 0.0, [0.0] * len(values)
     if fittable:
-        z_scores = [(x - F.col("mean")[i]) / F.col("scale")[i] for i, x in enumerate(values)]
+        z_scores = logistic.z_scores(values, F.struct("mean", "scale"))
         examples = training.select(
             array_to_vector(F.array(*z_scores)).alias("features"),
             F.col("target").alias("label"),

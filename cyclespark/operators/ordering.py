@@ -63,7 +63,7 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        ranged.join(offsets, piece)
+        ranged.join(offsets.hint("shuffle_hash"), piece)
         .withColumns({f"running_{a}": F.col(f"running_{a}") + F.sum(a).over(so_far) for a in amounts})
         .drop("range_id")
     )

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +39,11 @@ def conform(
     )
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer removes from any plan."""
+    return conform(spark.range(0), schema, defaults=dict.fromkeys(schema.names)).limit(0)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included. Columns match by name; absent ones are null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

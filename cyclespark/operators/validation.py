@@ -162,8 +162,7 @@ def load_report(
     history = list(key[:-1])
     readings = lines.where(~F.col("is_skipped")).select(*key)
     clashes = (
-        overlapping(stored, readings, key)
-        .join(readings, list(key))
+        readings.join(overlapping(stored, readings, key), list(key), "left_semi")
         .select(*history, F.lit("already_stored").alias("clash"))
         .distinct()
     )

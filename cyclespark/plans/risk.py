@@ -40,6 +40,14 @@ def train_recession_model(
     return store.train(economies=observations)
 
 
+def model_coefficients(
+    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+) -> DataFrame:
+    """Each economy's coefficients in ascending order, with a check of their signs."""
+    models = logistic.train(_model_input(spark, data_dir, settings), settings)
+    return logistic.ranked_coefficients(models, settings)
+
+
 def evaluate_holdout(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
 ) -> DataFrame:
@@ -116,6 +124,15 @@ def walk_forward_backtest(
     return evaluation.backtest(_model_input(spark, data_dir, settings), settings)
 
 
+def recession_warnings(
+    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+) -> DataFrame:
+    """Which recessions the yearly retrained model would have seen coming, and how far ahead."""
+    starts = regimes.recession_starts(Snapshot(spark, data_dir).observations, settings)
+    backtest = walk_forward_backtest(spark, data_dir, settings)
+    return evaluation.warnings_before(backtest, starts, settings.horizon)
+
+
 def pooled_recession_model(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
 ) -> DataFrame:
@@ -162,6 +179,14 @@ def current_risk(
     return latest.select(*MONTH_KEY, "predicted_probability", *months.drop(*MONTH_KEY).columns)
 
 
+def risk_contributions(
+    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+) -> DataFrame:
+    """How much each feature adds to, or takes from, each economy's current risk."""
+    months, models = _months_and_models(Snapshot(spark, data_dir).observations, settings)
+    return logistic.explain(most_recent(months, ECONOMY), models, settings)
+
+
 def refresh_risk_end_to_end(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
 ) -> DataFrame:

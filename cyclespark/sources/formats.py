@@ -37,19 +37,19 @@ JSON = FileFormat(
 )
 
 # A header line, doubled quotes, and an empty cell for null. Spaces and line breaks are kept.
+_CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 CSV = FileFormat(
     "csv",
     read_options={
-        "header": "true",
+        **_CSV_DIALECT,
         "enforceSchema": "false",
-        "escape": '"',
         "multiLine": "true",
         "preferDate": "false",
         "mode": "FAILFAST",
     },
     write_options={
-        "header": "true",
-        "escape": '"',
+        **_CSV_DIALECT,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": _EXACT_INSTANT,

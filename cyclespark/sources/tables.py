@@ -2,10 +2,10 @@
 
 Every write goes to a new folder, which is renamed into place once it is complete::
 
-    <table>/00001/rows/00001             the rows of version 1, as written by replace()
-    <table>/00001/rows/00002.<label>     an appended batch
-    <table>/00001/changes/00003          inserted, updated and removed rows, applied when reading
-    <table>/00002/...                    the next replace() or compact(), which supersedes it
+    <table>/00001/rows/00001            the rows of version 1, as written by replace()
+    <table>/00001/rows/00002.<label>    an appended batch
+    <table>/00001/changes/00003         inserted, updated and removed rows, applied when reading
+    <table>/00002/...                   the next replace() or compact(), which supersedes it
 
 Nothing is rewritten in place or deleted, so a DataFrame keeps its answer while the table moves
 on. This takes a file system that renames folders atomically, and one writer per table at a time.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cyclespark.operators.changes import ACTION, INSERTED, KEPT, REMOVED, UPDATED
-from cyclespark.operators.selection import conform, stack
+from cyclespark.operators.selection import conform, no_rows, stack
 from cyclespark.sources.folders import Folder
 from cyclespark.sources.formats import PARQUET, FileFormat
 
@@ -34,6 +34,9 @@ _WRITE_NUMBER = "write_number"
 class Table:
     """A typed table in a folder of its own.
 
+    A write may carry a *label*. If one with that label is in the table already, nothing is written
+    and the earlier rows are returned, so a job that labels its writes can safely be run again.
+
     Args:
         folder: Where the table's files are kept.
         schema: The columns, to which all written rows are conformed.
@@ -41,13 +44,13 @@ class Table:
         file_format: The format of the files.
         origin: Files elsewhere that the table starts out with. They are only ever read, which
             makes the table a working copy that costs nothing to take.
-        on_write: Called with the table after each write that changed it.
+        on_write: Called with the table at the end of every write, even one that changed nothing.
     """
 
     def __init__(
         self,
         folder: Folder,
-        schema: StructType | str,
+        schema: str,
         key: Sequence[str] = (),
         *,
         file_format: FileFormat = PARQUET,
@@ -55,14 +58,12 @@ class Table:
         on_write: Callable[[Table], None] | None = None,
     ) -> None:
         self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self._format = file_format
         self._origin = origin
-        self._on_write = on_write
-        self._change_schema = (
-            StructType(list(self.schema.fields)).add(ACTION, "string").add(_WRITE_NUMBER, "integer")
-        )
+        self._on_write = on_write or (lambda table: None)
+        self._change_schema = StructType.fromDDL(f"{schema}, {_WRITE_NUMBER} int, {ACTION} string")
 
     def is_written(self) -> bool:
         """Whether any write to this table has been completed."""
@@ -79,54 +80,61 @@ class Table:
         writes = version.glob("changes/*")
         if not writes:
             return rows
-        latest = self._scan_changes(writes, INSERTED, UPDATED, REMOVED)
+        latest = self._scan_changes(writes)
         if len(writes) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_WRITE_NUMBER))
             latest = latest.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         # Most changes insert, and hide no row. Spark sees the size of the others in their files.
-        untouched = rows.join(self._scan_changes(writes, UPDATED, REMOVED), self.key, "left_anti")
-        current = stack([untouched, latest.where(F.col(ACTION) != REMOVED)])
-        return current.select(rows.columns)
+        untouched = rows.join(self._scan_changes(writes, (UPDATED, REMOVED)), self.key, "left_anti")
+        return stack([untouched, latest.where(F.col(ACTION) != REMOVED)]).select(rows.columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, in one step, and return them as written."""
         version = self.folder / f"{int(self._version().name) + 1:05d}"
         pending = self.folder.temporary("pending")
-        self._format.write(conform(rows, self.schema), (pending / "rows" / "00001").path)
-        self._commit(pending, version)
-        return self._scan([version / "rows" / "00001"], self.schema)
-
-    def append(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add a batch, all or nothing, and return it as written.
-
-        The label names the batch. If one with that label is in the table already, nothing is
-        written and the earlier batch is returned, so a job can safely be run again.
-        """
-        if earlier := self.folder.glob(f"[0-9]*/rows/[0-9]*.{label}"):
-            return self._scan(earlier, self.schema)
-        if earlier := self.folder.glob(f"[0-9]*/changes/[0-9]*.{label}/{ACTION}={INSERTED}"):
-            return self._scan(earlier, self.schema)
-        version = self._version()
-        if version.glob("changes/*"):
+        self._format.write(conform(rows, self.schema), (pending / "rows/00001").path)
+        pending.move_to(version)
+        self._on_write(self)
+        return self._scan([version / "rows/00001"], self.schema)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add rows with new keys, all or none of them, and return them as written."""
+        written = self._labelled("rows", label)
+        if not written and (self._version().glob("changes/*") or self._labelled("changes", label)):
             # Among the plain rows, the batch would be hidden by an earlier removal of its keys.
-            inserted = self._write_changes(rows.withColumn(ACTION, F.lit(INSERTED)), f".{label}")
-            return inserted.drop(ACTION)
-        pending = self.folder.temporary("pending")
-        self._format.write(conform(rows, self.schema), pending.path)
-        target = version / "rows" / f"{self._next_write(version):05d}.{label}"
-        self._commit(pending, target)
-        return self._scan([target], self.schema)
-
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Insert or replace one row per key, all or nothing, and return the changes as written.
+            return self.upsert(rows.withColumn(ACTION, F.lit(INSERTED)), label).drop(ACTION)
+        if not written:
+            written, _ = self._next_write("rows", label)
+            pending = self.folder.temporary("pending")
+            self._format.write(conform(rows, self.schema), pending.path)
+            pending.move_to(written)
+        self._on_write(self)
+        return self._scan([written], self.schema)
+
+    def upsert(self, changes: DataFrame, label: str | None = None) -> DataFrame:
+        """Insert or replace one row per key, all or none of them, and return them as written.
 
         The rows may bring the ``action`` that ``changes.compare`` gave them; those ``removed``
         take their key out of the table. Only the changes are written, so the cost does not grow
         with the table.
         """
-        if ACTION not in changes.columns:
-            changes = changes.withColumn(ACTION, F.lit(UPDATED))
-        return self._write_changes(changes)
+        if not self.key:
+            raise ValueError(f"{self.folder.name} has no key to match changes by")
+        written = self._labelled("changes", label)
+        if not written:
+            target, number = self._next_write("changes", label)
+            defaults = {ACTION: UPDATED, _WRITE_NUMBER: number}
+            written = self.folder.temporary("pending")
+            self._format.write(
+                conform(changes, self._change_schema, defaults=defaults), written.path, ACTION
+            )
+            if written.glob(f"{ACTION}=*"):
+                written.move_to(target)
+                written = target
+        if self._is_due_for_compaction():
+            self.compact()
+        self._on_write(self)
+        return self._scan_changes([written]).drop(_WRITE_NUMBER)
 
     def compact(self) -> None:
         """Rewrite the table as plain files, with all changes folded in."""
@@ -142,33 +150,12 @@ class Table:
             return None if version.glob("rows/*") else self._origin
         return version / "rows"
 
-    def _write_changes(self, changes: DataFrame, suffix: str = "") -> DataFrame:
-        if not self.key:
-            raise ValueError(f"{self.folder.name} has no key to match changes by")
-        version = self._version()
-        number = self._next_write(version)
-        numbered = changes.withColumn(_WRITE_NUMBER, F.lit(number))
-        written = self.folder.temporary("pending")
-        self._format.write(conform(numbered, self._change_schema), written.path, split_by=ACTION)
-        if written.glob(f"{ACTION}=*"):
-            target = version / "changes" / f"{number:05d}{suffix}"
-            self._commit(written, target)
-            written = target
-            self._compact_if_due()
-        return self._scan_changes([written], INSERTED, UPDATED, REMOVED).drop(_WRITE_NUMBER)
-
-    def _compact_if_due(self) -> None:
+    def _is_due_for_compaction(self) -> bool:
         version = self._version()
         if len(version.glob("changes/*")) < COMPACT_AFTER_CHANGES:
-            return
+            return False
         row_bytes = sum(folder.size() for folder in self._row_folders(version))
-        if (version / "changes").size() >= COMPACT_AT_SHARE * row_bytes:
-            self.compact()
-
-    def _commit(self, pending: Folder, target: Folder) -> None:
-        pending.move_to(target)
-        if self._on_write:
-            self._on_write(self)
+        return (version / "changes").size() >= COMPACT_AT_SHARE * row_bytes
 
     def _version(self) -> Folder:
         newest = max((int(found.name) for found in self.folder.glob("[0-9]*")), default=0)
@@ -181,11 +168,20 @@ class Table:
         origin = [self._origin] if self._starts_from_origin(version) else []
         return origin + version.glob("rows/*")
 
-    @staticmethod
-    def _next_write(version: Folder) -> int:
-        return len(version.glob("*/[0-9]*")) + 1
+    def _labelled(self, kind: str, label: str | None) -> Folder | None:
+        found = self.folder.glob(f"[0-9]*/{kind}/[0-9]*.{label}") if label else []
+        return found[0] if found else None
+
+    def _next_write(self, kind: str, label: str | None) -> tuple[Folder, int]:
+        if label and not label.isalnum():
+            raise ValueError(f"the label {label!r} holds more than letters and digits")
+        version = self._version()
+        number = len(version.glob("*/[0-9]*")) + 1
+        return version / kind / (f"{number:05d}.{label}" if label else f"{number:05d}"), number
 
-    def _scan_changes(self, writes: Sequence[Folder], *actions: str) -> DataFrame:
+    def _scan_changes(
+        self, writes: Sequence[Folder], actions: Sequence[str] = (INSERTED, UPDATED, REMOVED)
+    ) -> DataFrame:
         def scan(action: str) -> DataFrame:
             folders = [found for write in writes for found in write.glob(f"{ACTION}={action}")]
             return self._scan(folders, self._change_schema).withColumn(ACTION, F.lit(action))
@@ -193,7 +189,6 @@ class Table:
         return stack(map(scan, actions))
 
     def _scan(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
-        spark = self.folder.spark
         if not folders:
-            return conform(spark.range(0), schema, defaults=dict.fromkeys(schema.names)).limit(0)
-        return self._format.read(spark, schema, *(folder.path for folder in folders))
+            return no_rows(self.folder.spark, schema)
+        return self._format.read(self.folder.spark, schema, *(folder.path for folder in folders))

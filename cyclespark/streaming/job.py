@@ -7,7 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from cyclespark.operators.selection import no_rows
 from cyclespark.sources.folders import Folder
 
 
@@ -65,5 +67,5 @@ def appending_to(rows: DataFrame, folder: Folder) -> DataStreamWriter:
 def read_appended(folder: Folder, schema: str) -> DataFrame:
     """What :func:`appending_to` has committed to a folder; no rows before its first batch."""
     if not folder.exists():
-        return folder.spark.createDataFrame([], schema)
+        return no_rows(folder.spark, StructType.fromDDL(schema))
     return folder.spark.read.schema(schema).parquet(folder.path)

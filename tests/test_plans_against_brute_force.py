@@ -11,7 +11,7 @@ from datetime import date
 import pytest
 
 from cyclespark.plans import events, events_sql, exploration, features, features_sql, risk, streams
-from cyclespark.plans.shared_sql import MERGED, STORED, TARGETS
+from cyclespark.plans.shared_sql import EPISODES, MERGED, STORED, TARGETS
 from tests import brute_force
 from tests.brute_force import FIVE, FOUR, SIX, average_precision, brier_score, roc_area, sigmoid
 from tests.helpers import assert_rows, duck
@@ -92,6 +92,16 @@ def test_trained_models(check, panel):
     check(risk.train_recession_model, expected)
 
 
+def test_ranked_coefficients(check, panel):
+    expected = []
+    for economy, _, model, _ in holdouts(panel):
+        ascending = sorted((round(c, 9), name) for name, c in zip(FOUR, model.coefficients))
+        for position, (value, name) in enumerate(ascending, 1):
+            sensible = abs(value) <= 1e-6 or (value < 0) == (name in ("ACTIVITY", "INDUSTRY"))
+            expected.append((economy, position, name, value, math.exp(value), sensible))
+    check(risk.model_coefficients, expected)
+
+
 def test_holdout_measures(check, panel):
     expected = []
     for economy, _, _, scored in holdouts(panel):
@@ -184,18 +194,39 @@ def test_cross_validation(check, panel):
     check(risk.cross_validate_with_gap, expected)
 
 
-def test_backtest(check, panel):
-    expected = []
+def backtest(panel):
     for economy, months in input_rows(panel).items():
         for year in {month["obs_date"].year for month in months}:
             train = [month for month in months if month["obs_date"] <= date(year - 1, 6, 30)]
             if model := brute_force.fit(train):
-                expected += [
+                yield from (
                     (economy, m["obs_date"], len(train), sigmoid(model.score(m)), m["target"])
                     for m in months
                     if m["obs_date"].year == year
-                ]
-    check(risk.walk_forward_backtest, expected)
+                )
+
+
+def test_backtest(check, panel):
+    check(risk.walk_forward_backtest, list(backtest(panel)))
+
+
+def test_recession_warnings(check, panel, data_dir):
+    scored = list(backtest(panel))
+    with duck(data_dir) as connection:
+        recessions = connection.sql(f"WITH {STORED}, {EPISODES} FROM recessions").fetchall()
+    expected = []
+    for economy, number, start in recessions:
+        run_up = [
+            (when, lead, probability)
+            for scored_economy, when, _, probability, _ in scored
+            for lead in [12 * (start.year - when.year) + start.month - when.month]
+            if scored_economy == economy and 1 <= lead <= 6
+        ]
+        if run_up:
+            alarm = min(((when, lead) for when, lead, p in run_up if p > 0.5), default=(None, None))
+            peak = max(probability for *_, probability in run_up)
+            expected.append((economy, number, start, len(run_up), peak, *alarm))
+    check(risk.recession_warnings, expected)
 
 
 def test_sign_check(check, panel):
@@ -265,6 +296,18 @@ def test_current_risk(check, panel):
     check(risk.current_risk, expected)
 
 
+def test_risk_contributions(check, panel):
+    expected = []
+    for economy, _, model, _ in holdouts(panel):
+        last = panel[economy][-1]
+        z_scores = brute_force.standardized(last, FOUR, model.means, model.scales)
+        expected += [
+            (economy, last["obs_date"], name, float(last[name.lower()]), z, c * z, model.intercept)
+            for name, z, c in zip(FOUR, z_scores, model.coefficients)
+        ]
+    check(risk.risk_contributions, expected)
+
+
 def test_refresh_retrains_on_the_merged_observations(check, data_dir):
     merged = panel_months(data_dir, MERGED)
     check(risk.refresh_risk_end_to_end, probabilities(merged, merged))
