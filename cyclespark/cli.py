@@ -36,7 +36,7 @@ _ARGUMENTS = {
     "--updates": {"required": True, "help": "Parquet files of new and revised readings"},
     "--run": {"required": True, "help": "folder for this run's reports; give it again to resume"},
     "--until": {"help": "stop after the stage of this name"},
-    "--settings": {"type": Path, "help": "JSON file with the settings that differ from the defaults"},
+    "--settings": {"type": Path, "help": "JSON file of settings that differ from the defaults"},
     "--output": {"help": "new folder for the whole result; without it, the first rows are shown"},
     "--format": {"choices": _FORMATS, "default": PARQUET.name, "help": "file format of --output"},
 }

@@ -56,7 +56,7 @@ def violations_table(feed: str) -> str:
 
 
 def audit_feeds(warehouse: Warehouse, feeds: Mapping[str, DataFrame], run: Run) -> DataFrame:
-    """Write each feed's offending rows with their rule, and count them per ``feed`` and ``rule``."""
+    """Write each feed's offending rows with their rule, and count them per feed and rule."""
 
     def audit(feed: str) -> DataFrame:
         rows, constraints = _CHECKS[feed](feeds[feed], warehouse)

@@ -35,13 +35,17 @@ _DATE_COLUMNS = {"fact_macro_observations": "obs_date", "fact_market_prices": "t
 def create_warehouse(warehouse: Warehouse, snapshot: Snapshot) -> None:
     """Declare the five tables, and copy the snapshot into those that were never written.
 
-    Each table is filled in one step, so the job can be repeated after a stop at any point.
+    Tables that the snapshot lacks stay empty; the tickers alone are enough to start loading. Each
+    table is filled in one step, so the job can be repeated after a stop at any point.
     """
+    given = [name for name in LOADED_TABLES if snapshot.location(name).exists()]
+    if not given:
+        raise FileNotFoundError(f"{snapshot.folder.path} holds none of {LOADED_TABLES}")
     if warehouse.namespace:
         warehouse.declare()
     fills = [
         partial(warehouse.tables[name].replace, snapshot.read(name))
-        for name in LOADED_TABLES
+        for name in given
         if not warehouse.tables[name].is_written()
     ]
     side_by_side(warehouse.spark, fills)

@@ -67,7 +67,7 @@ class RiskStore:
         return self.model_input.replace(rows)
 
     def train(self, economies: DataFrame) -> DataFrame:
-        """Fit and save the models, and list those of ``economies`` that got none, with the reason."""
+        """Fit and save the models, and list those of ``economies`` that got none, and why."""
         rows = self.model_input.read()
         models = self.models.replace(logistic.train(rows, self.settings))
         count = F.col("input_rows")

@@ -36,7 +36,7 @@ class PooledModel:
 
 
 def standardize(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Mark the model input's rows with ``is_train``, and add their economy's ``mean`` and ``scale``.
+    """Mark the rows with ``is_train``, and add their economy's ``mean`` and ``scale``.
 
     Both are arrays over the features, taken from training rows only. Economies too short to hold
     anything out are dropped.
@@ -45,7 +45,8 @@ def standardize(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     count, folds = F.col("months"), settings.folds
     split = (
-        rows.withColumns({"months": F.count("*").over(whole), "place": F.row_number().over(in_time)})
+        rows.withColumn("months", F.count("*").over(whole))
+        .withColumn("place", F.row_number().over(in_time))
         .where(fold_test_size(count, folds) > 0)
         .withColumn("is_train", F.col("place") <= fold_train_size(count, folds - 1, folds))
     )
@@ -96,7 +97,10 @@ def train(rows: DataFrame, settings: Settings = DEFAULTS) -> PooledModel:
         intercept, coefficients = fitted.intercept, fitted.coefficients.toArray().tolist()
 
     model = F.struct(
-        F.lit(intercept).alias("intercept"), "mean", "scale", F.lit(coefficients).alias("coefficient")
+        F.lit(intercept).alias("intercept"),
+        "mean",
+        "scale",
+        F.lit(coefficients).alias("coefficient"),
     )
     held_out = scaled.where(~F.col("is_train") & fittable).withColumns(
         {"model": model, "train_rows": F.lit(count).cast("bigint")}

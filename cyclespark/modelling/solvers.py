@@ -19,7 +19,7 @@ from cyclespark.schemas import VALUE_DECIMALS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TICKS_PER_UNIT = 10**VALUE_DECIMALS
-FITS_PER_BLOCK = 128
+MONTHS_PER_BLOCK = 25_000
 MAX_STEPS = 200
 STEP_TOLERANCE = 1e-8
 
@@ -43,8 +43,10 @@ def as_ticks(values: pa.Array) -> np.ndarray:
 def blocks(lengths: np.ndarray) -> Iterator[np.ndarray]:
     """The indices of all fits, in blocks of similar length that fit the processor's cache."""
     by_length = np.argsort(lengths, kind="stable")
-    for first in range(0, len(by_length), FITS_PER_BLOCK):
-        yield by_length[first : first + FITS_PER_BLOCK]
+    while len(by_length):
+        count = 1 + MONTHS_PER_BLOCK // (1 + lengths[by_length[-1]])
+        yield by_length[-count:]
+        by_length = by_length[:-count]
 
 
 def padded(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -24,9 +24,8 @@ def overlapping(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> D
     it filters the stored table where it lies, and beyond that it shuffles it once, by series.
     """
     *series, date = key
-    spans = materialize(
-        incoming.groupBy(*series).agg(F.min(date).alias("first"), F.max(date).alias("last")), "spans"
-    )
+    bounds = F.min(date).alias("first"), F.max(date).alias("last")
+    spans = materialize(incoming.groupBy(*series).agg(*bounds), "spans")
     same_series = [stored[column] == spans[column] for column in series]
     within = stored[date].between(spans["first"], spans["last"])
     return stored.join(spans, [*same_series, within], "left_semi")

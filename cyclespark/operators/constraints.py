@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclespark.operators.selection import any_of, names_where, stack
+from cyclespark.operators.selection import any_of, names_where
 from cyclespark.sources.folders import materialize
 
 

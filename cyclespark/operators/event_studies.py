@@ -146,7 +146,9 @@ def leading_tickers(tickers: DataFrame, kinds: Sequence[str] = OVERLAY_KINDS) ->
     return of_kind.groupBy(*ECONOMY, "kind").agg(F.min("ticker").alias("ticker"))
 
 
-def overlay(study: DataFrame, leaders: DataFrame, kinds: Sequence[str] = OVERLAY_KINDS) -> DataFrame:
+def overlay(
+    study: DataFrame, leaders: DataFrame, kinds: Sequence[str] = OVERLAY_KINDS
+) -> DataFrame:
     """The rebased :func:`leading_tickers` side by side, one ``<kind>_rebased`` column each."""
     columns = [
         F.max(F.when(F.col("kind") == kind, F.col("normalized_price"))).alias(f"{kind}_rebased")

@@ -62,11 +62,9 @@ def running_totals(
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        ranged.join(offsets.hint("shuffle_hash"), piece)
-        .withColumns({f"running_{a}": F.col(f"running_{a}") + F.sum(a).over(so_far) for a in amounts})
-        .drop("range_id")
-    )
+    shifted = {f"running_{a}": F.col(f"running_{a}") + F.sum(a).over(so_far) for a in amounts}
+    # The window shuffles by range anyway, and a hash join shares that shuffle.
+    return ranged.join(offsets.hint("shuffle_hash"), piece).withColumns(shifted).drop("range_id")
 
 
 def number_rows(rows: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:

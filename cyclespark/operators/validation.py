@@ -34,7 +34,7 @@ SKIPPED_OUTCOMES = ("header", "before_start")
 
 
 def metadata_faults() -> dict[str, Column]:
-    """The dimension's column constraints, as conditions that hold where landed metadata breaks one."""
+    """By rule, the conditions under which landed metadata does not fit the dimension."""
     return {
         "not_null": F.isnull("title") | F.isnull("frequency"),
         "length": any_of(F.length(field) > limit for field, limit in TEXT_LIMITS.items()),
@@ -42,7 +42,7 @@ def metadata_faults() -> dict[str, Column]:
 
 
 def checked_metadata(series_info: DataFrame) -> DataFrame:
-    """Landed metadata with its typed ``start_date`` and the ``reason`` why it is invalid, if it is."""
+    """Landed metadata with its typed ``start_date`` and, where it is invalid, the ``reason``."""
     unreadable_start = F.col("observation_start").isNotNull() & F.isnull("start_date")
     faults = {**metadata_faults(), "date": unreadable_start}
     return series_info.withColumn(
@@ -107,7 +107,7 @@ def typed_bars(market_bars: DataFrame) -> DataFrame:
 
 
 def bar_outcomes(market_bars: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Typed price lines, each with the first ``outcome`` that applies; ``accepted`` if none does."""
+    """Typed price lines, each with the first ``outcome`` that applies, or else ``accepted``."""
     known = tickers.select("ticker", "history_start", F.lit(True).alias("is_known"))
     outcome = (
         F.when(F.col("is_header"), "header")
@@ -166,7 +166,9 @@ def load_report(
         .select(*history, F.lit("already_stored").alias("clash"))
         .distinct()
     )
-    status = F.coalesce(F.when(F.isnull("is_known"), unknown_status), "fault", "clash", F.lit(LOADED))
+    status = F.coalesce(
+        F.when(F.isnull("is_known"), unknown_status), "fault", "clash", F.lit(LOADED)
+    )
     loaded = F.when(status == LOADED, F.col("rows_landed") - F.col("rows_skipped")).otherwise(0)
     return (
         vet_histories(lines, key)

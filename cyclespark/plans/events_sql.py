@@ -21,7 +21,8 @@ _ANCHORS = """
 anchors AS (
     SELECT pair.*, o.obs_date AS anchor_date, o.value AS anchor_value
     FROM (
-        FROM recessions JOIN (SELECT DISTINCT economy_id, indicator_code FROM obs) USING (economy_id)
+        FROM recessions
+        JOIN (SELECT DISTINCT economy_id, indicator_code FROM obs) USING (economy_id)
     ) pair
     ASOF LEFT JOIN obs o
         ON o.economy_id = pair.economy_id AND o.indicator_code = pair.indicator_code
@@ -37,7 +38,8 @@ indicator_study AS (
         anchor_value AS value_at_event, {rebased("value", "anchor_value")} AS normalized_price
     FROM anchors JOIN obs USING (economy_id, indicator_code)
     WHERE anchor_date IS NOT NULL AND abs(obs_date - event_date) <= 365
-        AND indicator_code NOT IN ('ACTIVITY', 'OUTPUT', 'REGIME', 'TRIGGER', 'APPROVALS', 'PAYROLL')
+        AND indicator_code
+            NOT IN ('ACTIVITY', 'OUTPUT', 'REGIME', 'TRIGGER', 'APPROVALS', 'PAYROLL')
 )"""
 
 MARKET_EVENT_STUDY = f"WITH {STORED}, {EPISODES}, {MARKET_STUDY} SELECT * FROM market_study"

@@ -70,7 +70,9 @@ def point_in_time_panel(
 ) -> DataFrame:
     """What was really known of each series at each month end, beside what hindsight shows."""
     data = Snapshot(spark, data_dir)
-    return vintages.point_in_time_panel(data.observations, data.updates, data.indicators, start, end)
+    return vintages.point_in_time_panel(
+        data.observations, data.updates, data.indicators, start, end
+    )
 
 
 def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

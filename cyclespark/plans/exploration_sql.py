@@ -14,7 +14,8 @@ lines AS (
 )
 SELECT
     economy_id, series_code, request_no IS NOT NULL AS has_metadata, title, frequency, units,
-    seasonal_adjustment, count(is_missing) AS row_count, count(*) FILTER (is_missing) AS missing_count,
+    seasonal_adjustment, count(is_missing) AS row_count,
+    count(*) FILTER (is_missing) AS missing_count,
     count(*) FILTER (NOT is_missing AND NOT is_number) AS unreadable_count,
     min(line_date) AS first_date, max(line_date) AS last_date
 FROM answers FULL JOIN lines USING (economy_id, series_code)
@@ -65,11 +66,10 @@ _CORE = """
     TERM2Y TERM3M JOBLESS CLAIMS MOOD ACTIVITY OUTPUT PRICES REGIME TRIGGER HOMES APPROVALS
     CREDIT FINCOND PAYROLL INDUSTRY
 """.split()
+_CORE_VALUES = [f"max(value) FILTER (indicator_code = '{c}') AS {c.lower()}" for c in _CORE]
 
 PIVOT_WIDE = f"""
-SELECT
-    economy_id, obs_date,
-    {", ".join(f"max(value) FILTER (indicator_code = '{code}') AS {code.lower()}" for code in _CORE)}
+SELECT economy_id, obs_date, {", ".join(_CORE_VALUES)}
 FROM fact_macro_observations WHERE indicator_code IN {tuple(_CORE)}
 GROUP BY economy_id, obs_date
 """

@@ -98,7 +98,7 @@ def pooled_signal_quality(
 def model_input(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
 ) -> DataFrame:
-    """Save the candidates' panel and the labels, and from those files the model's training table."""
+    """Save the candidates' panel and the labels, and from those files the training table."""
     workspace = Workspace(spark, data_dir)
     observations, store = workspace.snapshot.observations, workspace.risk_store(settings, CSV)
     steps = [

@@ -142,7 +142,8 @@ folded AS (
 SELECT
     economy_id, fold, count(*) FILTER (NOT is_test) AS train_rows,
     count(*) FILTER (NOT is_test AND target = 1) AS train_positives,
-    count(*) FILTER (is_test) AS test_rows, count(*) FILTER (is_test AND target = 1) AS test_positives,
+    count(*) FILTER (is_test) AS test_rows,
+    count(*) FILTER (is_test AND target = 1) AS test_positives,
     min(obs_date) FILTER (is_test) AS test_start, max(obs_date) AS test_end
 FROM folded GROUP BY ALL
 """

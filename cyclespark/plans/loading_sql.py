@@ -25,7 +25,8 @@ UNION ALL"""
         for table in _STORED_TABLES
     )
     + """
-SELECT 'fact_recession_probability', unnest(['economy_id', 'obs_date', 'predicted_probability']), 0, 0
+SELECT 'fact_recession_probability', name, 0, 0
+FROM unnest(['economy_id', 'obs_date', 'predicted_probability']) AS declared(name)
 """
 )
 
@@ -167,7 +168,9 @@ GROUP BY table_name
 
 REFRESH_SERIES_HISTORIES = f"""
 WITH {_LINES},
-pulled AS (FROM lines SEMI JOIN dim_indicators USING (economy_id, indicator_code) WHERE NOT is_missing),
+pulled AS (
+    FROM lines SEMI JOIN dim_indicators USING (economy_id, indicator_code) WHERE NOT is_missing
+),
 accepted AS (
     SELECT economy_id, indicator_code FROM pulled GROUP BY ALL
     HAVING count(*) = count(value) AND count(*) = count(DISTINCT obs_date)
@@ -218,7 +221,8 @@ checked(feed, broken) AS (
     UNION ALL
     SELECT 'raw_series_values', [
         obs_date IS NULL, value IS NULL,
-        (economy_id, indicator_code) NOT IN (SELECT (economy_id, indicator_code) FROM dim_indicators),
+        (economy_id, indicator_code)
+            NOT IN (SELECT (economy_id, indicator_code) FROM dim_indicators),
         count(obs_date) OVER (PARTITION BY economy_id, indicator_code, obs_date) > 1,
         (economy_id, indicator_code, obs_date)
             IN (SELECT (economy_id, indicator_code, obs_date) FROM fact_macro_observations)

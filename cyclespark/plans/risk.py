@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclespark.jobs.risk import RiskStore, refresh_risk
 from cyclespark.jobs.runs import side_by_side
 from cyclespark.modelling import evaluation, inputs, logistic, metrics, pooled
-from cyclespark.operators import panels, regimes
+from cyclespark.operators import regimes
 from cyclespark.operators.ordering import most_recent
 from cyclespark.plans.workspace import SNAPSHOT_SETTINGS, Workspace
 from cyclespark.schemas import ECONOMY, MONTH_KEY

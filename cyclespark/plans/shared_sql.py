@@ -144,6 +144,7 @@ targets AS (
 )"""
 
 _BAR_PRICES = ("open", "high", "low", "close", "adj_close")
+_UNREADABLE = [f"({n} IS NULL AND NOT {missing(n + '_text')})" for n in (*_BAR_PRICES, "volume")]
 
 BARS = f"""
 typed_bars AS (
@@ -159,7 +160,6 @@ bars AS (
     SELECT
         b.*, t.ticker IS NOT NULL AS is_known,
         coalesce(trade_date < history_start, false) AS is_early,
-        {" OR ".join(f"({n} IS NULL AND NOT {missing(n + '_text')})" for n in (*_BAR_PRICES, "volume"))}
-            AS has_bad_number
+        {" OR ".join(_UNREADABLE)} AS has_bad_number
     FROM typed_bars b LEFT JOIN dim_tickers t ON t.ticker = b.ticker
 )"""

@@ -45,7 +45,7 @@ def recession_flag_current(
 def current_status_board(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
 ) -> DataFrame:
-    """One line per economy: its regime, its warning flags, and its series up or down on the year."""
+    """One line per economy: its regime, warning flags, and series up or down on the year."""
     levels = indicator_change(spark, data_dir, settings)
     return status.status_board(levels, recession_flag_current(spark, data_dir, settings), settings)
 

@@ -29,3 +29,8 @@ def build_session(
     """Start or join a session. Leave ``master`` out to use the one given to ``spark-submit``."""
     builder = SparkSession.builder.appName("cyclespark").config(map={**RECOMMENDED, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cyclespark.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -67,6 +69,7 @@ class Folder:
         system.mkdirs(destination.getParent())
         if system.exists(destination) or not system.rename(path, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
+        system.cancelDeleteOnExit(path)
 
     def temporary(self, purpose: str) -> Folder:
         """Make an empty subfolder with a new name, which is removed when the application ends."""
@@ -86,7 +89,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cyclespark-"))
         shared = context.getCheckpointDir()

@@ -25,7 +25,7 @@ class FileFormat:
         return reader.load(list(paths))
 
     def write(self, rows: DataFrame, path: str, split_by: str | None = None) -> None:
-        """Add the rows to a folder as new files, optionally in a subfolder per value of a column."""
+        """Add the rows to a folder as new files, in a subfolder per value of any ``split_by``."""
         writer = rows.write.format(self.name).options(**self.write_options)
         writer.save(path, mode="append", partitionBy=split_by)
 

@@ -19,7 +19,7 @@ from cyclespark.operators.selection import select_series, stack
 from cyclespark.operators.vintages import newest_releases
 from cyclespark.schemas import ECONOMY, MONTH_KEY, OBSERVATION_KEY, SERIES
 from cyclespark.settings import DEFAULTS, Settings
-from cyclespark.sources.folders import Folder, materialize
+from cyclespark.sources.folders import Folder
 from cyclespark.sources.tables import Table
 from cyclespark.streaming.job import StreamJob, on_updates
 
@@ -52,7 +52,7 @@ class _PerEconomyJob(StreamJob):
         return {"revise": on_updates(newest_releases(self._relevant(stream)), self._revise)}
 
     def _revise(self, winners: DataFrame) -> None:
-        touched = materialize(self._readings.upsert(winners).select(*ECONOMY).distinct(), "touched")
+        touched = self._readings.upsert(winners).select(*ECONOMY).distinct()
         derived = self._derive(self._readings.read().join(touched, ECONOMY, "left_semi"))
         compared = changes.compare(
             derived.select(self.table.schema.names),

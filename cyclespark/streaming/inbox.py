@@ -28,7 +28,9 @@ class Inbox:
             recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch
         ).parquet(self.folder.path)
 
-    def replay(self, rows: DataFrame, arrived: str, parts: int, staging: Folder) -> Iterator[Folder]:
+    def replay(
+        self, rows: DataFrame, arrived: str, parts: int, staging: Folder
+    ) -> Iterator[Folder]:
         """Deliver a recorded feed in order of its ``arrived`` time, one part per iteration.
 
         The parts are about equal in size, and fewer than asked for if arrival times are few.

@@ -28,7 +28,9 @@ class ThresholdAlerts(StreamJob):
         value decimal(14,4)
     """
 
-    def __init__(self, folder: Folder, indicators: DataFrame, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, folder: Folder, indicators: DataFrame, settings: Settings = DEFAULTS
+    ) -> None:
         super().__init__(folder)
         self._settings = settings
         self._watched = F.col("indicator_code").isin(settings.trigger, settings.curve)

@@ -97,7 +97,7 @@ class MonthlyValues(StreamJob):
             stream.where(F.col("value").isNotNull())
             .groupBy(*SERIES, F.last_day("obs_date").alias("month_end"))
             .agg(F.max(release()).alias("release"), F.bit_count(F.bit_or(day)).alias("dates_seen"))
-            .withColumns({"source_date": F.col("release.obs_date"), "value": F.col("release.value")})
+            .select("*", F.col("release.obs_date").alias("source_date"), "release.value")
         )
         return {"months": on_updates(months, self.table.upsert)}
 

@@ -55,7 +55,9 @@ def _cycle(random: Random, first: str, months: int) -> dict[str, dict[date, floa
 def _economies(random: Random) -> dict[int, dict[str, dict[date, float | None]]]:
     economies = {number: _cycle(random, "2016-01", 114) for number in range(1, 12)}
     economies[1] = _cycle(random, "1985-03", 200)
-    economies[1]["REGIME"] |= dict(zip(month_starts("1885-01", 9, 120), [1, 0, 0, 1, 0, 1, 1, 0, 1]))
+    economies[1]["REGIME"] |= dict(
+        zip(month_starts("1885-01", 9, 120), [1, 0, 0, 1, 0, 1, 1, 0, 1])
+    )
     for code in ODD_CODES:
         days = (day("1988-01-01") + timedelta(random.randrange(5000)) for _ in range(25))
         economies[1][code] = {when: random.choice([0, 0, -2, 1.005, None, 100]) for when in days}
@@ -67,7 +69,9 @@ def _economies(random: Random) -> dict[int, dict[str, dict[date, float | None]]]
         code: {_month_end(when): value for when, value in readings.items()}
         for code, readings in economies[2].items()
     }
-    economies[2]["MOOD"] = {day("2019-08-01") + timedelta(n): random.randrange(-2, 3) for n in range(300)}
+    economies[2]["MOOD"] = {
+        day("2019-08-01") + timedelta(n): random.randrange(-2, 3) for n in range(300)
+    }
     for readings in economies[3].values():
         for when in random.sample(sorted(readings), len(readings) // 3):
             readings[when] = None
@@ -152,9 +156,13 @@ def _markets(random: Random) -> tuple[list[tuple], list[tuple], list[tuple]]:
     prices, bars = [], []
     for name in [*names[:-3], "^UNLISTED"]:
         start = day("2016-01-01") + timedelta(random.randrange(2000))
-        days = {start + timedelta(random.randrange(1400)) for _ in range(random.choice([1, 4, 200]))}
+        days = {
+            start + timedelta(random.randrange(1400)) for _ in range(random.choice([1, 4, 200]))
+        }
         for when in sorted(days | {day("2025-07-01")}):
-            close = amount(random.choice([None, 0, -1, 1, 1, 1.005, 100, 99_999_999, random.random()]))
+            close = amount(
+                random.choice([None, 0, -1, 1, 1, 1.005, 100, 99_999_999, random.random()])
+            )
             prices.append((name, when, close, close, close, close, close, 1))
 
     for name in [*names[1:], "^unknown"]:
@@ -184,7 +192,13 @@ def _updates(random: Random, indicators: list[tuple]) -> list[tuple]:
     targets = [row[1:3] for row in indicators] + [(1, "trigger"), (7, "TRIGGER"), (8, "REGIME")]
     targets += [(2, "REGIME"), (10, "REGIME"), (5, "CREDIT"), (2, "TERM2Y"), (50, "REGIME")] * 12
     dates = [*month_starts("2025-04", 17), day("2025-08-31"), day("2019-05-01"), day("2015-02-11")]
-    edges = ["2025-06-20", "2025-07-31T23:59:59.999999", "2025-08-01", "2025-11-30T13:00", "2026-07-01"]
+    edges = [
+        "2025-06-20",
+        "2025-07-31T23:59:59.999999",
+        "2025-08-01",
+        "2025-11-30T13:00",
+        "2026-07-01",
+    ]
     updates = []
     for update_id in random.sample(range(10**6), 700):
         released = instant(random.choice(edges)) + timedelta(days=random.choice([0, 0, 3, 45]))
@@ -208,7 +222,9 @@ def write(folder: Path, seed: int = 7) -> str:
             observations += [(economy, key, code, when, amount(v)) for when, v in readings.items()]
     # A series listed twice, one without observations, and one that the dimension lacks.
     indicators.append((9000, 2, "TERM2Y", "Listed again", "Bureau", "Daily", *[None] * 4))
-    indicators.append((9001, 50, "REGIME", "Not yet", "Bureau", "Daily", "", "", day("1854-12-01"), ""))
+    indicators.append(
+        (9001, 50, "REGIME", "Not yet", "Bureau", "Daily", "", "", day("1854-12-01"), "")
+    )
     observations += monthly("ORPHAN", "2018-01", [1, 2, 3], economy=2, key=-1)
 
     answers, lines = _series_feeds(random, indicators)

@@ -46,7 +46,9 @@ def month_starts(first: str, count: int, step: int = 1) -> list[date]:
     return [date(number // 12, number % 12 + 1, 1) for number in numbers]
 
 
-def series(code: str, readings: Mapping[str, object], economy: int = 1, key: int = 1) -> list[tuple]:
+def series(
+    code: str, readings: Mapping[str, object], economy: int = 1, key: int = 1
+) -> list[tuple]:
     """Observation rows of one series, from values by date."""
     return [(economy, key, code, day(when), amount(value)) for when, value in readings.items()]
 
@@ -67,7 +69,9 @@ def update(
     update_id: int, code: str, when: str, value: object, released: str, economy: int = 1
 ) -> tuple:
     """A message that arrives the moment it is released."""
-    return (update_id, economy, code, day(when), amount(value), instant(released), instant(released))
+    return (
+        update_id, economy, code, day(when), amount(value), instant(released), instant(released)
+    )
 
 
 def observations(spark: SparkSession, *groups: Iterable[tuple]) -> DataFrame:

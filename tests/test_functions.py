@@ -36,7 +36,8 @@ def test_month_ends_follow_month_numbers(evaluate):
         day("1969-12-31"): day("1969-12-31"),
         day("2020-02-03"): day("2020-02-29"),
     }
-    assert evaluate(lambda d: dates.month_end(dates.month_number(d)), ["date"], expected) == expected
+    found = evaluate(lambda when: dates.month_end(dates.month_number(when)), ["date"], expected)
+    assert found == expected
 
 
 def test_calendar_months_ignore_days_and_elapsed_months_do_not(evaluate):
@@ -106,7 +107,16 @@ def test_sigmoid_survives_extreme_scores(evaluate):
 
 
 def test_only_real_dates_are_read(evaluate):
-    faulty = [None, "", "2021-02-29", "2021-2-3", "2021", "0000-01-01", "2020-01-01\n", "2020-01-01 1"]
+    faulty = [
+        None,
+        "",
+        "2021-02-29",
+        "2021-2-3",
+        "2021",
+        "0000-01-01",
+        "2020-01-01\n",
+        "2020-01-01 1",
+    ]
     expected = {" 2020-02-29 ": day("2020-02-29"), "1582-10-10": day("1582-10-10")}
     expected |= dict.fromkeys(faulty)
     assert evaluate(parsing.parse_date, ["string"], expected) == expected
@@ -120,7 +130,8 @@ def test_only_plain_numbers_that_fit_are_read(evaluate):
     texts = [" 7 ", "+.5", "5.", "-0.00005", "9999999999.99994", "0.00004" + "9" * 60]
     texts += [f"{random.uniform(-9, 9):.{n % 20}f}e{n % 17 - 8}" for n in range(300)]
     expected |= {text: Decimal(text).quantize(Decimal("1e-4"), ROUND_HALF_UP) for text in texts}
-    assert evaluate(lambda text: parsing.parse_decimal(text, VALUE_TYPE), ["string"], expected) == expected
+    found = evaluate(lambda text: parsing.parse_decimal(text, VALUE_TYPE), ["string"], expected)
+    assert found == expected
 
 
 def test_counts_are_digits_only(evaluate):

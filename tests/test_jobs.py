@@ -89,7 +89,8 @@ def test_a_load_fails_bad_histories_alone_and_says_why(workspace):
     downloads = load.check_prices(warehouse, data.market_bars, run)
 
     assert rows_of(added, "indicator_id", "indicator_code") == [(8, "BROKEN"), (9, "NEW")]
-    assert rows_of(run.read(load.INVALID_METADATA), "series_code", "reason") == [("UNTITLED", "not_null")]
+    invalid = run.read(load.INVALID_METADATA)
+    assert rows_of(invalid, "series_code", "reason") == [("UNTITLED", "not_null")]
     assert rows_of(histories.append()) == [(1, 9, "NEW", day("2020-01-01"), Decimal("1.0001"))]
     assert rows_of(histories.failed(), "indicator_code", "status") == [
         ("BROKEN", "bad_row"),
@@ -103,7 +104,9 @@ def test_a_load_fails_bad_histories_alone_and_says_why(workspace):
     ]
 
 
-def test_a_load_that_dies_after_each_append_ends_like_an_unbroken_one(spark, workspace, monkeypatch):
+def test_a_load_that_dies_after_each_append_ends_like_an_unbroken_one(
+    spark, workspace, monkeypatch
+):
     landing, unbroken = workspace.land(*FEEDS), workspace.working_copy()
     load.load_warehouse(unbroken, landing, workspace.new_run())
 
@@ -123,7 +126,9 @@ def test_a_load_that_dies_after_each_append_ends_like_an_unbroken_one(spark, wor
             load.load_warehouse(broken, landing, run)
     assert load.load_warehouse(broken, landing, run) == ["prices"]
     assert contents(broken) == contents(unbroken)
-    assert ("NEW", "loaded") in rows_of(run.read(load.OBSERVATION_REPORT), "indicator_code", "status")
+    assert ("NEW", "loaded") in rows_of(
+        run.read(load.OBSERVATION_REPORT), "indicator_code", "status"
+    )
 
     load.load_warehouse(broken, landing, workspace.new_run())
     assert contents(broken) == contents(unbroken)
@@ -134,7 +139,10 @@ def test_merges_set_rejects_aside_and_write_nothing_the_second_time(workspace):
     revised = merge.merge_observations(warehouse, data.updates, run)
     corrected = merge.merge_prices(warehouse, data.market_bars, run)
     assert rows_of(revised, "value", "action") == [(10, "updated")]
-    assert rows_of(corrected, "ticker", "close", "action") == [("BAD", 2, "updated"), ("GOOD", 1, "inserted")]
+    assert rows_of(corrected, "ticker", "close", "action") == [
+        ("BAD", 2, "updated"),
+        ("GOOD", 1, "inserted"),
+    ]
     assert rows_of(run.read(merge.UNKNOWN_SERIES_UPDATES), "update_id") == [(2,)]
     assert rows_of(run.read(merge.QUARANTINED_BARS), "ticker", "reason") == [
         ("BAD", "bad_number"),
@@ -154,7 +162,11 @@ def test_a_fresh_pull_replaces_the_whole_history(workspace, in_catalog):
         workspace.spark.createDataFrame(monthly("OTHER", "2020-01", [5]), schemas.OBSERVATIONS)
     )
     expected = monthly("OTHER", "2020-01", [5]) + monthly("OLD", "2020-02", [2, 30, 40], key=7)
-    for attempt, counts in [(run, (1, 1, 1, 1)), (run, (1, 1, 1, 1)), (workspace.new_run(), (0, 0, 0, 3))]:
+    for attempt, counts in [
+        (run, (1, 1, 1, 1)),
+        (run, (1, 1, 1, 1)),
+        (workspace.new_run(), (0, 0, 0, 3)),
+    ]:
         report = merge.refresh_histories(warehouse, workspace.snapshot.series_values, attempt)
         assert rows_of(report) == [(1, "OLD", *counts)]
         assert rows_of(warehouse.observations.read()) == expected
@@ -163,7 +175,9 @@ def test_a_fresh_pull_replaces_the_whole_history(workspace, in_catalog):
 def test_a_repeated_merge_catches_up_a_catalog_that_was_left_behind(spark, workspace):
     served = workspace.working_copy(in_catalog=True)
     served.declare()
-    merge.merge_observations(workspace.working_copy(), workspace.snapshot.updates, workspace.new_run())
+    merge.merge_observations(
+        workspace.working_copy(), workspace.snapshot.updates, workspace.new_run()
+    )
     merge.merge_observations(served, workspace.snapshot.updates, workspace.new_run())
     through_sql = spark.table(served.sql_name("fact_macro_observations"))
     assert rows_of(through_sql, "value") == [(2,), (3,), (10,)]
@@ -200,7 +214,9 @@ def test_views_follow_the_tables_and_equal_the_queries(spark, awkward_dir, tmp_p
         assert rows_of(served) == rows_of(queried)
 
 
-def test_a_refresh_resumes_and_replaces_the_probabilities_only_at_its_end(spark, awkward_dir, folder):
+def test_a_refresh_resumes_and_replaces_the_probabilities_only_at_its_end(
+    spark, awkward_dir, folder
+):
     data, run = Snapshot(spark, awkward_dir), Run(spark, (folder / "run").path)
     warehouse = Warehouse(spark, folder.path, origin=data, namespace=f"risk_{uuid.uuid4().hex}")
     stale = [(404, day("2000-01-31"), Decimal("0.5"))]

@@ -33,11 +33,11 @@ from tests.helpers import assert_rows, duck, month_starts, monthly, observations
 def model_rows(spark, targets_by_economy):
     """Model input in which the credit spread rises with the target and the rest is noise."""
     random = np.random.default_rng(5)
-    rows = [
-        (economy, when, *random.normal([2 * target, 0, 9], 1).round(2).tolist(), 0, 1.0, 3.0, target)
-        for economy, targets in targets_by_economy.items()
-        for when, target in zip(month_starts("2000-01", len(targets)), targets)
-    ]
+    rows = []
+    for economy, targets in targets_by_economy.items():
+        for when, target in zip(month_starts("2000-01", len(targets)), targets):
+            credit, activity, claims = random.normal([2 * target, 0, 9], 1).round(2).tolist()
+            rows.append((economy, when, credit, activity, claims, 0, 1.0, 3.0, target))
     return spark.createDataFrame(rows, inputs.input_schema(DEFAULTS))
 
 
@@ -60,8 +60,12 @@ def test_the_first_fold_absorbs_the_remainder(spark):
 def test_measures_of_a_ranking_with_a_tie(spark):
     probabilities, targets = np.array([0.9, 0.8, 0.7, 0.7, 0.2, 0.1]), [1, 0, 1, 0, 1, 0]
     log_odds = np.log(probabilities / (1 - probabilities)).tolist()
-    scored = spark.createDataFrame(zip([1] * 6, log_odds, targets), "key int, score double, target int")
-    assert_rows(metrics.evaluate(scored, ["key"]), [(1, 6, 3, 0.7, 11 / 18, 1.88 / 6, 1 / 2, 2 / 3)])
+    scored = spark.createDataFrame(
+        zip([1] * 6, log_odds, targets), "key int, score double, target int"
+    )
+    assert_rows(
+        metrics.evaluate(scored, ["key"]), [(1, 6, 3, 0.7, 11 / 18, 1.88 / 6, 1 / 2, 2 / 3)]
+    )
     assert_rows(metrics.ranking_quality(scored, ["key"]), [(1, 6, 3, 0.7, 0.5, 11 / 18)])
 
 
@@ -106,8 +110,8 @@ def test_a_lone_extreme_positive_converges():
 
 
 def test_solvers_load_where_the_package_is_not_installed(tmp_path):
-    script = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'cyclespark' not in sys.modules"
-    command = [sys.executable, "-c", script]
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer)"
+    command = [sys.executable, "-c", f"{load}; assert 'cyclespark' not in sys.modules"]
     subprocess.run(command, input=cloudpickle.dumps(solvers), cwd=tmp_path, check=True)
 
 
@@ -119,11 +123,10 @@ def test_held_out_rows_never_enter_a_fit(spark):
 
 
 def test_two_features_with_correlation_four_fifths_inflate_each_other(spark):
-    rows = spark.createDataFrame(
-        [(1, 1.0, 1.0), (1, 2.0, 3.0), (1, 3.0, 2.0), (1, 4.0, 4.0)], "economy_id long, a double, b double"
-    )
-    factors = collinearity.variance_inflation(rows, {"both": ["A", "B"]}).where("feature <> 'const'")
-    assert_rows(factors, [(1, "both", "A", 25 / 9), (1, "both", "B", 25 / 9)])
+    pairs = [(1, 1, 1), (1, 2, 3), (1, 3, 2), (1, 4, 4)]
+    rows = spark.createDataFrame(pairs, "economy_id long, a int, b int")
+    factors = collinearity.variance_inflation(rows, {"both": ["A", "B"]})
+    assert rows_of(factors, "feature", "vif")[:2] == [("A", 25 / 9), ("B", 25 / 9)]
 
 
 def test_the_pooled_model_scores_economies_that_cannot_have_their_own(spark):

@@ -85,14 +85,20 @@ def test_anchors_may_be_old_null_zero_or_negative(spark):
         series("ZERO", {"2001-01-01": 0, "2020-04-01": 1}),
     )
     starts = regimes.recession_starts(rows)
-    ratios = rows_of(event_studies.indicator_study(rows, starts), "indicator_code", "normalized_price")
-    moves = rows_of(event_studies.indicator_differences(rows, starts), "indicator_code", "difference")
+    ratios = rows_of(
+        event_studies.indicator_study(rows, starts), "indicator_code", "normalized_price"
+    )
+    moves = rows_of(
+        event_studies.indicator_differences(rows, starts), "indicator_code", "difference"
+    )
     assert ratios == [("NEGATIVE", 50), ("NULL", None), ("OLD", 25), ("ZERO", None)]
     assert moves == [("NEGATIVE", 1), ("NULL", None), ("OLD", -3), ("ZERO", 1)]
 
 
 def test_resampling_skips_a_null_that_ends_the_month(spark):
-    rows = observations(spark, series("A", {"2020-01-10": 5, "2020-01-20": None, "2020-02-05": None}))
+    rows = observations(
+        spark, series("A", {"2020-01-10": 5, "2020-01-20": None, "2020-02-05": None})
+    )
     assert rows_of(panels.resample_monthly(rows), "month_end", "source_date", "value") == [
         (day("2020-01-31"), day("2020-01-10"), 5),
         (day("2020-02-29"), None, None),
@@ -127,7 +133,9 @@ def test_overlapping_slices_each_get_the_row(spark):
 
 
 def test_conform_renames_fills_and_casts(spark):
-    rows = spark.createDataFrame([("A", "2020-01-31", 1.23456)], "code string, date string, value double")
+    rows = spark.createDataFrame(
+        [("A", "2020-01-31", 1.23456)], "code string, date string, value double"
+    )
     conformed = conform(
         rows,
         StructType.fromDDL(schemas.OBSERVATIONS),
@@ -142,13 +150,18 @@ def test_asof_join_finds_what_a_search_finds(spark, forward):
     random = Random(3)
 
     def points(count):
-        return [(random.randrange(5), day("2020-01-01") + timedelta(random.randrange(40))) for _ in range(count)]
+        return [
+            (random.randrange(5), day("2020-01-01") + timedelta(random.randrange(40)))
+            for _ in range(count)
+        ]
 
     left = points(150)
     right = [(key, when, random.choice([None, 1, 2])) for key, when in set(points(30)) if key]
     expected = []
     for key, when in left:
-        matches = [r[1:] for r in right if r[0] == key and (r[1] >= when if forward else r[1] <= when)]
+        matches = [
+            r[1:] for r in right if r[0] == key and (r[1] >= when if forward else r[1] <= when)
+        ]
         expected.append((key, when, *(min if forward else max)(matches, default=(None, None))))
     joined = joins.asof_join(
         spark.createDataFrame(left, "key int, asked date"),
@@ -182,8 +195,12 @@ def test_running_totals_carry_over_from_range_to_range(spark):
 
 def test_compare_lets_null_equal_only_null(spark):
     schema = "key int, owner string, value int"
-    stored = spark.createDataFrame([(1, "old", 1), (2, "old", None), (3, "old", None), (4, "old", 4)], schema)
-    incoming = spark.createDataFrame([(1, "new", None), (2, "new", None), (3, "new", 3), (5, "new", 5)], schema)
+    stored = spark.createDataFrame(
+        [(1, "old", 1), (2, "old", None), (3, "old", None), (4, "old", 4)], schema
+    )
+    incoming = spark.createDataFrame(
+        [(1, "new", None), (2, "new", None), (3, "new", 3), (5, "new", 5)], schema
+    )
     compared = changes.compare(incoming, stored, ["key"], keep_stored=["owner"], remove_absent=True)
     assert rows_of(compared) == [
         (1, "old", None, "updated"),
@@ -199,7 +216,10 @@ def test_compare_lets_null_equal_only_null(spark):
     [
         (latest_indicator_values, ["economy_id", "indicator_name"]),
         (events.market_event_study, ["economy_id", "episode_number", "ticker", "trade_date"]),
-        (events.indicator_event_study, ["economy_id", "episode_number", "indicator_id", "obs_date"]),
+        (
+            events.indicator_event_study,
+            ["economy_id", "episode_number", "indicator_id", "obs_date"],
+        ),
     ],
 )
 def test_reports_come_in_presentation_order(spark, sample_dir, query, order):

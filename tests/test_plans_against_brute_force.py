@@ -10,7 +10,7 @@ from datetime import date
 
 import pytest
 
-from cyclespark.plans import events, events_sql, exploration, features, features_sql, risk, streams
+from cyclespark.plans import events, events_sql, exploration, features, risk, streams
 from cyclespark.plans.shared_sql import EPISODES, MERGED, STORED, TARGETS
 from tests import brute_force
 from tests.brute_force import FIVE, FOUR, SIX, average_precision, brier_score, roc_area, sigmoid

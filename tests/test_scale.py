@@ -94,7 +94,10 @@ def test_the_regime_filter_and_the_column_choice_reach_the_scan(spark, sample_di
 )
 def test_the_largest_economy_is_spread_over_the_tasks(spark, lopsided, operator):
     with configured(spark, AS_ON_A_CLUSTER):
-        sizes = [row["count"] for row in operator(lopsided).groupBy(F.spark_partition_id()).count().collect()]
+        sizes = [
+            row["count"]
+            for row in operator(lopsided).groupBy(F.spark_partition_id()).count().collect()
+        ]
     assert max(sizes) < 0.25 * sum(sizes)
 
 

@@ -50,7 +50,10 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, table, rows, write):
     table.replace(rows((1, "kept")))
     failing = F.when(F.col("id") == 99, F.raise_error("lost halfway")).otherwise("new")
     with pytest.raises((PySparkException, Py4JJavaError), match="lost halfway"):
-        write(table, spark.range(0, 100, 1, 10).select(F.col("id").alias("key"), failing.alias("value")))
+        write(
+            table,
+            spark.range(0, 100, 1, 10).select(F.col("id").alias("key"), failing.alias("value")),
+        )
     assert rows_of(table.read()) == [(1, "kept")]
 
 
@@ -112,7 +115,12 @@ def test_formats_return_exactly_what_was_written(spark, folder, file_format):
     alphabet = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "\0", "\ufeff", "é😀", "a"]
     texts = ["".join(random.choices(alphabet, k=random.randint(1, 5))) for _ in range(3000)]
     others = [
-        (day("1492-10-12"), amount("-9999999999.9999"), 0.1 + 0.2, instant("2025-10-01T01:02:03.456789")),
+        (
+            day("1492-10-12"),
+            amount("-9999999999.9999"),
+            0.1 + 0.2,
+            instant("2025-10-01T01:02:03.456789"),
+        ),
         (day("1885-01-01"), amount("0.0001"), 1e-300, instant("1969-12-31T23:59:59")),
         (None, None, None, None),
     ]
@@ -141,7 +149,9 @@ def embedded(spark):
 
 def test_the_database_returns_exactly_what_was_appended(spark, embedded):
     readings = {"1854-12-01": "-9999999999.9999", "2020-02-29": None}
-    written = observations(spark, *(series(code, readings) for code in ["A", "A ", "A |", "a", "", "😀"]))
+    written = observations(
+        spark, *(series(code, readings) for code in ["A", "A ", "A |", "a", "", "😀"])
+    )
     embedded.append(database.OBSERVATIONS, written)
     assert embedded.read(database.OBSERVATIONS).dtypes == written.dtypes
     assert rows_of(embedded.read(database.OBSERVATIONS)) == rows_of(written)

@@ -37,7 +37,9 @@ REVISION = update(2, "CREDIT", "2025-08-01", 2, "2025-10-01")
 @pytest.fixture
 def indicators(spark):
     codes = ["CREDIT", "REGIME", "TRIGGER", "MOOD"]
-    return spark.createDataFrame([indicator(*pair) for pair in enumerate(codes)], schemas.INDICATORS)
+    return spark.createDataFrame(
+        [indicator(*pair) for pair in enumerate(codes)], schemas.INDICATORS
+    )
 
 
 @pytest.fixture
@@ -107,7 +109,9 @@ def test_a_revision_rescores_every_month_it_is_carried_into(spark, folder, indic
         months = map(day, ["2025-07-31", "2025-08-31", "2025-09-30", "2025-10-31"])
         return [(1, month, sigmoid(value)) for month, value in zip(months, values)]
 
-    assert_rows(deliver(job, update(1, "MOOD", "2025-10-05", 50, "2025-10-06")), scored(-1, 0, 0, 0))
+    assert_rows(
+        deliver(job, update(1, "MOOD", "2025-10-05", 50, "2025-10-06")), scored(-1, 0, 0, 0)
+    )
     unknown = update(3, "mood", "2026-01-01", 50, "2026-01-02")
     assert_rows(deliver(job, REVISION, unknown), scored(-1, 2, 2, 2))
 
@@ -119,7 +123,8 @@ def test_a_redelivered_message_raises_no_second_alert(folder, indicators, delive
     job = ThresholdAlerts(folder / "job", indicators)
     assert job.read().isEmpty()
     deliver(job, fires, fires)
-    assert rows_of(deliver(job, fires, withdrawn, inverted), "update_id", "alert", "indicator_name") == [
+    alerts = deliver(job, fires, withdrawn, inverted)
+    assert rows_of(alerts, "update_id", "alert", "indicator_name") == [
         (1, "trigger", "Name of TRIGGER"),
         (3, "inversion", None),
     ]
@@ -158,6 +163,8 @@ def test_every_price_line_lands_in_exactly_one_table(spark, folder, deliver):
 def test_a_recorded_feed_is_delivered_in_parts_by_arrival(spark, folder):
     messages = [update(n, "CREDIT", "2025-08-01", 1, f"2025-09-{n:02d}") for n in range(9, 0, -1)]
     feed = spark.createDataFrame(messages, schemas.UPDATES)
-    parts = Inbox(folder / "inbox", schemas.UPDATES).replay(feed, "received_at", 3, folder / "staged")
+    parts = Inbox(folder / "inbox", schemas.UPDATES).replay(
+        feed, "received_at", 3, folder / "staged"
+    )
     delivered = [rows_of(spark.read.parquet(part.path), "update_id") for part in parts]
     assert delivered == [[(n,), (n + 1,), (n + 2,)] for n in (1, 4, 7)]
