@@ -24,17 +24,29 @@ from cyclespark.sources.formats import CSV, JSON, PARQUET
 from cyclespark.sources.landing import FEEDS, MARKET_BARS, SERIES_VALUES, Landing
 from cyclespark.sources.snapshot import Snapshot
 from cyclespark.sources.warehouse import Warehouse
+from cyclespark.streaming.bars import BarIntake
+from cyclespark.streaming.cycle import LiveEpisodes, LiveRiskScores
+from cyclespark.streaming.inbox import Inbox
+from cyclespark.streaming.job import StreamJob
+from cyclespark.streaming.monitoring import FeedReport, ThresholdAlerts
+from cyclespark.streaming.readings import LatestValues, MergedObservations, MonthlyValues
 
 _FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV, JSON)}
+_STREAM_JOBS = ("observations", "latest", "monthly", "episodes", "risk", "alerts", "health", "bars")
 
 _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries shown by 'list'"},
+    "job": {"choices": _STREAM_JOBS, "help": "the table to keep current"},
     "--snapshot": {"required": True, "help": "folder with one <table>.parquet per table"},
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
     "--namespace": {"help": "catalog database in which the warehouse is kept current for SQL"},
     "--landing": {"required": True, "help": "folder with one subfolder per landed feed"},
     "--updates": {"required": True, "help": "Parquet files of new and revised readings"},
     "--run": {"required": True, "help": "folder for this run's reports; give it again to resume"},
+    "--inbox": {"required": True, "help": "folder into which the feed's Parquet files arrive"},
+    "--state": {"required": True, "help": "folder for the job's tables and checkpoints"},
+    "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
+    "--models": {"help": "for 'risk': the folder of the refresh-risk run whose models to use"},
     "--until": {"help": "stop after the stage of this name"},
     "--settings": {"type": Path, "help": "JSON file of settings that differ from the defaults"},
     "--output": {"help": "new folder for the whole result; without it, the first rows are shown"},
@@ -56,6 +68,7 @@ class Commands:
         "merge_prices": (*_WAREHOUSE, "--landing", "--run"),
         "refresh_histories": (*_WAREHOUSE, "--landing", "--run"),
         "refresh_risk": (*_WAREHOUSE, "--updates", "--run", "--settings", "--until"),
+        "stream": ("job", *_WAREHOUSE, "--inbox", "--state", "--every", "--models", "--settings"),
         "serve": (*_WAREHOUSE, "--settings"),
         "export": (*_WAREHOUSE, "--snapshot"),
     }
@@ -82,7 +95,7 @@ class Commands:
 
     def create(self) -> None:
         """Create the warehouse's tables and fill them from a snapshot."""
-        load.create_warehouse(self._warehouse, Snapshot(self._spark, self._options.snapshot))
+        load.create_warehouse(self._open(), Snapshot(self._spark, self._options.snapshot))
 
     def audit(self) -> None:
         """Count the landed rows that would break a constraint, without loading any."""
@@ -114,21 +127,63 @@ class Commands:
             self._warehouse, self._updates, self._run, self._settings, self._options.until
         )
 
+    def stream(self) -> None:
+        """Keep a table current from a feed: catch up with what has arrived, or keep running."""
+        options, job = self._options, self._stream_job()
+        arrivals = Inbox(Folder(self._spark, options.inbox), job.FEED_SCHEMA).stream()
+        if options.every:
+            job.start(arrivals, processingTime=options.every)
+            self._spark.streams.awaitAnyTermination()
+        else:
+            job.catch_up(arrivals)
+            job.read().show(truncate=40)
+
     def serve(self) -> None:
         """Bring the namespace's tables up to date, and define the SQL views in it."""
+        if not self._options.namespace:
+            raise SystemExit("serve needs a --namespace")
         views.define_views(self._warehouse, self._settings)
 
     def export(self) -> None:
         """Write the warehouse's tables as a new snapshot."""
         self._warehouse.export(Snapshot(self._spark, self._options.snapshot))
 
+    def _stream_job(self) -> StreamJob:
+        state, warehouse = Folder(self._spark, self._options.state), self._warehouse
+        stored, indicators = warehouse.observations.read(), warehouse.indicators.read()
+        jobs = {
+            "observations": lambda: MergedObservations(state, warehouse.observations, indicators),
+            "latest": lambda: LatestValues(state, indicators),
+            "monthly": lambda: MonthlyValues(state),
+            "episodes": lambda: LiveEpisodes(state, stored, indicators, self._settings),
+            "risk": lambda: LiveRiskScores(state, stored, indicators, self._models, self._settings),
+            "alerts": lambda: ThresholdAlerts(state, indicators, self._settings),
+            "health": lambda: FeedReport(state, indicators),
+            "bars": lambda: BarIntake(state, warehouse.tickers.read()),
+        }
+        return jobs[self._options.job]()
+
+    @property
+    def _models(self) -> DataFrame:
+        run = self._options.models
+        saved = risk.RiskStore(Folder(self._spark, run)).models if run else None
+        if not (saved and saved.is_written()):
+            raise SystemExit("--models has to name the folder of a run that trained models")
+        return saved.read()
+
     @cached_property
     def _spark(self) -> SparkSession:
         return self._given_spark or build_session()
 
+    def _open(self) -> Warehouse:
+        return Warehouse(self._spark, self._options.warehouse, namespace=self._options.namespace)
+
     @cached_property
     def _warehouse(self) -> Warehouse:
-        return Warehouse(self._spark, self._options.warehouse, namespace=self._options.namespace)
+        warehouse = self._open()
+        if not any(table.is_written() for table in warehouse.tables.values()):
+            raise SystemExit(f"{self._options.warehouse} holds no warehouse; create it first")
+        return warehouse
 
     @property
     def _landing(self) -> Landing:

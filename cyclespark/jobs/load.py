@@ -6,6 +6,7 @@ either loads whole or fails whole without holding up the others.
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ from cyclespark.sources.snapshot import Snapshot
 from cyclespark.sources.tables import Table
 from cyclespark.sources.warehouse import LOADED_TABLES, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # What a load leaves in its run's folder.
 INVALID_METADATA = "invalid_metadata"
 OBSERVATION_REPORT = "observation_report"
@@ -79,6 +82,8 @@ class HistoryLoad:
 
     def append(self) -> DataFrame:
         """Append all sound histories in one step, and return the rows added."""
+        if failures := dict(self.failed().groupBy("status").count().collect()):
+            logger.warning("histories failed: %s; see %s", failures, self._run.folder.path)
         sound = self.report.where(F.col("status") == LOADED)
         rows = self._lines.where(~F.col("is_skipped")).join(sound, self._table.key[:-1])
         return self._table.append(rows, self._run.label)

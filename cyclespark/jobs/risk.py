@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclespark.jobs.merge import merge_observations
-from cyclespark.jobs.runs import Run
+from cyclespark.jobs.runs import Run, side_by_side
 from cyclespark.modelling import inputs, labels, logistic, screening
 from cyclespark.modelling.folds import fold_test_size
 from cyclespark.operators import panels
 from cyclespark.schemas import ECONOMY
 from cyclespark.settings import DEFAULTS, Settings
-from cyclespark.sources.folders import Folder
+from cyclespark.sources.folders import Folder, materialize
 from cyclespark.sources.formats import CSV, PARQUET, FileFormat
 from cyclespark.sources.tables import Table
 from cyclespark.sources.warehouse import Warehouse
@@ -56,8 +57,13 @@ class RiskStore:
         label = labels.target_name(self.settings.horizon)
         return self.labels.replace(targets.withColumnRenamed(label, "target"))
 
-    def save_screening(self, results: DataFrame) -> DataFrame:
-        """Save screening results, each economy's best mean score first."""
+    def screen(self, observations: DataFrame) -> DataFrame:
+        """Save the panel and the labels, screen them, and save each economy's best first."""
+        targets = labels.forward_targets(observations, self.settings)
+        steps = [partial(self.save_panel, observations), partial(materialize, targets, "targets")]
+        panel, targets = side_by_side(observations.sparkSession, steps)
+        self.save_labels(targets)
+        results = screening.screen(panel, targets, self.settings)
         ordered = results.orderBy(*ECONOMY, *screening.best_first(), "horizon")
         return _with_empty_codes(self.screening.replace(ordered))
 

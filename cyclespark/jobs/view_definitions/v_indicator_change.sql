@@ -1,15 +1,18 @@
 -- Each series' newest reading beside its earlier levels. Distances count the months that have
 -- rows, and each such month of a quarterly series counts as three.
-WITH aged AS (
+WITH ranked AS (
   SELECT
     *,
-    (
-      dense_rank() OVER (
-        PARTITION BY economy_id, indicator_code ORDER BY trunc(obs_date, 'month') DESC
-      ) - 1
-    ) * if(array_contains({quarterly}, indicator_code), 3, 1) AS months_back
+    dense_rank() OVER (
+      PARTITION BY economy_id, indicator_code ORDER BY trunc(obs_date, 'month') DESC
+    ) AS recency
   FROM {warehouse}.fact_macro_observations
 ),
+aged AS (
+  SELECT *, (recency - 1) * if(array_contains({quarterly}, indicator_code), 3, 1) AS months_back
+  FROM ranked
+  WHERE recency <= 121
+),
 levels AS (
   SELECT
     economy_id,

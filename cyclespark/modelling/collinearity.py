@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations_with_replacement
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,12 +73,13 @@ def _solve_per_economy(
     terms = {CONSTANT: F.lit(1), **ticks}
     pairs = list(combinations_with_replacement(terms, 2))
 
-    @F.udf(f"array<struct<{columns}>>", useArrow=True)
-    def solve_products(sums):
-        products = {}
-        for (row, column), total in zip(pairs, sums):
-            products[row, column] = products[column, row] = int(total)
-        return solve(products)
+    def symmetric(sums: Sequence[Decimal]) -> Products:
+        upper = dict(zip(pairs, map(int, sums)))
+        return upper | {(column, row): total for (row, column), total in upper.items()}
+
+    @F.pandas_udf(f"array<struct<{columns}>>")
+    def solve_products(sums: pd.Series) -> pd.Series:
+        return sums.map(symmetric).map(solve)
 
     whole = rows.select(*ECONOMY, *[v.cast("decimal(18,0)").alias(n) for n, v in terms.items()])
     sums = F.array(*[F.sum(F.col(row) * F.col(column)) for row, column in pairs])

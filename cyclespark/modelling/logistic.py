@@ -2,7 +2,8 @@
 
 Features are standardised by their training mean and population deviation (1 if constant), and
 each class carries half of the weight. The model minimises the weighted log loss plus half the sum
-of squared coefficients; the intercept is not penalised.
+of squared coefficients; the intercept is not penalised. Features are read to the warehouse's four
+decimal places.
 """
 
 from __future__ import annotations
@@ -42,9 +43,7 @@ def fit(splits: DataFrame, features: Sequence[str], used: Column | None = None)
     @F.arrow_udf("intercept double, " + ", ".join(f"{n} array<double>" for n in PER_FEATURE))
     def fit_logistic(train: pa.Array, used: pa.Array) -> pa.Array:
         starts, lengths = solvers.extents(train)
-        months = train.flatten()
-        ticks = np.stack([solvers.as_ticks(months.field(column)) for column in columns])
-        positive = months.field("target").to_numpy() == 1
+        ticks, positive = solvers.unpack(train, columns)
         wanted = used.flatten().to_numpy(zero_copy_only=False).reshape(-1, count, 1)
 
         intercept = np.empty(len(train))
@@ -190,9 +189,7 @@ def eliminate_wrong_signs(
     @F.arrow_udf("array<struct<feature string, dropped_in_round int, coefficient double>>")
     def eliminate(train: pa.Array) -> pa.Array:
         starts, lengths = solvers.extents(train)
-        months = train.flatten()
-        ticks = np.stack([solvers.as_ticks(months.field(column)) for column in columns])
-        positive = months.field("target").to_numpy() == 1
+        ticks, positive = solvers.unpack(train, columns)
 
         dropped_in = np.zeros((len(train), count), dtype=np.int32)
         coefficient = np.zeros((len(train), count))

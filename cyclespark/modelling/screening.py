@@ -1,4 +1,8 @@
-"""Which single series warn of trouble, how far ahead, and how reliably."""
+"""Which single series warn of trouble, how far ahead, and how reliably.
+
+``panel`` is a ``panels.monthly_panel``, and ``targets`` are the ``labels.forward_targets`` of the
+same observations.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +15,9 @@ from pyspark.sql import functions as F
 
 from cyclespark.modelling import metrics, solvers
 from cyclespark.modelling.folds import fold_test_size, fold_train_size
-from cyclespark.modelling.labels import forward_targets, target_name
+from cyclespark.modelling.labels import target_name
 from cyclespark.operators.joins import hand_out
-from cyclespark.operators.panels import monthly_panel
+from cyclespark.operators.selection import select_series
 from cyclespark.schemas import ECONOMY, MONTH_KEY, SERIES
 from cyclespark.settings import DEFAULTS, Settings
 
@@ -66,7 +70,7 @@ def _fit_and_score_folds(values: Column, targets: Column, folds: int) -> Column:
 
 
 def fold_scores(
-    observations: DataFrame, horizons: Sequence[int], settings: Settings = DEFAULTS
+    panel: DataFrame, targets: DataFrame, horizons: Sequence[int], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per candidate series, ``horizon`` and ``fold``, a one-feature model's slope and test score.
 
@@ -76,7 +80,7 @@ def fold_scores(
     reading = F.struct("obs_date", F.col("value").cast("double").alias("value"))
     readings = F.sort_array(F.collect_list(F.when(F.col("value").isNotNull(), reading)))
     series = (
-        monthly_panel(observations, settings, exclude=settings.not_screened)
+        select_series(panel, exclude=settings.not_screened)
         .groupBy(*SERIES)
         .agg(readings["value"].alias("values"))
     )
@@ -87,11 +91,7 @@ def fold_scores(
         in_order = F.sort_array(F.collect_list(F.when(target.isNotNull(), label)))
         return F.struct(F.lit(horizon).alias("horizon"), in_order["target"].alias("targets"))
 
-    labels = (
-        forward_targets(observations, settings)
-        .groupBy(*ECONOMY)
-        .agg(F.array(*map(labels_of, horizons)).alias("labels"))
-    )
+    labels = targets.groupBy(*ECONOMY).agg(F.array(*map(labels_of, horizons)).alias("labels"))
 
     # Values run to the calendar's end and labels from its start, so they overlap in the middle.
     overlap = F.col("n_rows")
@@ -131,9 +131,9 @@ def summarize(fold_scores: DataFrame) -> DataFrame:
     )
 
 
-def screen(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def screen(panel: DataFrame, targets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Screen every candidate series at every horizon."""
-    return summarize(fold_scores(observations, settings.horizons, settings))
+    return summarize(fold_scores(panel, targets, settings.horizons, settings))
 
 
 def best_first() -> list[Column]:
@@ -164,11 +164,11 @@ def leaders(results: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
-def pooled_signal_quality(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def pooled_signal_quality(
+    panel: DataFrame, targets: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each series code's raw level as a warning score, over the months of all economies."""
-    labels = forward_targets(observations, settings).select(
-        *MONTH_KEY, F.col(target_name(settings.horizon)).alias("target")
-    )
-    panel = monthly_panel(observations, settings, exclude=settings.not_screened)
-    scored = panel.withColumnRenamed("value", "score").join(labels, MONTH_KEY)
+    labels = targets.select(*MONTH_KEY, F.col(target_name(settings.horizon)).alias("target"))
+    candidates = select_series(panel, exclude=settings.not_screened)
+    scored = candidates.withColumnRenamed("value", "score").join(labels, MONTH_KEY)
     return metrics.ranking_quality(scored.dropna(subset=["score", "target"]), ["indicator_code"])

@@ -7,7 +7,7 @@ for hundreds of fits. Arrays are laid out as (fit, month) or (fit, feature, mont
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,13 @@ def as_ticks(values: pa.Array) -> np.ndarray:
     return np.rint(values.to_numpy(zero_copy_only=False) * TICKS_PER_UNIT).astype(np.int64)
 
 
+def unpack(histories: pa.ListArray, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The months of all histories in a row: ticks per column, and whether the target is 1."""
+    months = histories.flatten()
+    ticks = np.stack([as_ticks(months.field(column)) for column in columns])
+    return ticks, months.field("target").to_numpy() == 1
+
+
 def blocks(lengths: np.ndarray) -> Iterator[np.ndarray]:
     """The indices of all fits, in blocks of similar length that fit the processor's cache."""
     by_length = np.argsort(lengths, kind="stable")

@@ -69,5 +69,6 @@ def running_totals(
 
 def number_rows(rows: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:
     """Number all rows without gaps, from ``after + 1``, by the unique column ``order``."""
-    counted = running_totals(rows.withColumn("row", F.lit(1)), [], order, ["row"])
+    ones = rows.withColumns({"whole_table": F.lit(True), "row": F.lit(1)})
+    counted = running_totals(ones, ["whole_table"], order, ["row"])
     return counted.select(*rows.columns, (F.col("running_row") + after).alias(name))

@@ -43,11 +43,14 @@ def earlier_levels(
     shifts them. A quarterly series steps back a third as far, and has no level between quarters.
     """
     newest_month_first = Window.partitionBy(*SERIES).orderBy(F.desc("month"))
-    aged = observations.withColumn("month", F.trunc("obs_date", "month")).withColumn(
-        "steps_back", F.dense_rank().over(newest_month_first) - 1
+    # Spark applies a limit on the rank before the shuffle too, so older months never travel.
+    aged = (
+        observations.withColumn("month", F.trunc("obs_date", "month"))
+        .withColumn("recency", F.dense_rank().over(newest_month_first))
+        .where(F.col("recency") <= max(lookbacks) + 1)
     )
     step = F.when(F.col("indicator_code").isin(list(settings.quarterly)), 3).otherwise(1)
-    months_back = F.col("steps_back") * step
+    months_back = (F.col("recency") - 1) * step
 
     def level(months: int) -> Column:
         return F.max_by("value", F.when(months_back == months, F.col("obs_date")))

@@ -12,7 +12,7 @@ from cyclespark import schemas
 from cyclespark.functions import parsing
 from cyclespark.operators.changes import overlapping
 from cyclespark.operators.ordering import number_rows
-from cyclespark.operators.selection import any_of, conform
+from cyclespark.operators.selection import any_of, conform, stack
 from cyclespark.schemas import BAR_NUMBERS, ECONOMY, PRICE_COLUMNS, SERIES
 
 DEFAULT_SOURCE = "FRED"
@@ -121,22 +121,37 @@ def bar_outcomes(market_bars: DataFrame, tickers: DataFrame) -> DataFrame:
     return lines.select(*market_bars.columns, "trade_date", *BAR_NUMBERS, outcome.alias("outcome"))
 
 
-def vet_histories(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+def vet_histories(
+    lines: DataFrame, key: Sequence[str], taken: DataFrame | None = None
+) -> DataFrame:
     """Per landed history, its line counts and the first ``fault`` that fails it whole, if any.
 
-    ``key`` is the history's columns followed by the date's. ``lines`` have ``is_skipped`` and
-    ``is_bad`` as well.
+    Args:
+        lines: Typed lines with the key's columns, ``is_skipped`` and ``is_bad``.
+        key: The history's columns followed by the date's.
+        taken: Keys that no reading may have.
     """
-    *history, date = key
-    readings = F.count_if(~F.col("is_skipped"))
+    taken = (lines.limit(0) if taken is None else taken).select(*key, F.lit(True).alias("is_taken"))
+    dates = (
+        stack([lines, taken])
+        .groupBy(*key)
+        .agg(
+            F.count_if(~F.col("is_skipped")).alias("readings"),
+            F.count_if("is_skipped").alias("skipped"),
+            F.bool_or("is_bad").alias("is_bad"),
+            F.bool_or("is_taken").alias("is_taken"),
+        )
+    )
+    readings = F.col("readings")
     fault = (
-        F.when(readings == 0, "empty")
+        F.when(F.max(readings) == 0, "empty")
         .when(F.bool_or("is_bad"), "bad_row")
-        .when(F.count_distinct(F.when(~F.col("is_skipped"), F.col(date))) < readings, "date_twice")
+        .when(F.max(readings) > 1, "date_twice")
+        .when(F.bool_or(F.col("is_taken") & (readings > 0)), "already_stored")
     )
-    return lines.groupBy(*history).agg(
-        F.count("*").alias("rows_landed"),
-        F.count_if("is_skipped").alias("rows_skipped"),
+    return dates.groupBy(*key[:-1]).agg(
+        F.sum(readings + F.col("skipped")).alias("rows_landed"),
+        F.sum("skipped").alias("rows_skipped"),
         fault.alias("fault"),
     )
 
@@ -160,23 +175,14 @@ def load_report(
         unknown_status: The status of a history that the dimension lacks.
     """
     history = list(key[:-1])
-    readings = lines.where(~F.col("is_skipped")).select(*key)
-    clashes = (
-        readings.join(overlapping(stored, readings, key), list(key), "left_semi")
-        .select(*history, F.lit("already_stored").alias("clash"))
-        .distinct()
-    )
-    status = F.coalesce(
-        F.when(F.isnull("is_known"), unknown_status), "fault", "clash", F.lit(LOADED)
+    # A request enters as a line that is neither read nor skipped, and so counts for nothing.
+    vetted = vet_histories(
+        stack([lines, requested.select(*history)]), key, overlapping(stored, lines, key)
     )
+    status = F.when(F.col("is_known"), F.coalesce("fault", F.lit(LOADED))).otherwise(unknown_status)
     loaded = F.when(status == LOADED, F.col("rows_landed") - F.col("rows_skipped")).otherwise(0)
     return (
-        vet_histories(lines, key)
-        .join(requested.select(*history).distinct(), history, "full")
-        .join(known.withColumn("is_known", F.lit(True)), history, "left")
-        .join(clashes, history, "left")
-        .withColumn("fault", F.when(F.isnull("rows_landed"), "empty").otherwise(F.col("fault")))
-        .fillna(0, ["rows_landed", "rows_skipped"])
+        vetted.join(known.withColumn("is_known", F.lit(True)), history, "left")
         .withColumns({"rows_loaded": loaded, "status": status})
-        .drop("fault", "clash", "is_known")
+        .drop("fault", "is_known")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cyclespark.jobs.runs import side_by_side
 from cyclespark.modelling import collinearity, feature_choice, folds, inputs, labels, screening
+from cyclespark.operators import panels
 from cyclespark.plans.workspace import SNAPSHOT_SETTINGS, Workspace
 from cyclespark.schemas import ECONOMY, SERIES
 from cyclespark.settings import INVERSION_FLAG, Settings
@@ -17,6 +18,13 @@ from cyclespark.sources.formats import CSV
 from cyclespark.sources.snapshot import Snapshot
 
 
+def _panel_and_targets(data: Snapshot, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    return (
+        panels.monthly_panel(data.observations, settings),
+        labels.forward_targets(data.observations, settings),
+    )
+
+
 def monthly_panel(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
 ) -> DataFrame:
@@ -50,22 +58,15 @@ def screen_indicators(
 ) -> DataFrame:
     """Screen every candidate series at every horizon; saves the results, panel and labels."""
     workspace = Workspace(spark, data_dir)
-    observations, store = workspace.snapshot.observations, workspace.risk_store(settings, CSV)
-    steps = [
-        partial(store.save_screening, screening.screen(observations, settings)),
-        partial(store.save_panel, observations),
-        partial(store.save_labels, labels.forward_targets(observations, settings)),
-    ]
-    results, _, _ = side_by_side(spark, steps)
-    return results
+    return workspace.risk_store(settings).screen(workspace.snapshot.observations)
 
 
 def screening_fold_scores(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
 ) -> DataFrame:
     """Each screening fold's slope and average precision at the model's horizon."""
-    observations = Snapshot(spark, data_dir).observations
-    scores = screening.fold_scores(observations, [settings.horizon], settings)
+    panel, targets = _panel_and_targets(Snapshot(spark, data_dir), settings)
+    scores = screening.fold_scores(panel, targets, [settings.horizon], settings)
     return scores.where(F.col("test_rows") > 0).select(
         *SERIES, "fold", "train_positives", "test_positives", "slope", "pr_auc"
     )
@@ -75,7 +76,7 @@ def screening_leaders(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
 ) -> DataFrame:
     """Each economy's five strongest indicators per horizon, with their rank by stability."""
-    results = screening.screen(Snapshot(spark, data_dir).observations, settings)
+    results = screening.screen(*_panel_and_targets(Snapshot(spark, data_dir), settings), settings)
     return screening.leaders(materialize(results, "screening"))
 
 
@@ -84,7 +85,7 @@ def choose_feature_set(
 ) -> DataFrame:
     """Each economy's horizon and features: screening leaders that cover the four sectors."""
     data = Snapshot(spark, data_dir)
-    results = screening.screen(data.observations, settings)
+    results = screening.screen(*_panel_and_targets(data, settings), settings)
     return feature_choice.choose_features(results, data.indicator_groups)
 
 
@@ -92,7 +93,8 @@ def pooled_signal_quality(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
 ) -> DataFrame:
     """Each indicator's exact average precision and ROC area as a warning over all economies."""
-    return screening.pooled_signal_quality(Snapshot(spark, data_dir).observations, settings)
+    panel, targets = _panel_and_targets(Snapshot(spark, data_dir), settings)
+    return screening.pooled_signal_quality(panel, targets, settings)
 
 
 def model_input(

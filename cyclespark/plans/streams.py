@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cyclespark.modelling import inputs, logistic
 from cyclespark.plans.workspace import SNAPSHOT_SETTINGS, Workspace
+from cyclespark.schemas import OBSERVATION_KEY
 from cyclespark.settings import Settings
+from cyclespark.sources.tables import Table
 from cyclespark.streaming.bars import BarIntake
 from cyclespark.streaming.cycle import LiveEpisodes, LiveRiskScores
 from cyclespark.streaming.inbox import Inbox
@@ -32,8 +34,14 @@ def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table after the update stream has been upserted into it."""
     workspace = Workspace(spark, data_dir)
     data = workspace.snapshot
-    stored = data.location("fact_macro_observations")
-    return _replay(MergedObservations(workspace.folder, stored, data.indicators), data.updates)
+    working_copy = Table(
+        workspace.folder / "observations",
+        MergedObservations.TRACED_SCHEMA,
+        OBSERVATION_KEY,
+        origin=data.location("fact_macro_observations"),
+    )
+    job = MergedObservations(workspace.folder, working_copy, data.indicators)
+    return _replay(job, data.updates).drop("indicator_id")
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:

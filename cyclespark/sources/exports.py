@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cyclespark.sources.folders import Folder
+from cyclespark.sources.folders import PENDING, Folder
 from cyclespark.sources.formats import PARQUET, FileFormat
 
 
@@ -14,7 +14,7 @@ def export(
     """Write the rows to a folder that does not exist yet, and return them as written."""
     if target.exists():
         raise FileExistsError(f"{target.path} exists already")
-    pending = target.parent.temporary("pending")
+    pending = target.parent.temporary(PENDING)
     file_format.write(rows, pending.path, split_by)
     pending.move_to(target)
     return file_format.read(rows.sparkSession, rows.schema, target.path).select(rows.columns)

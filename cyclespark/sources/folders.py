@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclespark.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Unfinished writes start with an underscore, which hides them from every Spark scan.
+PENDING = "_pending"
 
 
 @dataclass(frozen=True)

@@ -21,11 +21,11 @@ from pyspark.sql.types import StructType
 
 from cyclespark.operators.changes import ACTION, INSERTED, KEPT, REMOVED, UPDATED
 from cyclespark.operators.selection import conform, no_rows, stack
-from cyclespark.sources.folders import Folder
+from cyclespark.sources.folders import PENDING, Folder
 from cyclespark.sources.formats import PARQUET, FileFormat
 
-# Changes are folded into the rows once there are this many and they weigh this share of them.
-COMPACT_AFTER_CHANGES = 16
+# After every so many upserts, changes are folded into the rows if they weigh this share of them.
+COMPACT_EVERY = 16
 COMPACT_AT_SHARE = 0.1
 
 _WRITE_NUMBER = "write_number"
@@ -77,11 +77,11 @@ class Table:
         """The table's rows, each with the last ``action`` on it since the table was compacted."""
         version = self._version()
         rows = self._scan(self._row_folders(version), self.schema).withColumn(ACTION, F.lit(KEPT))
-        writes = version.glob("changes/*")
-        if not writes:
+        upserts, writes = len(version.glob("changes/*")), version / "changes/*"
+        if not upserts:
             return rows
         latest = self._scan_changes(writes)
-        if len(writes) > 1:
+        if upserts > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_WRITE_NUMBER))
             latest = latest.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         # Most changes insert, and hide no row. Spark sees the size of the others in their files.
@@ -91,7 +91,7 @@ class Table:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, in one step, and return them as written."""
         version = self.folder / f"{int(self._version().name) + 1:05d}"
-        pending = self.folder.temporary("pending")
+        pending = self.folder.temporary(PENDING)
         self._format.write(conform(rows, self.schema), (pending / "rows/00001").path)
         pending.move_to(version)
         self._on_write(self)
@@ -105,7 +105,7 @@ class Table:
             return self.upsert(rows.withColumn(ACTION, F.lit(INSERTED)), label).drop(ACTION)
         if not written:
             written, _ = self._next_write("rows", label)
-            pending = self.folder.temporary("pending")
+            pending = self.folder.temporary(PENDING)
             self._format.write(conform(rows, self.schema), pending.path)
             pending.move_to(written)
         self._on_write(self)
@@ -124,7 +124,7 @@ class Table:
         if not written:
             target, number = self._next_write("changes", label)
             defaults = {ACTION: UPDATED, _WRITE_NUMBER: number}
-            written = self.folder.temporary("pending")
+            written = self.folder.temporary(PENDING)
             self._format.write(
                 conform(changes, self._change_schema, defaults=defaults), written.path, ACTION
             )
@@ -134,7 +134,7 @@ class Table:
         if self._is_due_for_compaction():
             self.compact()
         self._on_write(self)
-        return self._scan_changes([written]).drop(_WRITE_NUMBER)
+        return self._scan_changes(written).drop(_WRITE_NUMBER)
 
     def compact(self) -> None:
         """Rewrite the table as plain files, with all changes folded in."""
@@ -152,7 +152,8 @@ class Table:
 
     def _is_due_for_compaction(self) -> bool:
         version = self._version()
-        if len(version.glob("changes/*")) < COMPACT_AFTER_CHANGES:
+        upserts = len(version.glob("changes/*"))
+        if upserts == 0 or upserts % COMPACT_EVERY:
             return False
         row_bytes = sum(folder.size() for folder in self._row_folders(version))
         return (version / "changes").size() >= COMPACT_AT_SHARE * row_bytes
@@ -180,11 +181,11 @@ class Table:
         return version / kind / (f"{number:05d}.{label}" if label else f"{number:05d}"), number
 
     def _scan_changes(
-        self, writes: Sequence[Folder], actions: Sequence[str] = (INSERTED, UPDATED, REMOVED)
+        self, writes: Folder, actions: Sequence[str] = (INSERTED, UPDATED, REMOVED)
     ) -> DataFrame:
         def scan(action: str) -> DataFrame:
-            folders = [found for write in writes for found in write.glob(f"{ACTION}={action}")]
-            return self._scan(folders, self._change_schema).withColumn(ACTION, F.lit(action))
+            rows = self._scan(writes.glob(f"{ACTION}={action}"), self._change_schema)
+            return rows.withColumn(ACTION, F.lit(action))
 
         return stack(map(scan, actions))
 

@@ -19,6 +19,7 @@ class BarIntake(StreamJob):
     Repeated and corrected bars are all kept, with the time they were fetched.
     """
 
+    FEED_SCHEMA = schemas.MARKET_BARS
     ACCEPTED_SCHEMA = f"{schemas.PRICES}, fetched_at timestamp_ltz"
     QUARANTINE_SCHEMA = f"{schemas.MARKET_BARS}, trade_date date, outcome string"
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cyclespark import schemas
 from cyclespark.operators.selection import no_rows
 from cyclespark.sources.folders import Folder
 
@@ -19,6 +20,8 @@ class StreamJob(ABC):
     Dimensions and models are given as DataFrames, so a job sees newer ones when it is restarted.
     """
 
+    FEED_SCHEMA = schemas.UPDATES
+
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 

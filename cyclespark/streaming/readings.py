@@ -14,27 +14,24 @@ from cyclespark import schemas
 from cyclespark.functions.numbers import single_bit
 from cyclespark.operators.joins import series_directory
 from cyclespark.operators.vintages import newest_releases, release
-from cyclespark.schemas import OBSERVATION_KEY, SERIES
+from cyclespark.schemas import SERIES
 from cyclespark.sources.folders import Folder
 from cyclespark.sources.tables import Table
 from cyclespark.streaming.job import StreamJob, appending_to, on_updates, read_appended
 
 
 class MergedObservations(StreamJob):
-    """The stored observations with every update upserted; ``update_id`` names each winner.
+    """Upserts every update into an observation table, and sets those of unknown series aside.
 
-    ``stored`` is the folder of Parquet files that the table starts from, which is only read.
-    Updates of series that the dimension lacks are set aside.
+    The table may be the warehouse's own, or one with :attr:`TRACED_SCHEMA`, which also records
+    the ``update_id`` that each value came from.
     """
 
-    SCHEMA = """
-        economy_id bigint, indicator_code string, obs_date date, value decimal(14,4),
-        update_id bigint
-    """
+    TRACED_SCHEMA = f"{schemas.OBSERVATIONS}, update_id bigint"
 
-    def __init__(self, folder: Folder, stored: Folder, indicators: DataFrame) -> None:
+    def __init__(self, folder: Folder, table: Table, indicators: DataFrame) -> None:
         super().__init__(folder)
-        self.table = Table(folder / "observations", self.SCHEMA, OBSERVATION_KEY, origin=stored)
+        self.table = table
         self._indicators = indicators
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -45,7 +42,7 @@ class MergedObservations(StreamJob):
         }
 
     def _merge(self, winners: DataFrame) -> None:
-        self.table.upsert(winners.join(self._indicators, SERIES, "left_semi"))
+        self.table.upsert(winners.join(series_directory(self._indicators), SERIES))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -13,6 +13,7 @@ from cyclespark.plans.workspace import Workspace
 from cyclespark.settings import Settings
 from cyclespark.sources.landing import FEEDS
 from cyclespark.sources.snapshot import Snapshot
+from cyclespark.sources.warehouse import Warehouse
 from tests.helpers import assert_matches_sql, monthly, write_snapshot
 
 
@@ -48,6 +49,25 @@ def test_a_warehouse_is_created_loaded_and_exported(spark, awkward_dir, tmp_path
     )
 
 
+def test_a_stream_keeps_the_warehouse_current(spark, awkward_dir, tmp_path):
+    Snapshot(spark, awkward_dir).updates.write.parquet(f"{tmp_path}/inbox")
+    for command in [
+        f"create --snapshot {awkward_dir}",
+        f"stream observations --inbox {tmp_path}/inbox --state {tmp_path}/state",
+    ]:
+        main([*command.split(), "--warehouse", f"{tmp_path}/warehouse"], spark)
+    assert_matches_sql(
+        Warehouse(spark, f"{tmp_path}/warehouse").observations.read(),
+        awkward_dir,
+        f"SELECT * EXCLUDE (action) FROM ({loading_sql.MERGE_OBSERVATION_UPDATES})",
+    )
+
+
+def test_a_misspelt_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(SystemExit, match="holds no warehouse"):
+        main(["export", "--warehouse", f"{tmp_path}/typo", "--snapshot", f"{tmp_path}/out"], spark)
+
+
 @pytest.mark.parametrize("text", ['{"features": ["MOOD"]}', '{"horizon": 9}', '{"folds": 0}'])
 def test_settings_that_contradict_each_other_are_refused(text):
     with pytest.raises(ValueError):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclespark.modelling import screening
+from cyclespark.modelling.labels import forward_targets
 from cyclespark.operators import event_studies, joins, panels, regimes, status
 from cyclespark.plans import events, exploration
 from cyclespark.plans import status as status_plans
@@ -88,7 +89,7 @@ def test_the_regime_filter_and_the_column_choice_reach_the_scan(spark, sample_di
         lambda rows: event_studies.indicator_study(rows, regimes.recession_starts(rows)),
         lambda rows: event_studies.anchors(rows, regimes.recession_starts(rows)),
         lambda rows: status.latest_vs_history(rows, regimes.episodes(rows)),
-        lambda rows: screening.fold_scores(rows, [6]),
+        lambda rows: screening.fold_scores(panels.monthly_panel(rows), forward_targets(rows), [6]),
     ],
     ids=["panel", "event_study", "anchors", "history", "screening"],
 )

@@ -67,7 +67,7 @@ def test_a_labelled_write_happens_once_even_across_compactions(table, rows):
 
 
 def test_any_sequence_of_writes_reads_like_a_dictionary(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER_CHANGES", 5)
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 5)
     random, expected = Random(6), {}
     for step in range(14):
         batch = {key: f"step {step}" for key in random.sample(range(8), 3)}
@@ -178,3 +178,18 @@ def test_an_append_goes_on_after_a_task_that_committed_and_was_lost(spark, embed
     monkeypatch.setattr(embedded, "_insert", commit_some_then_retry)
     embedded.append(database.OBSERVATIONS, observations(spark, batch))
     assert rows_of(embedded.read(database.OBSERVATIONS)) == batch
+
+
+def test_a_replacement_in_the_database_is_all_or_nothing(spark, embedded):
+    def publish(*scores):
+        rows = [(economy, day("2020-01-31"), score) for economy, score in scores]
+        schema = "economy_id long, obs_date date, predicted_probability double"
+        embedded.replace(database.PROBABILITIES, spark.createDataFrame(rows, schema))
+
+    embedded.create(database.PROBABILITIES)
+    publish((1, 0.5), (2, 0.5))
+    publish((2, 0.12345), (3, 1.0))
+    with pytest.raises(database.DuplicateKeyError):
+        publish((4, 0.1), (4, 0.2))
+    stored = embedded.read(database.PROBABILITIES)
+    assert rows_of(stored, "economy_id", "predicted_probability") == [(2, amount(0.1235)), (3, 1)]

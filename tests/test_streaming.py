@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 from cyclespark import schemas
 from cyclespark.modelling.logistic import MODEL_SCHEMA
 from cyclespark.settings import Settings
-from cyclespark.sources.exports import export
 from cyclespark.sources.tables import Table
 from cyclespark.streaming.bars import BarIntake
 from cyclespark.streaming.cycle import LiveEpisodes, LiveRiskScores
@@ -56,14 +55,16 @@ def deliver(folder, tmp_path):
 
 
 def test_a_late_first_release_never_overwrites_its_revision(spark, folder, indicators, deliver):
-    export(observations(spark, monthly("CREDIT", "2025-07", [7, 8])), folder / "stored")
-    job = MergedObservations(folder / "job", folder / "stored", indicators)
+    table = Table(folder / "table", MergedObservations.TRACED_SCHEMA, schemas.OBSERVATION_KEY)
+    stored = observations(spark, monthly("CREDIT", "2025-07", [7, 8]))
+    table.replace(stored.selectExpr("*", "NULL AS update_id"))
+    job = MergedObservations(folder / "job", table, indicators)
     assert rows_of(job.read(), "value", "update_id") == [(7, None), (8, None)]
     assert rows_of(deliver(job, REVISION), "value", "update_id") == [(2, 2), (7, None)]
 
     empty = update(3, "CREDIT", "2025-08-01", None, "2025-11-01")
     misspelt = update(4, "credit", "2025-08-01", 3, "2025-11-01")
-    restarted = MergedObservations(folder / "job", folder / "stored", indicators)
+    restarted = MergedObservations(folder / "job", table, indicators)
     merged = deliver(restarted, FIRST_RELEASE, empty, misspelt)
     assert rows_of(merged, "value", "update_id") == [(2, 2), (7, None)]
     assert rows_of(restarted.set_aside(), "update_id") == [(4,)]
