@@ -24,9 +24,11 @@ DELIVERIES = 3
 
 
 def _replay(job: StreamJob, feed: DataFrame, arrived: str = "received_at") -> DataFrame:
-    inbox = Inbox(job.folder / "inbox", feed.schema)
+    inbox = Inbox(job.folder / "inbox", job.FEED_SCHEMA)
+    # Every state partition writes files in every batch, so there is one per core and no more.
+    cores = feed.sparkSession.sparkContext.defaultParallelism
     for _ in inbox.replay(feed, arrived, DELIVERIES, staging=job.folder / "recorded"):
-        job.catch_up(inbox.stream())
+        job.catch_up(inbox.stream(), partitions=cores)
     return job.read()
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from cyclespark import schemas
 from cyclespark.operators.selection import no_rows
+from cyclespark.session import configured
 from cyclespark.sources.folders import Folder
 
 
@@ -33,18 +34,30 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far, from what it has written."""
 
-    def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
-        """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        return [
-            writer.option("checkpointLocation", (self.folder / "checkpoints" / name).path)
-            .trigger(**trigger)
-            .start()
-            for name, writer in self.writers(stream).items()
-        ]
-
-    def catch_up(self, stream: DataFrame) -> None:
+    def start(
+        self, stream: DataFrame, partitions: int | None = None, **trigger: object
+    ) -> list[StreamingQuery]:
+        """Start or resume the job.
+
+        Args:
+            stream: The feed, with :attr:`FEED_SCHEMA`.
+            partitions: The number of state partitions, which the first start fixes for good. By
+                default it is the session's number of shuffle partitions.
+            trigger: The arguments of ``DataStreamWriter.trigger``.
+        """
+        settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        writers = self.writers(stream)
+        with configured(stream.sparkSession, settings):
+            return [
+                writer.option("checkpointLocation", (self.folder / "checkpoints" / name).path)
+                .trigger(**trigger)
+                .start()
+                for name, writer in writers.items()
+            ]
+
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived since the job last ran, and stop."""
-        queries = self.start(stream, availableNow=True)
+        queries = self.start(stream, partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()

@@ -117,16 +117,22 @@ def brier_score(scored: list[tuple[float, int]]) -> float:
 
 def vif(months: list[dict], term: str, features: Sequence[str]) -> float:
     """The variance inflation factor by exact Gram-Schmidt; NaN for a constant feature."""
-    columns = {f: np.array([Fraction(str(month[f.lower()])) for month in months]) for f in features}
-    columns["const"] = np.array([Fraction(1)] * len(months))
+    columns = {
+        feature: np.array([int(month[feature.lower()] * 10_000) for month in months], dtype=object)
+        for feature in features
+    }
+    columns["const"] = np.ones(len(months), dtype=object)
     residual = columns.pop(term)
-    centred = residual if term == "const" else residual - residual.sum() / len(months)
-    if not centred @ centred:
+    total = residual @ residual - (term != "const") * Fraction(residual.sum() ** 2, len(months))
+    if not total:
         return math.nan
+    # Each projection is multiplied through by its denominator, so that all entries stay whole.
     others = list(columns.values())
     while others:
         axis = others.pop()
+        axis = axis // (math.gcd(*axis) or 1)
         if length := axis @ axis:
-            residual, *others = (v - axis * (v @ axis / length) for v in (residual, *others))
-    factor = (centred @ centred) / (residual @ residual) if residual @ residual else math.inf
+            residual, *others = (v * length - axis * (v @ axis) for v in (residual, *others))
+            total *= length**2
+    factor = total / (residual @ residual) if residual @ residual else math.inf
     return float(factor) if factor <= 1e8 else math.inf

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cyclespark.functions import dates, numbers, parsing
 from cyclespark.schemas import VALUE_TYPE
-from tests.helpers import amount, configured, day, instant
+from cyclespark.session import configured
+from tests.helpers import amount, day, instant
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])

@@ -15,8 +15,9 @@ from cyclespark.operators import changes, event_studies, joins, ordering, panels
 from cyclespark.operators.selection import Slice, conform, take_slices
 from cyclespark.plans import events
 from cyclespark.plans.status import latest_indicator_values
+from cyclespark.session import configured
 from cyclespark.settings import Settings
-from tests.helpers import amount, configured, day, indicator, monthly, observations, rows_of, series
+from tests.helpers import amount, day, indicator, monthly, observations, rows_of, series
 
 AUGUST_2020 = Settings(as_of=day("2020-08-15"))
 MARCH_2020_RECESSION = monthly("REGIME", "2020-02", [0, 1])

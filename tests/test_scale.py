@@ -13,7 +13,7 @@ from cyclespark.operators import event_studies, joins, panels, regimes, status
 from cyclespark.plans import events, exploration
 from cyclespark.plans import status as status_plans
 from cyclespark.plans.catalog import QUERIES
-from tests.helpers import configured
+from cyclespark.session import configured
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
