@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclespark.modelling.solvers import TICKS_PER_UNIT
-from cyclespark.operators.panels import monthly_panel, wide_panel
-from cyclespark.schemas import ECONOMY, MONTH_KEY, SERIES
+from cyclespark.operators.panels import beside_months, monthly_panel, wide_panel
+from cyclespark.schemas import ECONOMY, SERIES
 from cyclespark.settings import DEFAULTS, Settings
 
 # The helpers below travel with each task, so executors need no copy of the package.
@@ -135,41 +135,36 @@ def eliminate_collinear(rows: DataFrame, features: Sequence[str], limit: float =
 def feature_correlations(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every series' correlation with each model feature of its economy, over shared panel months.
 
-    The features stand side by side in one row per month, so the panel is joined once and not
-    multiplied. The correlation is null where either side is constant.
+    The correlation is null where either side is constant. Both sides are measured from their value
+    in the calendar's last month, which every pair shares. A constant is then exactly 0, and the
+    small moves of a large level survive as doubles.
     """
     codes = settings.series_behind(settings.features)
 
-    def from_last(column: str, keys: Sequence[str]) -> Column:
-        # Every pair shares the calendar's last month. Measured from there, in decimals, a constant
-        # is exactly 0 and the small moves of a large level survive as doubles.
-        last = F.first(column).over(Window.partitionBy(*keys).orderBy(F.desc("obs_date")))
-        return (F.col(column) - last).cast("double")
+    def co_moment(left: Column, right: Column) -> Column:
+        return F.sum(left * right) - F.try_divide(F.sum(left) * F.sum(right), F.count(right))
 
     def against(code: str) -> Column:
         other = F.col(code.lower())
-        own = F.when(other.isNotNull(), F.col("value"))
-        months = F.count(other)
-
-        def co_moment(left: Column, right: Column) -> Column:
-            return F.sum(left * right) - F.sum(left) * F.sum(right) / months
-
+        own = F.when(other.isNotNull(), F.col("move"))
         spread = F.sqrt(co_moment(own, own) * co_moment(other, other))
-        pearson = F.greatest(F.least(co_moment(own, other) / spread, F.lit(1.0)), F.lit(-1.0))
+        pearson = F.try_divide(co_moment(own, other), spread)
+        bounded = F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)
         return F.struct(
             F.lit(code).alias("feature"),
-            months.alias("months"),
-            F.when(months > 0, F.when(spread > 0, pearson)).alias("correlation"),
+            F.count(other).alias("months"),
+            bounded.alias("correlation"),
         )
 
-    features = wide_panel(observations, codes, settings).withColumns(
-        {code.lower(): from_last(code.lower(), ECONOMY) for code in codes}
-    )
+    newest_first = Window.partitionBy(*ECONOMY).orderBy(F.desc("obs_date"))
+    moves = {
+        column: (F.col(column) - F.first(column).over(newest_first)).cast("double")
+        for column in map(str.lower, codes)
+    }
+    features = wide_panel(observations, codes, settings).withColumns(moves)
     return (
-        monthly_panel(observations, settings)
-        .where(F.col("value").isNotNull())
-        .withColumn("value", from_last("value", SERIES))
-        .join(features, MONTH_KEY)
+        beside_months(monthly_panel(observations, settings), features)
+        .withColumn("move", (F.col("value") - F.col("last_value")).cast("double"))
         .groupBy(*SERIES)
         .agg(F.array(*map(against, codes)).alias("pairs"))
         .select(*SERIES, F.inline("pairs"))

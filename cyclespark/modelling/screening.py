@@ -17,6 +17,7 @@ from cyclespark.modelling import metrics, solvers
 from cyclespark.modelling.folds import fold_test_size, fold_train_size
 from cyclespark.modelling.labels import target_name
 from cyclespark.operators.joins import hand_out
+from cyclespark.operators.panels import beside_months, packed_series
 from cyclespark.operators.selection import select_series
 from cyclespark.schemas import ECONOMY, MONTH_KEY, SERIES
 from cyclespark.settings import DEFAULTS, Settings
@@ -77,13 +78,8 @@ def fold_scores(
     Each series is split over its own ``n_rows`` months that have a value and a label. ``slope``
     and ``pr_auc`` are null where training has one class, or nothing is left to test on.
     """
-    reading = F.struct("obs_date", F.col("value").cast("double").alias("value"))
-    readings = F.sort_array(F.collect_list(F.when(F.col("value").isNotNull(), reading)))
-    series = (
-        select_series(panel, exclude=settings.not_screened)
-        .groupBy(*SERIES)
-        .agg(readings["value"].alias("values"))
-    )
+    candidates = select_series(panel, exclude=settings.not_screened)
+    series = packed_series(candidates.withColumn("value", F.col("value").cast("double")))
 
     def labels_of(horizon: int) -> Column:
         target = F.col(target_name(horizon))
@@ -169,6 +165,6 @@ def pooled_signal_quality(
 ) -> DataFrame:
     """Each series code's raw level as a warning score, over the months of all economies."""
     labels = targets.select(*MONTH_KEY, F.col(target_name(settings.horizon)).alias("target"))
-    candidates = select_series(panel, exclude=settings.not_screened)
-    scored = candidates.withColumnRenamed("value", "score").join(labels, MONTH_KEY)
-    return metrics.ranking_quality(scored.dropna(subset=["score", "target"]), ["indicator_code"])
+    months = beside_months(select_series(panel, exclude=settings.not_screened), labels)
+    scored = months.withColumnRenamed("value", "score").where(F.col("target").isNotNull())
+    return metrics.ranking_quality(scored, ["indicator_code"])

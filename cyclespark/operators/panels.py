@@ -118,6 +118,34 @@ def wide_panel(
     )
 
 
+def packed_series(panel: DataFrame) -> DataFrame:
+    """One row per series of a monthly panel, with its ``values`` in date order.
+
+    They start at its first value and, being carried forward, run to the end of its calendar.
+    """
+    reading = F.when(F.col("value").isNotNull(), F.struct("obs_date", "value"))
+    values = F.sort_array(F.collect_list(reading))["value"]
+    return panel.groupBy(*SERIES).agg(values.alias("values"))
+
+
+def beside_months(panel: DataFrame, months: DataFrame) -> DataFrame:
+    """Each ``value`` of a monthly panel, with its series' ``last_value`` and its month's columns.
+
+    ``months`` has one row for every economy and panel month. A join by month would scatter each
+    series over all tasks; packed and zipped from the calendar's end, a series stays together.
+    """
+    columns = [column for column in months.columns if column not in MONTH_KEY]
+    newest_first = F.sort_array(F.collect_list(F.struct("obs_date", *columns)), asc=False)
+    economies = months.groupBy(*ECONOMY).agg(*[newest_first[name].alias(name) for name in columns])
+    return (
+        hand_out(packed_series(panel), economies)
+        .withColumn("last_value", F.try_element_at("values", F.lit(-1)))
+        .withColumn("value", F.reverse("values"))
+        .select(*SERIES, "last_value", F.inline(F.arrays_zip("value", *columns)))
+        .where(F.col("value").isNotNull())
+    )
+
+
 def pivot_wide(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
     """One row per economy and date, with each code's value on exactly that date."""
     values = [

@@ -35,10 +35,7 @@ class _PerEconomyJob(StreamJob):
         super().__init__(folder)
         self.table = table
         self._readings = Table(folder / "readings", _READINGS, OBSERVATION_KEY)
-        if not self._readings.is_written():
-            self._readings.replace(stored)
-        if not table.is_written():
-            table.replace(self._derive(self._readings.read()))
+        self._stored = stored
 
     @abstractmethod
     def _relevant(self, stream: DataFrame) -> DataFrame:
@@ -49,6 +46,11 @@ class _PerEconomyJob(StreamJob):
         """The table's rows for the economies of these readings."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        # The first start takes over the stored readings and derives the table from them alone.
+        if not self._readings.is_written():
+            self._readings.replace(self._stored)
+        if not self.table.is_written():
+            self.table.replace(self._derive(self._readings.read()))
         return {"revise": on_updates(newest_releases(self._relevant(stream)), self._revise)}
 
     def _revise(self, winners: DataFrame) -> None:
@@ -126,15 +128,13 @@ class LiveRiskScores(_PerEconomyJob):
 
     def _relevant(self, stream: DataFrame) -> DataFrame:
         # Any other series can only lengthen the calendar, so all of them share one key per month.
-        is_feature = F.col("indicator_code").isin(self._codes)
-        return stream.join(self._indicators, SERIES, "left_semi").withColumns(
-            {
-                "indicator_code": F.when(is_feature, F.col("indicator_code")).otherwise(
-                    _CALENDAR_MARK
-                ),
-                "obs_date": F.when(is_feature, F.col("obs_date")).otherwise(F.last_day("obs_date")),
-            }
-        )
+        code, day = F.col("indicator_code"), F.col("obs_date")
+        is_feature = code.isin(self._codes)
+        keys = {
+            "indicator_code": F.when(is_feature, code).otherwise(_CALENDAR_MARK),
+            "obs_date": F.when(is_feature, day).otherwise(F.last_day(day)),
+        }
+        return stream.join(self._indicators, SERIES, "left_semi").withColumns(keys)
 
     def _derive(self, readings: DataFrame) -> DataFrame:
         months = panels.wide_panel(readings, self._codes, self._settings)

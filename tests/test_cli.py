@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from cyclespark.cli import main
 from cyclespark.plans import loading_sql
 from cyclespark.plans.catalog import QUERIES
-from cyclespark.plans.workspace import Workspace
-from cyclespark.settings import Settings
+from cyclespark.plans.workspace import SNAPSHOT_SETTINGS, Workspace
+from cyclespark.settings import DEFAULTS, Settings
 from cyclespark.sources.landing import FEEDS
 from cyclespark.sources.snapshot import Snapshot
 from cyclespark.sources.warehouse import Warehouse
-from tests.helpers import assert_matches_sql, monthly, write_snapshot
+from tests.helpers import assert_matches_sql, assert_rows, monthly, rows_of, write_snapshot
 
 
 def test_list_names_every_query(capsys):
@@ -68,6 +70,18 @@ def test_a_misspelt_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
         main(["export", "--warehouse", f"{tmp_path}/typo", "--snapshot", f"{tmp_path}/out"], spark)
 
 
+@pytest.mark.parametrize("name", ["current_status_board", "compare_feature_sets"])
+def test_the_example_settings_give_other_codes_the_same_roles(spark, awkward_dir, tmp_path, name):
+    example = Path(__file__).parents[1] / "examples" / "fred_settings.json"
+    settings = replace(Settings.from_json(example.read_text()), as_of=SNAPSHOT_SETTINGS.as_of)
+    for table in ("dim_indicators", "fact_macro_observations"):
+        rows = Snapshot(spark, awkward_dir).read(table)
+        renamed = rows.replace(dict(zip(DEFAULTS.core, settings.core)), subset="indicator_code")
+        renamed.write.parquet(f"{tmp_path}/{table}.parquet")
+    expected = rows_of(QUERIES[name](spark, awkward_dir))
+    assert_rows(QUERIES[name](spark, str(tmp_path), settings), expected)
+
+
 @pytest.mark.parametrize("text", ['{"features": ["MOOD"]}', '{"horizon": 9}', '{"folds": 0}'])
 def test_settings_that_contradict_each_other_are_refused(text):
     with pytest.raises(ValueError):

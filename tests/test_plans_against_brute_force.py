@@ -10,11 +10,13 @@ from datetime import date
 
 import pytest
 
-from cyclespark.plans import events, events_sql, exploration, features, risk, streams
+from cyclespark.plans import events_sql
+from cyclespark.plans.catalog import QUERIES
 from cyclespark.plans.shared_sql import EPISODES, MERGED, STORED, TARGETS
 from tests import brute_force
 from tests.brute_force import FIVE, FOUR, SIX, average_precision, brier_score, roc_area, sigmoid
 from tests.helpers import assert_rows, duck
+from tests.results import STATEMENTS, computed_ahead
 
 TOLERANCE = 1e-8
 
@@ -72,11 +74,18 @@ def panel(data_dir):
     return panel_months(data_dir)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    unstated = [name for name in QUERIES if name not in STATEMENTS]
+    with computed_ahead(spark, data_dir, unstated) as results:
+        yield results
+
+
 @pytest.fixture
-def check(spark, data_dir):
-    def compare(query, expected, tolerance=TOLERANCE):
+def check(result_of):
+    def compare(name, expected, tolerance=TOLERANCE):
         assert expected
-        assert_rows(query(spark, data_dir), expected, tolerance)
+        assert_rows(result_of(name), expected, tolerance)
 
     return compare
 
@@ -89,7 +98,7 @@ def test_trained_models(check, panel):
             FOUR, model.means, model.scales, model.coefficients
         )
     ]
-    check(risk.train_recession_model, expected)
+    check("train_recession_model", expected)
 
 
 def test_ranked_coefficients(check, panel):
@@ -99,7 +108,7 @@ def test_ranked_coefficients(check, panel):
         for position, (value, name) in enumerate(ascending, 1):
             sensible = abs(value) <= 1e-6 or (value < 0) == (name in ("ACTIVITY", "INDUSTRY"))
             expected.append((economy, position, name, value, math.exp(value), sensible))
-    check(risk.model_coefficients, expected)
+    check("model_coefficients", expected)
 
 
 def test_holdout_measures(check, panel):
@@ -110,7 +119,7 @@ def test_holdout_measures(check, panel):
         ranking = (average_precision(scored), roc_area(scored), brier_score(scored))
         hit_rates = (sum(alarms) / max(len(alarms), 1), sum(alarms) / max(positives, 1))
         expected.append((economy, len(scored), positives, *ranking, *hit_rates))
-    check(risk.evaluate_holdout, expected)
+    check("evaluate_holdout", expected)
 
 
 def test_holdout_curves(check, panel):
@@ -127,7 +136,7 @@ def test_holdout_curves(check, panel):
                 false_alarms / negatives if negatives else None,
             )
             expected.append((economy, point, sigmoid(cut), hits, false_alarms, *rates))
-    check(risk.holdout_curves, expected)
+    check("holdout_curves", expected)
 
 
 def test_calibration(check, panel):
@@ -146,7 +155,7 @@ def test_calibration(check, panel):
         )
         for number, scored in bins.items()
     ]
-    check(risk.probability_calibration, expected)
+    check("probability_calibration", expected)
 
 
 def test_feature_sets(check, panel):
@@ -162,7 +171,7 @@ def test_feature_sets(check, panel):
         for name, chosen in {"four": FOUR, "five": FIVE, "six": SIX}.items()
         for economy, _, model, scored in holdouts(panel, chosen)
     ]
-    check(risk.compare_feature_sets, expected)
+    check("compare_feature_sets", expected)
 
 
 def test_horizons(check, panel):
@@ -179,7 +188,7 @@ def test_horizons(check, panel):
         for horizon in (3, 6, 12)
         for economy, train, _, scored in holdouts(panel, horizon=horizon)
     ]
-    check(risk.compare_horizons, expected)
+    check("compare_horizons", expected)
 
 
 def test_cross_validation(check, panel):
@@ -191,7 +200,7 @@ def test_cross_validation(check, panel):
             scored = model.scored(test) if (model := brute_force.fit(train)) else None
             measures = (average_precision(scored), brier_score(scored)) if model else (None, None)
             expected.append((economy, gap, fold, len(train), *measures))
-    check(risk.cross_validate_with_gap, expected)
+    check("cross_validate_with_gap", expected)
 
 
 def backtest(panel):
@@ -207,7 +216,7 @@ def backtest(panel):
 
 
 def test_backtest(check, panel):
-    check(risk.walk_forward_backtest, list(backtest(panel)))
+    check("walk_forward_backtest", list(backtest(panel)))
 
 
 def test_recession_warnings(check, panel, data_dir):
@@ -226,7 +235,7 @@ def test_recession_warnings(check, panel, data_dir):
             alarm = min(((when, lead) for when, lead, p in run_up if p > 0.5), default=(None, None))
             peak = max(probability for *_, probability in run_up)
             expected.append((economy, number, start, len(run_up), peak, *alarm))
-    check(risk.recession_warnings, expected)
+    check("recession_warnings", expected)
 
 
 def test_sign_check(check, panel):
@@ -246,7 +255,7 @@ def test_sign_check(check, panel):
             _, name = max(wrong)
             remaining.remove(name)
             expected.append((economy, name, len(FIVE) - len(remaining), fitted[name]))
-    check(risk.sign_check_elimination, expected)
+    check("sign_check_elimination", expected)
 
 
 def test_pooled_model(check, panel):
@@ -262,11 +271,11 @@ def test_pooled_model(check, panel):
         (feature, coefficient, intercept, len(train), len(test), brier)
         for feature, coefficient in zip(FOUR, coefficients)
     ]
-    check(risk.pooled_recession_model, expected, tolerance=1e-7)
+    check("pooled_recession_model", expected, tolerance=1e-7)
 
 
 def test_published_probabilities(check, panel):
-    check(risk.publish_probabilities, probabilities(panel, panel))
+    check("publish_probabilities", probabilities(panel, panel))
 
 
 def test_probabilities_with_regime(check, panel, data_dir):
@@ -284,7 +293,7 @@ def test_probabilities_with_regime(check, panel, data_dir):
         return number, state
 
     expected = [(*row, *episode_on(*row[:2])) for row in probabilities(panel, panel)]
-    check(risk.probabilities_with_regime, expected)
+    check("probabilities_with_regime", expected)
 
 
 def test_current_risk(check, panel):
@@ -293,7 +302,7 @@ def test_current_risk(check, panel):
         for economy, _, model, _ in holdouts(panel)
         for last in panel[economy][-1:]
     ]
-    check(risk.current_risk, expected)
+    check("current_risk", expected)
 
 
 def test_risk_contributions(check, panel):
@@ -305,16 +314,16 @@ def test_risk_contributions(check, panel):
             (economy, last["obs_date"], name, float(last[name.lower()]), z, c * z, model.intercept)
             for name, z, c in zip(FOUR, z_scores, model.coefficients)
         ]
-    check(risk.risk_contributions, expected)
+    check("risk_contributions", expected)
 
 
 def test_refresh_retrains_on_the_merged_observations(check, data_dir):
     merged = panel_months(data_dir, MERGED)
-    check(risk.refresh_risk_end_to_end, probabilities(merged, merged))
+    check("refresh_risk_end_to_end", probabilities(merged, merged))
 
 
 def test_streamed_scores_use_the_stored_models(check, panel, data_dir):
-    check(streams.stream_risk_scores, probabilities(panel, panel_months(data_dir, MERGED)))
+    check("stream_risk_scores", probabilities(panel, panel_months(data_dir, MERGED)))
 
 
 def test_screening_folds(check, data_dir):
@@ -343,7 +352,7 @@ def test_screening_folds(check, data_dir):
             if model := brute_force.fit(train, ["value"]):
                 outcome = (model.coefficients[0], average_precision(model.scored(test)))
             expected.append((*key, fold, *positives, *outcome))
-    check(features.screening_fold_scores, expected)
+    check("screening_fold_scores", expected)
 
 
 def finite(factor):
@@ -357,7 +366,7 @@ def test_variance_inflation(check, panel):
         for name, chosen in {"five": FIVE, "six": SIX}.items()
         for term in ("const", *chosen)
     ]
-    check(features.feature_vif, expected)
+    check("feature_vif", expected)
 
 
 def test_vif_elimination(check, panel):
@@ -374,7 +383,7 @@ def test_vif_elimination(check, panel):
             goes = max(n for n in remaining if math.isclose(factors[n], greatest, rel_tol=1e-6))
             expected.append((economy, goes, number, finite(factors[goes])))
             remaining.remove(goes)
-    check(features.vif_elimination, expected)
+    check("vif_elimination", expected)
 
 
 def assert_quantiles(found, values, shares):
@@ -391,7 +400,7 @@ def grouped_values(data_dir, sql):
         return {(a, b): sorted(values) for a, b, values in connection.sql(sql).fetchall()}
 
 
-def test_event_bands_are_close_to_the_quantiles(spark, data_dir):
+def test_event_bands_are_close_to_the_quantiles(result_of, data_dir):
     groups = grouped_values(
         data_dir,
         f"""
@@ -400,14 +409,14 @@ def test_event_bands_are_close_to_the_quantiles(spark, data_dir):
         WHERE normalized_price IS NOT NULL GROUP BY ALL
         """,
     )
-    for kind, offset, count, *bands in events.approx_event_bands(spark, data_dir).collect():
+    for kind, offset, count, *bands in result_of("approx_event_bands").collect():
         values = groups.pop((kind, offset))
         assert count == len(values)
         assert_quantiles(bands, values, (0.1, 0.5, 0.9))
     assert not groups
 
 
-def test_indicator_ranges_are_close_to_the_quantiles(spark, data_dir):
+def test_indicator_ranges_are_close_to_the_quantiles(result_of, data_dir):
     groups = grouped_values(
         data_dir,
         """
@@ -415,7 +424,7 @@ def test_indicator_ranges_are_close_to_the_quantiles(spark, data_dir):
         FROM fact_macro_observations WHERE value IS NOT NULL GROUP BY ALL
         """,
     )
-    found = exploration.approx_indicator_quantiles(spark, data_dir).collect()
+    found = result_of("approx_indicator_quantiles").collect()
     for code, year, count, lowest, highest, *quantiles in found:
         values = groups.pop((code, year))
         assert (count, lowest, highest) == (len(values), values[0], values[-1])
@@ -423,7 +432,7 @@ def test_indicator_ranges_are_close_to_the_quantiles(spark, data_dir):
     assert not groups
 
 
-def test_reporting_coverage_is_close_to_the_counts(spark, data_dir):
+def test_reporting_coverage_is_close_to_the_counts(result_of, data_dir):
     with duck(data_dir) as connection:
         exact = connection.sql(
             """
@@ -433,7 +442,7 @@ def test_reporting_coverage_is_close_to_the_counts(spark, data_dir):
             FROM fact_macro_observations WHERE value IS NOT NULL GROUP BY ROLLUP (year(obs_date))
             """
         ).fetchall()
-    found = sorted(exploration.approx_reporting_coverage(spark, data_dir).collect())
+    found = sorted(result_of("approx_reporting_coverage").collect())
     for row, truth in zip(found, sorted(exact), strict=True):
         assert row[:2] == truth[:2]
         assert row[2:] == pytest.approx(truth[2:], rel=0.05, abs=1)

@@ -4,25 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from cyclespark.plans import (
-    events_sql,
-    exploration_sql,
-    features_sql,
-    loading_sql,
-    status_sql,
-    streams_sql,
-)
-from cyclespark.plans.catalog import QUERIES
 from tests.helpers import assert_matches_sql
+from tests.results import STATEMENTS, computed_ahead
 
-STATEMENTS = {
-    name: getattr(module, name.upper())
-    for module in (status_sql, events_sql, exploration_sql, features_sql, loading_sql, streams_sql)
-    for name in QUERIES
-    if hasattr(module, name.upper())
-}
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    with computed_ahead(spark, data_dir, STATEMENTS) as results:
+        yield results
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_matches_its_sql(result_of, data_dir, name):
+    assert_matches_sql(result_of(name), data_dir, STATEMENTS[name])
