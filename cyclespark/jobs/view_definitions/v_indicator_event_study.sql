@@ -5,16 +5,22 @@ WITH studied AS (
   FROM {warehouse}.fact_macro_observations
   WHERE NOT array_contains({not_studied}, indicator_code)
 ),
+series AS (
+  SELECT economy_id, indicator_code, min(obs_date) AS first_date
+  FROM studied
+  GROUP BY economy_id, indicator_code
+),
 series_events AS (
   -- Salted, as one economy may own a large share of all series.
   SELECT series.economy_id, indicator_code, episode_number, start_date AS event_date
-  FROM (SELECT DISTINCT economy_id, indicator_code FROM studied) AS series
+  FROM series
   JOIN (
     SELECT *, explode(sequence(0, 15)) AS salt
     FROM {warehouse}.v_economic_cycle_episodes
     WHERE state = 1
   ) AS recessions
     ON recessions.economy_id = series.economy_id AND salt = pmod(hash(indicator_code), 16)
+  WHERE first_date <= start_date
 ),
 linked AS (
   SELECT *, lag(obs_date) OVER in_time AS prior_date, lag(value) OVER in_time AS prior_value
@@ -34,10 +40,7 @@ windows AS (
   WHERE abs(datediff(obs_date, event_date)) <= {event_days}
 ),
 anchored AS (
-  SELECT
-    *,
-    max(candidate_date) OVER whole_window AS anchor_date,
-    max_by(candidate, candidate_date) OVER whole_window AS value_at_event
+  SELECT *, max_by(candidate, candidate_date) OVER whole_window AS value_at_event
   FROM windows
   WINDOW whole_window AS (PARTITION BY economy_id, indicator_code, episode_number)
 )
@@ -53,4 +56,3 @@ SELECT
   value_at_event,
   CAST(try_divide(value * 100, value_at_event) AS DECIMAL(21, 2)) AS normalized_price
 FROM anchored
-WHERE anchor_date IS NOT NULL

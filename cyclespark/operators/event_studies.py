@@ -94,7 +94,9 @@ def market_study(
 
 def _indicator_windows(observations: DataFrame, events: DataFrame, settings: Settings) -> DataFrame:
     studied = select_series(observations, exclude=settings.not_studied)
-    series_events = hand_out(series_of(studied), events)
+    series = studied.groupBy(*SERIES).agg(F.min("obs_date").alias("first_date"))
+    # Most recessions predate most series, and need not be compared with any of their rows.
+    series_events = hand_out(series, events).where(F.col("first_date") <= F.col("event_date"))
     windows = around_events(
         studied, series_events, SERIES, "obs_date", "value", settings.event_days
     )
