@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclespark.llm import decontamination, licenses, url_filter
+from cyclespark.llm import (
+    context_tree,
+    decontamination,
+    embedding_dedup,
+    licenses,
+    minhash,
+    packing,
+    quality,
+    toxicity,
+    unigram,
+    url_filter,
+)
 from cyclespark.llm.expressions import joined_set
+from cyclespark.llm.signatures import MinHash
 
 URL_RULES = [
     (url_filter.BLOCK, "net", "/"),
@@ -21,6 +35,70 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document falls into one of so many folds, by the CRC-32 of its id as text."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. A fifth is held out of all fitting, to judge by."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    labels = read_table(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity(documents.where(~held_out), labels.where(~held_out))
+    return documents.select(
+        "doc_id", held_out.alias("held_out"), model.score("text").alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by either view and by both."""
+    return quality.score_quality(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents whose sets of word pairs are 80% alike or more."""
+    documents = read_table(spark, data_dir, "documents")
+    return minhash.find_near_duplicates(documents, MinHash(shingle_words=2, threshold=0.8))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of vectors that cosines of 0.9 or more connect."""
+    return embedding_dedup.find_similar_vectors(read_table(spark, data_dir, "embeddings"), 0.9)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability by context-tree weighting, and by a unigram ``base_score``.
+
+    A seventh of the documents is held out of both models.
+    """
+    held_out = in_fold(7, 2)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = context_tree.with_code_lengths(documents, ~held_out)
+    return unigram.with_unigram_scores(coded, documents.where(~held_out)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        (-math.log10(2) * F.col("code_bits")).alias("score"),
+        "bits_per_byte",
+    )
+
+
+def packing_layout(documents: DataFrame) -> DataFrame:
+    """Where each piece lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    pieces = packing.tokenize_pieces(documents)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packing layout of all documents."""
+    return packing_layout(read_table(spark, data_dir, "documents"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence labels, and where the MIT, Apache and GPL licences are named."""
     pinned = F.filter("detections", lambda detection: detection.pinned)
