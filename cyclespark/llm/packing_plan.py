@@ -2,10 +2,10 @@
 
 A configuration is a multiset of lengths that fits into a sequence. The configuration linear
 program (Gilmore and Gomory, 1961) asks for the fewest sequences, in fractions of configurations,
-that cover every length's count. It is solved by multiplicative weights: a length's price is
-multiplied by how far it is short of cover, and a configuration's weight by how much its lengths
-are worth above one sequence. A knapsack dynamic program finds the configurations that are worth
-most at the current prices. The fractions are then rounded to whole sequences.
+that cover every length's count. It is solved by multiplicative weights (Young, 2001): each length
+has a price, a knapsack dynamic program finds the configurations that are worth most, a fraction of
+each joins the solution, and the prices of the lengths in it are multiplied down by how much of
+their count it covered. The fractions are then rounded to whole sequences.
 
 Time and memory depend on the sequence length alone, not on the number of pieces.
 """
@@ -18,19 +18,18 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from cyclespark.llm.linear import Sparse
-
 # Lengths in descending order, each with how often it occurs.
 Configuration = tuple[tuple[int, int], ...]
 Plan = dict[Configuration, int]
 
-PRICING_ROUNDS = 24
-WEIGHT_STEPS, PRICE_STEPS = 8, 8
-LEARNING_RATE = 20.0
-# The share of a length's count that new configurations start out covering.
-ENTRY_SHARE = 0.1
-# A configuration is given up when it covers less than this share of each of its lengths.
-EXIT_SHARE = 1e-4
+# One step covers this share of a length's count at most, unless that is less than a piece.
+STEP_SHARE = 0.25
+# Covering a length's whole count divides its price by e to this power.
+LEARNING_RATE = 0.1
+# One pricing serves for as long as its configurations are worth this share of the best.
+GOOD_ENOUGH = 0.9
+# Prices start a little steeper than lengths, since long pieces are the hard ones to place.
+STEEPNESS = 1.05
 
 
 def plan_sequences(histogram: np.ndarray) -> Plan:
@@ -42,28 +41,31 @@ def plan_sequences(histogram: np.ndarray) -> Plan:
 
 
 def solve_fractions(histogram: np.ndarray) -> dict[Configuration, float]:
-    """A near-optimal solution of the linear program."""
-    lengths = np.flatnonzero(histogram)
-    demand = np.maximum(histogram, 1).astype(float)
-    prices = np.where(histogram > 0, np.linspace(0, 1, len(histogram)), 0)
-    pool: dict[Configuration, float] = {}
-    for _ in range(PRICING_ROUNDS):
-        entering = [each for each in price_configurations(prices, lengths) if each not in pool]
-        uses = _incidence(entering, len(histogram))
-        contention = _row_maxima(uses, (np.ones(len(entering)) @ uses / demand)[uses.columns])
-        pool.update(zip(entering, (ENTRY_SHARE if pool else 1) / contention))
-
-        uses, weights = _incidence(pool, len(histogram)), np.array(list(pool.values()))
-        for _ in range(WEIGHT_STEPS):
-            # Prices settle before the weights move on, which keeps the two from circling.
-            for _ in range(PRICE_STEPS):
-                tried = weights * np.exp(np.clip(LEARNING_RATE * (uses @ prices - 1), -60, 60))
-                shortfall = demand / (tried @ uses + 1e-30)
-                prices = prices * shortfall ** (1 / LEARNING_RATE)
-            weights = tried
-        shares = weights * _row_maxima(uses, uses.values / demand[uses.columns])
-        pool = {each: w for each, w, share in zip(pool, weights, shares) if share >= EXIT_SHARE}
-    return pool
+    """A near-optimal solution of the linear program, which covers every count exactly."""
+    demand, uncovered = histogram.tolist(), histogram.astype(float).tolist()
+    prices = (np.linspace(0, 1, len(histogram)) ** STEEPNESS).tolist()
+    fractions = defaultdict(float)
+
+    def worth(configuration: Configuration) -> float:
+        return sum(prices[length] * count for length, count in configuration)
+
+    while any(uncovered):
+        found = price_configurations(np.array(prices), np.flatnonzero(uncovered))
+        found.sort(key=worth, reverse=True)
+        bar = GOOD_ENOUGH * worth(found[0])
+        for configuration in found:
+            step = min(
+                min(uncovered[length], max(STEP_SHARE * demand[length], 1)) / count
+                for length, count in configuration
+            )
+            if not step or worth(configuration) < bar:
+                continue
+            fractions[configuration] += step
+            for length, count in configuration:
+                left = uncovered[length] - step * count
+                uncovered[length] = left if left > 1e-12 * demand[length] else 0.0
+                prices[length] *= math.exp(-LEARNING_RATE * step * count / demand[length])
+    return dict(fractions)
 
 
 def price_configurations(prices: np.ndarray, lengths: np.ndarray) -> list[Configuration]:
@@ -147,16 +149,3 @@ def _with(pieces: dict[int, int], length: int) -> dict[int, int]:
 
 def _configuration(pieces: dict[int, int]) -> Configuration:
     return tuple(sorted(pieces.items(), reverse=True))
-
-
-def _incidence(configurations, width: int) -> Sparse:
-    """How often each configuration holds each length."""
-    cells = [(row, *part) for row, parts in enumerate(configurations) for part in parts]
-    rows, columns, counts = np.array(cells, np.int64).reshape(-1, 3).T.copy()
-    return Sparse(rows, columns, counts.astype(float), (len(configurations), width))
-
-
-def _row_maxima(matrix: Sparse, per_cell: np.ndarray) -> np.ndarray:
-    maxima = np.zeros(matrix.shape[0])
-    np.maximum.at(maxima, matrix.rows, per_cell)
-    return maxima
