@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from cyclespark.llm.arrays import LETTERS_AND_DIGITS, chunks, split_words, to_lists
 from cyclespark.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from cyclespark.llm.linear import Sparse, fit_logistic, margins, sigmoid
-from cyclespark.llm.toxicity_voters import LEXICONS, PATTERNS, Lexicon, Panel, Pattern
+from cyclespark.llm.toxicity_voters import (
+    LEXICONS,
+    PATTERNS,
+    Lexicon,
+    Panel,
+    Pattern,
+    count_forms,
+    word_forms,
+)
 from cyclespark.sources.folders import materialize
 
 MINED_LEXICONS = 8
@@ -174,14 +182,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batch["text"]):
             toxic, targets = np.split(targets, [len(chunk)])
             found = split_words(chunk, LETTERS_AND_DIGITS)
-            lowered = pc.utf8_lower(found.vocabulary).dictionary_encode()
-            codes = lowered.indices.to_numpy()[found.codes]
-            cells, hits = np.unique(found.rows << 32 | codes, return_counts=True)
-            rows, codes = cells >> 32, cells & 2**32 - 1
-            columns = {"word": pa.concat_arrays([lowered.dictionary.cast(pa.string()), pa.array([""])])}
+            forms = word_forms(found.vocabulary).dictionary_encode()
+            rows, codes, hits = count_forms(found, forms.indices)
+            columns = {"word": pa.concat_arrays([forms.dictionary, pa.array([""])])}
             for suffix, amounts in (("", 1), ("_rate", hits / found.counts[rows])):
                 for name, shares in (("toxic", toxic), ("clean", 1 - toxic)):
-                    by_word = np.bincount(codes, shares[rows] * amounts, len(lowered.dictionary))
+                    by_word = np.bincount(codes, shares[rows] * amounts, len(forms.dictionary))
                     columns[name + suffix] = np.append(by_word, shares.sum())
             yield pa.record_batch(columns)
 

@@ -9,18 +9,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cyclespark.llm.arrays import LETTERS_AND_DIGITS, split_words
+from cyclespark.llm.arrays import LETTERS_AND_DIGITS, Words, split_words
 from cyclespark.llm.linear import Sparse
 
 # Votes are counted by pattern, so the number of voters bounds what the label model is given.
 MAX_VOTERS = 20
 # Added to a text's length in every rate, so that one word in a tiny text is not extreme.
 SMOOTHING_WORDS = 20
+# A word also counts for its stems, such as "idiot*", which carry over to forms not yet seen.
+STEM_LENGTHS = (3, 4, 5, 6)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Fires if its lower-case words make up more than ``min_rate`` of a text's words."""
+    """Fires if its lower-case words and stems make up more than ``min_rate`` of a text's words."""
 
     name: str
     words: tuple[str, ...]
@@ -75,6 +77,26 @@ PATTERNS = (
 )
 
 
+def word_forms(vocabulary: pa.Array) -> pa.Array:
+    """The words in lower case, then their stems of each length; null where a word is too short."""
+    words = pc.utf8_lower(vocabulary).cast(pa.string())
+    lengths = pc.utf8_length(words)
+    stems = [
+        pc.if_else(pc.greater(lengths, n), pc.utf8_replace_slice(words, n, 2**31, "*"), None)
+        for n in STEM_LENGTHS
+    ]
+    return pa.concat_arrays([words, *stems])
+
+
+def count_forms(found: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, number and hits of every form in every text, given the number or null of each form."""
+    numbers = numbers.fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
+    wanted = (numbers >= 0).any(axis=0)[found.codes]
+    numbers = numbers[:, found.codes[wanted]]
+    cells, hits = np.unique((found.rows[wanted] << 32 | numbers)[numbers >= 0], return_counts=True)
+    return cells >> 32, cells & 2**32 - 1, hits
+
+
 class Panel:
     """Voters, and further words to be counted, prepared for reading batches of texts."""
 
@@ -111,12 +133,10 @@ class Panel:
 
     def _rates(self, texts: pa.Array) -> tuple[np.ndarray, Sparse]:
         found = split_words(texts, LETTERS_AND_DIGITS)
-        listed = pc.index_in(pc.utf8_lower(found.vocabulary), pa.array(self.words, pa.large_string()))
-        columns = listed.fill_null(-1).to_numpy()[found.codes]
-        cells, hits = np.unique((found.rows << 32 | columns)[columns >= 0], return_counts=True)
+        listed = pc.index_in(word_forms(found.vocabulary), pa.array(self.words, pa.string()))
+        rows, columns, hits = count_forms(found, listed)
         lengths = found.counts + SMOOTHING_WORDS
-        rows = cells >> 32
-        words = Sparse(rows, cells & 2**32 - 1, hits / lengths[rows], (len(texts), len(self.words)))
+        words = Sparse(rows, columns, hits / lengths[rows], (len(texts), len(self.words)))
         by_lexicon = [words @ members for members in self.membership]
         return np.column_stack([*by_lexicon, *(self._matches(texts) / lengths)]), words
 
