@@ -81,20 +81,25 @@ def fit_quantiser(sample: np.ndarray, rows: int, threshold: float, recall: float
     found with the given recall. Trial pairs at that angle tell how often their bits agree.
     """
     random = np.random.default_rng(0)
+    # Rotations suit the points that they were learnt from, so the trials use other points.
+    learnt, unseen = np.split(sample, [len(sample) * 3 // 4])
     # Shrunk for small samples, whose mean would lie in the midst of the very vectors to be told.
-    centre = sample.sum(axis=0) / (len(sample) + sample.shape[1])
-    directions = _directions(sample - centre, random)
+    centre = learnt.sum(axis=0) / (len(learnt) + sample.shape[1])
+    directions = _directions(learnt - centre, random)
     projection = np.array([next(directions) for _ in range(SKETCH_BITS)]).T
 
     def agreement(some: np.ndarray, others: np.ndarray) -> np.ndarray:
         return (((some - centre) @ projection > 0) == ((others - centre) @ projection > 0)).mean(1)
 
-    anchors, strangers = sample[random.integers(len(sample), size=(2, TRIAL_PAIRS))]
-    # Both ends are moved off the sample, whose own points the rotations have learnt to suit.
-    aside = strangers + unit(random.standard_normal(anchors.shape))
-    aside = unit(aside - anchors * (aside * anchors).sum(axis=1, keepdims=True))
-    half = np.arccos(threshold) / 2
-    near = agreement(*(np.cos(half) * anchors + sign * np.sin(half) * aside for sign in (1, -1)))
+    def trial(points: np.ndarray, towards: np.ndarray) -> np.ndarray:
+        aside = towards + unit(random.standard_normal(points.shape))
+        aside = unit(aside - points * (aside * points).sum(axis=1, keepdims=True))
+        return agreement(points, threshold * points + np.sqrt(1 - threshold**2) * aside)
+
+    anchors, strangers = unseen[random.integers(len(unseen), size=(2, TRIAL_PAIRS))]
+    # A few large groups may fill the sample, so points from anywhere have to pass as well.
+    anywhere = unit(random.standard_normal(anchors.shape))
+    near = min(trial(anchors, strangers), trial(anywhere, strangers), key=np.mean)
 
     missed = (1 - recall) / 2
     tables, width = _cheapest_layout(near, agreement(anchors, strangers), rows, missed)
