@@ -83,14 +83,17 @@ def with_sums(
         keys = pc.unique(pa.Table.from_batches(_gathered(parts))["key"])
         return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "key": keys})
 
+    names = documents.columns
+    spare_name = max(names, key=len) + "_"
+
     def scored(block: pa.Table, rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(summed(block.drop_columns("block").to_batches(), rows))
+        return pa.Table.from_batches(summed(block.select(names).to_batches(), rows))
 
     size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 1
     lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / BLOCK_BYTES)))
     requests = documents.select(lot.alias("block"), "text").groupBy("block")
     fetched = requests.applyInArrow(needed, "block long, key long").join(table, "key")
-    blocks = documents.withColumn("block", lot).groupBy("block")
+    blocks = documents.withColumn(spare_name, lot).groupBy(spare_name)
     return blocks.cogroup(fetched.groupBy("block")).applyInArrow(scored, schema)
 
 

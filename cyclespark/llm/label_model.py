@@ -14,7 +14,9 @@ import numpy as np
 from cyclespark.llm.linear import sigmoid
 
 UNKNOWN = -1
-ROUNDS = 30
+# Every round raises the likelihood. They end once no posterior moves by the tolerance.
+MAX_ROUNDS = 500
+TOLERANCE = 1e-4
 # Pseudo-counts by class and vote. They say that a voter is better than chance until seen not to be.
 PSEUDO_COUNTS = np.array([[1.98, 0.02], [1.5, 0.5]])
 
@@ -44,9 +46,11 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, known: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Fit to distinct rows of votes, each with its known label or ``UNKNOWN``, and its count."""
     posterior = np.where(known == UNKNOWN, 1 - 0.4 ** votes.sum(axis=1), known)
-    for _ in range(ROUNDS):
+    for _ in range(MAX_ROUNDS):
         model = _estimate(votes, np.array([counts * (1 - posterior), counts * posterior]))
-        posterior = model.posterior(votes, known)
+        before, posterior = posterior, model.posterior(votes, known)
+        if np.allclose(before, posterior, rtol=0, atol=TOLERANCE):
+            break
     return model
 
 

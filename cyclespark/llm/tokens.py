@@ -38,6 +38,9 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.may_cut = _splits_plainly(json.loads(definition))
+        # An added token splits the text first, so the blank before it belongs to no word.
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.starts_word = SOLID & ~_byte_set(token.content.encode()[0] for token in added)
         self.end_id = end_id
         self.known: dict[str, bytes] = {}
         self.known_bytes = 0
@@ -47,7 +50,7 @@ class Encoder:
         data, bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self.may_cut and len(data) > 1:
-            is_cut[:-2] = BLANKS.take(data[:-1]) & SOLID.take(data[1:])
+            is_cut[:-2] = BLANKS.take(data[:-1]) & self.starts_word.take(data[1:])
             is_cut[bounds[1:] - 1] = False
             marks = np.flatnonzero(MARKS.take(data[1:]))
             is_cut[marks[LETTERS.take(data[marks])] + 1] = True
