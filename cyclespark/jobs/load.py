@@ -7,6 +7,7 @@ either loads whole or fails whole without holding up the others.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from cyclespark.jobs.runs import Run, side_by_side
 from cyclespark.operators import validation
 from cyclespark.operators.joins import series_directory
 from cyclespark.operators.selection import stack
-from cyclespark.operators.validation import ACCEPTED, LOADED, SKIPPED_OUTCOMES
+from cyclespark.operators.validation import ACCEPTED, ADDED, ALREADY_LISTED, LOADED, SKIPPED_OUTCOMES
 from cyclespark.schemas import BAR_KEY, BAR_NUMBERS
 from cyclespark.sources.folders import materialize
 from cyclespark.sources.landing import MARKET_BARS, SERIES_INFO, SERIES_VALUES, Landing
@@ -30,6 +31,8 @@ logger = logging.getLogger(__name__)
 INVALID_METADATA = "invalid_metadata"
 OBSERVATION_REPORT = "observation_report"
 PRICE_REPORT = "price_report"
+TICKER_REPORT = "ticker_report"
+REJECTED_TICKERS = "rejected_tickers"
 SIZES_BEFORE = "sizes_before"
 
 _DATE_COLUMNS = {"fact_macro_observations": "obs_date", "fact_market_prices": "trade_date"}
@@ -58,8 +61,31 @@ def load_indicators(warehouse: Warehouse, series_info: DataFrame, run: Run) -> D
     """Append the new series to the dimension and return them. Invalid answers are set aside."""
     checked = validation.checked_metadata(series_info)
     run.keep(INVALID_METADATA, lambda: checked.dropna(subset="reason").drop("start_date"))
+    vetted_at = warehouse.indicators.state()
     added = validation.new_indicators(checked, warehouse.indicators.read())
-    return warehouse.indicators.append(added, run.label)
+    return warehouse.indicators.append(added, run.label, vetted_at)
+
+
+def load_tickers(warehouse: Warehouse, listed: DataFrame, run: Run) -> DataFrame:
+    """Append the valid new tickers to the dimension, and return the list with each ``status``.
+
+    Rejected rows are set aside with their ``reason``. Tickers that are there already never change.
+    """
+    table = warehouse.tickers
+    report = _vet(table, run, TICKER_REPORT, partial(validation.checked_tickers, listed))
+    rejected = report.where(~F.col("status").isin(ADDED, ALREADY_LISTED))
+    run.redo(REJECTED_TICKERS, rejected.withColumnRenamed("status", "reason"))
+    table.append(report.where(F.col("status") == ADDED), run.label)
+    return report
+
+
+def _vet(table: Table, run: Run, name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The run's report on a batch, given the table's rows.
+
+    Once the batch is in the table, the report stands. Until then the table and the landed files
+    may have changed since an earlier attempt, so everything is vetted again.
+    """
+    return run.read(name) if table.holds(run.label) else run.redo(name, report(table.read()))
 
 
 class HistoryLoad:
@@ -70,8 +96,16 @@ class HistoryLoad:
             ``loaded`` or the reason why it fails.
     """
 
-    def __init__(self, table: Table, lines: DataFrame, report: DataFrame, run: Run) -> None:
-        self.report = report
+    def __init__(
+        self,
+        table: Table,
+        lines: DataFrame,
+        run: Run,
+        name: str,
+        report: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self._vetted_at = table.state()
+        self.report = _vet(table, run, name, report)
         self._table = table
         self._lines = lines
         self._run = run
@@ -86,7 +120,7 @@ class HistoryLoad:
             logger.warning("histories failed: %s; see %s", failures, self._run.folder.path)
         sound = self.report.where(F.col("status") == LOADED)
         rows = self._lines.where(~F.col("is_skipped")).join(sound, self._table.key[:-1])
-        return self._table.append(rows, self._run.label)
+        return self._table.append(rows, self._run.label, self._vetted_at)
 
 
 def check_observations(
@@ -96,18 +130,13 @@ def check_observations(
     table = warehouse.observations
     typed = validation.typed_readings(series_values).drop("date_text", "value_text")
     lines = materialize(typed, "typed-readings")
-    report = run.keep(
-        OBSERVATION_REPORT,
-        lambda: validation.load_report(
-            lines,
-            requested=series_info.withColumnRenamed("series_code", "indicator_code"),
-            known=series_directory(warehouse.indicators.read()),
-            stored=table.read(),
-            key=table.key,
-            unknown_status="unknown_series",
-        ),
-    )
-    return HistoryLoad(table, lines, report, run)
+    requested = series_info.withColumnRenamed("series_code", "indicator_code")
+    known = series_directory(warehouse.indicators.read())
+
+    def report(stored: DataFrame) -> DataFrame:
+        return validation.load_report(lines, requested, known, stored, table.key, "unknown_series")
+
+    return HistoryLoad(table, lines, run, OBSERVATION_REPORT, report)
 
 
 def check_prices(warehouse: Warehouse, market_bars: DataFrame, run: Run) -> HistoryLoad:
@@ -120,18 +149,33 @@ def check_prices(warehouse: Warehouse, market_bars: DataFrame, run: Run) -> Hist
         (~F.col("outcome").isin(ACCEPTED, *SKIPPED_OUTCOMES)).alias("is_bad"),
     )
     lines = materialize(typed, "typed-bars")
-    report = run.keep(
-        PRICE_REPORT,
-        lambda: validation.load_report(
-            lines,
-            requested=lines.limit(0),
-            known=tickers.select("ticker"),
-            stored=table.read(),
-            key=table.key,
-            unknown_status="unknown_ticker",
-        ),
+    requested, known = lines.limit(0), tickers.select("ticker")
+
+    def report(stored: DataFrame) -> DataFrame:
+        return validation.load_report(lines, requested, known, stored, table.key, "unknown_ticker")
+
+    return HistoryLoad(table, lines, run, PRICE_REPORT, report)
+
+
+def onboard_tickers(
+    warehouse: Warehouse, listed: DataFrame, market_bars: DataFrame, run: Run
+) -> DataFrame:
+    """Register the listed tickers, then load the downloads against the enlarged dimension.
+
+    Returns each listed ticker with its ``status``, its row in the dimension, the ``bars_added``
+    and its ``last_date``. A ticker that was added stays, even if its download fails.
+    """
+    report = load_tickers(warehouse, listed, run)
+    added = check_prices(warehouse, market_bars, run).append()
+    counts = added.groupBy("ticker").agg(F.count("*").alias("bars_added"))
+    ends = warehouse.prices.read().groupBy("ticker").agg(F.max("trade_date").alias("last_date"))
+    return (
+        report.select("ticker", "status")
+        .join(warehouse.tickers.read(), "ticker", "left")
+        .join(counts, "ticker", "left")
+        .join(ends, "ticker", "left")
+        .fillna(0, ["bars_added"])
     )
-    return HistoryLoad(table, lines, report, run)
 
 
 def load_warehouse(

@@ -39,9 +39,15 @@ class Run:
         target = self.folder / name
         return self.read(name) if target.exists() else export(make(), target)
 
+    def redo(self, name: str, rows: DataFrame) -> DataFrame:
+        """Keep these rows under the name, in place of any that an earlier attempt has left."""
+        attempt = len(self._attempts(name))
+        return export(rows, self.folder / (f"{name}.{attempt:05d}" if attempt else name))
+
     def read(self, name: str) -> DataFrame:
         """A table that this run has kept."""
-        return self.spark.read.parquet((self.folder / name).path)
+        latest = (self._attempts(name) or [self.folder / name])[-1]
+        return self.spark.read.parquet(latest.path)
 
     def advance(
         self, stages: Mapping[str, Callable[[], object]], until: str | None = None
@@ -64,6 +70,9 @@ class Run:
                 break
         return done
 
+    def _attempts(self, name: str) -> list[Folder]:
+        return self.folder.glob(name) + self.folder.glob(f"{name}.[0-9]*")
+
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run a few independent steps at once, so that none leaves the cluster idle for the others."""

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from importlib import resources
 
 from cyclespark.settings import DEFAULTS, Settings
-from cyclespark.sources.warehouse import Warehouse, sql_string
+from cyclespark.sources.catalog import sql_string
+from cyclespark.sources.warehouse import Warehouse
 
 # In an order in which each view reads only those before it.
 VIEWS = (

@@ -72,3 +72,9 @@ def compare(
 def changed(compared: DataFrame) -> DataFrame:
     """Those results of :func:`compare` that have to be written."""
     return compared.where(F.col(ACTION) != KEPT)
+
+
+def with_actions(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A table's rows after a merge, each with the ``action`` that the merge's changes name."""
+    labelled = rows.join(changes.select(*key, ACTION), list(key), "left")
+    return labelled.select(*rows.columns, F.coalesce(ACTION, F.lit(KEPT)).alias(ACTION))

@@ -24,11 +24,16 @@ TEXT_LIMITS = {
     "units": 50,
     "seasonal_adjustment": 40,
 }
+DEFAULT_TICKER_SOURCE = "Yahoo Finance"
+# The most characters that the ticker dimension takes in each field.
+TICKER_LIMITS = {"ticker": 10, "ticker_name": 100, "source": 20}
 # What stands in the date column of a price download's second header line.
 HEADER_MARK = "Ticker"
 
 LOADED = "loaded"
 ACCEPTED = "accepted"
+ADDED = "added"
+ALREADY_LISTED = "already_listed"
 # Outcomes of price lines that are expected in a download, and no fault.
 SKIPPED_OUTCOMES = ("header", "before_start")
 
@@ -73,6 +78,29 @@ def new_indicators(
     )
 
 
+def checked_tickers(listed: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The distinct rows of a list of tickers to register, each with the first ``status`` that fits.
+
+    That is ``already_listed``, ``too_long``, ``incomplete`` without ticker, economy or kind,
+    ``listed_twice`` if its rows differ, and otherwise ``added``.
+    """
+    rows = listed.select(tickers.columns).distinct()
+    too_long = any_of(F.length(field) > limit for field, limit in TICKER_LIMITS.items())
+    status = (
+        F.when(F.col("is_known"), ALREADY_LISTED)
+        .when(too_long, "too_long")
+        .when(any_of(map(F.isnull, ("ticker", "economy_id", "kind"))), "incomplete")
+        .when(F.col("count") > 1, "listed_twice")
+        .otherwise(ADDED)
+    )
+    return (
+        rows.join(rows.groupBy("ticker").count(), "ticker", "left")
+        .join(tickers.select("ticker", F.lit(True).alias("is_known")), "ticker", "left")
+        .select(*tickers.columns, status.alias("status"))
+        .fillna(DEFAULT_TICKER_SOURCE, ["source"])
+    )
+
+
 def typed_readings(series_values: DataFrame) -> DataFrame:
     """Landed history lines with ``obs_date`` and ``value``, null where they cannot be read.
 

@@ -280,3 +280,31 @@ FROM (
 )
 GROUP BY ALL
 """
+
+# The inner statement loads against the enlarged dimension, which hides the snapshot's.
+ONBOARD_TICKERS = f"""
+WITH listed AS (
+    SELECT *, CASE
+        WHEN ticker IN (SELECT ticker FROM fact_market_prices) THEN 'already_listed'
+        WHEN length(ticker) > 10 OR length(ticker_name) > 100 OR length(source) > 20 THEN 'too_long'
+        ELSE 'added'
+    END AS status
+    FROM main.dim_tickers
+),
+dim_tickers AS (
+    SELECT * EXCLUDE (status) REPLACE (
+        if(status = 'added', coalesce(source, 'Yahoo Finance'), source) AS source
+    )
+    FROM listed WHERE status <> 'too_long'
+),
+after_load AS (
+    SELECT ticker, count(*) FILTER (is_new) AS bars_added, max(trade_date) AS last_date
+    FROM (
+        SELECT ticker, trade_date, false AS is_new FROM fact_market_prices
+        UNION ALL SELECT ticker, trade_date, true FROM ({LOAD_MARKET_PRICES})
+    )
+    GROUP BY ticker
+)
+SELECT ticker, status, d.* EXCLUDE (ticker), coalesce(bars_added, 0) AS bars_added, last_date
+FROM listed LEFT JOIN dim_tickers d USING (ticker) LEFT JOIN after_load USING (ticker)
+"""

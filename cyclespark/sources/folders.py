@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,7 +105,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     They are then computed once, outlive any executor, and have a size that the planner knows.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, purpose) / "rows").path
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for jobs that never end: the files go on leaving the block."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _written(rows, folder)
+    finally:
+        system, path = folder._hadoop()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "rows").path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,6 +5,7 @@ Every write goes to a new folder, which is renamed into place once it is complet
     <table>/00001/rows/00001            the rows of version 1, as written by replace()
     <table>/00001/rows/00002.<label>    an appended batch
     <table>/00001/changes/00003         inserted, updated and removed rows, applied when reading
+    <table>/00001/changes-00019/00019   all earlier changes folded into one, which supersedes them
     <table>/00002/...                   the next replace() or compact(), which supersedes it
 
 Nothing is rewritten in place or deleted, so a DataFrame keeps its answer while the table moves
@@ -19,16 +20,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cyclespark.operators.changes import ACTION, INSERTED, KEPT, REMOVED, UPDATED
+from cyclespark.operators.changes import ACTION, INSERTED, REMOVED, UPDATED
 from cyclespark.operators.selection import conform, no_rows, stack
 from cyclespark.sources.folders import PENDING, Folder
 from cyclespark.sources.formats import PARQUET, FileFormat
 
-# After every so many upserts, changes are folded into the rows if they weigh this share of them.
-COMPACT_EVERY = 16
+# At so many folders, the changes are folded into one; or into the rows, if they weigh this share.
+MAX_CHANGE_FOLDERS = 16
 COMPACT_AT_SHARE = 0.1
 
-_WRITE_NUMBER = "write_number"
+WRITE_NUMBER = "write_number"
+
+
+class DuplicateKeyError(ValueError):
+    """A batch was rejected because it repeats a primary key, or holds one that is taken."""
 
 
 class Table:
@@ -40,7 +45,8 @@ class Table:
     Args:
         folder: Where the table's files are kept.
         schema: The columns, to which all written rows are conformed.
-        key: The columns that identify a row; only :meth:`upsert` needs them.
+        key: The columns that identify a row; without them, nothing can be upserted.
+        sort_by: The order of the rows in each file, by which filters can skip parts of it.
         file_format: The format of the files.
         origin: Files elsewhere that the table starts out with. They are only ever read, which
             makes the table a working copy that costs nothing to take.
@@ -53,6 +59,7 @@ class Table:
         schema: str,
         key: Sequence[str] = (),
         *,
+        sort_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
         origin: Folder | None = None,
         on_write: Callable[[Table], None] | None = None,
@@ -60,53 +67,68 @@ class Table:
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
+        self._sort_by = list(sort_by)
         self._format = file_format
         self._origin = origin
         self._on_write = on_write or (lambda table: None)
-        self._change_schema = StructType.fromDDL(f"{schema}, {_WRITE_NUMBER} int, {ACTION} string")
+        self.change_schema = StructType.fromDDL(f"{schema}, {WRITE_NUMBER} int, {ACTION} string")
 
     def is_written(self) -> bool:
         """Whether any write to this table has been completed."""
-        return bool(self.folder.glob("[0-9]*/*/[0-9]*"))
+        return bool(self._version().glob("*/[0-9]*"))
+
+    def holds(self, label: str) -> bool:
+        """Whether a write with this label has been completed."""
+        return bool(self._labelled("*", label))
+
+    def state(self) -> tuple[int, int]:
+        """The numbers of the version and of its last write, which change whenever the rows do."""
+        version = self._version()
+        writes = version.glob("rows/*") + self._changes(version).glob("*")
+        return int(version.name), max((int(w.name.split(".")[0]) for w in writes), default=0)
 
     def read(self) -> DataFrame:
         """The table's rows as they are now."""
-        return self.read_with_actions().drop(ACTION)
-
-    def read_with_actions(self) -> DataFrame:
-        """The table's rows, each with the last ``action`` on it since the table was compacted."""
         version = self._version()
-        rows = self._scan(self._row_folders(version), self.schema).withColumn(ACTION, F.lit(KEPT))
-        upserts, writes = len(version.glob("changes/*")), version / "changes/*"
-        if not upserts:
+        rows, changes = self._scan(self._row_folders(version), self.schema), self._changes(version)
+        if not changes.glob("*"):
             return rows
-        latest = self._scan_changes(writes)
-        if upserts > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_WRITE_NUMBER))
-            latest = latest.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         # Most changes insert, and hide no row. Spark sees the size of the others in their files.
-        untouched = rows.join(self._scan_changes(writes, (UPDATED, REMOVED)), self.key, "left_anti")
-        return stack([untouched, latest.where(F.col(ACTION) != REMOVED)]).select(rows.columns)
+        hiding = self._scan_changes(changes / "*", (UPDATED, REMOVED))
+        latest = self._net_changes(changes).where(F.col(ACTION) != REMOVED)
+        return stack([rows.join(hiding, self.key, "left_anti"), latest]).select(rows.columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, in one step, and return them as written."""
         version = self.folder / f"{int(self._version().name) + 1:05d}"
         pending = self.folder.temporary(PENDING)
-        self._format.write(conform(rows, self.schema), (pending / "rows/00001").path)
+        self._write_rows(rows, pending / "rows/00001")
         pending.move_to(version)
         self._on_write(self)
         return self._scan([version / "rows/00001"], self.schema)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows with new keys, all or none of them, and return them as written."""
+    def append(
+        self, rows: DataFrame, label: str | None = None, vetted_at: tuple[int, int] | None = None
+    ) -> DataFrame:
+        """Add rows, all or none of them, and return them as written.
+
+        A batch that repeats a key, or holds one that is taken, raises :class:`DuplicateKeyError`.
+        A caller that has ruled that out may name the :meth:`state` that it was ``vetted_at``,
+        which spares the check unless the table has changed since.
+        """
         written = self._labelled("rows", label)
-        if not written and (self._version().glob("changes/*") or self._labelled("changes", label)):
-            # Among the plain rows, the batch would be hidden by an earlier removal of its keys.
-            return self.upsert(rows.withColumn(ACTION, F.lit(INSERTED)), label).drop(ACTION)
+        if self._labelled("changes*", label):
+            return self.upsert(rows, label).drop(ACTION)
         if not written:
-            written, _ = self._next_write("rows", label)
             pending = self.folder.temporary(PENDING)
-            self._format.write(conform(rows, self.schema), pending.path)
+            self._write_rows(rows, pending)
+            batch = self._scan([pending], self.schema)
+            if self.key and vetted_at != self.state():
+                self._refuse_duplicates(batch)
+            if self._changes(self._version()).glob("*"):
+                # Among the plain rows, the batch would be hidden by an earlier removal of its keys.
+                return self.upsert(batch.withColumn(ACTION, F.lit(INSERTED)), label).drop(ACTION)
+            written, _ = self._next_write(self._version() / "rows", label)
             pending.move_to(written)
         self._on_write(self)
         return self._scan([written], self.schema)
@@ -115,48 +137,79 @@ class Table:
         """Insert or replace one row per key, all or none of them, and return them as written.
 
         The rows may bring the ``action`` that ``changes.compare`` gave them; those ``removed``
-        take their key out of the table. Only the changes are written, so the cost does not grow
-        with the table.
+        take their key out of the table. Only the changes are written. Now and then they are folded
+        together, so that a read never opens more than ``MAX_CHANGE_FOLDERS`` of them.
         """
         if not self.key:
             raise ValueError(f"{self.folder.name} has no key to match changes by")
-        written = self._labelled("changes", label)
+        written = self._labelled("changes*", label)
         if not written:
-            target, number = self._next_write("changes", label)
-            defaults = {ACTION: UPDATED, _WRITE_NUMBER: number}
+            target, number = self._next_write(self._changes(self._version()), label)
             written = self.folder.temporary(PENDING)
-            self._format.write(
-                conform(changes, self._change_schema, defaults=defaults), written.path, ACTION
-            )
+            self._write_changes(changes, number, written)
             if written.glob(f"{ACTION}=*"):
                 written.move_to(target)
                 written = target
-        if self._is_due_for_compaction():
-            self.compact()
+        self._fold_if_due()
         self._on_write(self)
-        return self._scan_changes(written).drop(_WRITE_NUMBER)
+        return self._scan_changes(written).drop(WRITE_NUMBER)
 
     def compact(self) -> None:
         """Rewrite the table as plain files, with all changes folded in."""
-        rows = self.read()
-        self.replace(rows.sortWithinPartitions(*self.key) if self.key else rows)
+        self.replace(self.read())
 
-    def plain_folder(self) -> Folder | None:
-        """The one folder whose files are exactly the table's rows; None until it is compacted."""
+    def parts(self) -> tuple[list[Folder], list[tuple[str, Folder]]]:
+        """The folders below which the plain rows lie, and those of changes with their action."""
         version = self._version()
-        if version.glob("changes/*"):
-            return None
-        if self._starts_from_origin(version):
-            return None if version.glob("rows/*") else self._origin
-        return version / "rows"
-
-    def _is_due_for_compaction(self) -> bool:
+        rows = [self._origin] if self._starts_from_origin(version) else []
+        changes = self._changes(version).glob(f"*/{ACTION}=*")
+        return rows + version.glob("rows"), [(f.name.split("=")[1], f) for f in changes]
+
+    def _write_rows(self, rows: DataFrame, target: Folder) -> None:
+        rows = conform(rows, self.schema)
+        in_order = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
+        self._format.write(in_order, target.path)
+
+    def _write_changes(self, changes: DataFrame, number: int, target: Folder) -> None:
+        rows = conform(changes, self.change_schema, defaults={ACTION: UPDATED, WRITE_NUMBER: number})
+        self._format.write(rows, target.path, ACTION)
+
+    def _refuse_duplicates(self, batch: DataFrame) -> None:
+        keys = batch.select(*self.key)
+        taken = self.read().join(keys, self.key, "left_semi").select(*self.key)
+        if repeated := keys.union(taken).groupBy(*self.key).count().where("count > 1").first():
+            raise DuplicateKeyError(f"{self.folder.name} would hold the key {repeated[:-1]} twice")
+
+    def _net_changes(self, changes: Folder) -> DataFrame:
+        """The last change of each key. An insert after a removal amounts to an update."""
+        rows = self._scan_changes(changes / "*")
+        if len(changes.glob("*")) == 1:
+            return rows
+        action, history = F.col(ACTION), Window.partitionBy(*self.key)
+        reinserted = (action == INSERTED) & F.bool_or(action != INSERTED).over(history)
+        net = {
+            "age": F.row_number().over(history.orderBy(F.desc(WRITE_NUMBER))),
+            ACTION: F.when(reinserted, UPDATED).otherwise(action),
+        }
+        return rows.withColumns(net).where("age = 1").drop("age")
+
+    def _fold_if_due(self) -> None:
         version = self._version()
-        upserts = len(version.glob("changes/*"))
-        if upserts == 0 or upserts % COMPACT_EVERY:
-            return False
-        row_bytes = sum(folder.size() for folder in self._row_folders(version))
-        return (version / "changes").size() >= COMPACT_AT_SHARE * row_bytes
+        changes = self._changes(version)
+        if len(changes.glob("*")) < MAX_CHANGE_FOLDERS:
+            return
+        if changes.size() >= COMPACT_AT_SHARE * sum(f.size() for f in self._row_folders(version)):
+            self.compact()
+            return
+        pending = self.folder.temporary(PENDING)
+        folded, number = self._next_write(pending, None)
+        self._write_changes(self._net_changes(changes), number, folded)
+        pending.move_to(version / f"changes-{number:05d}")
+
+    def _changes(self, version: Folder) -> Folder:
+        """The folder of the changes that are in force."""
+        folds = version.glob("changes-*")
+        return max(folds, key=lambda f: int(f.name.split("-")[1]), default=version / "changes")
 
     def _version(self) -> Folder:
         newest = max((int(found.name) for found in self.folder.glob("[0-9]*")), default=0)
@@ -173,18 +226,17 @@ class Table:
         found = self.folder.glob(f"[0-9]*/{kind}/[0-9]*.{label}") if label else []
         return found[0] if found else None
 
-    def _next_write(self, kind: str, label: str | None) -> tuple[Folder, int]:
+    def _next_write(self, parent: Folder, label: str | None) -> tuple[Folder, int]:
         if label and not label.isalnum():
             raise ValueError(f"the label {label!r} holds more than letters and digits")
-        version = self._version()
-        number = len(version.glob("*/[0-9]*")) + 1
-        return version / kind / (f"{number:05d}.{label}" if label else f"{number:05d}"), number
+        number = self.state()[1] + 1
+        return parent / (f"{number:05d}.{label}" if label else f"{number:05d}"), number
 
     def _scan_changes(
         self, writes: Folder, actions: Sequence[str] = (INSERTED, UPDATED, REMOVED)
     ) -> DataFrame:
         def scan(action: str) -> DataFrame:
-            rows = self._scan(writes.glob(f"{ACTION}={action}"), self._change_schema)
+            rows = self._scan(writes.glob(f"{ACTION}={action}"), self.change_schema)
             return rows.withColumn(ACTION, F.lit(action))
 
         return stack(map(scan, actions))

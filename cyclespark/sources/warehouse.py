@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from cyclespark import schemas
+from cyclespark.sources.catalog import declare_overlay, declare_table, sql_string
 from cyclespark.sources.exports import export
 from cyclespark.sources.folders import Folder
 from cyclespark.sources.snapshot import Snapshot
@@ -21,11 +22,11 @@ TABLES = {
     PROBABILITY_TABLE: (schemas.PROBABILITIES, schemas.MONTH_KEY),
 }
 LOADED_TABLES = [name for name in TABLES if name != PROBABILITY_TABLE]
-
-
-def sql_string(text: str) -> str:
-    """The text as a Spark SQL string literal, for statements that take no parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+# The order within the facts' files. Most analyses choose series by code, for all economies.
+FACT_ORDER = {
+    "fact_macro_observations": ["indicator_code", "economy_id", "obs_date"],
+    "fact_market_prices": schemas.BAR_KEY,
+}
 
 
 class Warehouse:
@@ -37,8 +38,8 @@ class Warehouse:
         origin: A snapshot of which this warehouse is a working copy. Its tables start out with
             the snapshot's rows, and the snapshot itself is never written to.
         namespace: A catalog database in which the tables are declared, unless they exist, and
-            kept current for SQL. SQL reads plain files, so each upsert is then followed by a
-            compaction; leave it out for frequent small merges, and publish on a schedule.
+            kept current for SQL. The two fact tables are views there, over their folders, which
+            are declared in a second database named ``<namespace>_parts``.
     """
 
     def __init__(
@@ -59,6 +60,7 @@ class Warehouse:
                 self.folder / name,
                 schema,
                 key,
+                sort_by=FACT_ORDER.get(name, ()),
                 origin=origin.location(name) if origin and name in LOADED_TABLES else None,
                 on_write=self._publish if namespace else None,
             )
@@ -88,21 +90,11 @@ class Warehouse:
 
     def _publish(self, table: Table) -> None:
         """Point the table's catalog entry at its current files, which readers see in one step."""
-        files = table.plain_folder()
-        if files is None:
-            # Compacting is a write too, and leads back here with plain files.
-            table.compact()
-            return
-        if not files.exists():
-            files.create()
-        name, location = self.sql_name(table.folder.name), sql_string(files.uri)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            self.spark.catalog.refreshTable(name)
-            return
-        home = sql_string((self.folder / "catalog").uri)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {home}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION {location}"
-        )
+        name, parts_database = table.folder.name, f"{self.namespace}_parts"
+        for database in (self.namespace, parts_database):
+            home = sql_string((self.folder / "catalog" / database).uri)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
+        if name in FACT_ORDER:
+            declare_overlay(table, self.sql_name(name), parts_database)
+        else:
+            declare_table(table, self.sql_name(name))

@@ -39,6 +39,8 @@ def folder(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A snapshot of some thirty economies."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

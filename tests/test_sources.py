@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cyclespark import schemas
+from cyclespark.operators.changes import with_actions
 from cyclespark.sources import database, tables
 from cyclespark.sources.exports import export
 from cyclespark.sources.folders import CHECKPOINT_SETTING, materialize
@@ -66,8 +67,12 @@ def test_a_labelled_write_happens_once_even_across_compactions(table, rows):
     assert rows_of(table.read()) == [(1, "appended"), (2, "inserted"), (3, "after")]
 
 
-def test_any_sequence_of_writes_reads_like_a_dictionary(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_EVERY", 5)
+@pytest.mark.parametrize("share, folded_into", [(0.1, "00001"), (float("inf"), "00000/changes-*")])
+def test_any_sequence_of_writes_reads_like_a_dictionary(
+    table, rows, monkeypatch, share, folded_into
+):
+    monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", 4)
+    monkeypatch.setattr(tables, "COMPACT_AT_SHARE", share)
     random, expected = Random(6), {}
     for step in range(14):
         batch = {key: f"step {step}" for key in random.sample(range(8), 3)}
@@ -82,15 +87,32 @@ def test_any_sequence_of_writes_reads_like_a_dictionary(table, rows, monkeypatch
             table.upsert(rows(*batch.items()).withColumn("action", F.lit("removed")))
             expected = {key: value for key, value in expected.items() if key not in batch}
         assert rows_of(table.read()) == sorted(expected.items())
-    assert len(table.folder.glob("[0-9]*")) > 1
+        assert len({changes.parent for _, changes in table.parts()[1]}) < 4
+    assert table.folder.glob(folded_into)
+
+
+def test_an_append_with_a_taken_or_repeated_key_is_rejected_whole(table, rows):
+    vetted_at = table.state()
+    table.upsert(rows((1, "stored")))
+    for offender in [(1, "taken"), (2, "repeated")]:
+        with pytest.raises(tables.DuplicateKeyError):
+            table.append(rows((2, "new"), offender), vetted_at=vetted_at)
+    assert rows_of(table.read()) == [(1, "stored")]
+
+
+def test_files_are_written_in_the_declared_order(folder, rows):
+    table = Table(folder / "sorted", SCHEMA, ["key"], sort_by=["value"])
+    written = table.append(rows((1, "c"), (2, "a"), (3, "b")).coalesce(1))
+    assert [row.key for row in written.collect()] == [2, 3, 1]
 
 
 def test_a_working_copy_leaves_its_origin_alone(folder, rows):
     origin = export(rows((1, "old"), (2, "old")), folder / "origin")
     files = sorted(Path(folder.path, "origin").iterdir())
     copy = Table(folder / "copy", SCHEMA, ["key"], origin=folder / "origin")
-    copy.upsert(rows((2, "new")))
-    assert rows_of(copy.read_with_actions()) == [(1, "old", "kept"), (2, "new", "updated")]
+    changes = copy.upsert(rows((2, "new")))
+    merged = with_actions(copy.read(), changes, copy.key)
+    assert rows_of(merged) == [(1, "old", "kept"), (2, "new", "updated")]
     copy.compact()
     assert rows_of(copy.read()) == [(1, "old"), (2, "new")]
     assert rows_of(origin) == [(1, "old"), (2, "old")]
@@ -166,6 +188,13 @@ def test_a_batch_with_one_taken_or_repeated_key_is_rejected_whole(spark, embedde
     assert rows_of(embedded.read(database.OBSERVATIONS)) == stored
 
 
+def test_a_null_in_one_task_leaves_no_rows_of_the_others(spark, embedded):
+    batch = observations(spark, monthly("A", "2000-01", range(99)), monthly("B", "2000-01", [1], key=None))
+    with pytest.raises((PySparkException, Py4JJavaError), match="NULL"):
+        embedded.append(database.OBSERVATIONS, batch)
+    assert embedded.read(database.OBSERVATIONS).isEmpty()
+
+
 def test_an_append_goes_on_after_a_task_that_committed_and_was_lost(spark, embedded, monkeypatch):
     batch = monthly("A", "2000-01", range(100))
     insert = embedded._insert
