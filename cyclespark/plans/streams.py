@@ -23,16 +23,20 @@ from cyclespark.streaming.readings import LatestValues, MergedObservations, Mont
 DELIVERIES = 3
 
 
-def _replay(job: StreamJob, feed: DataFrame, arrived: str = "received_at") -> DataFrame:
+def _replay(
+    job: StreamJob, feed: DataFrame, settings: Settings, arrived: str = "received_at"
+) -> DataFrame:
     inbox = Inbox(job.folder / "inbox", job.FEED_SCHEMA)
-    # Every state partition writes files in every batch, so there is one per core and no more.
-    cores = feed.sparkSession.sparkContext.defaultParallelism
+    # Every state partition writes files in every batch, and a replay never outgrows its cluster.
+    partitions = settings.state_partitions or feed.sparkSession.sparkContext.defaultParallelism
     for _ in inbox.replay(feed, arrived, DELIVERIES, staging=job.folder / "recorded"):
-        job.catch_up(inbox.stream(), partitions=cores)
+        job.catch_up(inbox.stream(), partitions)
     return job.read()
 
 
-def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merge_updates(
+    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+) -> DataFrame:
     """The observation table after the update stream has been upserted into it."""
     workspace = Workspace(spark, data_dir)
     data = workspace.snapshot
@@ -43,20 +47,24 @@ def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         origin=data.location("fact_macro_observations"),
     )
     job = MergedObservations(workspace.folder, working_copy, data.indicators)
-    return _replay(job, data.updates).drop("indicator_id")
+    return _replay(job, data.updates, settings).drop("indicator_id")
 
 
-def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_values(
+    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+) -> DataFrame:
     """The live board of every series' latest streamed reading."""
     workspace = Workspace(spark, data_dir)
     data = workspace.snapshot
-    return _replay(LatestValues(workspace.folder, data.indicators), data.updates)
+    return _replay(LatestValues(workspace.folder, data.indicators), data.updates, settings)
 
 
-def stream_monthly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_resample(
+    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+) -> DataFrame:
     """Streamed readings rolled up to month ends, with all revisions applied."""
     workspace = Workspace(spark, data_dir)
-    return _replay(MonthlyValues(workspace.folder), workspace.snapshot.updates)
+    return _replay(MonthlyValues(workspace.folder), workspace.snapshot.updates, settings)
 
 
 def stream_cycle_episodes(
@@ -66,7 +74,7 @@ def stream_cycle_episodes(
     workspace = Workspace(spark, data_dir)
     data = workspace.snapshot
     job = LiveEpisodes(workspace.folder, data.observations, data.indicators, settings)
-    return _replay(job, data.updates)
+    return _replay(job, data.updates, settings)
 
 
 def stream_risk_scores(
@@ -78,7 +86,7 @@ def stream_risk_scores(
     trained = logistic.train(inputs.model_input(data.observations, settings), settings)
     saved = workspace.risk_store(settings).models.replace(trained)
     job = LiveRiskScores(workspace.folder, data.observations, data.indicators, saved, settings)
-    return _replay(job, data.updates)
+    return _replay(job, data.updates, settings)
 
 
 def stream_threshold_alerts(
@@ -87,18 +95,24 @@ def stream_threshold_alerts(
     """One alert per streamed reading that fires the warning or shows an inverted yield curve."""
     workspace = Workspace(spark, data_dir)
     data = workspace.snapshot
-    return _replay(ThresholdAlerts(workspace.folder, data.indicators, settings), data.updates)
+    job = ThresholdAlerts(workspace.folder, data.indicators, settings)
+    return _replay(job, data.updates, settings)
 
 
-def stream_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_report(
+    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+) -> DataFrame:
     """The health of the update feed per economy and week."""
     workspace = Workspace(spark, data_dir)
     data = workspace.snapshot
-    return _replay(FeedReport(workspace.folder, data.indicators), data.updates)
+    return _replay(FeedReport(workspace.folder, data.indicators), data.updates, settings)
 
 
-def stream_load_market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_market_bars(
+    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+) -> DataFrame:
     """Per ticker, how many streamed price lines were accepted, and why the others were not."""
     workspace = Workspace(spark, data_dir)
     data = workspace.snapshot
-    return _replay(BarIntake(workspace.folder, data.tickers), data.market_bars, "fetched_at")
+    job = BarIntake(workspace.folder, data.tickers)
+    return _replay(job, data.market_bars, settings, "fetched_at")

@@ -13,11 +13,6 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Readings compress to about three bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    # Streaming state grows with the number of keys, so it is kept on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

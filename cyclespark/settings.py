@@ -18,6 +18,7 @@ class Settings:
         regime: The series that is 1 in a recession and 0 otherwise.
         trigger: The published warning signal that the model tries to foresee.
         trigger_level: The value from which the warning signal fires.
+        jobless: The jobless rate, from which the warning signal can be derived.
         curve: The yield spread that is inverted when below 0.
         core: The series that most economies report.
         quarterly: Series with one reading per quarter, for which a year is four rows.
@@ -31,12 +32,14 @@ class Settings:
         horizons: The horizons that are labelled, screened and compared.
         folds: The number of walk-forward folds; the last one is the hold-out.
         event_days: How far an event study reaches on either side of a recession start.
+        state_partitions: How many parts a stream's state has, which its first start fixes for good.
     """
 
     as_of: date | None = None
     regime: str = "REGIME"
     trigger: str = "TRIGGER"
     trigger_level: float = 0.5
+    jobless: str = "JOBLESS"
     curve: str = "TERM2Y"
     core: tuple[str, ...] = (
         "TERM2Y", "TERM3M", "JOBLESS", "CLAIMS", "MOOD", "ACTIVITY", "OUTPUT", "PRICES",
@@ -57,6 +60,7 @@ class Settings:
     horizons: tuple[int, ...] = (3, 6, 12)
     folds: int = 5
     event_days: int = 365
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         strangers = sorted(set(self.features) - set(self.candidates))

@@ -21,7 +21,7 @@ from cyclespark.schemas import ECONOMY, MONTH_KEY, OBSERVATION_KEY, SERIES
 from cyclespark.settings import DEFAULTS, Settings
 from cyclespark.sources.folders import Folder
 from cyclespark.sources.tables import Table
-from cyclespark.streaming.job import StreamJob, on_updates
+from cyclespark.streaming.job import StreamJob
 
 _READINGS = "economy_id bigint, indicator_code string, obs_date date, value decimal(14,4)"
 # The code of rows that only say that their economy reported something in their month.
@@ -31,11 +31,14 @@ _CALENDAR_MARK = "(calendar)"
 class _PerEconomyJob(StreamJob):
     """A table that is derived, economy by economy, from stored readings and their updates."""
 
-    def __init__(self, folder: Folder, table: Table, stored: DataFrame) -> None:
+    def __init__(
+        self, folder: Folder, table: Table, stored: DataFrame, indicators: DataFrame
+    ) -> None:
         super().__init__(folder)
         self.table = table
         self._readings = Table(folder / "readings", _READINGS, OBSERVATION_KEY)
         self._stored = stored
+        self._indicators = indicators
 
     @abstractmethod
     def _relevant(self, stream: DataFrame) -> DataFrame:
@@ -45,16 +48,23 @@ class _PerEconomyJob(StreamJob):
     def _derive(self, readings: DataFrame) -> DataFrame:
         """The table's rows for the economies of these readings."""
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        # The first start takes over the stored readings and derives the table from them alone.
+    def _as_readings(self, winners: DataFrame) -> DataFrame:
+        """What is kept of the winning updates of known series."""
+        return winners
+
+    def prepare(self) -> None:
+        """At the first start, take over the stored readings and derive the table from them."""
         if not self._readings.is_written():
             self._readings.replace(self._stored)
         if not self.table.is_written():
             self.table.replace(self._derive(self._readings.read()))
-        return {"revise": on_updates(newest_releases(self._relevant(stream)), self._revise)}
 
-    def _revise(self, winners: DataFrame) -> None:
-        touched = self._readings.upsert(winners).select(*ECONOMY).distinct()
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"revise": self._on_updates(newest_releases(self._relevant(stream)), self._revise)}
+
+    def _revise(self, winners: DataFrame, label: str) -> None:
+        readings = self._as_readings(winners.join(self._indicators, SERIES, "left_semi"))
+        touched = self._readings.upsert(readings, label).select(*ECONOMY).distinct()
         derived = self._derive(self._readings.read().join(touched, ECONOMY, "left_semi"))
         compared = changes.compare(
             derived.select(self.table.schema.names),
@@ -62,7 +72,7 @@ class _PerEconomyJob(StreamJob):
             self.table.key,
             remove_absent=True,
         )
-        self.table.upsert(changes.changed(compared))
+        self.table.upsert(changes.changed(compared), label)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -84,14 +94,11 @@ class LiveEpisodes(_PerEconomyJob):
         settings: Settings = DEFAULTS,
     ) -> None:
         self._settings = settings
-        self._indicators = indicators
         table = Table(folder / "episodes", self.SCHEMA, [*ECONOMY, "episode_number"])
-        super().__init__(folder, table, select_series(observations, [settings.regime]))
+        super().__init__(folder, table, select_series(observations, [settings.regime]), indicators)
 
     def _relevant(self, stream: DataFrame) -> DataFrame:
-        regime = [self._settings.regime]
-        known = select_series(self._indicators, regime)
-        return select_series(stream, regime).join(known, SERIES, "left_semi")
+        return select_series(stream, [self._settings.regime])
 
     def _derive(self, readings: DataFrame) -> DataFrame:
         episodes = regimes.episodes(readings, self._settings)
@@ -112,7 +119,6 @@ class LiveRiskScores(_PerEconomyJob):
         settings: Settings = DEFAULTS,
     ) -> None:
         self._settings = settings
-        self._indicators = indicators
         self._models = models
         self._codes = settings.series_behind(settings.features)
         calendar_ends = observations.groupBy(*ECONOMY).agg(
@@ -124,17 +130,18 @@ class LiveRiskScores(_PerEconomyJob):
             F.explode(F.array_distinct("ends")).alias("obs_date"),
         )
         table = Table(folder / "probabilities", self.SCHEMA, MONTH_KEY)
-        super().__init__(folder, table, stack([select_series(observations, self._codes), marks]))
+        stored = stack([select_series(observations, self._codes), marks])
+        super().__init__(folder, table, stored, indicators)
 
     def _relevant(self, stream: DataFrame) -> DataFrame:
-        # Any other series can only lengthen the calendar, so all of them share one key per month.
-        code, day = F.col("indicator_code"), F.col("obs_date")
-        is_feature = code.isin(self._codes)
-        keys = {
-            "indicator_code": F.when(is_feature, code).otherwise(_CALENDAR_MARK),
-            "obs_date": F.when(is_feature, day).otherwise(F.last_day(day)),
-        }
-        return stream.join(self._indicators, SERIES, "left_semi").withColumns(keys)
+        # Any other series can only lengthen the calendar, so only its months matter.
+        is_feature, day = F.col("indicator_code").isin(self._codes), F.col("obs_date")
+        return stream.withColumn("obs_date", F.when(is_feature, day).otherwise(F.last_day(day)))
+
+    def _as_readings(self, winners: DataFrame) -> DataFrame:
+        code = F.col("indicator_code")
+        marked = F.when(code.isin(self._codes), code).otherwise(_CALENDAR_MARK)
+        return newest_releases(winners.withColumn("indicator_code", marked))
 
     def _derive(self, readings: DataFrame) -> DataFrame:
         months = panels.wide_panel(readings, self._codes, self._settings)

@@ -33,13 +33,16 @@ class Inbox:
     ) -> Iterator[Folder]:
         """Deliver a recorded feed in order of its ``arrived`` time, one part per iteration.
 
-        The parts are about equal in size, and fewer than asked for if arrival times are few.
+        The parts are about equal in size, and fewer than asked for if arrival times are few. An
+        empty feed is one empty part.
         """
         instant = F.unix_seconds(arrived)
         shares = [part / parts for part in range(1, parts)]
         cuts = rows.agg(F.percentile_approx(instant, shares, 100)).first()[0] if shares else []
         part = sum(((instant > cut).cast("int") for cut in cuts or []), F.lit(0))
         rows.withColumn("part", part).write.partitionBy("part").parquet(staging.path)
+        if not staging.glob("part=*"):
+            (staging / "part=0").create()
         for number in range(parts):
             staged, delivery = staging / f"part={number}", self.folder / f"{staging.name}-{number}"
             if staged.exists():

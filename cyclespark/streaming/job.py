@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cyclespark import schemas
 from cyclespark.operators.selection import no_rows
 from cyclespark.session import configured
-from cyclespark.sources.folders import Folder
+from cyclespark.sources.folders import Folder, materialized
+
+# State grows with the number of keys, so it is kept on disk and not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -34,6 +44,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far, from what it has written."""
 
+    def prepare(self) -> None:
+        """Write whatever the job holds before its first message. Called at every start."""
+
     def start(
         self, stream: DataFrame, partitions: int | None = None, **trigger: object
     ) -> list[StreamingQuery]:
@@ -46,8 +59,9 @@ class StreamJob(ABC):
             trigger: The arguments of ``DataStreamWriter.trigger``.
         """
         settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        self.prepare()
         writers = self.writers(stream)
-        with configured(stream.sparkSession, settings):
+        with configured(stream.sparkSession, STATE_ON_DISK | settings):
             return [
                 writer.option("checkpointLocation", (self.folder / "checkpoints" / name).path)
                 .trigger(**trigger)
@@ -65,14 +79,36 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def _on_updates(
+        self, aggregate: DataFrame, write: Callable[[DataFrame, str], object]
+    ) -> DataStreamWriter:
+        """Hand ``write`` the rows of a streaming aggregate that each batch touched, and a label.
+
+        A batch that is replayed after a failure has the same label, so a table takes it only once.
+        """
+        job = hashlib.sha256(self.folder.uri.encode()).hexdigest()[:20]
+
+        def write_batch(rows: DataFrame, number: int) -> None:
+            # The state moves on only if the batch is computed, even where nothing is written.
+            with materialized(rows, "batch") as batch:
+                write(batch, f"{job}batch{number}")
+
+        return aggregate.writeStream.outputMode("update").foreachBatch(write_batch)
+
 
-def on_updates(aggregate: DataFrame, write: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """Hand ``write`` the rows of a streaming aggregate that each batch touched.
+def first_deliveries(stream: DataFrame, key: str = "update_id") -> DataFrame:
+    """Each message once, in the batch that first brings it. Messages with one key must be equal.
 
-    They hold the whole result of their key, not an increment, so when a batch is replayed after a
-    failure, upserting them again does no harm.
+    Unlike ``dropDuplicates`` this is an aggregate, so repeats are combined before the shuffle.
     """
-    return aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: write(rows))
+    others = [F.first(column).alias(column) for column in stream.columns if column != key]
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(key)
+        .agg(F.min("batch_time").alias("first_seen"), *others)
+        .where(F.col("first_seen") == F.current_timestamp())
+        .drop("first_seen")
+    )
 
 
 def appending_to(rows: DataFrame, folder: Folder) -> DataStreamWriter:

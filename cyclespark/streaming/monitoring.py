@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cyclespark.functions.dates import utc_date
+from cyclespark.operators.changes import ACTION, INSERTED
 from cyclespark.operators.joins import series_directory
+from cyclespark.operators.selection import stack
 from cyclespark.schemas import ECONOMY, SERIES
 from cyclespark.settings import DEFAULTS, Settings
 from cyclespark.sources.folders import Folder
 from cyclespark.sources.tables import Table
-from cyclespark.streaming.job import StreamJob, appending_to, on_updates, read_appended
+from cyclespark.streaming.job import StreamJob, first_deliveries
 
 
 class ThresholdAlerts(StreamJob):
@@ -32,6 +34,7 @@ class ThresholdAlerts(StreamJob):
         self, folder: Folder, indicators: DataFrame, settings: Settings = DEFAULTS
     ) -> None:
         super().__init__(folder)
+        self.table = Table(folder / "alerts", self.SCHEMA, ["update_id"])
         self._settings = settings
         self._watched = F.col("indicator_code").isin(settings.trigger, settings.curve)
         self._names = series_directory(indicators.where(self._watched), "indicator_name")
@@ -40,17 +43,16 @@ class ThresholdAlerts(StreamJob):
         code, value, settings = F.col("indicator_code"), F.col("value"), self._settings
         fires = (code == settings.trigger) & (value >= settings.trigger_level)
         inverts = (code == settings.curve) & (value < 0)
-        alerts = (
-            stream.where(fires | inverts)
-            .dropDuplicates(["update_id"])
-            .withColumn("alert", F.when(fires, "trigger").otherwise("inversion"))
-            .join(self._names, SERIES, "left")
-            .select("update_id", *ECONOMY, "alert", "indicator_name", "obs_date", "value")
-        )
-        return {"alerts": appending_to(alerts, self.folder / "alerts")}
+        messages = first_deliveries(stream.where(fires | inverts))
+        alerts = messages.withColumn("alert", F.when(fires, "trigger").otherwise("inversion"))
+        return {"alerts": self._on_updates(alerts, self._raise)}
+
+    def _raise(self, alerts: DataFrame, label: str) -> None:
+        named = alerts.join(self._names, SERIES, "left")
+        self.table.upsert(named.withColumn(ACTION, F.lit(INSERTED)), label)
 
     def read(self) -> DataFrame:
-        return read_appended(self.folder / "alerts", self.SCHEMA)
+        return self.table.read()
 
 
 class FeedReport(StreamJob):
@@ -70,10 +72,13 @@ class FeedReport(StreamJob):
         self._late_micros = late_after // timedelta(microseconds=1)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"weeks": self._on_updates(first_deliveries(stream), self._count)}
+
+    def _count(self, messages: DataFrame, label: str) -> None:
+        """Add a batch's new messages to the written counts, which its label lets happen once."""
         delay = F.unix_micros("received_at") - F.unix_micros("released_at")
         weeks = (
-            stream.dropDuplicates(["update_id"])
-            .join(self._known, SERIES, "left")
+            messages.join(self._known, SERIES, "left")
             .groupBy(*ECONOMY, F.trunc(utc_date("released_at"), "week").alias("week_start"))
             .agg(
                 F.count("*").alias("messages"),
@@ -82,7 +87,10 @@ class FeedReport(StreamJob):
                 F.count_if(delay > self._late_micros).alias("late_messages"),
             )
         )
-        return {"weeks": on_updates(weeks, self.table.upsert)}
+        key = self.table.key
+        totals = [F.sum(column).alias(column) for column in weeks.columns if column not in key]
+        so_far = self.table.read().join(weeks, key, "left_semi")
+        self.table.upsert(stack([weeks, so_far]).groupBy(*key).agg(*totals), label)
 
     def read(self) -> DataFrame:
         return self.table.read()

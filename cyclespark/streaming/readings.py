@@ -1,7 +1,7 @@
 """Observation tables kept current from the update stream.
 
 Each job holds the winning release of every key as streaming state. An older release that arrives
-late loses against that state, so no batch has to look anything up in the table it writes.
+late loses against that state, whatever the table that is written knows of releases.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cyclespark import schemas
 from cyclespark.functions.numbers import single_bit
+from cyclespark.operators import changes
 from cyclespark.operators.joins import series_directory
 from cyclespark.operators.vintages import newest_releases, release
 from cyclespark.schemas import SERIES
 from cyclespark.sources.folders import Folder
 from cyclespark.sources.tables import Table
-from cyclespark.streaming.job import StreamJob, appending_to, on_updates, read_appended
+from cyclespark.streaming.job import StreamJob, appending_to, read_appended
 
 
 class MergedObservations(StreamJob):
@@ -37,12 +38,20 @@ class MergedObservations(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         unknown = stream.join(self._indicators, SERIES, "left_anti")
         return {
-            "merge": on_updates(newest_releases(stream), self._merge),
+            "merge": self._on_updates(newest_releases(stream), self._merge),
             "set_aside": appending_to(unknown, self.folder / "unknown_series"),
         }
 
-    def _merge(self, winners: DataFrame) -> None:
-        self.table.upsert(winners.join(series_directory(self._indicators), SERIES))
+    def _merge(self, winners: DataFrame, label: str) -> None:
+        table = self.table
+        incoming = winners.join(series_directory(self._indicators), SERIES)
+        compared = changes.compare(
+            incoming.select(table.schema.names),
+            table.read().join(winners, table.key, "left_semi"),
+            table.key,
+            keep_stored=["indicator_id"],
+        )
+        table.upsert(changes.changed(compared), label)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -66,10 +75,10 @@ class LatestValues(StreamJob):
         self._names = series_directory(indicators, "indicator_name")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"board": on_updates(newest_releases(stream, SERIES), self._post)}
+        return {"board": self._on_updates(newest_releases(stream, SERIES), self._post)}
 
-    def _post(self, latest: DataFrame) -> None:
-        self.table.upsert(latest.join(self._names, SERIES))
+    def _post(self, latest: DataFrame, label: str) -> None:
+        self.table.upsert(latest.join(self._names, SERIES), label)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -96,7 +105,7 @@ class MonthlyValues(StreamJob):
             .agg(F.max(release()).alias("release"), F.bit_count(F.bit_or(day)).alias("dates_seen"))
             .select("*", F.col("release.obs_date").alias("source_date"), "release.value")
         )
-        return {"months": on_updates(months, self.table.upsert)}
+        return {"months": self._on_updates(months, self.table.upsert)}
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -14,6 +14,7 @@ from cyclespark.sources.tables import Table
 from cyclespark.streaming.bars import BarIntake
 from cyclespark.streaming.cycle import LiveEpisodes, LiveRiskScores
 from cyclespark.streaming.inbox import Inbox
+from cyclespark.streaming.job import first_deliveries
 from cyclespark.streaming.monitoring import FeedReport, ThresholdAlerts
 from cyclespark.streaming.readings import LatestValues, MergedObservations, MonthlyValues
 from tests.brute_force import sigmoid
@@ -138,8 +139,8 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(
     same_week = update(10, "unknown", "2025-08-01", None, "2025-09-07T23:59:59")
     upsert = Table.upsert
 
-    def write_then_die(table, rows):
-        upsert(table, rows)
+    def write_then_die(table, rows, label):
+        upsert(table, rows, label)
         raise RuntimeError("died before the commit")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
@@ -149,6 +150,44 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(
     assert rows_of(report) == [(1, day("2025-09-01"), 2, 1, 1, 0)]
 
 
+def test_a_replayed_batch_does_not_undo_a_later_write(
+    spark, folder, indicators, deliver, monkeypatch
+):
+    table = Table(folder / "table", schemas.OBSERVATIONS, schemas.OBSERVATION_KEY)
+    table.replace(observations(spark, monthly("CREDIT", "2025-08", [7], key=55)))
+    job, merge = MergedObservations(folder / "job", table, indicators), MergedObservations._merge
+
+    def merge_then_die(*arguments):
+        merge(*arguments)
+        raise RuntimeError("died before the commit")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(MergedObservations, "_merge", merge_then_die)
+        deliver(job, REVISION, update(3, "CREDIT", "2025-09-01", 3, "2025-10-01"))
+    assert rows_of(table.read(), "indicator_id", "value") == [(0, 3), (55, 2)]
+    assert [action for action, _ in table.parts()[1]] == ["inserted", "updated"]
+
+    table.upsert(observations(spark, monthly("CREDIT", "2025-08", [99], key=55)))
+    state = table.state()
+    assert rows_of(deliver(job), "value") == [(3,), (99,)]
+    assert table.state() == state
+
+
+def test_state_is_on_disk_in_as_many_partitions_as_asked(spark, folder, tmp_path):
+    write_parquet(tmp_path / "inbox" / "0.parquet", schemas.UPDATES, [REVISION])
+    stream = Inbox(folder / "inbox", schemas.UPDATES).stream()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    MonthlyValues(folder / "job").catch_up(stream, partitions=3)
+    recorded = (tmp_path / "job/checkpoints/months/offsets/0").read_text()
+    assert "RocksDBStateStoreProvider" in recorded
+    assert '"spark.sql.shuffle.partitions":"3"' in recorded
+
+
+def test_repeats_of_a_message_are_combined_before_the_shuffle(spark, capsys):
+    first_deliveries(spark.createDataFrame([REVISION], schemas.UPDATES)).explain()
+    assert "partial_first" in capsys.readouterr().out.split("Exchange")[1]
+
+
 def test_every_price_line_lands_in_exactly_one_table(spark, folder, deliver):
     # The unreadable price is made up for the test.
     good, bad = (("A", instant("2025-10-01"), "2025-07-01", *[text] * 6) for text in ("7", "n/a"))
