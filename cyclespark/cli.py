@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclespark import schemas
-from cyclespark.jobs import audit, load, merge, risk, views
+from cyclespark.jobs import audit, load, merge, risk, tailored, views
 from cyclespark.jobs.runs import Run
 from cyclespark.operators.changes import ACTION
 from cyclespark.plans.catalog import QUERIES
@@ -46,7 +46,11 @@ _ARGUMENTS = {
     "--inbox": {"required": True, "help": "folder into which the feed's Parquet files arrive"},
     "--state": {"required": True, "help": "folder for the job's tables and checkpoints"},
     "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
-    "--models": {"help": "for 'risk': the folder of the refresh-risk run whose models to use"},
+    "--tickers": {"required": True, "help": "Parquet files of the tickers to register"},
+    "--save": {"required": True, "help": "folder for the panel, labels, results and models"},
+    "--pooled": {"action": "store_true", "help": "fit one model to all economies together"},
+    "--choose-by": {"help": "Parquet files of indicator groups: choose each economy's own features"},
+    "--models": {"help": "the folder of the train or refresh-risk run whose models to use"},
     "--until": {"help": "stop after the stage of this name"},
     "--settings": {"type": Path, "help": "JSON file of settings that differ from the defaults"},
     "--output": {"help": "new folder for the whole result; without it, the first rows are shown"},
@@ -64,9 +68,13 @@ class Commands:
         "create": (*_WAREHOUSE, "--snapshot"),
         "audit": (*_WAREHOUSE, "--landing", "--run"),
         "load": (*_WAREHOUSE, "--landing", "--run", "--until"),
+        "add_tickers": (*_WAREHOUSE, "--tickers", "--landing", "--run"),
         "merge_updates": (*_WAREHOUSE, "--updates", "--run"),
         "merge_prices": (*_WAREHOUSE, "--landing", "--run"),
         "refresh_histories": (*_WAREHOUSE, "--landing", "--run"),
+        "screen": (*_WAREHOUSE, "--save", "--settings"),
+        "train": (*_WAREHOUSE, "--save", "--pooled", "--choose-by", "--settings"),
+        "publish": (*_WAREHOUSE, "--models", "--run", "--settings"),
         "refresh_risk": (*_WAREHOUSE, "--updates", "--run", "--settings", "--until"),
         "stream": ("job", *_WAREHOUSE, "--inbox", "--state", "--every", "--models", "--settings"),
         "serve": (*_WAREHOUSE, "--settings"),
@@ -107,6 +115,13 @@ class Commands:
         load.load_warehouse(self._warehouse, self._landing, self._run, self._options.until)
         load.load_summary(self._warehouse, self._run).show(truncate=False)
 
+    def add_tickers(self) -> None:
+        """Register new tickers, and append their landed price histories."""
+        listed = PARQUET.read(self._spark, schemas.TICKERS, self._options.tickers)
+        market_bars = self._landing.read(MARKET_BARS)
+        report = load.onboard_tickers(self._warehouse, listed, market_bars, self._run)
+        report.groupBy("status").count().show()
+
     def merge_updates(self) -> None:
         """Upsert new and revised readings."""
         _show_actions(merge.merge_observations(self._warehouse, self._updates, self._run))
@@ -121,6 +136,31 @@ class Commands:
         pulled = self._landing.read(SERIES_VALUES)
         merge.refresh_histories(self._warehouse, pulled, self._run).show()
 
+    def screen(self) -> None:
+        """Screen every series, and save the results with the panel and the labels."""
+        store = risk.RiskStore(Folder(self._spark, self._options.save), self._settings)
+        store.screen(self._warehouse.observations.read()).show(truncate=40)
+
+    def train(self) -> None:
+        """Fit the risk models, and save them with every stage that leads to them."""
+        options, observations = self._options, self._warehouse.observations.read()
+        folder, settings = Folder(self._spark, options.save), self._settings
+        if options.choose_by and options.pooled:
+            raise SystemExit("a pooled model has the same features for all economies")
+        if options.choose_by:
+            groups = PARQUET.read(self._spark, schemas.INDICATOR_GROUPS, options.choose_by)
+            tailored.train_on_chosen_features(observations, groups, folder, settings).show()
+        else:
+            risk.train_models(observations, risk.RiskStore(folder, settings), options.pooled).show()
+
+    def publish(self) -> None:
+        """Score the warehouse with saved models, without refitting, and publish the result."""
+        own = tailored.TailoredStore(self._models_folder, self._settings)
+        if own.models.is_written():
+            tailored.publish(self._warehouse, own, self._run).show()
+        else:
+            risk.rescore(self._warehouse, own.common, self._run).groupBy("change").count().show()
+
     def refresh_risk(self) -> None:
         """Merge updates, retrain the models and republish the probabilities."""
         risk.refresh_risk(
@@ -131,11 +171,12 @@ class Commands:
         """Keep a table current from a feed: catch up with what has arrived, or keep running."""
         options, job = self._options, self._stream_job()
         arrivals = Inbox(Folder(self._spark, options.inbox), job.FEED_SCHEMA).stream()
+        partitions = self._settings.state_partitions
         if options.every:
-            job.start(arrivals, processingTime=options.every)
+            job.start(arrivals, partitions, processingTime=options.every)
             self._spark.streams.awaitAnyTermination()
         else:
-            job.catch_up(arrivals)
+            job.catch_up(arrivals, partitions)
             job.read().show(truncate=40)
 
     def serve(self) -> None:
@@ -164,11 +205,16 @@ class Commands:
         return jobs[self._options.job]()
 
     @property
-    def _models(self) -> DataFrame:
-        run = self._options.models
-        saved = risk.RiskStore(Folder(self._spark, run)).models if run else None
-        if not (saved and saved.is_written()):
+    def _models_folder(self) -> Folder:
+        if not self._options.models:
             raise SystemExit("--models has to name the folder of a run that trained models")
+        return Folder(self._spark, self._options.models)
+
+    @property
+    def _models(self) -> DataFrame:
+        saved = risk.RiskStore(self._models_folder).models
+        if not saved.is_written():
+            raise SystemExit(f"{self._options.models} holds no models of the standard features")
         return saved.read()
 
     @cached_property

@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclespark.jobs.merge import merge_observations
 from cyclespark.jobs.runs import Run, side_by_side
-from cyclespark.modelling import inputs, labels, logistic, screening
+from cyclespark.modelling import inputs, labels, logistic, pooled, screening
 from cyclespark.modelling.folds import fold_test_size
 from cyclespark.operators import panels
-from cyclespark.schemas import ECONOMY
+from cyclespark.schemas import ECONOMY, MONTH_KEY
 from cyclespark.settings import DEFAULTS, Settings
 from cyclespark.sources.folders import Folder, materialize
 from cyclespark.sources.formats import CSV, PARQUET, FileFormat
@@ -63,7 +63,10 @@ class RiskStore:
         steps = [partial(self.save_panel, observations), partial(materialize, targets, "targets")]
         panel, targets = side_by_side(observations.sparkSession, steps)
         self.save_labels(targets)
-        results = screening.screen(panel, targets, self.settings)
+        return self.save_screening(screening.screen(panel, targets, self.settings))
+
+    def save_screening(self, results: DataFrame) -> DataFrame:
+        """Save screening results with each economy's best mean first."""
         ordered = results.orderBy(*ECONOMY, *screening.best_first(), "horizon")
         return _with_empty_codes(self.screening.replace(ordered))
 
@@ -82,6 +85,19 @@ class RiskStore:
             .when(fold_test_size(count, self.settings.folds) == 0, "too_few_months")
             .otherwise("one_class")
         )
+        self.list_unfitted(economies, models, rows, reason)
+        return models
+
+    def train_pooled(self) -> DataFrame:
+        """Fit one model to all economies, save it with each one's scaling, and sum it up."""
+        trained = pooled.train(self.model_input.read(), self.settings)
+        self.models.replace(trained.models)
+        return trained.summary
+
+    def list_unfitted(
+        self, economies: DataFrame, models: DataFrame, rows: DataFrame, reason: Column
+    ) -> None:
+        """Save the economies without a model, with a reason that may go by ``input_rows``."""
         self.unfitted.replace(
             economies.select(*ECONOMY)
             .distinct()
@@ -90,16 +106,17 @@ class RiskStore:
             .fillna(0, ["input_rows"])
             .withColumn("reason", reason)
         )
-        return models
-
-    def publish(self, probabilities: Table) -> DataFrame:
-        """Score the saved panel with the saved models, and make that the table's only contents.
 
-        Returns the scores as they were before the table rounded them.
-        """
+    def scored_months(self, models: DataFrame | None = None) -> DataFrame:
+        """The saved panel's features by month, scored by the saved models or the given ones."""
         codes = self.settings.series_behind(self.settings.features)
         months = panels.pivot_wide(self.panel.read(), codes)
-        scores = self.scores.replace(logistic.predict(months, self.models.read(), self.settings))
+        models = self.models.read() if models is None else models
+        return logistic.predict(months, models, self.settings)
+
+    def publish(self, probabilities: Table, models: DataFrame | None = None) -> DataFrame:
+        """Make :meth:`scored_months` the table's only contents, and return them unrounded."""
+        scores = self.scores.replace(self.scored_months(models))
         probabilities.replace(scores)
         return scores
 
@@ -109,6 +126,47 @@ def _with_empty_codes(from_csv: DataFrame) -> DataFrame:
     return from_csv.fillna("", ["indicator_code"])
 
 
+def train_models(observations: DataFrame, store: RiskStore, pool: bool = False) -> DataFrame:
+    """Save panel, labels, model input and models, one per economy or one for the ``pool``."""
+    targets = labels.forward_targets(observations, store.settings)
+    steps = [partial(store.save_panel, observations), partial(store.save_labels, targets)]
+    side_by_side(observations.sparkSession, steps)
+    store.save_model_input()
+    return store.train_pooled() if pool else store.train(economies=store.labels.read())
+
+
+def rescore(warehouse: Warehouse, saved: RiskStore, run: Run) -> DataFrame:
+    """Republish the probabilities from the warehouse as it is now, by an earlier run's models.
+
+    Nothing is fitted, and ``saved`` is only read. Returns every scored month with its
+    ``previous_probability`` and its ``change``: ``new``, ``revised`` if a feature's value differs
+    from the saved panel's, or ``same``.
+    """
+    if not saved.models.is_written():
+        raise FileNotFoundError(f"{saved.models.folder.path} holds no models")
+    codes = saved.settings.series_behind(saved.settings.features)
+    fresh = RiskStore(run.folder, saved.settings)
+    fresh.save_panel(warehouse.observations.read(), codes)
+    fresh.publish(warehouse.probabilities, saved.models.read())
+
+    values = F.struct(*inputs.columns_of(codes))
+    before = saved.scored_months().select(
+        *MONTH_KEY,
+        F.col("predicted_probability").alias("previous_probability"),
+        values.alias("previous_values"),
+    )
+    change = (
+        F.when(F.isnull("previous_probability"), "new")
+        .when(values.eqNullSafe(F.col("previous_values")), "same")
+        .otherwise("revised")
+    )
+    return (
+        fresh.scored_months(saved.models.read())
+        .join(before, MONTH_KEY, "left")
+        .select(*MONTH_KEY, "predicted_probability", "previous_probability", change.alias("change"))
+    )
+
+
 def refresh_risk(
     warehouse: Warehouse,
     updates: DataFrame,

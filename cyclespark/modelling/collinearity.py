@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclespark.modelling.solvers import TICKS_PER_UNIT
+from cyclespark.modelling.solvers import TICK_TOLERANCE, TICKS_PER_UNIT, TOO_FINE
 from cyclespark.operators.panels import beside_months, monthly_panel, wide_panel
 from cyclespark.schemas import ECONOMY, SERIES
 from cyclespark.settings import DEFAULTS, Settings
@@ -65,12 +65,17 @@ def _finite(factor: float) -> float | None:
     return factor if math.isfinite(factor) else None
 
 
+def _ticks(feature: str) -> Column:
+    scaled = F.col(feature.lower()).cast("double") * TICKS_PER_UNIT
+    too_fine = F.abs(scaled - F.rint(scaled)) > TICK_TOLERANCE * F.abs(scaled)
+    return F.when(too_fine, F.raise_error(TOO_FINE)).otherwise(F.rint(scaled).cast("bigint"))
+
+
 def _solve_per_economy(
     rows: DataFrame, features: Sequence[str], solve: Callable[[Products], list], columns: str
 ) -> DataFrame:
     """The rows that ``solve`` makes of each economy's sums of products."""
-    ticks = {name: F.rint(F.col(name.lower()) * TICKS_PER_UNIT).cast("bigint") for name in features}
-    terms = {CONSTANT: F.lit(1), **ticks}
+    terms = {CONSTANT: F.lit(1), **{name: _ticks(name) for name in features}}
     pairs = list(combinations_with_replacement(terms, 2))
 
     def symmetric(sums: Sequence[Decimal]) -> Products:

@@ -76,19 +76,25 @@ def warnings_before(
 ) -> DataFrame:
     """Per recession start, whether a probability of the ``months`` before it raised the alarm.
 
-    ``first_alarm`` and ``lead_months`` are null for a recession that came unannounced. Those
-    without any scored month before them give no row.
+    Its ``status`` is ``warned``, ``missed``, or ``not_scored`` if none of those months has a
+    probability. ``first_alarm`` and ``lead_months`` are null unless it is ``warned``.
     """
     probability = F.col("predicted_probability")
     run_up = F.sequence(month_number("event_date") - months, month_number("event_date") - 1)
     first_alarm = F.min(F.when(probability > alarm_above, F.col("obs_date")))
+    status = (
+        F.when(first_alarm.isNotNull(), "warned")
+        .when(F.count(probability) > 0, "missed")
+        .otherwise("not_scored")
+    )
     return (
         starts.withColumn("month", F.explode(run_up))
         .withColumn("obs_date", month_end("month"))
-        .join(probabilities, MONTH_KEY)
+        .join(probabilities, MONTH_KEY, "left")
         .groupBy(*starts.columns)
         .agg(
-            F.count("*").alias("months_scored"),
+            status.alias("status"),
+            F.count(probability).alias("months_scored"),
             F.max(probability).alias("peak_probability"),
             first_alarm.alias("first_alarm"),
             calendar_months(first_alarm, "event_date").alias("lead_months"),

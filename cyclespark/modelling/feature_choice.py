@@ -2,6 +2,8 @@
 
 The top of a screening tends to tell one story several times. A set therefore first takes the best
 series of each sector that an economy reports, and only then fills up with the remaining leaders.
+Series are ranked by their mean score and their worst fold together, since a mean alone flatters
+one that works in some periods only.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclespark.functions.numbers import ratio_or_zero
-from cyclespark.modelling.screening import CONTEST, RANKED_DECIMALS, best_first
+from cyclespark.modelling.screening import CONTEST, RANKED_DECIMALS
 from cyclespark.schemas import ECONOMY
 
+SET_SIZE = 6
+WORST_FOLD_WEIGHT = 0.25
 SECTORS = ("credit", "activity", "labor", "production")
 # The sectors of series that have no dashboard group, because event studies leave them out.
 UNGROUPED_SECTORS = {"ACTIVITY": "activity", "OUTPUT": "activity", "PAYROLL": "labor"}
@@ -24,7 +28,7 @@ UNGROUPED_SECTORS = {"ACTIVITY": "activity", "OUTPUT": "activity", "PAYROLL": "l
 def choose_features(
     results: DataFrame,
     groups: DataFrame,
-    size: int = 6,
+    size: int = SET_SIZE,
     skill_kept: float = 0.8,
     sectors: Sequence[str] = SECTORS,
     ungrouped: Mapping[str, str] = UNGROUPED_SECTORS,
@@ -39,7 +43,7 @@ def choose_features(
     Args:
         results: Rows of ``screening.screen``. An economy without any score gets no features.
         groups: The ``group_name`` of each series code.
-        size: How many features a set has, if there are that many scored series.
+        size: How many features a set has, if enough series cover a sector or beat chance.
         skill_kept: The share of skill that a longer horizon has to keep.
         sectors: The groups that a set should cover.
         ungrouped: The group of series codes that ``groups`` lacks.
@@ -54,19 +58,24 @@ def choose_features(
         .withColumn("sector", F.when(F.col("group_name").isin(list(sectors)), F.col("group_name")))
     )
 
+    merit = (1 - WORST_FOLD_WEIGHT) * F.col("mean_pr_auc") + WORST_FOLD_WEIGHT * F.col("min_pr_auc")
+    beats_chance = F.round("skill", RANKED_DECIMALS) > 0
+    best_first = [beats_chance.desc(), F.round(merit, RANKED_DECIMALS).desc(), "indicator_code"]
+
     # Nothing below the best few of its sector can be chosen, and Spark cuts those off per task.
-    in_sector = Window.partitionBy(*CONTEST, "sector").orderBy(*best_first())
+    in_sector = Window.partitionBy(*CONTEST, "sector").orderBy(*best_first)
     shortlist = (
         candidates.withColumn("sector_rank", F.row_number().over(in_sector))
         .where(F.col("sector_rank") <= size)
         .withColumn("covers", F.col("sector").isNotNull() & (F.col("sector_rank") == 1))
+        .where(F.col("covers") | beats_chance)
         .repartition(*ECONOMY)
     )
 
     contest, economy = Window.partitionBy(*CONTEST), Window.partitionBy(*ECONOMY)
     sets = (
         shortlist.withColumn(
-            "pick", F.row_number().over(contest.orderBy(F.desc("covers"), *best_first()))
+            "pick", F.row_number().over(contest.orderBy(F.desc("covers"), *best_first))
         )
         .where(F.col("pick") <= size)
         .withColumns(
@@ -86,7 +95,7 @@ def choose_features(
         .where(F.col("horizon") == F.col("longest"))
         .select(
             *CONTEST,
-            F.row_number().over(contest.orderBy(*best_first())).alias("feature_rank"),
+            F.row_number().over(contest.orderBy(*best_first)).alias("feature_rank"),
             "indicator_code",
             "group_name",
             F.when(F.col("covers"), "sector").otherwise("leader").alias("chosen_as"),

@@ -49,6 +49,35 @@ def forward_targets(observations: DataFrame, settings: Settings = DEFAULTS) -> D
     )
 
 
+def derived_signal(
+    observations: DataFrame, settings: Settings = DEFAULTS, smoothing: int = 3, lookback: int = 12
+) -> DataFrame:
+    """Per economy and panel month, the warning signal as the jobless rate implies it.
+
+    ``derived_value`` is the rate's mean over ``smoothing`` months less the lowest such mean of the
+    ``lookback`` months before; null until all of them have a rate. ``flags_agree`` says whether it
+    fires together with the ``published_value``, and is null if either is missing.
+    """
+    rate, in_time = F.col(settings.jobless.lower()), Window.partitionBy(*ECONOMY).orderBy("obs_date")
+    # Values are carried forward, so if the first of the months has one, all of them do.
+    is_known = F.lag(rate, smoothing + lookback - 1).over(in_time).isNotNull()
+    rise = F.col("total") - F.min("total").over(in_time.rowsBetween(-lookback, -1))
+    derived, published = F.col("derived_value"), F.col(settings.trigger.lower())
+    level = settings.trigger_level
+    return (
+        wide_panel(observations, [settings.jobless, settings.trigger], settings)
+        .withColumn("total", F.sum(rate).over(in_time.rowsBetween(1 - smoothing, 0)))
+        .withColumn("derived_value", F.when(is_known, rise / smoothing).cast("decimal(15,4)"))
+        .select(
+            *MONTH_KEY,
+            derived,
+            flag_at_least(derived, level).alias("derived_flag"),
+            published.alias("published_value"),
+            ((derived >= level) == (published >= level)).alias("flags_agree"),
+        )
+    )
+
+
 def class_balance(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Per economy and label column, its months with 1, with 0 and without a label."""
     counts = [

@@ -2,8 +2,8 @@
 
 Features are standardised by their training mean and population deviation (1 if constant), and
 each class carries half of the weight. The model minimises the weighted log loss plus half the sum
-of squared coefficients; the intercept is not penalised. Features are read to the warehouse's four
-decimal places.
+of squared coefficients; the intercept is not penalised. A feature with more than the warehouse's
+four decimal places is refused.
 """
 
 from __future__ import annotations
@@ -115,6 +115,11 @@ def train(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return model_table(fit(training_splits(rows, features, settings), features), features)
 
 
+def expected_sign(feature: str, settings: Settings = DEFAULTS) -> int:
+    """-1 for a feature whose rise should lower the risk, else 1."""
+    return -1 if feature in settings.risk_lowering else 1
+
+
 def ranked_coefficients(models: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each model's coefficients from the lowest up, and whether their sign makes economic sense."""
     coefficient = F.col("coefficient")
@@ -182,37 +187,52 @@ def eliminate_wrong_signs(
     equally large ones, the last by name goes. One row per economy and feature tells the
     ``dropped_in_round`` (null if kept) and the ``coefficient`` in the last fit it took part in.
     """
-    names = sorted(features, reverse=True)
+    names = sorted(features)
+    signs = F.lit([expected_sign(name, settings) for name in names])
+    rounds = sign_rounds(names, signs, F.lit([True] * len(names)))
+    return training_splits(rows, names, settings).select(*ECONOMY, F.inline(rounds))
+
+
+def sign_rounds(names: Sequence[str], signs: Column, used: Column) -> Column:
+    """The rounds of :func:`eliminate_wrong_signs` on a split's ``train`` months, as an array.
+
+    ``signs`` and ``used`` are arrays over the features. A sign of 0 is never wrong, an unused
+    feature takes no part, and of equally wrong ones the last in ``names`` goes.
+    """
     columns, count = columns_of(names), len(names)
-    expected = np.array([-1 if name in settings.risk_lowering else 1 for name in names])
 
     @F.arrow_udf("array<struct<feature string, dropped_in_round int, coefficient double>>")
-    def eliminate(train: pa.Array) -> pa.Array:
+    def eliminate(train: pa.Array, signs: pa.Array, used: pa.Array) -> pa.Array:
         starts, lengths = solvers.extents(train)
         ticks, positive = solvers.unpack(train, columns)
+        expected, wanted = (
+            each.flatten().to_numpy(zero_copy_only=False).reshape(-1, count)
+            for each in (signs, used)
+        )
 
         dropped_in = np.zeros((len(train), count), dtype=np.int32)
         coefficient = np.zeros((len(train), count))
         for block in solvers.blocks(lengths):
             for number in range(1, count + 1):
                 at, present = solvers.padded(starts[block], lengths[block])
-                kept = dropped_in[block] == 0
+                kept = wanted[block] & (dropped_in[block] == 0)
                 remaining = ticks[:, at].swapaxes(0, 1) * kept[:, :, None]
                 fitted = solvers.fit(remaining, positive[at], present)["coefficient"]
                 coefficient[block] = np.where(kept, fitted, coefficient[block])
-                wrongness = -expected * fitted
+                wrongness = -expected[block] * fitted
                 worst = wrongness.max(axis=1, keepdims=True)
-                goes = np.isclose(wrongness, worst, rtol=1e-10, atol=0).argmax(axis=1)
+                is_worst = np.isclose(wrongness, worst, rtol=1e-10, atol=0)
+                goes = count - 1 - is_worst[:, ::-1].argmax(axis=1)
                 unfinished = worst[:, 0] > NEGLIGIBLE_COEFFICIENT
                 block = block[unfinished]
                 dropped_in[block, goes[unfinished]] = number
                 if not len(block):
                     break
         outcome = {
-            "feature": pa.array(names * len(train), pa.string()),
+            "feature": pa.array(list(names) * len(train), pa.string()),
             "dropped_in_round": pa.array(dropped_in.ravel(), mask=dropped_in.ravel() == 0),
             "coefficient": pa.array(coefficient.ravel()),
         }
         return solvers.as_lists(pa.StructArray.from_arrays(outcome.values(), outcome), count)
 
-    return training_splits(rows, names, settings).select(*ECONOMY, F.inline(eliminate("train")))
+    return eliminate("train", signs, used)

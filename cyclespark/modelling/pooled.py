@@ -20,6 +20,8 @@ from cyclespark.schemas import ECONOMY
 from cyclespark.settings import DEFAULTS, Settings
 from cyclespark.sources.folders import materialize
 
+MAX_ITERATIONS = 500
+
 
 @dataclass(frozen=True)
 class PooledModel:
@@ -91,9 +93,10 @@ def train(rows: DataFrame, settings: Settings = DEFAULTS) -> PooledModel:
             balanced_weight(count, positives).alias("weight"),
         )
         # MLlib averages the losses, so a unit penalty on their sum is 1 / count here.
-        fitted = LogisticRegression(
-            weightCol="weight", regParam=1 / count, standardization=False, tol=1e-14, maxIter=500
-        ).fit(examples)
+        solver = LogisticRegression(weightCol="weight", regParam=1 / count, standardization=False)
+        fitted = solver.setTol(1e-14).setMaxIter(MAX_ITERATIONS).fit(examples)
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            raise ArithmeticError(f"the pooled fit did not converge in {MAX_ITERATIONS} iterations")
         intercept, coefficients = fitted.intercept, fitted.coefficients.toArray().tolist()
 
     model = F.struct(

@@ -19,6 +19,9 @@ from cyclespark.schemas import VALUE_DECIMALS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TICKS_PER_UNIT = 10**VALUE_DECIMALS
+# How far, relatively, the rounding of doubles may leave a reading from a whole tick.
+TICK_TOLERANCE = 1e-12
+TOO_FINE = f"a feature has more than {VALUE_DECIMALS} decimal places; rescale or round it first"
 MONTHS_PER_BLOCK = 25_000
 MAX_STEPS = 200
 STEP_TOLERANCE = 1e-8
@@ -37,7 +40,11 @@ def as_lists(values: np.ndarray | pa.Array, length: int) -> pa.ListArray:
 
 def as_ticks(values: pa.Array) -> np.ndarray:
     """Readings as whole multiples of the warehouse's last decimal place, for exact comparisons."""
-    return np.rint(values.to_numpy(zero_copy_only=False) * TICKS_PER_UNIT).astype(np.int64)
+    scaled = values.to_numpy(zero_copy_only=False) * float(TICKS_PER_UNIT)
+    ticks = np.rint(scaled)
+    if not np.allclose(scaled, ticks, rtol=TICK_TOLERANCE, atol=0):
+        raise ValueError(TOO_FINE)
+    return ticks.astype(np.int64)
 
 
 def unpack(histories: pa.ListArray, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

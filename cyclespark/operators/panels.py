@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclespark.functions.dates import month_end, month_number, months_in, period_bounds
-from cyclespark.operators.joins import hand_out, series_of
+from cyclespark.operators.joins import hand_out
 from cyclespark.operators.selection import select_series, stack
 from cyclespark.schemas import ECONOMY, MONTH_KEY, SERIES
 from cyclespark.settings import DEFAULTS, Settings
@@ -32,17 +32,26 @@ def calendars(observations: DataFrame) -> DataFrame:
     )
 
 
-def reading_spans(observations: DataFrame, calendars: DataFrame) -> DataFrame:
+def reading_spans(
+    observations: DataFrame, include: Sequence[str] | None = None, exclude: Sequence[str] = ()
+) -> DataFrame:
     """Cut each series' calendar into spans, ``from_month`` to ``to_month``, of one reading each.
 
     A span starts in the month of a reading that is the last of that month, and ends before the
     month of the next. The months before the first reading form a span without date and value.
     Two markers per series stand for the calendar's ends, so the readings are shuffled only once.
     """
-    markers = hand_out(series_of(observations), calendars).select(
-        *SERIES, F.explode(F.array("first_month", F.col("last_month") + 1)).alias("from_month")
+    # The series and the calendars come from one aggregate. Both read all of its columns, which
+    # lets Spark compute it once.
+    ends = F.array(F.min("obs_date"), F.max("obs_date")).alias("ends")
+    series = observations.groupBy(*SERIES).agg(ends)
+    economies = calendars(series.withColumn("obs_date", F.explode("ends")))
+    first = F.least("first_month", month_number(F.array_min("ends")))
+    markers = hand_out(select_series(series, include, exclude), economies).select(
+        *SERIES, F.explode(F.array(first, F.col("last_month") + 1)).alias("from_month")
     )
-    readings = observations.where(F.col("value").isNotNull()).select(
+    chosen = select_series(observations, include, exclude)
+    readings = chosen.where(F.col("value").isNotNull()).select(
         *SERIES, month_number("obs_date").alias("from_month"), "obs_date", "value"
     )
     in_time = Window.partitionBy(*SERIES).orderBy("from_month", F.asc_nulls_first("obs_date"))
@@ -55,7 +64,7 @@ def reading_spans(observations: DataFrame, calendars: DataFrame) -> DataFrame:
 
 def resample_monthly(observations: DataFrame) -> DataFrame:
     """Each series' last non-null reading of every calendar month, with the gaps left null."""
-    spans = reading_spans(observations, calendars(observations))
+    spans = reading_spans(observations)
     months = spans.withColumn("month", F.explode(F.sequence("from_month", "to_month")))
     own_month = F.col("month") == F.col("from_month")
     return months.select(
@@ -77,7 +86,7 @@ def monthly_panel(
     Values are carried forward without limit, also from before the panel's start. ``include`` and
     ``exclude`` choose series codes; the calendar is always that of all series.
     """
-    spans = reading_spans(select_series(observations, include, exclude), calendars(observations))
+    spans = reading_spans(observations, include, exclude)
     in_panel = months_in(F.greatest("from_month", first_panel_month(settings)), F.col("to_month"))
     return spans.withColumn("month", F.explode(in_panel)).select(
         *SERIES, month_end("month").alias("obs_date"), "value"

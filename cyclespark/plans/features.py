@@ -26,18 +26,24 @@ def _panel_and_targets(data: Snapshot, settings: Settings) -> tuple[DataFrame, D
 
 
 def monthly_panel(
-    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = SNAPSHOT_SETTINGS,
+    output: str | None = None,
 ) -> DataFrame:
     """Save all series, aligned on month ends and carried forward, and read the panel back."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data_dir, output)
     return workspace.risk_store(settings, CSV).save_panel(workspace.snapshot.observations)
 
 
 def forward_targets(
-    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = SNAPSHOT_SETTINGS,
+    output: str | None = None,
 ) -> DataFrame:
     """Whether the warning fires in each month and in the months ahead; saves the model's labels."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data_dir, output)
     targets = materialize(
         labels.forward_targets(workspace.snapshot.observations, settings), "targets"
     )
@@ -45,6 +51,13 @@ def forward_targets(
     return targets
 
 
+def derive_warning_signal(
+    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+) -> DataFrame:
+    """The warning signal as the jobless rate implies it, beside any published one."""
+    return labels.derived_signal(Snapshot(spark, data_dir).observations, settings)
+
+
 def class_balance(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
 ) -> DataFrame:
@@ -54,10 +67,13 @@ def class_balance(
 
 
 def screen_indicators(
-    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = SNAPSHOT_SETTINGS,
+    output: str | None = None,
 ) -> DataFrame:
     """Screen every candidate series at every horizon; saves the results, panel and labels."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data_dir, output)
     return workspace.risk_store(settings).screen(workspace.snapshot.observations)
 
 
@@ -98,10 +114,13 @@ def pooled_signal_quality(
 
 
 def model_input(
-    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = SNAPSHOT_SETTINGS,
+    output: str | None = None,
 ) -> DataFrame:
     """Save the candidates' panel and the labels, and from those files the training table."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data_dir, output)
     observations, store = workspace.snapshot.observations, workspace.risk_store(settings, CSV)
     steps = [
         partial(store.save_panel, observations, settings.series_behind(settings.candidates)),

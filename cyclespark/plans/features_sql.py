@@ -6,6 +6,33 @@ MONTHLY_PANEL = f"WITH {STORED}, {PANEL} SELECT * FROM panel"
 
 FORWARD_TARGETS = f"WITH {STORED}, {TARGETS} SELECT * FROM targets"
 
+DERIVE_WARNING_SIGNAL = f"""
+WITH {STORED}, {PANEL},
+months AS (
+    SELECT
+        economy_id, obs_date, {ticks("max(value) FILTER (indicator_code = 'JOBLESS')")} AS rate,
+        max(value) FILTER (indicator_code = 'TRIGGER') AS published_value
+    FROM panel GROUP BY ALL
+),
+totals AS (
+    SELECT *, rate + lag(rate) OVER in_time + lag(rate, 2) OVER in_time AS total
+    FROM months WINDOW in_time AS (PARTITION BY economy_id ORDER BY obs_date)
+),
+rises AS (
+    SELECT *, if(count(total) OVER earlier = 12, total - min(total) OVER earlier, NULL) AS rise
+    FROM totals WINDOW earlier AS (
+        PARTITION BY economy_id ORDER BY obs_date ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT
+    economy_id, obs_date,
+    CAST(CAST(sign(rise) * ((abs(rise) + 1) // 3) AS DECIMAL(20,0)) * 0.0001 AS DECIMAL(15,4))
+        AS derived_value,
+    CAST(coalesce(derived_value >= 0.5, false) AS INT) AS derived_flag, published_value,
+    (derived_value >= 0.5) = (published_value >= 0.5) AS flags_agree
+FROM rises
+"""
+
 CLASS_BALANCE = f"""
 SELECT
     economy_id, label, count(*) FILTER (class = 1) AS positives,

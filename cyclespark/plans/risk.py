@@ -6,7 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclespark.jobs.risk import RiskStore, refresh_risk
+from cyclespark.jobs import tailored
+from cyclespark.jobs.merge import merge_observations
+from cyclespark.jobs.risk import RiskStore, refresh_risk, rescore, train_models
 from cyclespark.jobs.runs import side_by_side
 from cyclespark.modelling import evaluation, inputs, logistic, metrics, pooled
 from cyclespark.operators import regimes
@@ -31,10 +33,13 @@ def _months_and_models(observations: DataFrame, settings: Settings) -> tuple[Dat
 
 
 def train_recession_model(
-    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = SNAPSHOT_SETTINGS,
+    output: str | None = None,
 ) -> DataFrame:
     """Fit each economy's model to the saved model input, and save scaling and coefficients."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data_dir, output)
     observations, store = workspace.snapshot.observations, workspace.risk_store(settings)
     store.model_input.replace(inputs.model_input(observations, settings))
     return store.train(economies=observations)
@@ -134,19 +139,39 @@ def recession_warnings(
 
 
 def pooled_recession_model(
-    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = SNAPSHOT_SETTINGS,
+    output: str | None = None,
 ) -> DataFrame:
     """Fit one model on all economies, save it with each economy's scaling, and sum it up."""
     trained = pooled.train(_model_input(spark, data_dir, settings), settings)
-    Workspace(spark, data_dir).risk_store(settings).models.replace(trained.models)
+    Workspace(spark, data_dir, output).risk_store(settings).models.replace(trained.models)
     return trained.summary
 
 
+def train_on_chosen_features(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = SNAPSHOT_SETTINGS,
+    output: str | None = None,
+) -> DataFrame:
+    """Choose, prune and fit each economy's own features, and judge the model on unseen months."""
+    workspace = Workspace(spark, data_dir, output)
+    data = workspace.snapshot
+    return tailored.train_on_chosen_features(
+        data.observations, data.indicator_groups, workspace.output, settings
+    )
+
+
 def publish_probabilities(
-    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = SNAPSHOT_SETTINGS,
+    output: str | None = None,
 ) -> DataFrame:
     """Score the saved panel with the saved models, and publish the result twice over."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data_dir, output)
     observations, store = workspace.snapshot.observations, workspace.risk_store(settings)
     warehouse = workspace.empty_warehouse()
     models = logistic.train(inputs.model_input(observations, settings), settings)
@@ -160,6 +185,22 @@ def publish_probabilities(
     return store.publish(warehouse.probabilities)
 
 
+def rescore_with_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = SNAPSHOT_SETTINGS,
+    output: str | None = None,
+) -> DataFrame:
+    """Train and publish, merge the updates, and rescore twice over from the saved files alone."""
+    workspace = Workspace(spark, data_dir, output)
+    warehouse, store = workspace.working_copy(), workspace.risk_store(settings)
+    train_models(warehouse.observations.read(), store)
+    store.publish(warehouse.probabilities)
+    merge_observations(warehouse, workspace.snapshot.updates, workspace.new_run())
+    rescore(workspace.working_copy(), workspace.risk_store(settings), workspace.new_run())
+    return rescore(workspace.working_copy(), workspace.risk_store(settings), workspace.new_run())
+
+
 def probabilities_with_regime(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT_SETTINGS
 ) -> DataFrame:

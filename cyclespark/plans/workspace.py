@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from cyclespark.jobs.risk import RiskStore
 from cyclespark.jobs.runs import Run, side_by_side
 from cyclespark.settings import Settings
-from cyclespark.sources.folders import scratch_folder
+from cyclespark.sources.folders import Folder, scratch_folder
 from cyclespark.sources.formats import PARQUET, FileFormat
 from cyclespark.sources.landing import Landing
 from cyclespark.sources.snapshot import Snapshot
@@ -22,12 +22,17 @@ SNAPSHOT_SETTINGS = Settings(as_of=date(2025, 7, 15))
 
 
 class Workspace:
-    """A snapshot, and a new scratch folder for everything that jobs write about it."""
+    """A snapshot, and a new scratch folder for everything that jobs write about it.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    Scratch space goes when the application ends. If an ``output`` folder is named, the stages of
+    the risk model are saved there instead, for later jobs to read.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, output: str | None = None) -> None:
         self.spark = spark
         self.snapshot = Snapshot(spark, data_dir)
         self.folder = scratch_folder(spark, "workspace")
+        self.output = Folder(spark, output) if output else self.folder / "risk"
 
     def working_copy(self, in_catalog: bool = False) -> Warehouse:
         """A warehouse that starts out as the snapshot, optionally with a namespace of its own."""
@@ -56,7 +61,7 @@ class Workspace:
 
     def risk_store(self, settings: Settings, stage_format: FileFormat = PARQUET) -> RiskStore:
         """The place for the saved stages of the risk model."""
-        return RiskStore(self.folder / "risk", settings, stage_format)
+        return RiskStore(self.output, settings, stage_format)
 
     @property
     def _namespace(self) -> str:

@@ -11,6 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 
+from cyclespark.plans.features_sql import MONTHLY_PANEL
 from tests.helpers import duck
 
 FOUR = ("CREDIT", "ACTIVITY", "CLAIMS", "INDUSTRY")
@@ -136,3 +137,63 @@ def vif(months: list[dict], term: str, features: Sequence[str]) -> float:
             total *= length**2
     factor = total / (residual @ residual) if residual @ residual else math.inf
     return float(factor) if factor <= 1e8 else math.inf
+
+
+def wide_months(data_dir: str) -> dict[int, list[dict]]:
+    """Per economy, its panel months in order, each with the value of every series by its code."""
+    economies = {}
+    for economy, cells in by_economy(data_dir, MONTHLY_PANEL).items():
+        months = defaultdict(dict)
+        for cell in cells:
+            months[cell["obs_date"]][cell["indicator_code"]] = cell["value"]
+        economies[economy] = list(months.values())
+    return economies
+
+
+def sectors(data_dir: str) -> dict[str, str]:
+    with duck(data_dir) as connection:
+        groups = dict(connection.sql("FROM indicator_groups").fetchall())
+    known = {"ACTIVITY": "activity", "OUTPUT": "activity", "PAYROLL": "labor"} | groups
+    wanted = ("credit", "activity", "labor", "production")
+    return {code: group for code, group in known.items() if group in wanted}
+
+
+def labelled(months: list[dict], horizon: int) -> list[tuple[dict, int]]:
+    fires = [(month.get("TRIGGER") or 0) >= 0.5 for month in months]
+    return [(m, int(any(fires[n + 1 : n + 1 + horizon]))) for n, m in enumerate(months[:-horizon])]
+
+
+def screen(readings: list[tuple]) -> tuple[float, float] | None:
+    """The merit and the skill of a series, given as (value, target), if all its folds have a fit."""
+    scores, tested = [], []
+    for fold in range(5):
+        train, test = split(readings, fold)
+        low, high = ([value for value, target in train if target == side] for side in (0, 1))
+        if not (low and high):
+            return None
+        direction = np.sign(sum(high) * len(low) - sum(low) * len(high))
+        scores.append(average_precision([(float(direction * v), target) for v, target in test]))
+        tested += [target for _, target in test]
+    mean, chance = statistics.fmean(scores), statistics.fmean(tested)
+    return 0.75 * mean + 0.25 * min(scores), (mean - chance) / (1 - chance) if chance < 1 else 0.0
+
+
+def choose(months: list[dict], sector_of: dict[str, str]) -> tuple[int | None, list[str]]:
+    """An economy's horizon, and its features from the best down."""
+    sets = []
+    for horizon in (3, 6, 12):
+        rows = labelled(months, horizon)
+        found = {c: screen([(m[c], y) for m, y in rows if m[c] is not None]) for c in months[0]}
+        ranked = sorted(
+            (round(result[1], 9) <= 0, -round(result[0], 9), code)
+            for code, result in found.items()
+            if result and code not in ("JOBLESS", "TRIGGER", "REGIME")
+        )
+        covering = {sector_of[code]: code for *_, code in reversed(ranked) if code in sector_of}
+        leaders = [code for weak, _, code in ranked if not weak and code not in covering.values()]
+        if picks := [*covering.values(), *leaders][:6]:
+            skill = round(statistics.fmean(found[code][1] for code in picks), 9)
+            sets.append((len(covering), skill, horizon, [c for *_, c in ranked if c in picks]))
+    most, best, *_ = max(sets, default=(0, 0))
+    enough = [each[2:] for each in sets if each[0] == most and each[1] >= min(best, 0.8 * best)]
+    return max(enough, default=(None, []))

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from cyclespark.cli import main
+from cyclespark.modelling import logistic, pooled
 from cyclespark.plans import loading_sql
 from cyclespark.plans.catalog import QUERIES
 from cyclespark.plans.workspace import SNAPSHOT_SETTINGS, Workspace
@@ -65,6 +66,26 @@ def test_a_stream_keeps_the_warehouse_current(spark, awkward_dir, tmp_path):
     )
 
 
+@pytest.mark.parametrize("kind", ["", "--pooled", "--choose-by {}/indicator_groups.parquet"])
+def test_a_later_command_publishes_from_saved_models(
+    spark, awkward_dir, tmp_path, monkeypatch, kind
+):
+    def run(command):
+        main([*command.split(), "--warehouse", f"{tmp_path}/warehouse"], spark)
+
+    run(f"create --snapshot {awkward_dir}")
+    run(f"train --save {tmp_path}/models {kind.format(awkward_dir)}")
+    files = sorted((tmp_path / "models").rglob("*"))
+    for module, fit in [(logistic, "fit"), (pooled, "train")]:
+        monkeypatch.delattr(module, fit)
+    run(f"publish --models {tmp_path}/models --run {tmp_path}/run")
+
+    published = Warehouse(spark, f"{tmp_path}/warehouse").probabilities.read()
+    models = spark.read.parquet(*map(str, tmp_path.glob("models/*models/*/rows/*")))
+    assert set(rows_of(published, "economy_id")) == set(rows_of(models, "economy_id")) != set()
+    assert sorted((tmp_path / "models").rglob("*")) == files
+
+
 def test_a_misspelt_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(SystemExit, match="holds no warehouse"):
         main(["export", "--warehouse", f"{tmp_path}/typo", "--snapshot", f"{tmp_path}/out"], spark)

@@ -5,18 +5,36 @@ from __future__ import annotations
 import uuid
 from decimal import ROUND_HALF_UP, Decimal
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cyclespark import schemas
-from cyclespark.jobs import audit, load, merge, risk, views
+from cyclespark.jobs import audit, load, merge, risk, tailored, views
 from cyclespark.jobs.runs import Run
+from cyclespark.jobs.tailored import TailoredStore
+from cyclespark.operators.changes import with_actions
+from cyclespark.plans import features_sql, loading_sql
 from cyclespark.plans.catalog import QUERIES
 from cyclespark.plans.workspace import SNAPSHOT_SETTINGS, Workspace
+from cyclespark.sources import tables
 from cyclespark.sources.folders import Folder
-from cyclespark.sources.landing import FEEDS, SERIES_VALUES
+from cyclespark.sources.formats import CSV
+from cyclespark.sources.landing import FEEDS, MARKET_BARS, SERIES_VALUES
 from cyclespark.sources.snapshot import Snapshot
 from cyclespark.sources.warehouse import LOADED_TABLES, PROBABILITY_TABLE, Warehouse
-from tests.helpers import amount, day, indicator, instant, monthly, rows_of, update, write_snapshot
+from tests.helpers import (
+    amount,
+    assert_matches_sql,
+    assert_rows,
+    day,
+    indicator,
+    instant,
+    monthly,
+    rows_of,
+    update,
+    write_snapshot,
+)
 
 
 class Stop(Exception):
@@ -134,6 +152,128 @@ def test_a_load_that_dies_after_each_append_ends_like_an_unbroken_one(
     assert contents(broken) == contents(unbroken)
 
 
+@pytest.mark.parametrize("meanwhile", ["load", "merge", "bad_file", "good_file"])
+def test_a_load_that_stopped_after_its_report_vets_again(workspace, meanwhile):
+    warehouse, run, landing = workspace.working_copy(), workspace.new_run(), workspace.land(*FEEDS)
+    load.check_prices(warehouse, landing.read(MARKET_BARS), run)
+
+    def land(price):
+        line = [bar("GOOD", "2025-07-02", price)]
+        landing.write(MARKET_BARS, workspace.spark.createDataFrame(line, schemas.MARKET_BARS))
+
+    other = warehouse, landing.read(MARKET_BARS), workspace.new_run()
+    act, status, days = {
+        "load": (lambda: load.check_prices(*other).append(), "already_stored", [1]),
+        "merge": (lambda: merge.merge_prices(*other), "already_stored", [1]),
+        "bad_file": (lambda: land("n/a"), "bad_row", []),
+        "good_file": (lambda: land("2"), "loaded", [1, 2]),
+    }[meanwhile]
+    act()
+    load.check_prices(warehouse, landing.read(MARKET_BARS), run).append()
+    stored = rows_of(warehouse.prices.read().where("ticker = 'GOOD'"), "trade_date")
+    assert [when.day for (when,) in stored] == days
+    assert ("GOOD", status) in rows_of(run.read(load.PRICE_REPORT), "ticker", "status")
+
+
+def test_a_ticker_that_is_added_later_gets_its_prices(spark, workspace):
+    warehouse, run = workspace.empty_warehouse(), workspace.new_run()
+    load.create_warehouse(warehouse, workspace.snapshot)
+    rows = [("GOOD", 9), ("STRANGER", 2), ("STRANGER", 2), ("ELEVENCHARS", 2), ("HOMELESS", None)]
+    rows += [("TWICE", 1), ("TWICE", 2)]
+    listed = spark.createDataFrame([(*row, "sector", *[None] * 3) for row in rows], schemas.TICKERS)
+    for _ in range(2):
+        report = load.onboard_tickers(warehouse, listed, workspace.snapshot.market_bars, run)
+        assert rows_of(report.where("bars_added > 0"), "ticker", "status", "economy_id", "source") == [
+            ("GOOD", "already_listed", 1, None),
+            ("STRANGER", "added", 2, "Yahoo Finance"),
+        ]
+    assert dict(rows_of(run.read(load.REJECTED_TICKERS), "ticker", "reason")) == {
+        "ELEVENCHARS": "too_long",
+        "HOMELESS": "incomplete",
+        "TWICE": "listed_twice",
+    }
+    load.onboard_tickers(warehouse, listed, workspace.snapshot.market_bars, workspace.new_run())
+    for name in ("dim_tickers", "fact_market_prices"):
+        served = spark.table(warehouse.sql_name(name))
+        assert rows_of(served, "ticker") == [("BAD",), ("GOOD",), ("STRANGER",)]
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_merge_reports_its_actions_across_a_compaction(
+    spark, awkward_dir, monkeypatch, in_catalog
+):
+    monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", 1)
+    monkeypatch.setattr(tables, "COMPACT_AT_SHARE", 0)
+    workspace = Workspace(spark, awkward_dir)
+    warehouse = workspace.working_copy(in_catalog)
+    changes = merge.merge_observations(warehouse, workspace.snapshot.updates, workspace.new_run())
+    assert not warehouse.observations.parts()[1]
+    merged = with_actions(warehouse.observations.read(), changes, schemas.OBSERVATION_KEY)
+    assert_matches_sql(merged, awkward_dir, loading_sql.MERGE_OBSERVATION_UPDATES)
+
+
+def test_a_served_upsert_writes_far_less_than_the_table(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", 3)
+    workspace = Workspace(spark, sample_dir)
+    warehouse = workspace.working_copy(in_catalog=True)
+    views.define_views(warehouse, SNAPSHOT_SETTINGS)
+    economy, key, code, *_ = workspace.snapshot.observations.first()
+    for value in range(4):
+        row = monthly(code, "2030-01", [value], economy, key)
+        warehouse.observations.upsert(spark.createDataFrame(row, schemas.OBSERVATIONS))
+        latest = spark.table(warehouse.sql_name("v_latest_indicator_values"))
+        assert rows_of(latest.where("year(obs_date) = 2030"), "value") == [(value,)]
+    stored = workspace.snapshot.location("fact_macro_observations")
+    assert warehouse.folder.size() < stored.size() / 20
+    assert len(spark.catalog.listTables(f"{warehouse.namespace}_parts")) == 4
+
+
+def test_labels_are_saved_as_csv(spark, awkward_dir, folder):
+    QUERIES["forward_targets"](spark, awkward_dir, output=folder.path)
+    sql = f"SELECT economy_id, obs_date, target_h6 AS target FROM ({features_sql.FORWARD_TARGETS})"
+    assert_matches_sql(risk.RiskStore(folder, stage_format=CSV).labels.read(), awkward_dir, sql)
+
+
+def test_screening_saves_panel_labels_and_each_economys_best_first(spark, awkward_dir, tmp_path):
+    QUERIES["screen_indicators"](spark, awkward_dir, output=str(tmp_path))
+    store = risk.RiskStore(Folder(spark, str(tmp_path)))
+    sql = f"SELECT economy_id, obs_date, target_h6 AS target FROM ({features_sql.FORWARD_TARGETS})"
+    assert_matches_sql(store.labels.read(), awkward_dir, sql)
+    assert_matches_sql(store.panel.read(), awkward_dir, features_sql.MONTHLY_PANEL)
+    lines = pd.concat(map(pd.read_csv, sorted(tmp_path.glob("screening/*/rows/*/*.csv"))))
+    order = list(zip(lines.economy_id, -lines.mean_pr_auc.fillna(-1).round(9)))
+    assert len(set(order)) > 20 and order == sorted(order)
+
+
+def test_the_pooled_model_is_saved_with_each_economys_scaling(spark, awkward_dir, folder):
+    summary = QUERIES["pooled_recession_model"](spark, awkward_dir, output=folder.path)
+    saved, terms = risk.RiskStore(folder).models.read(), ["feature", "coefficient", "intercept"]
+    assert rows_of(saved.select(terms).distinct()) == rows_of(summary, *terms)
+    assert saved.select("mean", "scale").distinct().count() > 2 * summary.count()
+
+
+def test_held_out_values_influence_no_choice_and_no_fit(spark, awkward_dir, folder):
+    data = Snapshot(spark, awkward_dir)
+    tailored.train_on_chosen_features(data.observations, data.indicator_groups, folder / "first")
+    first = TailoredStore(folder / "first")
+    held_out = first.labels.read().where("is_held_out").selectExpr("economy_id", "obs_date AS month")
+    scrambled = (
+        data.observations.withColumn("month", F.last_day("obs_date"))
+        .join(held_out.withColumn("factor", F.lit(-1)), ["economy_id", "month"], "left")
+        .withColumn("value", F.col("value") * F.coalesce("factor", F.lit(1)))
+    )
+    tailored.train_on_chosen_features(scrambled, data.indicator_groups, folder / "second")
+    second = TailoredStore(folder / "second")
+    assert_rows(second.models.read(), rows_of(first.models.read()))
+    assert rows_of(second.common.scores.read()) != rows_of(first.common.scores.read())
+
+    fitted, unfitted, all_economies = (
+        set(rows_of(table.read(), "economy_id"))
+        for table in (first.models, first.common.unfitted, first.labels)
+    )
+    assert fitted and unfitted == all_economies - fitted
+
+
 def test_merges_set_rejects_aside_and_write_nothing_the_second_time(workspace):
     warehouse, run, data = workspace.working_copy(), workspace.new_run(), workspace.snapshot
     revised = merge.merge_observations(warehouse, data.updates, run)

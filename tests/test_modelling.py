@@ -10,11 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cyclespark import schemas
 from cyclespark.modelling import (
     collinearity,
+    evaluation,
     feature_choice,
     folds,
     inputs,
@@ -24,10 +26,10 @@ from cyclespark.modelling import (
     pooled,
     solvers,
 )
-from cyclespark.plans import features, features_sql
+from cyclespark.plans import features
 from cyclespark.settings import DEFAULTS, Settings
 from tests import brute_force
-from tests.helpers import assert_rows, duck, month_starts, monthly, observations, rows_of
+from tests.helpers import assert_rows, day, month_starts, monthly, observations, rows_of
 
 
 def model_rows(spark, targets_by_economy):
@@ -141,11 +143,41 @@ def test_a_pool_with_one_class_gives_no_model(spark):
     assert trained.models.isEmpty() and trained.summary.isEmpty()
 
 
+def test_a_pooled_fit_that_does_not_converge_raises(spark, monkeypatch):
+    monkeypatch.setattr(pooled, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        pooled.train(model_rows(spark, {1: [0] * 20 + [1, 0] * 10}))
+
+
+def test_a_feature_finer_than_the_warehouse_is_refused(spark):
+    rows = model_rows(spark, {1: [0, 1] * 10}).withColumn("credit", F.col("target") * 1e-5)
+    for result in (logistic.train(rows), collinearity.eliminate_collinear(rows, ["CREDIT"])):
+        with pytest.raises(PySparkException, match="more than 4 decimal places"):
+            result.collect()
+
+
+def test_every_recession_is_warned_of_missed_or_not_scored(spark):
+    starts = spark.createDataFrame(
+        [(economy, day("2020-06-01")) for economy in (1, 2, 3)], "economy_id long, event_date date"
+    )
+    scored = [(1, "2020-02-29", 0.5), (1, "2020-03-31", 0.6), (1, "2020-05-31", 0.9)]
+    scored += [(2, "2020-05-31", 0.4), (2, "2020-06-30", 0.9), (3, "2019-11-30", 0.9)]
+    probabilities = spark.createDataFrame(
+        [(economy, day(when), chance) for economy, when, chance in scored],
+        "economy_id long, obs_date date, predicted_probability double",
+    )
+    assert rows_of(evaluation.warnings_before(probabilities, starts, 6).drop("event_date")) == [
+        (1, "warned", 3, 0.9, day("2020-03-31"), 3),
+        (2, "missed", 1, 0.4, None, None),
+        (3, "not_scored", 0, None, None, None),
+    ]
+
+
 def choose(spark, scores_by_horizon, **options):
     chance = {3: 0.1, 6: 0.2, 12: 0.4}
     results = spark.createDataFrame(
         [
-            (1, code, horizon, score, score, chance[horizon])
+            (1, code, horizon, *(score if isinstance(score, tuple) else [score] * 2), chance[horizon])
             for horizon, scores in scores_by_horizon.items()
             for code, score in scores.items()
         ],
@@ -168,6 +200,11 @@ def test_a_weak_series_is_chosen_if_it_alone_covers_its_sector(spark):
     ]
 
 
+def test_a_steady_series_beats_an_erratic_one_and_none_at_chance_fills_up(spark):
+    scores = {"ERRATIC": (0.65, 0.1), "STEADY": (0.6, 0.5), "MOOD": 0.2}
+    assert choose(spark, {6: scores}) == [(6, 1, "STEADY", "leader"), (6, 2, "ERRATIC", "leader")]
+
+
 def test_the_longest_horizon_wins_that_keeps_enough_skill(spark):
     scores = {3: {"CREDIT": 0.64}, 6: {"CREDIT": 0.62}, 12: {"CREDIT": 0.66}}
     assert choose(spark, scores) == [(6, 1, "CREDIT", "sector")]
@@ -175,16 +212,11 @@ def test_the_longest_horizon_wins_that_keeps_enough_skill(spark):
 
 
 def test_every_screened_economy_gets_one_horizon_and_the_best_of_each_sector(spark, sample_dir):
-    with duck(sample_dir) as connection:
-        screened = connection.sql(features_sql.SCREEN_INDICATORS).df().dropna()
-    chosen = features.choose_feature_set(spark, sample_dir).toPandas()
-    sectors = [["CREDIT", "FINCOND"], ["ACTIVITY", "OUTPUT"], ["CLAIMS", "PAYROLL"], ["INDUSTRY"]]
-    assert set(chosen.economy_id) == set(screened.economy_id)
-    for economy, picks in chosen.groupby("economy_id"):
-        (horizon,) = set(picks.horizon)
-        rivals = screened[(screened.economy_id == economy) & (screened.horizon == horizon)]
-        assert len(set(picks.indicator_code)) == len(picks) == min(len(rivals), 6)
-        for codes in [*sectors, rivals.indicator_code]:
-            best = rivals[rivals.indicator_code.isin(codes)].mean_pr_auc.max()
-            picked = picks[picks.indicator_code.isin(codes)].mean_pr_auc.max()
-            assert picked == pytest.approx(best, nan_ok=True)
+    expected = [
+        (economy, horizon, rank, code)
+        for economy, months in brute_force.wide_months(sample_dir).items()
+        for horizon, codes in [brute_force.choose(months, brute_force.sectors(sample_dir))]
+        for rank, code in enumerate(codes, 1)
+    ]
+    chosen = features.choose_feature_set(spark, sample_dir)
+    assert_rows(chosen.select("economy_id", "horizon", "feature_rank", "indicator_code"), expected)

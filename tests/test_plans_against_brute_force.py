@@ -231,10 +231,10 @@ def test_recession_warnings(check, panel, data_dir):
             for lead in [12 * (start.year - when.year) + start.month - when.month]
             if scored_economy == economy and 1 <= lead <= 6
         ]
-        if run_up:
-            alarm = min(((when, lead) for when, lead, p in run_up if p > 0.5), default=(None, None))
-            peak = max(probability for *_, probability in run_up)
-            expected.append((economy, number, start, len(run_up), peak, *alarm))
+        alarm = min(((when, lead) for when, lead, p in run_up if p > 0.5), default=(None, None))
+        peak = max((probability for *_, probability in run_up), default=None)
+        status = "warned" if alarm[0] else "missed" if run_up else "not_scored"
+        expected.append((economy, number, start, status, len(run_up), peak, *alarm))
     check("recession_warnings", expected)
 
 
@@ -326,6 +326,71 @@ def test_streamed_scores_use_the_stored_models(check, panel, data_dir):
     check("stream_risk_scores", probabilities(panel, panel_months(data_dir, MERGED)))
 
 
+def test_rescoring_uses_the_stored_models_and_marks_what_changed(check, panel, data_dir):
+    merged = panel_months(data_dir, MERGED)
+    previous = {row[:2]: row[2] for row in probabilities(panel, panel)}
+    before, after = (
+        {(e, m["obs_date"]): [m[f.lower()] for f in FOUR] for e in each for m in each[e]}
+        for each in (panel, merged)
+    )
+    expected = []
+    for economy, when, probability in probabilities(panel, merged):
+        key = economy, when
+        change = "new" if key not in previous else "same" if before[key] == after[key] else "revised"
+        expected.append((*key, probability, previous.get(key), change))
+    check("rescore_with_saved_models", expected)
+
+
+def pruned(train, names):
+    """The outcome of each feature, whose column is its place among the sorted names."""
+    signs = {"CREDIT": 1, "CLAIMS": 1, "is_inverted": 1, "ACTIVITY": -1, "INDUSTRY": -1}
+    columns = [str(place) for place in range(len(names))]
+    outcome = {c: "constant" for c in columns if len({month[c] for month in train}) == 1}
+    while left := [c for c in columns if c not in outcome]:
+        factors = {c: brute_force.vif(train, c, left) for c in left}
+        if (greatest := max(factors.values())) < 5:
+            break
+        outcome[max(c for c in left if math.isclose(factors[c], greatest, rel_tol=1e-6))] = "collinear"
+    while left := [c for c in columns if c not in outcome]:
+        fitted = zip(left, brute_force.fit(train, left).coefficients)
+        wrongness, column = max((round(-signs.get(names[int(c)], 0) * v, 9), c) for c, v in fitted)
+        if wrongness <= 1e-6:
+            break
+        outcome[column] = "wrong_sign"
+    return {c: outcome.get(c, "kept") for c in columns}
+
+
+def test_training_on_chosen_features(check, data_dir):
+    expected = []
+    for economy, months in brute_force.wide_months(data_dir).items():
+        cut = len(months) - len(months) // 6
+        horizon, picks = brute_force.choose(months[:cut], brute_force.sectors(data_dir))
+        if not picks:
+            continue
+        names = sorted([*picks, "is_inverted"])
+        months = [{**m, "is_inverted": int((m.get("TERM2Y") or 0) < 0)} for m in months]
+        train, test = (
+            [
+                {"target": target} | {str(place): month[name] for place, name in enumerate(names)}
+                for month, target in brute_force.labelled(part, horizon)
+                if all(month[name] is not None for name in names)
+            ]
+            for part in (months[:cut], months[cut:])
+        )
+        outcomes = pruned(train, names)
+        if not (kept := [column for column in outcomes if outcomes[column] == "kept"]):
+            continue
+        model = brute_force.fit(train, kept)
+        coefficients, scored = dict(zip(kept, model.coefficients)), model.scored(test)
+        measures = [f(scored) if test else None for f in (average_precision, roc_area, brier_score)]
+        shared = (horizon, model.intercept, len(train), len(test), *measures)
+        expected += [
+            (economy, names[int(column)], outcome, coefficients.get(column), *shared)
+            for column, outcome in outcomes.items()
+        ]
+    check("train_on_chosen_features", expected)
+
+
 def test_screening_folds(check, data_dir):
     cells = brute_force.by_economy(
         data_dir,

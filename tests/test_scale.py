@@ -14,6 +14,7 @@ from cyclespark.plans import events, exploration
 from cyclespark.plans import status as status_plans
 from cyclespark.plans.catalog import QUERIES
 from cyclespark.session import configured
+from cyclespark.sources.snapshot import Snapshot
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -75,6 +76,17 @@ def test_model_queries_scan_once_and_visit_python_once(spark, sample_dir, plan_o
     assert re.findall(r"\w+Python|FileScan|Join", plan) == ["ArrowEvalPython", "FileScan"]
 
 
+def test_the_panel_scans_the_facts_twice(spark, sample_dir, plan_of):
+    panel = panels.monthly_panel(Snapshot(spark, sample_dir).observations)
+    panel.collect()
+    assert plan_of(panel).split("Initial Plan")[0].count("FileScan") == 2
+
+
+@pytest.mark.parametrize("name", ["merge_observation_updates", "merge_market_prices"])
+def test_a_merged_table_is_read_without_shuffling_the_facts(spark, sample_dir, plan_of, name):
+    assert "Exchange hashpartitioning" not in plan_of(QUERIES[name](spark, sample_dir))
+
+
 def test_the_regime_filter_and_the_column_choice_reach_the_scan(spark, sample_dir, plan_of):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(QUERIES["economic_cycle_episodes"](spark, sample_dir))
