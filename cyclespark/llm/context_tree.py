@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclespark.llm.arrays import raw_bytes
-from cyclespark.llm.keyed_sums import MAX_BROADCAST_KEYS, count_keys, with_sums
+from cyclespark.llm.keyed_sums import MAX_BROADCAST_KEYS, count_keys, sum_values
 from cyclespark.sources.folders import materialize
 
 DEPTH = 4
@@ -32,7 +32,7 @@ SUBTREE_DEPTH = 2
 GRAMS_PER_SHARD = 100_000
 # No UTF-8 text holds this byte. It is the context before a text, and is coded at its end.
 BOUNDARY = b"\xff"
-ADDED = ["n_bytes", "code_bits", "bits_per_byte"]
+NODES = "key long, zeros double, ones double, log_weighted double"
 
 
 class Nodes(NamedTuple):
@@ -44,32 +44,32 @@ class Nodes(NamedTuple):
     log_weighted: np.ndarray | None
 
 
-def with_code_lengths(
+def code_lengths(
     documents: DataFrame,
     training: Column,
     depth: int = DEPTH,
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
-    """Add ``code_bits``, ``n_bytes`` and ``bits_per_byte`` to rows with ``doc_id`` and ``text``.
+    """Per row: ``document``, ``n_bytes``, ``code_bits`` and ``bits_per_byte``.
 
     The model learns from the rows where ``training`` is true, with contexts of ``depth`` bytes,
     and scores all rows. ``code_bits`` is minus the binary logarithm of the probability of the
     whole text and its end. ``n_bytes`` counts the end too. A subtree has to fit into a task, and
     has at most ``256 ** (depth - 1)`` leaves however large the corpus is.
 
-    A null text is empty and a null in ``training`` is false. Without training rows every byte
-    costs eight bits. Repeated rows count and are returned each time, columns with the added names
-    are replaced, and no rows give no rows.
+    ``document`` holds ``doc_id`` and a hash of ``text``; other columns are ignored. A null text is
+    empty and a null in ``training`` is false. Without training rows every byte costs eight bits.
+    Repeated rows count and are returned each time, and no rows give no rows.
     """
     if not SUBTREE_DEPTH <= depth <= 6:
         raise ValueError(f"the depth must be {SUBTREE_DEPTH} to 6 bytes")
     grams_of = partial(_grams, depth=depth)
     counts = materialize(count_keys(documents, grams_of, training), "context-counts")
-    costs = _costs(counts, depth)
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    return with_sums(
-        documents.drop(*ADDED), grams_of, costs, {"code_bits": math.nan}, max_broadcast_keys
-    ).withColumns({"n_bytes": n_bytes, "bits_per_byte": F.col("code_bits") / n_bytes})
+    return (
+        sum_values(documents, grams_of, _costs(counts, depth), max_broadcast_keys)
+        .withColumnRenamed("n_keys", "n_bytes")
+        .withColumn("bits_per_byte", F.col("code_bits") / F.col("n_bytes"))
+    )
 
 
 def _grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,25 +97,25 @@ def _costs(counts: DataFrame, depth: int) -> DataFrame:
 
     # Siblings only ever count together, so their sums stand for them.
     siblings = (
-        shards.applyInArrow(subtree_roots, "key long, zeros double, ones double, log_weighted double")
-        .groupBy(F.col("key").bitwiseAND(~255).alias("key"))
+        shards.applyInArrow(subtree_roots, NODES)
+        .groupBy(F.shiftright("key", 8).alias("key"))
         .sum(*Nodes._fields[1:])
         .toArrow()
     )
     top = Nodes(*(column.to_numpy() for column in siblings.sort_by("key").columns))
     top_estimate, top_rest = np.zeros((2, 256**SUBTREE_DEPTH))
-    top_estimate[top.key >> 8], top_rest[top.key >> 8], _ = _climb(top._replace(key=top.key >> 8), SUBTREE_DEPTH)
+    top_estimate[top.key], top_rest[top.key], _ = _climb(top, SUBTREE_DEPTH)
 
-    def code_lengths(grams: pa.Table) -> pa.Table:
+    def gram_costs(grams: pa.Table) -> pa.Table:
         keys, bits = grams["key"].to_numpy(), np.zeros(len(grams))
         for bit in range(8):
             leaves, is_one = _decisions(keys, depth, bit)
             above = leaves >> 8 * (depth - SUBTREE_DEPTH + 1)
             one = top_estimate[above] + top_rest[above] * _weigh_subtrees(grams, depth, bit)[0]
             bits -= np.log2(np.where(is_one, one, 1 - one))
-        return pa.table({"key": keys, "code_bits": bits})
+        return pa.table({"key": keys, "count": grams["count"], "code_bits": bits})
 
-    return shards.applyInArrow(code_lengths, "key long, code_bits double")
+    return shards.applyInArrow(gram_costs, "key long, count long, code_bits double")
 
 
 def _decisions(grams: np.ndarray, depth: int, bit: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,6 @@ A language model is such a table: its keys are words or byte contexts, and its v
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,9 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cyclespark.llm.arrays import chunks, offsets
+from cyclespark.llm.arrays import chunks, offsets, to_lists
 from cyclespark.sources.folders import materialize
 
 # Gives the 64-bit keys of some texts in a row, and how many each text has, which is one at least.
@@ -25,7 +23,7 @@ KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 # The most distinct keys that a task gathers before it passes them on.
 KEYS_PER_TASK = 2_000_000
 MAX_BROADCAST_KEYS = 2_000_000
-BLOCK_BYTES = 2**25
+DOCUMENT = "struct<doc_id: long, text_hash: long>"
 
 
 def count_keys(documents: DataFrame, keys_of: KeysOf, counted: Column) -> DataFrame:
@@ -46,55 +44,73 @@ def count_keys(documents: DataFrame, keys_of: KeysOf, counted: Column) -> DataFr
     )
 
 
-def with_sums(
+def sum_values(
     documents: DataFrame,
     keys_of: KeysOf,
     table: DataFrame,
-    defaults: dict[str, float],
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
-    """Add, for each column named in ``defaults``, the sum of its values over the keys of ``text``.
+    """Per row: its ``document``, ``n_keys``, and the sum over its keys of each value column.
 
-    A key that the table lacks has the default. A table of up to ``max_broadcast_keys`` rows is
-    broadcast. A larger one stays distributed: the documents are dealt into blocks of bounded size,
-    and each block fetches the distinct keys that it needs by a join. The sums are the same.
-    """
-    table = materialize(table.select("key", *[F.col(c).cast("double") for c in defaults]), "model")
-    schema = StructType([*documents.schema, *[StructField(c, DoubleType()) for c in defaults]])
+    ``table`` is the result of ``count_keys`` with further columns of doubles. ``document`` holds
+    ``doc_id`` and a hash of the text, so that results can be joined even if ids repeat.
 
-    def summed(batches: Iterator[pa.RecordBatch], rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(rows["key"].to_numpy())
-        values = [np.append(rows[name].to_numpy(), default) for name, default in defaults.items()]
+    The commonest keys, ``max_broadcast_keys`` at most, are broadcast and summed where the texts
+    lie. The rare ones that remain are joined. So neither texts nor hot keys are ever shuffled,
+    and the table may be of any size.
+    """
+    table = materialize(table, "model")
+    names = [name for name in table.columns if name not in ("key", "count")]
+    is_common = _is_common(table, max_broadcast_keys)
+    common = table.where(is_common).drop("count").toArrow().combine_chunks()
+    shared = documents.sparkSession.sparkContext.broadcast(common)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(shared.value["key"].to_numpy())
+        values = {name: np.append(shared.value[name].to_numpy(), 0.0) for name in names}
         for batch in batches:
-            sums = []
+            identities = batch["document"]
             for chunk in chunks(batch["text"]):
                 keys, lengths = keys_of(chunk)
-                places, starts = index.get_indexer(keys), offsets(lengths)[:-1]
-                sums.append([np.add.reduceat(column[places], starts) for column in values])
-            yield pa.record_batch([*batch.columns, *np.hstack(sums)], schema.names)
-
-    if table.count() <= max_broadcast_keys:
-        shared = documents.sparkSession.sparkContext.broadcast(table.toArrow().combine_chunks())
-        return documents.mapInArrow(lambda batches: summed(batches, shared.value), schema)
-
-    def needed(block: pa.Table) -> pa.Table:
-        texts = block["text"].combine_chunks()
-        parts = (np.unique(keys_of(chunk)[0], return_counts=True) for chunk in chunks(texts))
-        keys = pc.unique(pa.Table.from_batches(_gathered(parts))["key"])
-        return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "key": keys})
-
-    names = documents.columns
-    spare_name = max(names, key=len) + "_"
-
-    def scored(block: pa.Table, rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(summed(block.select(names).to_batches(), rows))
-
-    size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 1
-    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / BLOCK_BYTES)))
-    requests = documents.select(lot.alias("block"), "text").groupBy("block")
-    fetched = requests.applyInArrow(needed, "block long, key long").join(table, "key")
-    blocks = documents.withColumn(spare_name, lot).groupBy(spare_name)
-    return blocks.cogroup(fetched.groupBy("block")).applyInArrow(scored, schema)
+                places, bounds = index.get_indexer(keys), offsets(lengths)
+                rare = np.flatnonzero(places < 0)
+                columns = {
+                    "document": identities[: len(chunk)],
+                    "n_keys": lengths,
+                    "rare": to_lists(keys[rare], np.diff(np.searchsorted(rare, bounds))),
+                    **{n: np.add.reduceat(v[places], bounds[:-1]) for n, v in values.items()},
+                }
+                yield pa.record_batch(columns)
+                identities = identities[len(chunk) :]
+
+    document = F.struct(F.col("doc_id").cast("long"), F.xxhash64("text")).cast(DOCUMENT)
+    schema = f"document {DOCUMENT}, n_keys long, rare array<long>"
+    partial = materialize(
+        documents.select(document.alias("document"), "text").mapInArrow(
+            summed, ", ".join([schema, *[f"{name} double" for name in names]])
+        ),
+        "common-sums",
+    )
+    rest = (
+        partial.where(F.size("rare") > 0)
+        .dropDuplicates(["document"])
+        .select("document", F.explode("rare").alias("key"))
+        .join(table.where(~is_common), "key")
+        .groupBy("document")
+        .agg(F.struct(*[F.sum(name).alias(name) for name in names]).alias("rest"))
+    )
+    totals = [(F.col(n) + F.coalesce(F.col("rest")[n], F.lit(0.0))).alias(n) for n in names]
+    return partial.join(rest, "document", "left").select("document", "n_keys", *totals)
+
+
+def _is_common(table: DataFrame, limit: int) -> Column:
+    """A condition on ``count`` that at most ``limit`` rows meet."""
+    magnitude = F.floor(F.log2(F.col("count") + 1))
+    for level, keys in sorted(table.groupBy(magnitude).count().collect(), reverse=True):
+        limit -= keys
+        if limit < 0:
+            return magnitude > level
+    return F.lit(True)
 
 
 def _gathered(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:

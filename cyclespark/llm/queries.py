@@ -73,10 +73,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A seventh of the documents is held out of both models.
     """
-    held_out = in_fold(7, 2)
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = context_tree.with_code_lengths(documents, ~held_out)
-    return unigram.with_unigram_scores(coded, documents.where(~held_out)).select(
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    base = unigram.unigram_scores(documents, ~held_out).dropDuplicates(["document"])
+    both = context_tree.code_lengths(documents, ~held_out).join(base, "document")
+    return both.withColumn("doc_id", F.col("document.doc_id")).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

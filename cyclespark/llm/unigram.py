@@ -2,46 +2,43 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclespark.llm.arrays import BETWEEN_BLANKS, split_words
-from cyclespark.llm.keyed_sums import MAX_BROADCAST_KEYS, count_keys, with_sums
+from cyclespark.llm.keyed_sums import MAX_BROADCAST_KEYS, count_keys, sum_values
 from cyclespark.sources.folders import materialize
 
-ADDED = ["n_tokens", "n_known", "unigram_score", "train_tokens"]
-
 
-def with_unigram_scores(
-    documents: DataFrame, training: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS
+def unigram_scores(
+    documents: DataFrame, training: Column, max_broadcast_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
-    """Add ``n_tokens``, ``n_known``, ``unigram_score`` and ``train_tokens`` to the documents.
+    """Per row: ``document``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``unigram_score``.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token.
     The score sums ``log10((c + 1) / (N + V + 1))`` over them, where ``c`` is the token's count in
-    the ``training`` texts, ``N`` the number of their tokens and ``V`` that of distinct ones. A
-    token is known if ``c > 0``. Words are told apart by a 64-bit hash.
+    the rows where ``training`` is true, ``N`` the number of their tokens and ``V`` that of distinct
+    ones. A token is known if ``c > 0``. Words are told apart by a 64-bit hash.
 
-    A null text is empty, repeated rows count and are returned each time, and columns with the
-    added names are replaced. Either table may be empty.
+    ``document`` holds ``doc_id`` and a hash of ``text``; other columns are ignored. A null text
+    is empty, repeated rows count and are returned each time, and no rows give no rows.
     """
-    counts = materialize(count_keys(training, _tokens, F.lit(True)), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    denominator = total + distinct + 1
-    table = counts.select(
-        "key",
-        F.lit(1).alias("n_tokens"),
-        F.lit(1).alias("n_known"),
-        F.log10((F.col("count") + 1) / denominator).alias("unigram_score"),
+    counts = materialize(count_keys(documents, _tokens, training), "word-counts")
+    count = F.col("count")
+    total, distinct = counts.agg(F.coalesce(F.sum(count), F.lit(0)), F.count_if(count > 0)).first()
+    values = {
+        "n_known": (count > 0).cast("double"),
+        "unigram_score": F.log10((count + 1) / (total + distinct + 1)),
+    }
+    return sum_values(documents, _tokens, counts.withColumns(values), max_broadcast_keys).select(
+        "document",
+        F.col("n_keys").alias("n_tokens"),
+        F.col("n_known").cast("long"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        "unigram_score",
     )
-    unknown = {"n_tokens": 1.0, "n_known": 0.0, "unigram_score": math.log10(1 / denominator)}
-    scored = with_sums(documents.drop(*ADDED), _tokens, table, unknown, max_broadcast_keys)
-    whole: dict[str, Column] = {name: F.col(name).cast("long") for name in ("n_tokens", "n_known")}
-    return scored.withColumns({**whole, "train_tokens": F.lit(total).cast("long")})
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclespark.llm import keyed_sums
-from cyclespark.llm.context_tree import with_code_lengths
-from cyclespark.llm.unigram import with_unigram_scores
+from cyclespark.llm.context_tree import code_lengths
+from cyclespark.llm.unigram import unigram_scores
 from tests.llm.corpus import blank_words, documents, odd_rows, prose
 
 
@@ -54,16 +54,16 @@ def code_length(text, training, depth):
 def test_code_lengths_follow_the_definition(spark, depth):
     training = ["abracadabra abracadabra", "Cadabra é", "", "aaaaaaaa", "aaaaaaaa"]
     texts = [*training, "abra cadabré", "😀\x00", None]
-    scored = with_code_lengths(documents(spark, enumerate(texts)), F.col("doc_id") < 5, depth)
-    found = [row.code_bits for row in scored.orderBy("doc_id").collect()]
+    scored = code_lengths(documents(spark, enumerate(texts)), F.col("doc_id") < 5, depth)
+    found = [row.code_bits for row in scored.orderBy("document").collect()]
     assert found == pytest.approx([code_length(text, training, depth) for text in texts])
 
 
 def test_held_out_prose_costs_less_than_the_same_text_backwards(spark):
     rows = [(n, prose(n, 200)) for n in range(100)]
     rows += [(-1, prose("new", 200)), (-2, prose("new", 200)[::-1])]
-    scored = with_code_lengths(documents(spark, rows), F.col("doc_id") >= 0)
-    cost = dict(scored.select("doc_id", "bits_per_byte").collect())
+    scored = code_lengths(documents(spark, rows), F.col("doc_id") >= 0)
+    cost = dict(scored.select("document.doc_id", "bits_per_byte").collect())
     assert cost[-1] < 2.2 and cost[-2] > 8
 
 
@@ -71,23 +71,21 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch
     given = documents(spark, [(n, prose(n, 50)) for n in range(50)] + odd_rows(50))
 
     def scores(**limits):
-        scored = with_code_lengths(given, F.col("doc_id") % 2 == 0, **limits)
-        assert scored.columns[: len(given.columns)] == given.columns
-        return [row.code_bits for row in scored.orderBy("doc_id").collect()]
+        scored = code_lengths(given, F.col("doc_id") % 2 == 0, **limits)
+        return [row.code_bits for row in scored.orderBy("document").collect()]
 
     broadcast = scores()
     assert len(broadcast) == given.count() and all(bits > 0 for bits in broadcast)
-    monkeypatch.setattr(keyed_sums, "BLOCK_BYTES", 50_000)
     monkeypatch.setattr(keyed_sums, "KEYS_PER_TASK", 500)
-    assert scores(max_broadcast_keys=10) == pytest.approx(broadcast)
+    assert scores(max_broadcast_keys=1_000) == pytest.approx(broadcast)
 
 
 def test_without_training_rows_every_byte_costs_eight_bits(spark):
-    scored = with_code_lengths(documents(spark, [(1, "abc"), (2, None)]), F.lit(None))
+    scored = code_lengths(documents(spark, [(1, "abc"), (2, None)]), F.lit(None))
     assert [row.bits_per_byte for row in scored.collect()] == pytest.approx([8, 8])
     nothing = documents(spark, [])
-    assert with_code_lengths(nothing, F.lit(True)).isEmpty()
-    assert with_unigram_scores(nothing, nothing).isEmpty()
+    assert code_lengths(nothing, F.lit(True)).isEmpty()
+    assert unigram_scores(nothing, F.lit(True)).isEmpty()
 
 
 @pytest.mark.parametrize("max_broadcast_keys", [10**6, 0])
@@ -96,12 +94,13 @@ def test_unigram_scores(spark, max_broadcast_keys):
     training = rows[:12] + rows[20:22]
     counts = Counter(token for _, text in training for token in [*blank_words(text), None])
     denominator = counts.total() + len(counts) + 1
-    scored = with_unigram_scores(
-        documents(spark, rows), documents(spark, training), max_broadcast_keys
-    ).collect()
+    in_training = F.col("doc_id").isin(list(dict(training)))
+    scored = unigram_scores(documents(spark, rows), in_training, max_broadcast_keys).collect()
     assert len(scored) == len(rows)
     for row in scored:
-        seen = [counts[token] for token in [*blank_words(row.text), None]]
+        seen = [counts[token] for token in [*blank_words(dict(rows)[row.document.doc_id]), None]]
         assert (row.n_tokens, row.n_known) == (len(seen), sum(map(bool, seen)))
         assert row.train_tokens == counts.total()
-        assert row.unigram_score == pytest.approx(sum(math.log10((c + 1) / denominator) for c in seen))
+        assert row.unigram_score == pytest.approx(
+            sum(math.log10((c + 1) / denominator) for c in seen)
+        )
