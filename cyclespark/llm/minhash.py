@@ -1,9 +1,11 @@
 """Near-duplicate documents, by an inverted join on the coordinates of MinHash signatures.
 
 1. Documents with equal shingle sets are reduced to one representative.
-2. Each is posted under its (coordinate, value) pairs, and the length of every list is counted.
-3. Prefix: two documents with ``T`` collisions must meet in a list that is among neither's
-   ``T - 1`` longest. Only the others are merged, which sheds the lists of common phrases.
+2. Each belongs to one list per (coordinate, value) pair. All lists are counted into a table of
+   fixed size, which puts them in one order, roughly by length.
+3. Prefix: two documents with ``T`` collisions must meet in a list that is among neither's last
+   ``T - 1``. They are posted only in the others, which sheds the lists of common phrases. This
+   holds for any order, so an error in a length costs time and never a link.
 4. Skip merging (``signatures``): each pair in a merged list has its collisions counted, those in
    the long lists by a probe of the sketch that every posting carries. Pairs with ``T`` or more
    are retained, as a spanning forest and not as pairs.
@@ -18,9 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cyclespark.llm.arrays import to_lists, to_matrix
 from cyclespark.llm.components import LINKS, connected_components
 from cyclespark.llm.joins import broadcast_if_few, by_id, salted_lookup
 from cyclespark.llm.signatures import LOW_BITS, PER_LONG, SIGNATURE, MinHash
@@ -33,6 +38,8 @@ SHINGLES_PER_DOCUMENT = 1024
 # A list is named by its coordinate above a 32-bit value. Its length goes above both, for sorting.
 LIST_BITS = 40
 LONGEST_RANK = 2 ** (63 - LIST_BITS) - 1
+# Lists share this many counters, which bounds the broadcast whatever the size of the corpus.
+COUNTERS = 2**22
 
 
 def find_near_duplicates(
@@ -93,31 +100,34 @@ def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> D
 
 
 def _prefixes(classes: DataFrame, method: MinHash) -> DataFrame:
-    """Per document that can reach the match threshold, the ``prefix`` of its lists by length.
+    """Per document, the ``prefix`` of its lists, each below an upper bound of its length.
 
     ``typicality`` grows with the lengths of all its lists, so it is highest in a group's middle.
     """
-    value = F.col("col").cast("long").bitwiseAND(2**32 - 1)
-    postings = classes.select("id", F.posexplode("values")).select(
-        "id", (F.shiftleft(F.col("pos").cast("long"), 32) + value).alias("list")
-    )
-    # Counted on the map side and written down, so that Spark can split the join of a hot list.
-    lengths = materialize(postings.groupBy("list").count().where("count > 1"), "list-lengths")
-    ranked = F.shiftleft(F.least("count", F.lit(LONGEST_RANK)), LIST_BITS) + F.col("list")
-    prefix_length = F.size("lists") - method.min_collisions + 1
-    return (
-        postings.join(lengths, "list")
-        .select("id", ranked.alias("ranked"))
-        .repartition("id")
-        .groupBy("id")
-        .agg(
-            F.sort_array(F.collect_list("ranked")).alias("lists"),
-            F.sum(F.floor(F.log2(F.shiftright("ranked", LIST_BITS)))).alias("typicality"),
-        )
-        .where(prefix_length > 0)
-        .select("id", "typicality", F.slice("lists", 1, prefix_length).alias("prefix"))
-        .join(classes.select("id", "size", "sketch"), "id")
+    counted = (
+        classes.select(F.explode("values").alias("value"))
+        .groupBy(F.pmod("value", F.lit(COUNTERS)).alias("counter"))
+        .agg(F.least(F.count("*"), F.lit(LONGEST_RANK)).cast("int").alias("length"))
+        .where("length > 1")
+        .toArrow()
     )
+    counters = np.ones(COUNTERS, np.int32)
+    counters[counted["counter"].to_numpy()] = counted["length"].to_numpy()
+    shared = classes.sparkSession.sparkContext.broadcast(counters)
+    prefix_length = method.coordinates - method.min_collisions + 1
+
+    @F.arrow_udf("typicality int, prefix array<long>")
+    def order(signatures: pa.Array) -> pa.Array:
+        values = to_matrix(signatures, method.coordinates).astype(np.uint32)
+        lengths = shared.value[values % COUNTERS].astype(np.int64)
+        ranked = np.sort(lengths << LIST_BITS | np.arange(method.coordinates) << 32 | values)
+        columns = {
+            "typicality": np.frexp(lengths)[1].sum(axis=1, dtype=np.int32),
+            "prefix": to_lists(ranked[:, :prefix_length]),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    return classes.withColumn("lists", order("values")).select("id", "size", "sketch", "lists.*")
 
 
 def _candidate_links(prefixed: DataFrame, method: MinHash, capacity: int) -> DataFrame:
@@ -132,12 +142,14 @@ def _candidate_links(prefixed: DataFrame, method: MinHash, capacity: int) -> Dat
             misses += F.bit_count(differing.bitwiseAND(LOW_BITS))
         return misses <= method.coordinates - method.min_collisions
 
-    postings = prefixed.select("*", F.explode("prefix").alias("ranked")).withColumn(
-        "group", F.col("ranked").bitwiseAND(2**LIST_BITS - 1)
-    )
-    crowded = F.shiftright("ranked", LIST_BITS) > capacity
+    def posted(lists: Column) -> DataFrame:
+        name = F.col("ranked").bitwiseAND(2**LIST_BITS - 1)
+        return prefixed.withColumn("ranked", F.explode(lists)).withColumn("group", name)
+
+    postings = posted(F.col("prefix"))
+    suspects = posted(F.filter("prefix", lambda ranked: F.shiftright(ranked, LIST_BITS) > capacity))
     return _links_in_groups(
-        postings, ["size", "sketch"], crowded, F.lit(1), capacity, collide, method.merge_lists
+        postings, suspects, ["size", "sketch"], F.lit(1), capacity, collide, method.merge_lists
     )
 
 
@@ -167,31 +179,37 @@ def _confirmed_links(
     ).where("size > 0")
     payload = ["size", "sketch", "shingles"]
     return _links_in_groups(
-        members, payload, F.col("crowded"), weight, capacity, similar, method.confirm
+        members, members.where("crowded"), payload, weight, capacity, similar, method.confirm
     )
 
 
 def _links_in_groups(
     members: DataFrame,
+    suspects: DataFrame,
     payload: list[str],
-    crowded: Column,
     weight: Column,
     capacity: int,
     links_with: Callable[[Column], Column],
     kernel: Callable,
 ) -> DataFrame:
-    """Run the kernel on each group: whole if it fits, else around a pivot and in tiles."""
-    large = members.where(crowded).select("group", "id", "typicality", *payload)
+    """Run the kernel on each group: whole if it fits, else around a pivot and in tiles.
+
+    Only the ``suspects`` among the members are weighed; all other groups are known to fit.
+    """
+    large = suspects.select("group", "id", "typicality", *payload)
     pivot = F.max_by(F.struct("id", *payload), F.struct("typicality", "id"))
-    pivots = materialize(large.groupBy("group").agg(pivot.alias("pivot")), "pivots")
-    whole = members.where(~crowded).select(F.col("group").alias("tile"), "id", *payload)
+    weighed = large.groupBy("group").agg(F.sum(weight).alias("load"), pivot.alias("pivot"))
+    pivots = materialize(weighed.where(F.col("load") > capacity), "pivots")
+    whole = members.select(F.col("group").alias("tile"), "id", *payload)
     if pivots.isEmpty():
         return map_tiles(whole, kernel, LINKS, "size")
 
+    whole = whole.join(broadcast_if_few(pivots.select("group").toDF("tile")), "tile", "anti")
     root = F.when(links_with(F.col("pivot")), F.col("pivot.id"))
     compared = materialize(
         large.join(pivots, "group").select("group", "id", root.alias("root"), *payload), "pivoted"
     )
     settled = F.col("root").isNotNull()
     tiled = whole.union(deal_tiles(compared, weight, capacity, settled).select(whole.columns))
-    return map_tiles(tiled, kernel, LINKS, "size").union(compared.where(settled).select("id", "root"))
+    to_pivots = compared.where(settled).select("id", "root")
+    return map_tiles(tiled, kernel, LINKS, "size").union(to_pivots)
