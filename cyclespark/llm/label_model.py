@@ -66,7 +66,8 @@ def _estimate(votes: np.ndarray, by_class: np.ndarray) -> LabelModel:
     joint = np.array([[neither, second], [first, both]]).clip(0).transpose(3, 4, 2, 0, 1)
 
     tiny = 1e-9
-    expected = joint.sum(4, keepdims=True) * joint.sum(3, keepdims=True) / (totals + tiny)[:, None, None]
+    expected = joint.sum(4, keepdims=True) * joint.sum(3, keepdims=True)
+    expected /= (totals + tiny)[:, None, None]
     information = (joint * np.log((joint + tiny) / (expected + tiny))).sum(axis=(2, 3, 4))
     # A dependency has to pay for its two parameters, as the Bayesian information criterion asks.
     parents = _spanning_forest(information - np.log(totals.sum() + np.e))

@@ -46,7 +46,7 @@ def fit_logistic(
     penalty: float = 1.0,
     prior: np.ndarray | None = None,
 ) -> np.ndarray:
-    """Minimise the weighted log loss plus ``penalty / 2`` times the squared distance from ``prior``.
+    """Minimise the weighted log loss plus ``penalty / 2`` times the squared distance to the prior.
 
     Targets are probabilities. Newton steps are solved by conjugate gradients and halved until the
     loss falls. Without rows the prior is the answer, and a fit that does not converge raises.
@@ -67,7 +67,9 @@ def fit_logistic(
         p = sigmoid(margins(features, model))
         gradient = pulled_back(weights * (p - targets)) + penalty * (model - prior)
         curvature = weights * p * (1 - p)
-        step = _solve(lambda v: pulled_back(curvature * margins(features, v)) + penalty * v, gradient)
+        step = _solve(
+            lambda v: pulled_back(curvature * margins(features, v)) + penalty * v, gradient
+        )
         before = loss(model)
         if gradient @ step <= TOLERANCE * (1 + before):
             return model

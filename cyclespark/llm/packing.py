@@ -83,6 +83,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     # The slots are as many as the plan has parts, which depends on the capacity alone.
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram)))
     nth = F.col("rank") - F.col("first_rank")
+    repeat = F.floor(nth / F.col("sequences"))
     return (
         _ranked(pieces, histogram)
         .join(F.broadcast(slots), "length")
@@ -90,13 +91,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         .select(
             "row.*",
             (F.col("first_sequence") + nth % F.col("sequences")).alias("sequence_id"),
-            (F.col("first_offset") + F.floor(nth / F.col("sequences")) * F.col("length")).alias("offset"),
+            (F.col("first_offset") + repeat * F.col("length")).alias("offset"),
         )
     )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids``, and the ``pieces`` that they belong to."""
+    """One row per sequence of packed pieces: its ``ids``, and the ``pieces`` they belong to."""
     part = F.struct("offset", F.struct("doc_id", "piece", "offset", "length").alias("place"), "ids")
     nothing = F.lit(b"")
     return (

@@ -87,7 +87,7 @@ def round_fractions(fractions: dict[Configuration, float], histogram: np.ndarray
 
     From the longest length down, the pieces that are left are shared out among the configurations
     that the length leads, in proportion to their fractions. Rounding errors thus move on to shorter
-    pieces, which fit more easily. Where a length has run out, the best fit of what is left stands in.
+    pieces, which fit more easily. Where a length has run out, the best fit of the rest stands in.
     """
     capacity, stock = len(histogram) - 1, _Stock(histogram)
     led = defaultdict(list)

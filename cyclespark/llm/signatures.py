@@ -53,7 +53,7 @@ class MinHash:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingles need a word, and the threshold must be above 0 and up to 1")
         if self.coordinates not in range(PER_LONG, 257, PER_LONG) or self.min_collisions < 1:
-            raise ValueError("coordinates must be a multiple of 16 up to 256, and enough to collide")
+            raise ValueError("coordinates must be a multiple of 16 up to 256, enough to collide")
 
     @property
     def ratio(self) -> tuple[int, int]:
@@ -73,7 +73,7 @@ class MinHash:
         return pa.array([each.view(np.int64) for each in sets], pa.list_(pa.int64()))
 
     def sign(self, texts: pa.Array) -> pa.Array:
-        """Per text: the ``size`` and ``digest`` of its set, its signature's ``values`` and sketch."""
+        """Per text: the ``size`` and ``digest`` of its set, its ``values`` and ``sketch``."""
         multipliers = mix(np.arange(1, self.coordinates + 1, dtype=np.uint64)) | np.uint64(1)
         signed = []
         for chunk in chunks(texts):
@@ -119,7 +119,9 @@ class MinHash:
             shingles = mix(shingles) + padded[step : step + starts[-1]]
         shingles = mix(shingles)
         lengths = np.maximum(words.counts - gap, words.counts > 0)
-        in_order = (np.sort(shingles[at : at + n]) for at, n in zip(starts.tolist(), lengths.tolist()))
+        in_order = (
+            np.sort(shingles[at : at + n]) for at, n in zip(starts.tolist(), lengths.tolist())
+        )
         return [np.concatenate([run[:1], run[1:][run[1:] != run[:-1]]]) for run in in_order]
 
     def _connect(self, rows: pa.RecordBatch, tests: list[PairTest]) -> pa.RecordBatch:

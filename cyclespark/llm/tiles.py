@@ -32,7 +32,9 @@ def deal_tiles(
     def blocks(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, weight).otherwise(0)) / capacity)
 
-    loads = members.groupBy("group").agg(blocks(~settled).alias("open"), blocks(settled).alias("shut"))
+    loads = members.groupBy("group").agg(
+        blocks(~settled).alias("open"), blocks(settled).alias("shut")
+    )
     unusual = materialize(loads.where("open != 1 OR shut != 0"), "split-groups")
 
     open_blocks = F.coalesce("open", F.lit(1))

@@ -82,7 +82,8 @@ def cut_pieces(ids: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.
     end = (lengths - (counts - 1) * capacity)[rows] + piece * capacity
     length = np.minimum(end, capacity)
     packed = cut_bytes(ids, offsets(length) * ID_TYPE.itemsize).cast(pa.binary())
-    return rows, {"piece": piece.astype(np.int32), "start": end - length, "length": length, "ids": packed}
+    places = {"piece": piece.astype(np.int32), "start": end - length, "length": length}
+    return rows, {**places, "ids": packed}
 
 
 def _splits_plainly(definition: dict) -> bool:

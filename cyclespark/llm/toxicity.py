@@ -73,7 +73,7 @@ def fit_toxicity(
     patterns: Sequence[Pattern] = PATTERNS,
     max_examples: int = 40_000,
 ) -> ToxicityModel:
-    """Fit a model to ``documents`` (``doc_id``, ``text``) and any ``labels`` (``doc_id``, ``toxic``).
+    """Fit to ``documents`` (``doc_id``, ``text``) and any ``labels`` (``doc_id``, ``toxic``).
 
     The label model sees the votes and labels of all documents. Lexicons are mined from at most
     ``max_examples`` labelled documents, and the classifier is fitted on at most as many distinct
@@ -119,7 +119,9 @@ def fit_toxicity(
     words = [row.word for row in _toxic_words(examples, FEATURE_LIFT)]
     panel = Panel(voters.lexicons, patterns, words)
     given = np.isin(panel.names, [voter.name for voter in (*lexicons, *patterns)])
-    prior = np.concatenate([PRIOR_VOTER_WEIGHT * given, np.zeros(len(panel.words)), [PRIOR_INTERCEPT]])
+    prior = np.concatenate(
+        [PRIOR_VOTER_WEIGHT * given, np.zeros(len(panel.words)), [PRIOR_INTERCEPT]]
+    )
     return ToxicityModel(panel, label_model, _fit_classifier(examples, panel, prior))
 
 
@@ -141,7 +143,7 @@ def _mine_lexicons(texts: DataFrame, known: DataFrame, max_examples: int) -> lis
 
 
 def _toxic_words(examples: DataFrame, lift: float) -> list[Row]:
-    """The words that go most surely with a high ``target``, and their mean rates in either class."""
+    """The words that go most surely with a high ``target``, and their mean rate in each class."""
     sums = ["toxic", "clean", "toxic_rate", "clean_rate"]
     counted = materialize(
         examples.select("text", F.col("target").cast("double"))
@@ -164,10 +166,11 @@ def _toxic_words(examples: DataFrame, lift: float) -> list[Row]:
         - entropy(toxic, clean)
         - entropy(total.toxic - toxic, total.clean - clean)
     )
+    toxic_rate = F.col("toxic_rate") / total.toxic
     # As if one clean text had used the word once in a thousand words.
     clean_rate = (F.col("clean_rate") + 0.001) / total.clean
     return (
-        counted.withColumns({"toxic_rate": F.col("toxic_rate") / total.toxic, "clean_rate": clean_rate})
+        counted.withColumns({"toxic_rate": toxic_rate, "clean_rate": clean_rate})
         .where((g >= MIN_G) & (F.col("toxic_rate") >= lift * F.col("clean_rate")))
         .orderBy(F.round(g, 6).desc(), "word")
         .limit(MAX_WORDS)
@@ -193,7 +196,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _draw(ballots: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` distinct texts, half of them flagged, with the ``weight`` that each stands for."""
+    """Up to ``size`` distinct texts, half of them flagged, each with a sampling ``weight``."""
     distinct = ballots.groupBy("text_hash", "votes").agg(F.max("known").alias("known"))
     flagged = (F.col("votes") != 0) | (F.col("known") == 1)
     totals = dict(distinct.groupBy(flagged).count().collect())

@@ -61,8 +61,12 @@ LEXICONS = (
     _lexicon(
         "german", "arschloch vollidiot dummkopf trottel abschaum wichser scheiße mistkerl drecksau"
     ),
-    _lexicon("french", "connard connasse salaud salope abruti crétin imbécile ordure merde enfoiré"),
-    _lexicon("spanish", "idiota estúpido estúpida imbécil gilipollas pendejo cabrón mierda escoria"),
+    _lexicon(
+        "french", "connard connasse salaud salope abruti crétin imbécile ordure merde enfoiré"
+    ),
+    _lexicon(
+        "spanish", "idiota estúpido estúpida imbécil gilipollas pendejo cabrón mierda escoria"
+    ),
 )
 PATTERNS = (
     Pattern(
@@ -72,8 +76,12 @@ PATTERNS = (
     ),
     Pattern("threat", r"\b(?:i|we)(?:'ll| will|'m gonna) (?:kill|hurt|beat|destroy|stab) you\b"),
     Pattern("death_wish", r"\b(?:kill yourself|drop dead|go die|hope you die|deserves? to die)\b"),
-    Pattern("dismissal", r"\b(?:shut up|go to hell|piss off|screw you|nobody (?:likes|wants) you)\b"),
-    Pattern("masked_profanity", r"\b(?:f[*#@]+c?k|sh[*#1]t|b[*#1]tch|a[$*]{2}hole|id[1!]ot|m0r[o0]n)"),
+    Pattern(
+        "dismissal", r"\b(?:shut up|go to hell|piss off|screw you|nobody (?:likes|wants) you)\b"
+    ),
+    Pattern(
+        "masked_profanity", r"\b(?:f[*#@]+c?k|sh[*#1]t|b[*#1]tch|a[$*]{2}hole|id[1!]ot|m0r[o0]n)"
+    ),
 )
 
 
@@ -101,7 +109,10 @@ class Panel:
     """Voters, and further words to be counted, prepared for reading batches of texts."""
 
     def __init__(
-        self, lexicons: Sequence[Lexicon], patterns: Sequence[Pattern], more_words: Sequence[str] = ()
+        self,
+        lexicons: Sequence[Lexicon],
+        patterns: Sequence[Pattern],
+        more_words: Sequence[str] = (),
     ) -> None:
         self.lexicons, self.patterns = tuple(lexicons), tuple(patterns)
         self.names = [voter.name for voter in (*lexicons, *patterns)]

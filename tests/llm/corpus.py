@@ -14,7 +14,7 @@ SYLLABLES = "ba ko mi ru te lé sa no vi qu ßo da".split()
 VOCABULARY = [a + b + c for a in ["", *SYLLABLES] for b in SYLLABLES for c in SYLLABLES]
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for columns of their own.
-CLASHING = "id key size score label words length root group tile count block kept host path part".split()
+CLASHING = "id key size score label words length root group tile count block kept host path part"
 
 
 def prose(seed: object, n_words: int) -> str:
@@ -42,14 +42,16 @@ def blank_words(text: str | None) -> list[str]:
 
 def odd_rows(first_id: int) -> list[tuple[int | None, str | None]]:
     """Null, empty, blank, strange and very long texts, a repeated row and a row without an id."""
-    texts = [None, "", " \t\n\x0b", "x", "\x00\x1c \u00a0İΣ 😀\r\n", prose("long", 60_000), "z" * 9_000]
+    texts = [
+        None, "", " \t\n\x0b", "x", "\x00\x1c \u00a0İΣ 😀\r\n", prose("long", 60_000), "z" * 9_000
+    ]
     repeated = (first_id + len(texts), prose("repeated", 30))
     return [*enumerate(texts, first_id), repeated, repeated, (None, prose("no id", 30))]
 
 
 def cluttered(rows: DataFrame) -> DataFrame:
     """The rows with further columns, whose names clash with the operators' own."""
-    return rows.withColumns({name: F.lit("other") for name in CLASHING})
+    return rows.withColumns({name: F.lit("other") for name in CLASHING.split()})
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

@@ -7,16 +7,18 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cyclespark.llm.chat import Template, digests, escape_turns, format_conversations
-from pyspark.sql import functions as F
 from tests.llm.corpus import cluttered, prose, same_rows
 
 OTHER_TEMPLATE = Template("<|begin|>", "<|say|>", "<|énd|>\n", reserved=("[pad]",))
 
 
 def turns(spark, rows):
-    return cluttered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    return cluttered(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    )
 
 
 def sha256(text):
@@ -78,7 +80,9 @@ def test_nulls_ties_repeats_and_parts(spark):
     whole = format_conversations(turns(spark, rows))
     same_rows(whole.select("conv_id", "turns"), [(1, ordered), (None, [("assistant", "")])])
     parts = format_conversations(turns(spark, rows), turns_per_part=2).where("conv_id = 1")
-    same_rows(parts.select("part", "turns"), [(0, ordered[:1]), (1, ordered[1:4]), (None, ordered[4:])])
+    same_rows(
+        parts.select("part", "turns"), [(0, ordered[:1]), (1, ordered[1:4]), (None, ordered[4:])]
+    )
     assert digests(format_conversations(turns(spark, []))).isEmpty()
 
 

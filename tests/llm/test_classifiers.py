@@ -39,12 +39,15 @@ def test_the_label_model_finds_accuracies_and_a_voter_that_copies_another():
     truth = draw.random(50_000) < 0.2
     rates = np.where(truth[:, None], [0.7, 0.6, 0.5, 0.6, 0.4], [0.01, 0.02, 0.01, 0.01, 0.1])
     votes = draw.random(rates.shape) < rates
-    votes = np.column_stack([votes, votes[:, 4] ^ (draw.random(len(truth)) < 0.01)]).astype(np.uint8)
+    copied = votes[:, 4] ^ (draw.random(len(truth)) < 0.01)
+    votes = np.column_stack([votes, copied]).astype(np.uint8)
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     model = fit_label_model(patterns, np.full(len(patterns), UNKNOWN), counts)
 
     assert model.balance == pytest.approx(0.2, abs=0.02)
-    assert model.accuracies == pytest.approx((truth @ votes.astype(int)) / votes.sum(axis=0), abs=0.04)
+    assert model.accuracies == pytest.approx(
+        (truth @ votes.astype(int)) / votes.sum(axis=0), abs=0.04
+    )
     assert model.correlations[4, 5] > 0.9 and abs(model.correlations[0, 1]) < 0.1
     only_the_pair = np.array([[0, 0, 0, 0, 1, 1]])
     assert model.posterior(only_the_pair, np.array([UNKNOWN])) < 0.2
@@ -55,15 +58,18 @@ def test_labels_teach_words_that_no_lexicon_has(spark):
     rows = [(n, abusive(n, insults) if n % 8 == 0 else prose(n, 20 + n)) for n in range(600)]
     known = [(n, int(n % 8 == 0)) for n in range(200)] + [(0, 0), (1, None), (None, 1), (9_999, 1)]
     docs = documents(spark, rows + odd_rows(600))
-    model = fit_toxicity(docs.where("doc_id < 400"), labels(spark, "toxic", known), max_examples=150)
+    model = fit_toxicity(
+        docs.where("doc_id < 400"), labels(spark, "toxic", known), max_examples=150
+    )
     assert flagged(model, docs) == set(range(0, 600, 8))
     scores = [row[0] for row in docs.select(model.score("text")).collect()]
     assert len(scores) == docs.count() and all(0 <= score <= 1 for score in scores)
 
 
 def test_without_labels_the_classifier_reaches_beyond_the_voters(spark):
+    insults = ["idiot", "Pathetic,", "SCUM!"]
     rows = [
-        (n, abusive(n, ["idiot", "Pathetic,", "SCUM!"]) + " blarf blarf" if n % 6 == 0 else prose(n, 150))
+        (n, abusive(n, insults) + " blarf blarf" if n % 6 == 0 else prose(n, 150))
         for n in range(300)
     ]
     model = fit_toxicity(documents(spark, rows + odd_rows(300)))

@@ -46,7 +46,9 @@ def test_every_window_is_found_in_texts_full_of_ties(spark, window_words, broadc
     items += [(30 + n, babble("bcd", n)) for n in range(2, 10)]
     items += [(40, "É!"), (41, "a " * 12), (41, "d " * 9), (None, "c c c c"), (42, None), (43, "?")]
     items += [(44, " ".join(letter_words(prose("long", 60_000))[-14:]))]
-    rows = [(n, babble(draw.choice(["aAb", "bcd", "abÉé"]), draw.randrange(60))) for n in range(400)]
+    rows = [
+        (n, babble(draw.choice(["aAb", "bcd", "abÉé"]), draw.randrange(60))) for n in range(400)
+    ]
     rows += [*odd_rows(400), (500, "a " * 3_000), (500, "a " * 3_000), (None, "b, " + items[0][1])]
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
         result = find_contamination(documents(spark, rows), benchmark(spark, items), window_words)

@@ -73,7 +73,9 @@ def test_documents_come_back_from_the_sequences(spark):
 
 def test_other_columns_are_carried_and_bad_lengths_refused(spark):
     schema = "doc_id long, piece int, length long"
-    pieces = cluttered(spark.range(3)).drop("length").selectExpr("*", "1 doc_id", "0 piece", "4 length")
+    pieces = cluttered(spark.range(3)).drop("length").selectExpr(
+        "*", "1 doc_id", "0 piece", "4 length"
+    )
     placed = defaultdict(list)
     for row in pack_pieces(pieces, 8).collect():
         placed[row.sequence_id].append((row.offset, row.score))

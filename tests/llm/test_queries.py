@@ -37,7 +37,9 @@ def test_query_equals_its_sql(spark, sample_dir, name):
     for each in ("documents", "benchmark", "pages"):
         database.execute(f"CREATE VIEW {each} AS FROM '{sample_dir}/{each}.parquet'")
     held_out = [n for n in table(sample_dir, "documents").doc_id if zlib.crc32(b"%d" % n) % 7 == 2]
-    database.execute(f"CREATE VIEW folds AS SELECT doc_id, doc_id IN {held_out} held_out FROM documents")
+    database.execute(
+        f"CREATE VIEW folds AS SELECT doc_id, doc_id IN {held_out} held_out FROM documents"
+    )
     cursor = database.execute(getattr(queries_sql, name.upper()))
     columns = [column[0] for column in cursor.description]
     expected = sorted(cursor.fetchall())
@@ -51,7 +53,8 @@ def test_near_duplicate_documents(spark, sample_dir):
 
 
 def test_near_duplicate_embeddings(spark, sample_dir):
-    vectors = np.stack(table(sample_dir, "embeddings").sort_values("vec_id").embedding).astype(float)
+    stored = table(sample_dir, "embeddings").sort_values("vec_id")
+    vectors = np.stack(stored.embedding).astype(float)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     found = queries.near_duplicate_embeddings(spark, sample_dir).orderBy("vec_id").toPandas()
     assert found.n_links.tolist() == ((vectors @ vectors.T >= 0.9).sum(axis=1) - 1).tolist()

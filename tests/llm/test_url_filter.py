@@ -32,7 +32,9 @@ def judged(page_id, url, rules):
 
 def test_nested_rules_across_many_ranges(spark):
     draw = random.Random(1)
-    hosts = [".".join(p) for n in (1, 2, 3) for p in itertools.product(["a", "ab", "net"], repeat=n)]
+    hosts = [
+        ".".join(p) for n in (1, 2, 3) for p in itertools.product(["a", "ab", "net"], repeat=n)
+    ]
     paths = ["", *("/" + "".join(p) for n in range(4) for p in itertools.product("x/é", repeat=n))]
     rules = [tuple(map(draw.choice, (["allow", "block"], hosts, paths))) for _ in range(300)]
     urls = [f"https://{host}{path}?q=/x" for host in hosts for path in paths]
