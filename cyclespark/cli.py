@@ -49,7 +49,7 @@ _ARGUMENTS = {
     "--tickers": {"required": True, "help": "Parquet files of the tickers to register"},
     "--save": {"required": True, "help": "folder for the panel, labels, results and models"},
     "--pooled": {"action": "store_true", "help": "fit one model to all economies together"},
-    "--choose-by": {"help": "Parquet files of indicator groups: choose each economy's own features"},
+    "--choose-by": {"help": "Parquet files of indicator groups, to choose each economy's features"},
     "--models": {"help": "the folder of the train or refresh-risk run whose models to use"},
     "--until": {"help": "stop after the stage of this name"},
     "--settings": {"type": Path, "help": "JSON file of settings that differ from the defaults"},

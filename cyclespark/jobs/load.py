@@ -17,7 +17,7 @@ from cyclespark.jobs.runs import Run, side_by_side
 from cyclespark.operators import validation
 from cyclespark.operators.joins import series_directory
 from cyclespark.operators.selection import stack
-from cyclespark.operators.validation import ACCEPTED, ADDED, ALREADY_LISTED, LOADED, SKIPPED_OUTCOMES
+from cyclespark.operators.validation import ACCEPTED, ADDED, LOADED, SKIPPED_OUTCOMES
 from cyclespark.schemas import BAR_KEY, BAR_NUMBERS
 from cyclespark.sources.folders import materialize
 from cyclespark.sources.landing import MARKET_BARS, SERIES_INFO, SERIES_VALUES, Landing
@@ -73,7 +73,7 @@ def load_tickers(warehouse: Warehouse, listed: DataFrame, run: Run) -> DataFrame
     """
     table = warehouse.tickers
     report = _vet(table, run, TICKER_REPORT, partial(validation.checked_tickers, listed))
-    rejected = report.where(~F.col("status").isin(ADDED, ALREADY_LISTED))
+    rejected = report.where(~F.col("status").isin(ADDED, validation.ALREADY_LISTED))
     run.redo(REJECTED_TICKERS, rejected.withColumnRenamed("status", "reason"))
     table.append(report.where(F.col("status") == ADDED), run.label)
     return report

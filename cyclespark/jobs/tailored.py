@@ -21,11 +21,10 @@ class TailoredStore:
     """The files of such a run. Panel, screening, scores and ``unfitted`` are a ``RiskStore``'s."""
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS) -> None:
+        months = "economy_id bigint, obs_date date, is_held_out boolean"
         targets = "".join(f", {labels.target_name(horizon)} int" for horizon in settings.horizons)
         self.common = RiskStore(folder, settings)
-        self.labels = Table(
-            folder / "split_labels", f"economy_id bigint, obs_date date, is_held_out boolean{targets}"
-        )
+        self.labels = Table(folder / "split_labels", months + targets)
         self.features = Table(folder / "chosen_features", tailored.FEATURE_SCHEMA)
         self.model_input = Table(folder / "chosen_input", tailored.INPUT_SCHEMA)
         self.outcomes = Table(folder / "feature_outcomes", tailored.OUTCOME_SCHEMA)

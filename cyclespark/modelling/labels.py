@@ -58,7 +58,8 @@ def derived_signal(
     ``lookback`` months before; null until all of them have a rate. ``flags_agree`` says whether it
     fires together with the ``published_value``, and is null if either is missing.
     """
-    rate, in_time = F.col(settings.jobless.lower()), Window.partitionBy(*ECONOMY).orderBy("obs_date")
+    rate = F.col(settings.jobless.lower())
+    in_time = Window.partitionBy(*ECONOMY).orderBy("obs_date")
     # Values are carried forward, so if the first of the months has one, all of them do.
     is_known = F.lag(rate, smoothing + lookback - 1).over(in_time).isNotNull()
     rise = F.col("total") - F.min("total").over(in_time.rowsBetween(-lookback, -1))

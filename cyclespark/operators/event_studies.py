@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cyclespark.functions.dates import calendar_months
 from cyclespark.functions.numbers import rebase
 from cyclespark.operators.joins import asof_join, hand_out, series_of
-from cyclespark.operators.ordering import most_recent
+from cyclespark.operators.ordering import for_presentation, most_recent, presented
 from cyclespark.operators.selection import select_series
 from cyclespark.schemas import ECONOMY, SERIES
 from cyclespark.settings import DEFAULTS, Settings
@@ -74,13 +74,26 @@ def anchors(observations: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def market_study(
-    prices: DataFrame, tickers: DataFrame, events: DataFrame, settings: Settings = DEFAULTS
+    prices: DataFrame,
+    tickers: DataFrame,
+    events: DataFrame,
+    settings: Settings = DEFAULTS,
+    in_order: bool = False,
 ) -> DataFrame:
-    """Daily closes around each event of the ticker's economy, rebased to 100 at the anchor."""
+    """Daily closes around each event of the ticker's economy, rebased to 100 at the anchor.
+
+    ``in_order`` sorts the result by economy, episode, ticker and date.
+    """
+    order = [*ECONOMY, "episode_number", "ticker"]
     ticker_events = hand_out(tickers.select("ticker", *ECONOMY), events, "ticker")
+    if in_order:
+        ticker_events = for_presentation(ticker_events, *order)
     windows = around_events(
         prices, ticker_events, ["ticker"], "trade_date", "close", settings.event_days
     )
+    if in_order:
+        needed = [*EVENT, "ticker", "trade_date", "close", "anchor", "range_id"]
+        windows = presented(windows.select(needed), *order, "trade_date")
     return windows.select(
         *EVENT,
         "ticker",
@@ -92,14 +105,23 @@ def market_study(
     )
 
 
-def _indicator_windows(observations: DataFrame, events: DataFrame, settings: Settings) -> DataFrame:
+def _indicator_windows(
+    observations: DataFrame, events: DataFrame, settings: Settings, in_order: bool = False
+) -> DataFrame:
+    order = [*ECONOMY, "episode_number", "series_id"]
     studied = select_series(observations, exclude=settings.not_studied)
-    series = studied.groupBy(*SERIES).agg(F.min("obs_date").alias("first_date"))
+    series = studied.groupBy(*SERIES).agg(
+        F.min("obs_date").alias("first_date"), F.min("indicator_id").alias("series_id")
+    )
     # Most recessions predate most series, and need not be compared with any of their rows.
     series_events = hand_out(series, events).where(F.col("first_date") <= F.col("event_date"))
+    if in_order:
+        series_events = for_presentation(series_events, *order)
     windows = around_events(
         studied, series_events, SERIES, "obs_date", "value", settings.event_days
     )
+    if in_order:
+        windows = presented(windows, *order, "obs_date")
     return windows.select(
         *EVENT,
         "indicator_id",
@@ -112,10 +134,16 @@ def _indicator_windows(observations: DataFrame, events: DataFrame, settings: Set
 
 
 def indicator_study(
-    observations: DataFrame, events: DataFrame, settings: Settings = DEFAULTS
+    observations: DataFrame,
+    events: DataFrame,
+    settings: Settings = DEFAULTS,
+    in_order: bool = False,
 ) -> DataFrame:
-    """Observations around each event, on their own dates, rebased to 100 at the anchor."""
-    return _indicator_windows(observations, events, settings).withColumn(
+    """Observations around each event, on their own dates, rebased to 100 at the anchor.
+
+    ``in_order`` sorts the result by economy, episode, the series' id and date.
+    """
+    return _indicator_windows(observations, events, settings, in_order).withColumn(
         "normalized_price", rebase(F.col("value"), F.col("value_at_event"))
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cyclespark.schemas import ECONOMY, SERIES
 
-SALTS = 16
+SALTS = 2**4
 
 
 def hand_out(
@@ -24,7 +24,8 @@ def hand_out(
     are then shuffled for this join alone, which is also what adaptive execution needs in order to
     split whatever is still too large.
     """
-    salted = members.withColumn("salt", F.pmod(F.hash(member), F.lit(SALTS)))
+    # Unlike a remainder, a mask cannot be null, so no filter on it is pushed into the members.
+    salted = members.withColumn("salt", F.hash(member).bitwiseAND(SALTS - 1))
     copies = per_economy.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*on, "salt"]).drop("salt")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclespark.sources.folders import materialize
@@ -20,13 +20,28 @@ def most_recent(rows: DataFrame, keys: Sequence[str], date: str = "obs_date") ->
     return newest.select(rows.columns)
 
 
-def presented(rows: DataFrame, groups: Sequence[str], *within: Column | str) -> DataFrame:
-    """All rows in order of ``groups``, which must be bounded in size, and ``within`` each group.
+def with_range_ids(rows: DataFrame, *keys: str, ranges: int | None = None) -> DataFrame:
+    """Cut the rows into ranges of about equal size, and add each one's ascending ``range_id``.
 
-    A global sort first samples its input to find even ranges, and would compute it twice for
-    that. After a shuffle, the sample only reads the shuffle's files.
+    By default their number goes by the size of the rows. The cut is sampled, so it is written
+    down: a retried task must not see another one.
     """
-    return rows.repartition(*groups).orderBy(*groups, *within)
+    cut = rows.repartitionByRange(ranges, *keys) if ranges else rows.repartitionByRange(*keys)
+    return materialize(cut.withColumn("range_id", F.spark_partition_id()), "ranges")
+
+
+def for_presentation(groups: DataFrame, *order: str) -> DataFrame:
+    """Give a small table of groups the ``range_id`` that :func:`presented` sorts their rows by."""
+    return with_range_ids(groups, *order, ranges=_shuffle_partitions(groups))
+
+
+def presented(rows: DataFrame, *order: str) -> DataFrame:
+    """All rows in order, given the ``range_id`` of the smaller table that they were joined with.
+
+    A plain sort samples its input to find even ranges, and so computes or shuffles it twice.
+    """
+    ranges = _shuffle_partitions(rows)
+    return rows.repartitionById(ranges, "range_id").drop("range_id").sortWithinPartitions(*order)
 
 
 def running_totals(
@@ -38,12 +53,8 @@ def running_totals(
 
     A plain window would pass each group through one task. Here the rows are cut into ranges of
     about equal size, summed within each range, and shifted by the totals of the ranges before.
-    The cut is sampled, so it is written down first: a retried task must not see another one.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*keys, order).withColumn("range_id", F.spark_partition_id()),
-        "ranges",
-    )
+    ranged = with_range_ids(rows, *keys, order)
     piece = [*keys, "range_id"]
     group = Window.partitionBy(*keys).orderBy("range_id")
     before = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -72,3 +83,7 @@ def number_rows(rows: DataFrame, order: str, name: str, after: int = 0) -> DataF
     ones = rows.withColumns({"whole_table": F.lit(True), "row": F.lit(1)})
     counted = running_totals(ones, ["whole_table"], order, ["row"])
     return counted.select(*rows.columns, (F.col("running_row") + after).alias(name))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclespark.operators import event_studies, sketches
-from cyclespark.operators.ordering import presented
 from cyclespark.operators.regimes import recession_starts
 from cyclespark.plans.workspace import SNAPSHOT_SETTINGS
-from cyclespark.schemas import ECONOMY
 from cyclespark.settings import Settings
 from cyclespark.sources.exports import export_split
 from cyclespark.sources.folders import scratch_folder
@@ -26,8 +24,8 @@ def market_event_study(
 ) -> DataFrame:
     """Every ticker's closes a year before and after each recession start, rebased to 100."""
     data = Snapshot(spark, data_dir)
-    study = _market_study(data, data.tickers, settings)
-    return presented(study, [*ECONOMY, "episode_number", "ticker"], "trade_date")
+    events = recession_starts(data.observations, settings)
+    return event_studies.market_study(data.prices, data.tickers, events, settings, in_order=True)
 
 
 def event_overlay(
@@ -69,8 +67,7 @@ def indicator_event_study(
     """Each indicator a year before and after each recession start, rebased to 100."""
     observations = Snapshot(spark, data_dir).observations
     events = recession_starts(observations, settings)
-    study = event_studies.indicator_study(observations, events, settings)
-    return presented(study, [*ECONOMY, "episode_number", "indicator_id"], "obs_date")
+    return event_studies.indicator_study(observations, events, settings, in_order=True)
 
 
 def indicator_event_difference(

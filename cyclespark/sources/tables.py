@@ -171,7 +171,9 @@ class Table:
         self._format.write(in_order, target.path)
 
     def _write_changes(self, changes: DataFrame, number: int, target: Folder) -> None:
-        rows = conform(changes, self.change_schema, defaults={ACTION: UPDATED, WRITE_NUMBER: number})
+        rows = conform(
+            changes, self.change_schema, defaults={ACTION: UPDATED, WRITE_NUMBER: number}
+        )
         self._format.write(rows, target.path, ACTION)
 
     def _refuse_duplicates(self, batch: DataFrame) -> None:

@@ -164,7 +164,7 @@ def labelled(months: list[dict], horizon: int) -> list[tuple[dict, int]]:
 
 
 def screen(readings: list[tuple]) -> tuple[float, float] | None:
-    """The merit and the skill of a series, given as (value, target), if all its folds have a fit."""
+    """The merit and the skill of a series, given as (value, target), if all folds have a fit."""
     scores, tested = [], []
     for fold in range(5):
         train, test = split(readings, fold)

@@ -183,7 +183,8 @@ def test_a_ticker_that_is_added_later_gets_its_prices(spark, workspace):
     listed = spark.createDataFrame([(*row, "sector", *[None] * 3) for row in rows], schemas.TICKERS)
     for _ in range(2):
         report = load.onboard_tickers(warehouse, listed, workspace.snapshot.market_bars, run)
-        assert rows_of(report.where("bars_added > 0"), "ticker", "status", "economy_id", "source") == [
+        loaded = report.where("bars_added > 0")
+        assert rows_of(loaded, "ticker", "status", "economy_id", "source") == [
             ("GOOD", "already_listed", 1, None),
             ("STRANGER", "added", 2, "Yahoo Finance"),
         ]
@@ -256,7 +257,9 @@ def test_held_out_values_influence_no_choice_and_no_fit(spark, awkward_dir, fold
     data = Snapshot(spark, awkward_dir)
     tailored.train_on_chosen_features(data.observations, data.indicator_groups, folder / "first")
     first = TailoredStore(folder / "first")
-    held_out = first.labels.read().where("is_held_out").selectExpr("economy_id", "obs_date AS month")
+    held_out = first.labels.read().where("is_held_out").selectExpr(
+        "economy_id", "obs_date AS month"
+    )
     scrambled = (
         data.observations.withColumn("month", F.last_day("obs_date"))
         .join(held_out.withColumn("factor", F.lit(-1)), ["economy_id", "month"], "left")

@@ -177,9 +177,10 @@ def choose(spark, scores_by_horizon, **options):
     chance = {3: 0.1, 6: 0.2, 12: 0.4}
     results = spark.createDataFrame(
         [
-            (1, code, horizon, *(score if isinstance(score, tuple) else [score] * 2), chance[horizon])
+            (1, code, horizon, mean, worst, chance[horizon])
             for horizon, scores in scores_by_horizon.items()
             for code, score in scores.items()
+            for mean, worst in [score if isinstance(score, tuple) else (score, score)]
         ],
         """economy_id long, indicator_code string, horizon int, mean_pr_auc double,
         min_pr_auc double, chance double""",

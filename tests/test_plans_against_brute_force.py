@@ -336,7 +336,8 @@ def test_rescoring_uses_the_stored_models_and_marks_what_changed(check, panel, d
     expected = []
     for economy, when, probability in probabilities(panel, merged):
         key = economy, when
-        change = "new" if key not in previous else "same" if before[key] == after[key] else "revised"
+        same = before.get(key) == after[key]
+        change = "new" if key not in previous else "same" if same else "revised"
         expected.append((*key, probability, previous.get(key), change))
     check("rescore_with_saved_models", expected)
 
@@ -350,7 +351,8 @@ def pruned(train, names):
         factors = {c: brute_force.vif(train, c, left) for c in left}
         if (greatest := max(factors.values())) < 5:
             break
-        outcome[max(c for c in left if math.isclose(factors[c], greatest, rel_tol=1e-6))] = "collinear"
+        tied = [c for c in left if math.isclose(factors[c], greatest, rel_tol=1e-6)]
+        outcome[max(tied)] = "collinear"
     while left := [c for c in columns if c not in outcome]:
         fitted = zip(left, brute_force.fit(train, left).coefficients)
         wrongness, column = max((round(-signs.get(names[int(c)], 0) * v, 9), c) for c, v in fitted)

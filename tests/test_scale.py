@@ -87,6 +87,20 @@ def test_a_merged_table_is_read_without_shuffling_the_facts(spark, sample_dir, p
     assert "Exchange hashpartitioning" not in plan_of(QUERIES[name](spark, sample_dir))
 
 
+@pytest.mark.parametrize(
+    "name, order",
+    [
+        ("market_event_study", ["ticker", "trade_date"]),
+        ("indicator_event_study", ["indicator_id", "obs_date"]),
+    ],
+)
+def test_an_event_study_is_sorted_by_one_shuffle(spark, sample_dir, plan_of, name, order):
+    study = QUERIES[name](spark, sample_dir)
+    assert plan_of(study).split("Window")[0].count("Exchange") == 1
+    keys = study.select("economy_id", "episode_number", *order).collect()
+    assert keys == sorted(keys)
+
+
 def test_the_regime_filter_and_the_column_choice_reach_the_scan(spark, sample_dir, plan_of):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(QUERIES["economic_cycle_episodes"](spark, sample_dir))

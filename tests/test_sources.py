@@ -189,7 +189,9 @@ def test_a_batch_with_one_taken_or_repeated_key_is_rejected_whole(spark, embedde
 
 
 def test_a_null_in_one_task_leaves_no_rows_of_the_others(spark, embedded):
-    batch = observations(spark, monthly("A", "2000-01", range(99)), monthly("B", "2000-01", [1], key=None))
+    batch = observations(
+        spark, monthly("A", "2000-01", range(99)), monthly("B", "2000-01", [1], key=None)
+    )
     with pytest.raises((PySparkException, Py4JJavaError), match="NULL"):
         embedded.append(database.OBSERVATIONS, batch)
     assert embedded.read(database.OBSERVATIONS).isEmpty()
