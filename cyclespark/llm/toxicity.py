@@ -19,12 +19,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cyclespark.llm.arrays import LETTERS_AND_DIGITS, chunks, split_words, to_lists
 from cyclespark.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from cyclespark.llm.linear import Sparse, fit_logistic, margins, sigmoid
+from cyclespark.llm.signatures import SIGNATURE, MinHash
 from cyclespark.llm.toxicity_voters import (
     LEXICONS,
     PATTERNS,
@@ -132,7 +133,7 @@ def _mine_lexicons(texts: DataFrame, known: DataFrame, max_examples: int) -> lis
     """
     drawn = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     examples = texts.join(F.broadcast(drawn), "doc_id").withColumnRenamed("known", "target")
-    words = _toxic_words(examples, LEXICON_LIFT)
+    words = _toxic_words(_without_near_copies(examples), LEXICON_LIFT)
     mined = []
     for number in range(min(MINED_LEXICONS, len(words))):
         share = words[number::MINED_LEXICONS]
@@ -142,6 +143,24 @@ def _mine_lexicons(texts: DataFrame, known: DataFrame, max_examples: int) -> lis
     return mined
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """A bounded sample, less the texts that mostly repeat earlier ones with the same ``target``.
+
+    Many copies of one toxic text would make all of its rare words look as toxic as its abuse.
+    """
+    method = MinHash(shingle_words=3, coordinates=16)
+    values = F.arrow_udf(lambda texts: method.sign(texts), SIGNATURE)("text")["values"]
+    earliest = F.min("doc_id").over(Window.partitionBy("target", "value"))
+    copies = (
+        examples.select("doc_id", "target", F.explode_outer(values).alias("value"))
+        .withColumn("is_repeated", F.col("doc_id") > earliest)
+        .groupBy("doc_id")
+        .agg(F.avg(F.col("is_repeated").cast("int")).alias("share"))
+        .where("share >= 0.5")
+    )
+    return examples.join(F.broadcast(copies), "doc_id", "anti")
+
+
 def _toxic_words(examples: DataFrame, lift: float) -> list[Row]:
     """The words that go most surely with a high ``target``, and their mean rate in each class."""
     sums = ["toxic", "clean", "toxic_rate", "clean_rate"]
@@ -149,7 +168,8 @@ def _toxic_words(examples: DataFrame, lift: float) -> list[Row]:
         examples.select("text", F.col("target").cast("double"))
         .mapInArrow(_count_words, "word string, " + ", ".join(f"{name} double" for name in sums))
         .groupBy("word")
-        .agg(*[F.sum(name).alias(name) for name in sums]),
+        .agg(*[F.sum(name).alias(name) for name in sums])
+        .where("toxic >= 0.5"),
         "word-classes",
     )
     total = counted.where(F.col("word") == "").first()
