@@ -28,6 +28,7 @@ from cyclespark.llm.quality_views import (
     View,
     measure,
 )
+from cyclespark.llm.sampling import smallest_lots
 from cyclespark.sources.folders import materialize
 
 FOLDS = 4
@@ -83,13 +84,12 @@ def _measured(
     documents: DataFrame, labels: DataFrame, categories: Sequence[str], max_labelled: int
 ) -> DataFrame:
     """Both views of every document, its ``label`` if it is drawn, and a ``lot`` to break ties."""
-    drawn = (
+    known = (
         labels.where(F.col("quality").isNotNull())
         .groupBy("doc_id")
         .agg(F.min(F.col("quality").cast("boolean")).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_labelled)
     )
+    drawn = smallest_lots(known, F.xxhash64("doc_id"), max_labelled, known.count())
     measures = F.arrow_udf(measure, "content array<float>, page array<float>")
     buckets = [F.pmod(F.xxhash64(F.lit(name), name), CATEGORY_BUCKETS) for name in categories]
     return (

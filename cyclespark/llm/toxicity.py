@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from cyclespark.llm.arrays import LETTERS_AND_DIGITS, chunks, split_words, to_lists
 from cyclespark.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from cyclespark.llm.linear import Sparse, fit_logistic, margins, sigmoid
+from cyclespark.llm.sampling import smallest_lots
 from cyclespark.llm.signatures import SIGNATURE, MinHash
 from cyclespark.llm.toxicity_voters import (
     LEXICONS,
@@ -131,7 +132,7 @@ def _mine_lexicons(texts: DataFrame, known: DataFrame, max_examples: int) -> lis
 
     Each fires from the rate at which a Poisson count is as likely from a toxic as a clean text.
     """
-    drawn = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    drawn = smallest_lots(known, F.xxhash64("doc_id"), max_examples, known.count())
     examples = texts.join(F.broadcast(drawn), "doc_id").withColumnRenamed("known", "target")
     words = _toxic_words(_without_near_copies(examples), LEXICON_LIFT)
     mined = []
@@ -221,14 +222,13 @@ def _draw(ballots: DataFrame, size: int) -> DataFrame:
     flagged = (F.col("votes") != 0) | (F.col("known") == 1)
     totals = dict(distinct.groupBy(flagged).count().collect())
     half = max(1, size // 2)
-    suspect, other = (
-        distinct.where(flagged == stratum)
-        .orderBy("text_hash")
-        .limit(half)
-        .withColumn("weight", F.lit(max(1.0, totals.get(stratum, 0) / half)))
-        for stratum in (True, False)
-    )
-    return suspect.union(other)
+
+    def from_stratum(stratum: bool) -> DataFrame:
+        total = totals.get(stratum, 0)
+        drawn = smallest_lots(distinct.where(flagged == stratum), F.col("text_hash"), half, total)
+        return drawn.withColumn("weight", F.lit(max(1.0, total / half)))
+
+    return from_stratum(True).union(from_stratum(False))
 
 
 def _fit_classifier(examples: DataFrame, panel: Panel, prior: np.ndarray) -> np.ndarray:

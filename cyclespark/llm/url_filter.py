@@ -46,8 +46,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     rule wins, host and path counted together; then the one with the longer host; and of equal
     rules the one that blocks. Without a rule, ``rule`` is null and the verdict is ``default``.
 
-    A rule with a null path fits every path; one without a host or a verdict is ignored. Repeated
-    pages are repeated in the result, ids may be null, and either table may be empty.
+    A rule with a null path fits every path. One without a verdict, or without a host of up to
+    ``MAX_LABELS`` labels, is ignored. Repeated pages are repeated in the result, ids may be null,
+    and either table may be empty.
     """
     stacks = materialize(_rule_stacks(rules), "url-rules")
     depths = [row.depth for row in stacks.select("depth").distinct().collect()]

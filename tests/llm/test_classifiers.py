@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cyclespark.llm.label_model import UNKNOWN, fit_label_model
 from cyclespark.llm.linear import fit_logistic, margins, sigmoid
 from cyclespark.llm.quality import score_quality
+from cyclespark.llm.sampling import smallest_lots
 from cyclespark.llm.toxicity import fit_toxicity
 from tests.llm.corpus import cluttered, documents, odd_rows, prose
 
@@ -66,6 +67,20 @@ def test_labels_teach_words_that_no_lexicon_has(spark):
     assert len(scores) == docs.count() and all(0 <= score <= 1 for score in scores)
 
 
+def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    rows = [(n, abusive(n, ["zorga"]) if n % 8 == 0 else prose(n, 60)) for n in range(160)]
+    rows += [(8 * n, f"{rows[0][1]} bystander {prose(n, 1)}") for n in range(20, 80)]
+    known = labels(spark, "toxic", [(n, int(n % 8 == 0)) for n, _ in rows])
+    lexicons = fit_toxicity(documents(spark, rows), known).panel.lexicons
+    mined = {word for lexicon in lexicons for word in lexicon.words}
+    assert "zorga" in mined and "bystander" not in mined
+
+
+def test_a_sample_is_the_rows_with_the_smallest_lots(spark):
+    rows, lot = spark.range(50_000), F.xxhash64("id")
+    assert smallest_lots(rows, lot, 300, 50_000).collect() == rows.orderBy(lot).take(300)
+
+
 def test_without_labels_the_classifier_reaches_beyond_the_voters(spark):
     insults = ["idiot", "Pathetic,", "SCUM!"]
     rows = [
