@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cyclespark.jobs.risk import RiskStore
 from cyclespark.jobs.runs import Run, side_by_side
 from cyclespark.modelling import feature_choice, labels, screening, tailored
-from cyclespark.schemas import ECONOMY
 from cyclespark.settings import DEFAULTS, Settings
 from cyclespark.sources.folders import Folder, materialize
 from cyclespark.sources.tables import Table
