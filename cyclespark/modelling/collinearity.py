@@ -54,11 +54,26 @@ def _unexplained(products: Products, target: str, regressors: Sequence[str]) ->
     return Fraction(matrix[0][0], divisor)
 
 
-def _inflation(products: Products, term: str, features: Sequence[str]) -> float:
-    """The VIF of a feature, or of the constant, among these features; it may be infinite."""
-    total = _unexplained(products, term, [] if term == CONSTANT else [CONSTANT])
-    left = _unexplained(products, term, [other for other in (CONSTANT, *features) if other != term])
-    return float(total / left) if left and total / left <= LARGEST_VIF else math.inf
+def _all_unexplained(products: Products, terms: Sequence[str]) -> list[Fraction]:
+    """Each term's residual on all the others: at full rank, 1 over the inverse's diagonal."""
+    size, divisor = len(terms), 1
+    rows = [[products[a, b] for b in terms] + [int(a == b) for b in terms] for a in terms]
+    for step in range(size):
+        lead, pivot = rows[step], rows[step][step]
+        if pivot == 0:
+            return [_unexplained(products, a, [b for b in terms if b != a]) for a in terms]
+        rows = [[(pivot * a - row[step] * b) // divisor for a, b in zip(row, lead)] for row in rows]
+        rows[step], divisor = lead, pivot
+    return [Fraction(divisor, row[size + place]) for place, row in enumerate(rows)]
+
+
+def _inflations(products: Products, features: Sequence[str]) -> dict[str, float]:
+    """The VIF of the constant and of each of these features; it may be infinite."""
+    terms, factors = (CONSTANT, *features), {}
+    for term, left in zip(terms, _all_unexplained(products, terms)):
+        total = _unexplained(products, term, [] if term == CONSTANT else [CONSTANT])
+        factors[term] = float(total / left) if left and total / left <= LARGEST_VIF else math.inf
+    return factors
 
 
 def _finite(factor: float) -> float | None:
@@ -100,9 +115,9 @@ def variance_inflation(rows: DataFrame, feature_sets: Mapping[str, Sequence[str]
 
     def solve(products: Products) -> list:
         return [
-            (name, term, _finite(_inflation(products, term, features)))
+            (name, term, _finite(factor))
             for name, features in feature_sets.items()
-            for term in (CONSTANT, *features)
+            for term, factor in _inflations(products, features).items()
         ]
 
     features = sorted(set().union(*feature_sets.values()))
@@ -122,8 +137,8 @@ def eliminate_collinear(rows: DataFrame, features: Sequence[str], limit: float =
         remaining = [name for name in features if _unexplained(products, name, [CONSTANT])]
         outcome = {name: (name, 0, None) for name in features}
         for number in range(1, len(remaining) + 1):
-            factors = {name: _inflation(products, name, remaining) for name in remaining}
-            greatest = max(factors.values())
+            factors = _inflations(products, remaining)
+            greatest = max(factors[name] for name in remaining)
             if greatest < limit:
                 outcome.update({name: (name, None, factors[name]) for name in remaining})
                 break
