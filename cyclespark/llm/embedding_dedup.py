@@ -9,6 +9,10 @@
 
 A pair is counted in the first table in which it meets. Tasks return counts and spanning trees,
 never pairs, and a bucket that is too large for a task is split into tiles without loss.
+
+A huge group of close copies would still be compared with itself in every table. Such groups show
+in the sample. All vectors within half the threshold's angle of a group's centre are linked with
+each other by the triangle inequality, so such a *clique* is counted and not compared.
 """
 
 from __future__ import annotations
@@ -25,12 +29,16 @@ from pyspark.sql import functions as F
 
 from cyclespark.llm.arrays import to_lists, to_matrix
 from cyclespark.llm.components import connected_components, smallest_roots
-from cyclespark.llm.joins import salted_lookup
+from cyclespark.llm.joins import broadcast_if_few, salted_lookup
 from cyclespark.llm.quantiser import SKETCH_BITS, Quantiser, fit_quantiser, unit
+from cyclespark.llm.sampling import smallest_lots
 from cyclespark.llm.tiles import deal_tiles, map_tiles, tile_bounds
 from cyclespark.sources.folders import materialize
 
-RETRIEVED = "tile long, side int, table int, id long"
+RETRIEVED = "tile long, side int, table int, id long, clique int"
+NO_CLIQUE = -1
+# Fewer vectors of the sample than this say nothing about the size of their group.
+MIN_SAMPLED = 4
 # Rounding must not put parallel vectors, or others exactly at the threshold, below it.
 ROUNDING = 1e-15
 
@@ -64,16 +72,29 @@ def find_similar_vectors(
     )
     digest = F.struct(*[F.xxhash64(F.lit(seed), vector).alias(seed) for seed in ("high", "low")])
     rows = embeddings.select(
-        F.col("vec_id").cast("long").alias("id"), digest.withField("usable", usable).alias("digest"), vector
+        F.col("vec_id").cast("long").alias("id"),
+        digest.withField("usable", usable).alias("digest"),
+        vector,
     )
     classes = materialize(
         rows.where("digest.usable")
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first(vector).alias("embedding")),
+        .agg(F.min("id"), F.count("*"), F.first(vector))
+        .toDF("digest", "id", "copies", "embedding"),
         "distinct-vectors",
     )
-    quantiser = fit_quantiser(_sample(classes, sample_size), classes.count(), threshold, recall)
-    found = materialize(_neighbours(classes, quantiser, threshold, block_vectors), "neighbours")
+    count = classes.count()
+    sample = _unit_vectors(smallest_lots(classes, F.col("digest.high"), sample_size, count))
+    quantiser = fit_quantiser(sample, count, threshold, recall)
+    centres = _centres(sample, threshold, block_vectors * len(sample) / max(count, 1))
+    encode = F.arrow_udf(
+        lambda vectors: _encode(vectors, quantiser, centres, threshold),
+        "substrings array<int>, sketch array<long>, clique int",
+    )
+    codes = classes.withColumns({"length": F.size(vector), "code": encode(vector)})
+    coded = materialize(codes.select("id", "copies", "length", "code.*"), "codes")
+    neighbours = _neighbours(coded, classes, quantiser, threshold, block_vectors)
+    found = materialize(neighbours.union(_within_cliques(coded)), "neighbours")
 
     by_digest = (
         classes.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -94,9 +115,9 @@ def find_similar_vectors(
     )
 
 
-def _sample(classes: DataFrame, size: int) -> np.ndarray:
-    """Up to ``size`` unit vectors of the commonest length, the same ones in every run."""
-    drawn = classes.orderBy("digest").limit(size).select("embedding").toArrow()["embedding"]
+def _unit_vectors(sample: DataFrame) -> np.ndarray:
+    """Those vectors of a bounded sample that have the commonest length."""
+    drawn = sample.select("embedding").toArrow()["embedding"]
     if not len(drawn):
         return np.ones((1, 2)) / np.sqrt(2)
     lengths = pc.list_value_length(drawn)
@@ -104,20 +125,46 @@ def _sample(classes: DataFrame, size: int) -> np.ndarray:
     return unit(to_matrix(drawn.filter(pc.equal(lengths, dimension)), dimension))
 
 
+def _centres(sample: np.ndarray, threshold: float, crowd: float) -> np.ndarray:
+    """The centres of the groups with more than ``crowd`` sampled vectors, the largest first."""
+    centres = []
+    blocks = np.array_split(sample, len(sample) // 256 + 1)
+    near = np.vstack([block @ sample.T >= threshold for block in blocks])
+    sizes = near.sum(axis=1)
+    while sizes.max() > max(crowd, MIN_SAMPLED):
+        members = np.flatnonzero(near[sizes.argmax()])
+        centres.append(sample[members].sum(axis=0))
+        sizes -= near[:, members].sum(axis=1)
+        near[:, members] = False
+    return unit(np.reshape(centres, (-1, sample.shape[1])))
+
+
+def _within_cliques(coded: DataFrame) -> DataFrame:
+    """Per member of a clique: its ``id``, the clique's ``root``, and its ``links`` there."""
+    members = coded.where(F.col("clique") != NO_CLIQUE)
+    # There are fewer cliques than vectors in the sample.
+    cliques = members.groupBy("clique").agg(
+        F.min("id").alias("root"), F.sum("copies").alias("size")
+    )
+    links = F.col("size") - F.col("copies")
+    return members.join(F.broadcast(cliques), "clique").select("id", "root", links.alias("links"))
+
+
 def _neighbours(
-    classes: DataFrame, quantiser: Quantiser, threshold: float, capacity: int
+    coded: DataFrame, classes: DataFrame, quantiser: Quantiser, threshold: float, capacity: int
 ) -> DataFrame:
-    """Per tile and linked vector: its ``id``, its ``links`` there, and a ``root`` that it reaches."""
-    encode = F.arrow_udf(
-        lambda vectors: _encode(vectors, quantiser), "substrings array<int>, sketch array<long>"
+    """Per tile and linked vector: its ``id``, a ``root`` it reaches, and its ``links`` there."""
+    bucket = F.xxhash64("table", "substring", "length")
+    postings = coded.select("*", F.posexplode("substrings").alias("table", "substring")).select(
+        bucket.alias("group"), "table", "id", "sketch", "clique"
     )
-    postings = (
-        classes.select("id", F.size("embedding").alias("length"), encode("embedding").alias("code"))
-        .select("*", F.posexplode_outer("code.substrings").alias("table", "substring"))
-        .select(F.xxhash64("table", "substring", "length").alias("group"), "table", "id", "code.sketch")
+    in_cliques = postings.where(F.col("clique") != NO_CLIQUE)
+    largest = broadcast_if_few(in_cliques.groupBy("group").agg(F.min("clique").alias("largest")))
+    settled = F.col("clique").eqNullSafe(F.col("largest"))
+    tiled = deal_tiles(postings.join(largest, "group", "left"), F.lit(1), capacity, settled)
+    retrieved = map_tiles(
+        tiled.drop("largest"), partial(_retrieve, radius=quantiser.radius), RETRIEVED
     )
-    tiled = deal_tiles(postings, F.lit(1), capacity)
-    retrieved = map_tiles(tiled, partial(_retrieve, radius=quantiser.radius), RETRIEVED)
     return map_tiles(
         retrieved.join(classes.select("id", "copies", "embedding"), "id"),
         partial(_rerank, quantiser=quantiser, threshold=threshold),
@@ -134,44 +181,56 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, unit(to_matrix(vectors.take(rows), length))
 
 
-def _encode(vectors: pa.Array, quantiser: Quantiser) -> pa.Array:
+def _encode(
+    vectors: pa.Array, quantiser: Quantiser, centres: np.ndarray, threshold: float
+) -> pa.Array:
+    within_half_angle = np.sqrt((1 + threshold) / 2) + 1e-9
+    cliques = np.full(len(vectors), NO_CLIQUE, np.int32)
     substrings = np.zeros((len(vectors), quantiser.tables), np.int32)
     sketches = np.zeros((len(vectors), SKETCH_BITS // 64), np.int64)
     for rows, units in _by_length(vectors):
         substrings[rows] = quantiser.substrings(units, quantiser.tables)
         sketches[rows] = quantiser.sketches(units)
-    columns = {"substrings": to_lists(substrings), "sketch": to_lists(sketches)}
+        if len(centres) and units.shape[1] == centres.shape[1]:
+            inside = units @ centres.T >= within_half_angle
+            cliques[rows] = np.where(inside.any(axis=1), inside.argmax(axis=1), NO_CLIQUE)
+    columns = {"substrings": to_lists(substrings), "sketch": to_lists(sketches), "clique": cliques}
     return pa.record_batch(columns).to_struct_array()
 
 
-def _belonging(sides: np.ndarray) -> np.ndarray:
+def _belonging(sides: np.ndarray, cliques: np.ndarray) -> np.ndarray:
     """Which ordered pairs of a tile's rows are that tile's to compare."""
-    return sides[:, None] != sides if sides[0] else ~np.eye(len(sides), dtype=bool)
+    meeting = sides[:, None] != sides if sides[0] else ~np.eye(len(sides), dtype=bool)
+    return meeting & ((cliques[:, None] != cliques) | (cliques == NO_CLIQUE))
 
 
 def _retrieve(postings: pa.RecordBatch, radius: int) -> Iterator[pa.RecordBatch]:
     """The postings whose sketch is within the radius of another in their tile."""
     sketches = to_matrix(postings["sketch"], SKETCH_BITS // 64).T.astype(np.uint64, "C")
-    sides = postings["side"].to_numpy()
+    sides, cliques = postings["side"].to_numpy(), postings["clique"].to_numpy()
     retrieved = np.zeros(len(postings), bool)
     for start, stop in pairwise(tile_bounds(postings)):
         distances = np.zeros([stop - start] * 2, np.uint16)
         for longs in sketches[:, start:stop]:
             distances += np.bitwise_count(longs[:, None] ^ longs)
-        retrieved[start:stop] = ((distances <= radius) & _belonging(sides[start:stop])).any(axis=1)
-    yield postings.select(["tile", "side", "table", "id"]).filter(retrieved)
+        belonging = _belonging(sides[start:stop], cliques[start:stop])
+        retrieved[start:stop] = ((distances <= radius) & belonging).any(axis=1)
+    yield postings.select(["tile", "side", "table", "id", "clique"]).filter(retrieved)
 
 
 def _rerank(
     candidates: pa.RecordBatch, quantiser: Quantiser, threshold: float
 ) -> Iterator[pa.RecordBatch]:
     """Link by exact cosine the pairs of each tile that met in no earlier table."""
-    ids, sides, tables, copies = (candidates[c].to_numpy() for c in ("id", "side", "table", "copies"))
+    ids, sides, tables, copies, cliques = (
+        candidates[c].to_numpy() for c in ("id", "side", "table", "copies", "clique")
+    )
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)
     for start, stop in pairwise(tile_bounds(candidates)):
         for rows, units in _by_length(candidates["embedding"][start:stop]):
             rows = rows + start
-            linked = (units @ units.T >= threshold - ROUNDING) & _belonging(sides[rows])
+            linked = units @ units.T >= threshold - ROUNDING
+            linked &= _belonging(sides[rows], cliques[rows])
             for keys in quantiser.substrings(units, tables[start]).T:
                 linked &= keys[:, None] != keys
             links[rows] = linked @ copies[rows]

@@ -1,4 +1,4 @@
-"""Binary codes by iterative quantisation (Gong and Lazebnik, 2011), and the tables to index them."""
+"""Binary codes by iterative quantisation (Gong and Lazebnik, 2011), and tables to index them."""
 
 from __future__ import annotations
 
@@ -13,8 +13,8 @@ SKETCH_BITS = 256
 MAX_COMPONENTS = 256
 MAX_TABLES = 256
 SUBSTRING_BITS = range(6, 32)
-# Shuffling one posting costs about as much as this many Hamming distances.
-POSTING_COST = 256
+# One posting, with the network and disk that it takes, is reckoned as so many Hamming distances.
+POSTING_COST = 2048
 TRIAL_PAIRS = 4096
 
 
@@ -116,15 +116,18 @@ def _directions(centred: np.ndarray, random: np.random.Generator) -> Iterator[np
         yield from (components @ learn_rotation(projected, random)).T
 
 
-def _cheapest_layout(near: np.ndarray, far: np.ndarray, rows: int, missed: float) -> tuple[int, int]:
+def _cheapest_layout(
+    near: np.ndarray, far: np.ndarray, rows: int, missed: float
+) -> tuple[int, int]:
     """The number and width of tables that miss few enough near pairs at the least cost.
 
     If there are none, one table of no bits puts all vectors into one bucket, which is exact.
     """
     layouts = []
     agreements, pairs = np.unique(near, return_counts=True)
+    table_counts = np.arange(1, MAX_TABLES + 1)[:, None]
     for width in SUBSTRING_BITS:
-        misses = (1 - agreements**width) ** np.arange(1, MAX_TABLES + 1)[:, None] @ pairs / len(near)
+        misses = (1 - agreements**width) ** table_counts @ pairs / len(near)
         if misses[-1] <= missed:
             tables = int(np.argmax(misses <= missed)) + 1
             layouts.append((tables * (POSTING_COST + rows * np.mean(far**width)), tables, width))

@@ -33,22 +33,26 @@ def test_recall_of_pairs_just_above_the_threshold(spark, dimension, shift):
     originals = unit(random.standard_normal((1_500, dimension)) + shift)
     twins = at_cosine(originals, random.uniform(0.895, 0.91, len(originals)), random)
     vectors = np.vstack([originals, twins]).astype(np.float32)
-    result = find_similar_vectors(embeddings(spark, list(enumerate(vectors.tolist()))), sample_size=1_000)
+    result = find_similar_vectors(
+        embeddings(spark, list(enumerate(vectors.tolist()))), sample_size=1_000
+    )
     found = np.array([row.n_links for row in result.orderBy("vec_id").collect()])
     expected = linked_pairs(vectors).sum(axis=1)
     assert (found <= expected).all()
     assert found.sum() >= 0.95 * expected.sum() > 1_000
 
 
-def test_hot_groups_are_counted_exactly(spark):
+@pytest.mark.parametrize("sample_size", [4, 4_096], ids=["in_tiles", "as_a_clique"])
+def test_hot_groups_are_counted_exactly(spark, sample_size):
     random = np.random.default_rng(8)
     others = unit(random.standard_normal((300, 32)))
-    close = at_cosine(others[[0] * 250], np.full(250, 0.995), random)
+    close = at_cosine(others[[0] * 250], np.array([0.96, *[0.995] * 249]), random)
     vectors = np.vstack([others, close, others[[0] * 100], 3 * others[[1] * 5]]).astype(np.float32)
     vectors = random.permutation(vectors)
     linked = linked_pairs(vectors)
     root = components(range(len(vectors)), np.argwhere(linked).tolist())
-    result = find_similar_vectors(embeddings(spark, list(enumerate(vectors.tolist()))), block_vectors=40)
+    given = embeddings(spark, list(enumerate(vectors.tolist())))
+    result = find_similar_vectors(given, sample_size=sample_size, block_vectors=40)
     same_rows(result, [(n, int(linked[n].sum()), root[n], root[n] == n) for n in root])
 
 
@@ -58,7 +62,9 @@ def test_odd_vectors(spark):
     rows += [(22, [1.0, 2.0]), (22, [1.0, 2.0]), (23, [1e30, 2e30]), (24, [1e-30, 2e-30])]
     rows += [(25, [-1.0, -2.0]), (26, [2.0, 4.0, 0.1])]
     alone = [(n, 0, n, True) for n in [*range(12), None, 20, 25]]
-    grouped = [(n, 3, 22, n == 22) for n in (22, 22, 23, 24)] + [(21, 1, 21, True), (26, 1, 21, False)]
+    grouped = [(n, 3, 22, n == 22) for n in (22, 22, 23, 24)] + [
+        (21, 1, 21, True), (26, 1, 21, False)
+    ]
     same_rows(find_similar_vectors(embeddings(spark, rows)), alone + grouped)
     assert find_similar_vectors(embeddings(spark, [])).isEmpty()
 
