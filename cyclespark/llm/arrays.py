@@ -33,8 +33,13 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
-        distinct = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[self.codes]
+        return string_hashes(self.vocabulary)[self.codes]
+
+
+def string_hashes(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    as_bytes = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64)
 
 
 def slices(weights: np.ndarray, capacity: int) -> Iterator[slice]:

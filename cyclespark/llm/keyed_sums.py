@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclespark.llm.arrays import chunks, offsets, to_lists
+from cyclespark.llm.batches import bound_text_batches
 from cyclespark.sources.folders import materialize
 
 # Gives the 64-bit keys of some texts in a row, and how many each text has, which is one at least.
@@ -28,6 +29,7 @@ DOCUMENT = "struct<doc_id: long, text_hash: long>"
 
 def count_keys(documents: DataFrame, keys_of: KeysOf, counted: Column) -> DataFrame:
     """Every ``key`` of any ``text``, with its ``count`` in those where ``counted`` is true."""
+    bound_text_batches(documents.sparkSession)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclespark.llm.arrays import to_lists, to_matrix
+from cyclespark.llm.batches import bound_text_batches
 from cyclespark.llm.components import LINKS, connected_components
 from cyclespark.llm.joins import broadcast_if_few, by_id, salted_lookup
 from cyclespark.llm.signatures import LOW_BITS, PER_LONG, SIGNATURE, MinHash
@@ -56,6 +57,7 @@ def find_near_duplicates(
     are kept. Rows that share an id are all returned, in one component. Columns other than
     ``doc_id`` and ``text`` are ignored, and no rows give no rows.
     """
+    bound_text_batches(documents.sparkSession)
     sign = F.arrow_udf(lambda texts: method.sign(texts), SIGNATURE)
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     signed = materialize(texts.select("id", sign("text").alias("s")).select("id", "s.*"), "signed")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclespark.llm.arrays import chunks
+from cyclespark.llm.batches import bound_text_batches
 from cyclespark.llm.packing_plan import Plan, plan_sequences
 from cyclespark.llm.tokens import Encoder, cut_pieces
 from cyclespark.sources.folders import materialize
@@ -45,6 +46,7 @@ def tokenize_pieces(
     A null or empty text is the end id alone. Repeated rows are separate documents, ids may be
     null, columns other than ``doc_id`` and ``text`` are ignored, and no rows give no rows.
     """
+    bound_text_batches(documents.sparkSession)
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     shared = documents.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
 

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cyclespark.llm.batches import bound_text_batches
 from cyclespark.llm.linear import fit_logistic, margins
 from cyclespark.llm.quality_views import (
     CATEGORY_BUCKETS,
@@ -56,6 +57,7 @@ def score_quality(
     and bad documents, nothing can be learnt and every other text is kept. Repeated rows are
     repeated in the result, other columns are ignored, and no rows give no rows.
     """
+    bound_text_batches(documents.sparkSession)
     views = [View("content", CONTENT_MEASURES), View("metadata", PAGE_MEASURES, len(categories))]
     measured = materialize(_measured(documents, labels, categories, max_labelled), "measures")
     usable = measured.where("NOT blank")

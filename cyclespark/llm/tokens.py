@@ -7,13 +7,15 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cyclespark.llm.arrays import cut_bytes, offsets, ranges, raw_bytes
+from cyclespark.llm.arrays import cut_bytes, offsets, ranges, raw_bytes, string_hashes
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_FRAGMENTS = 1_000_000
-MAX_CACHED_BYTES = 2**24
+# Fragments are remembered in arrays, at a sixth of the size of a dictionary.
+KNOWN = pa.schema({"hash": pa.uint64(), "fragment": pa.string(), "ids": pa.binary()})
+MAX_KNOWN_BYTES = 40 * 2**20
 
 
 def _byte_set(values) -> np.ndarray:
@@ -42,8 +44,7 @@ class Encoder:
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.starts_word = SOLID & ~_byte_set(token.content.encode()[0] for token in added)
         self.end_id = end_id
-        self.known: dict[str, bytes] = {}
-        self.known_bytes = 0
+        self.known, self.by_hash = pa.RecordBatch.from_pylist([], KNOWN), np.arange(0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by the end id, and their lengths."""
@@ -62,16 +63,24 @@ class Encoder:
         return np.insert(packed.view(ID_TYPE), ends[1:], self.end_id), np.diff(ends) + 1
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if len(self.known) > MAX_CACHED_FRAGMENTS or self.known_bytes > MAX_CACHED_BYTES:
-            self.known, self.known_bytes = {}, 0
-        fragments = distinct.to_numpy(zero_copy_only=False)
-        packed = list(map(self.known.get, fragments))
-        for place in [place for place, ids in enumerate(packed) if ids is None]:
-            fragment = fragments[place]
-            ids = self.tokenizer.encode(fragment, add_special_tokens=False).ids
-            packed[place] = self.known[fragment] = np.array(ids, ID_TYPE).tobytes()
-            self.known_bytes += len(fragment)
-        return pa.array(packed, pa.large_binary())
+        """The packed ids of distinct fragments. Hashes only find them; the strings decide."""
+        if self.known.nbytes > MAX_KNOWN_BYTES:
+            self.known, self.by_hash = self.known[:0], self.by_hash[:0]
+        hashes = string_hashes(distinct)
+        order = np.argsort(hashes)
+        hashes, fragments, known = hashes[order], distinct.take(order).cast(pa.string()), self.known
+        places = np.searchsorted(known["hash"].to_numpy()[self.by_hash], hashes)
+        rows = pa.array(self.by_hash).take(pa.array(places, mask=places == len(known)))
+        is_new = pc.not_equal(known["fragment"].take(rows), fragments).fill_null(True)
+
+        new = pc.indices_nonzero(is_new).to_numpy()
+        unseen, new_rows = fragments.take(new), len(known) + np.arange(len(new))
+        encoded = (self.tokenizer.encode(f, add_special_tokens=False) for f in unseen.tolist())
+        packed = [np.array(each.ids, ID_TYPE).tobytes() for each in encoded]
+        known = pa.concat_batches([known, pa.record_batch([hashes[new], unseen, packed], KNOWN)])
+        self.known, self.by_hash = known, np.insert(self.by_hash, places[new], new_rows)
+        rows = pc.replace_with_mask(rows, is_new, pa.array(new_rows))
+        return known["ids"].take(rows.take(np.argsort(order)))
 
 
 def cut_pieces(ids: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, dict]:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cyclespark.llm.arrays import LETTERS_AND_DIGITS, chunks, split_words, to_lists
+from cyclespark.llm.batches import bound_text_batches
 from cyclespark.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from cyclespark.llm.linear import Sparse, fit_logistic, margins, sigmoid
 from cyclespark.llm.sampling import smallest_lots
@@ -85,6 +86,7 @@ def fit_toxicity(
     toxic one counts. A null text is empty and other columns are ignored. Without documents, the
     model goes by the given voters alone.
     """
+    bound_text_batches(documents.sparkSession)
     texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
     labels = texts.select("doc_id", F.lit(0).alias("toxic")).limit(0) if labels is None else labels
     known = (

@@ -39,7 +39,10 @@ def test_remembered_fragments_give_the_ids_of_whole_texts(name):
     scraps = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u1680.,!')#7é×語😀", "  ", "'s", "ab", "T"]
     scraps.append("<|endoftext|>")
     texts = ["".join(draw.choices(scraps, k=draw.randrange(12))) for _ in range(20_000)]
-    ids, lengths = Encoder(definition(name), 0).encode(pa.array(texts))
+    encoder = Encoder(definition(name), 0)
+    for earlier in ([""], texts[:5_000], texts[3_000:9_000]):
+        encoder.encode(pa.array(earlier))
+    ids, lengths = encoder.encode(pa.array(texts))
     whole = Tokenizer.from_str(definition(name)).encode_batch(texts, add_special_tokens=False)
     assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == [
         [*each.ids, 0] for each in whole
