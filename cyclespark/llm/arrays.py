@@ -12,8 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# Kernels need some ten times the text that they work on, so they take a batch in chunks.
-CHUNK_BYTES = 2**21
+# Kernels need many times the text that they work on, so they take a batch in chunks.
+CHUNK_BYTES = 2**20
 
 # Byte translations that decide what a word is. Both lower-case A to Z.
 BETWEEN_BLANKS = bytes(range(256)).lower()
@@ -51,7 +51,11 @@ def slices(weights: np.ndarray, capacity: int) -> Iterator[slice]:
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Whole texts in chunks of about ``CHUNK_BYTES``, with empty texts in place of nulls."""
     texts = texts.fill_null("")
-    return (texts[part] for part in slices(pc.binary_length(texts).to_numpy() + 1, CHUNK_BYTES))
+    for part in slices(pc.binary_length(texts).to_numpy() + 1, CHUNK_BYTES):
+        yield texts[part]
+    # Workers are reused, and their allocators would keep the peak of every earlier kernel.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
