@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Unfinished writes start with an underscore, which hides them from every Spark scan.
 PENDING = "_pending"
 
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -97,7 +100,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cyclespark-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared).temporary(purpose)
+    folder = Folder(spark, shared).temporary(purpose)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving the block, give back the scratch space that this thread took inside it."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            _release(folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -115,9 +133,32 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     try:
         yield _written(rows, folder)
     finally:
-        system, path = folder._hadoop()
-        system.delete(path, True)
-        system.cancelDeleteOnExit(path)
+        _release(folder)
+
+
+def chained(
+    rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> Iterator[DataFrame]:
+    """Apply named steps one after the other, and yield each result as :func:`materialize` would.
+
+    A result can be read only until the next one is written, and what a step materializes on its
+    way goes when the step ends. So a chain of any length needs the space of one step.
+    """
+    spent = None
+    for purpose, step in steps:
+        folder = scratch_folder(rows.sparkSession, purpose)
+        with scratch_scope():
+            rows = _written(step(rows), folder)
+        if spent:
+            _release(spent)
+        spent = folder
+        yield rows
+
+
+def _release(scratch: Folder) -> None:
+    system, path = scratch._hadoop()
+    system.delete(path, True)
+    system.cancelDeleteOnExit(path)
 
 
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:

@@ -14,7 +14,7 @@ from cyclespark import schemas
 from cyclespark.operators.changes import with_actions
 from cyclespark.sources import database, tables
 from cyclespark.sources.exports import export
-from cyclespark.sources.folders import CHECKPOINT_SETTING, materialize
+from cyclespark.sources.folders import CHECKPOINT_SETTING, chained, materialize, scratch_scope
 from cyclespark.sources.formats import CSV, JSON, PARQUET
 from cyclespark.sources.landing import SERIES_VALUES, Landing
 from cyclespark.sources.tables import Table
@@ -130,6 +130,31 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, rows):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_a_scope_gives_back_only_its_own_scratch_space_even_if_it_fails(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    earlier = materialize(spark.range(3), "earlier")
+    with scratch_scope():
+        outer = materialize(earlier, "scoped")
+        with pytest.raises(KeyError), scratch_scope():
+            materialize(outer, "scoped")
+            raise KeyError
+        assert outer.count() == 3 and len(list(shared.glob("scoped-*"))) == 1
+    assert earlier.count() == 3 and not list(shared.glob("scoped-*"))
+
+
+def test_a_chain_holds_only_its_latest_result_and_leaves_its_input(spark):
+    def doubled(numbers):
+        return materialize(numbers, "link").withColumn("id", 2 * F.col("id"))
+
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    given = materialize(spark.range(1, 2), "given")
+    seen = [
+        (result.first().id, len(list(shared.glob("link-*"))))
+        for result in chained(given, [("link", doubled)] * 3)
+    ]
+    assert seen == [(2, 1), (4, 1), (8, 1)] and given.first().id == 1
+
+
 @pytest.mark.parametrize("file_format", [CSV, JSON, PARQUET], ids=lambda each: each.name)
 def test_formats_return_exactly_what_was_written(spark, folder, file_format):
     # Made-up texts from the characters that trip up parsers.
