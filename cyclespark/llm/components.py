@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclespark.sources.folders import materialize
+from cyclespark.sources.folders import chained, materialize
 
 LINKS = "id long, root long"
 LINKS_PER_TASK = 1_000_000
@@ -41,16 +42,16 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     ``links`` has the same two columns, in either order of size. First each task reduces its own
     links to stars. Rounds of hooking and pointer jumping (Liu and Tarjan, 2019) then join the
     stars of different tasks; their number grows with the logarithm of the longest chain. Every
-    round is written to the shared folder, which also lets Spark split the joins of a hot root.
+    round is written to the shared folder, which also lets Spark split the joins of a hot root,
+    and takes the place of the round before.
     """
     links = materialize(links.select("id", "root").distinct(), "links")
     tasks = max(1, math.ceil(links.count() / links_per_task))
     contracted = links.coalesce(tasks).mapInArrow(lambda b: _contract(b, links_per_task), LINKS)
     links = materialize(contracted, "stars")
-    settled = tasks == 1
-    while not settled:
-        links = materialize(_hook_and_jump(links), "stars")
-        settled = links.where("moved").isEmpty()
+    if tasks > 1:
+        rounds = chained(links, repeat(("stars", _hook_and_jump)))
+        links = next(after for after in rounds if after.where("moved").isEmpty())
     return links.select("id", "root")
 
 
