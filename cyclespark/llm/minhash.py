@@ -22,7 +22,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclespark.llm.arrays import to_lists, to_matrix
@@ -54,13 +54,58 @@ def find_near_duplicates(
     document is ``kept``.
 
     A text that is null or has no words links with nothing, and nor does a row without an id; they
-    are kept. Rows that share an id are all returned, in one component. Columns other than
-    ``doc_id`` and ``text`` are ignored, and no rows give no rows.
+    are kept. Rows that share an id are all returned. They are in one component, but for those
+    with the very set of a smaller id, which go with that one. Columns other than ``doc_id`` and
+    ``text`` are ignored, and no rows give no rows.
     """
+    return _grouped(documents, method, block_documents).drop("digest")
+
+
+def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
+    """One document of each component, with all its columns.
+
+    Of kept rows that share an id, the one with the most shingles stays, and of those the one with
+    the shortest text. Any tie that is left goes by the rows' content.
+    """
+    found = _grouped(documents, method, BLOCK_DOCUMENTS).where(F.col("doc_id").isNotNull())
+    to_mend = materialize(
+        found.groupBy("doc_id")
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+        .where("NOT kept OR n_rows > 1"),
+        "duplicate-ids",
+    )
+    single = by_id(documents, to_mend, "anti")
+    repeated = to_mend.where("kept")
+    if repeated.isEmpty():
+        return single
+
+    rivals = materialize(
+        by_id(documents, repeated, "semi")
+        .select("doc_id", F.struct("*").alias("row"), _signature(method))
+        .select("doc_id", "row", "signature.size", "signature.digest"),
+        "repeated-ids",
+    )
+    best_first = Window.partitionBy("doc_id").orderBy(
+        F.desc("size"), F.length("row.text"), F.col("row").cast("string")
+    )
+    return single.union(
+        rivals.join(found.where("kept").select("doc_id", "digest"), ["doc_id", "digest"], "semi")
+        .withColumn("rank", F.row_number().over(best_first))
+        .where("rank = 1")
+        .select("row.*")
+    )
+
+
+def _signature(method: MinHash) -> Column:
+    return F.arrow_udf(lambda texts: method.sign(texts), SIGNATURE)("text").alias("signature")
+
+
+def _grouped(documents: DataFrame, method: MinHash, block_documents: int) -> DataFrame:
+    """The result of ``find_near_duplicates``, with the ``digest`` of each row's set."""
     bound_text_batches(documents.sparkSession)
-    sign = F.arrow_udf(lambda texts: method.sign(texts), SIGNATURE)
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
-    signed = materialize(texts.select("id", sign("text").alias("s")).select("id", "s.*"), "signed")
+    signatures = texts.select("id", _signature(method)).select("id", "signature.*")
+    signed = materialize(signatures, "signed")
     classes = materialize(
         signed.where("size > 0 AND id IS NOT NULL")
         .groupBy("digest", "size")
@@ -81,26 +126,10 @@ def find_near_duplicates(
         F.col("size").cast("long").alias("n_shingles"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("id")).alias("kept"),
+        "digest",
     )
 
 
-def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """The kept documents with all their columns. Of rows that share an id, one stays."""
-    to_mend = materialize(
-        find_near_duplicates(documents, method)
-        .where(F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
-        .where("NOT kept OR n_rows > 1"),
-        "duplicate-ids",
-    )
-    single = by_id(documents, to_mend, "anti")
-    repeated = to_mend.where("kept")
-    if repeated.isEmpty():
-        return single
-    return single.union(by_id(documents, repeated, "semi").dropDuplicates(["doc_id"]))
-
-
 def _prefixes(classes: DataFrame, method: MinHash) -> DataFrame:
     """Per document, the ``prefix`` of its lists, each below an upper bound of its length.
 

@@ -88,6 +88,14 @@ def test_one_row_of_each_group_stays(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
+def test_every_group_keeps_a_row_where_one_id_has_several_texts(spark):
+    first, second, third = prose("first", 90), prose("second", 40), prose("third", 40)
+    rows = [(1, first), (5, first), (5, second), (5, None), (9, second)]
+    rows += [(7, third + "\n"), (7, third), (7, third + " ")]
+    kept = drop_near_duplicates(documents(spark, rows).withColumn("row", F.create_map()))
+    same_rows(kept.select("doc_id", "text"), [(1, first), (5, second), (7, third)])
+
+
 def test_components_over_many_tasks(spark):
     draw = random.Random(6)
     nodes = draw.sample(range(-1_000, 1_000), 900)
