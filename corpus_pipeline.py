@@ -4,25 +4,33 @@ Each stage takes the session, the documents that the stage before kept, and the
 tables, where it finds the labels and the benchmark. The four filters return the documents that
 they keep with all their columns. Every stage accepts null cells, repeated rows, further columns
 and an empty table.
+
+``run`` answers with the packing layout. ``build``, which is also this file's command, writes the
+sequences themselves and can be resumed::
+
+    spark-submit corpus_pipeline.py hdfs:///corpus hdfs:///builds/first
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclespark.llm import decontamination, minhash, quality, toxicity
-from cyclespark.llm.joins import by_id
+from cyclespark.jobs.runs import Run
+from cyclespark.llm import decontamination, minhash, packing, quality, toxicity
 from cyclespark.llm.queries import packing_layout, read_table
-from cyclespark.sources.folders import materialize
+from cyclespark.session import build_session
+from cyclespark.sources.folders import chained, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the co-trained classifier accepts.
 
-    Null and blank texts go. Rows that share an id go together if any of them is rejected.
+    Null and blank texts go. Different texts are judged apart, even if their ids are equal or null.
     """
-    scores = quality.score_quality(docs, read_table(spark, sf_dir, "labels"))
-    return by_id(docs, scores.where("NOT kept"), "anti")
+    return quality.drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,10 +50,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold neither ten consecutive words of an item nor all of a short one.
 
-    Texts without words stay. Rows that share an id go together if any of them is hit.
+    Texts without words stay. Different texts are judged apart, even if their ids are equal or null.
     """
-    found = decontamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return by_id(docs, found.where("n_hit > 0"), "anti")
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +70,45 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to ``documents``. Each result is written to the shared folder and reread.
+
+    It is removed once the next is complete, so that folder never holds more than two of them.
+    """
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    *_, layout = chained(read_table(spark, sf_dir, "documents"), steps)
+    return layout
+
+
+def build(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, int]:
+    """Write what each filter keeps, and the token ``sequences``, as tables below ``output_dir``.
+
+    Returns the number of rows of ``documents`` and of each of those tables. A table appears whole
+    or not at all, and one that is there is not made again. So a build that was stopped resumes if
+    it is given the same folder, and new input takes a new folder.
+    """
+    output = Run(spark, output_dir)
+    docs = read_table(spark, data_dir, "documents")
+    sizes = {"documents": docs.count()}
+    for name, stage in [*STAGES[:-1], ("sequences", _sequences)]:
+        with scratch_scope():
+            docs = output.keep(name, partial(stage, spark, docs, data_dir))
+        sizes[name] = docs.count()
+    return sizes
+
+
+def _sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return packing.assemble_sequences(packing.pack_pieces(packing.tokenize_pieces(docs)))
+
+
+def main() -> None:
+    """Build or resume from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Filter documents and pack them into sequences.")
+    parser.add_argument("data", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, or that of a build to resume")
+    arguments = parser.parse_args()
+    for name, rows in build(build_session(), arguments.data, arguments.output).items():
+        print(f"{name:<16}{rows:>16,}")
+
+
+if __name__ == "__main__":
+    main()

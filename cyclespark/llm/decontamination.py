@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclespark.llm.expressions import indices, words
+from cyclespark.llm.joins import without
 from cyclespark.sources.folders import materialize
 
 WINDOW_WORDS = 10
@@ -46,6 +47,18 @@ def find_contamination(
     ``item_id`` are one item, and an item without an id makes hits but is not listed. Repeated
     documents are repeated in the result, other columns are ignored, and either table may be empty.
     """
+    return _contamination(documents, benchmark, window_words).drop("text_hash")
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
+) -> DataFrame:
+    """The rows without a hit, with all their columns. Each is judged by its own text."""
+    return without(documents, _contamination(documents, benchmark, window_words).where("n_hit > 0"))
+
+
+def _contamination(documents: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The result of ``find_contamination``, with each row's ``text_hash``."""
     if window_words < 1:
         raise ValueError("a window needs one word at least")
     windows = materialize(_benchmark_windows(benchmark, window_words), "benchmark-windows")
@@ -60,7 +73,7 @@ def find_contamination(
         .select(*DOCUMENT, "n_words")
         .join(found, same_id & (F.col("text_hash") == F.col("found_hash")), "left")
         .select(
-            "doc_id",
+            *DOCUMENT,
             "n_words",
             F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
             F.coalesce("spans", F.array()).alias("spans"),

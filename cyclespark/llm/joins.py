@@ -23,6 +23,17 @@ def by_id(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), how)
 
 
+def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents that no rejected row names by both ``doc_id`` and ``text_hash``.
+
+    So a rejected text takes no other text with it, even if their ids are equal or null.
+    """
+    keys = broadcast_if_few(rejected.select("doc_id", "text_hash").distinct())
+    same_id = documents["doc_id"].eqNullSafe(keys["doc_id"])
+    same_text = F.xxhash64(documents["text"]) == keys["text_hash"]
+    return documents.join(keys, same_id & same_text, "anti")
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join a table that has one row per key, with a hot key's rows spread over many tasks.
 

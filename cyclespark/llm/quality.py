@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclespark.llm.batches import bound_text_batches
+from cyclespark.llm.joins import without
 from cyclespark.llm.linear import fit_logistic, margins
 from cyclespark.llm.quality_views import (
     CATEGORY_BUCKETS,
@@ -50,7 +51,8 @@ def score_quality(
     ``labels`` has ``doc_id`` and ``quality``, which is 1 for good. Scores are chances of being
     good, and a document is ``kept`` from 0.5 on. The classifiers are fitted on ``max_labelled``
     labelled documents at most, and on up to ``per_round`` more pseudo-labels in each round, which
-    need the given ``confidence``. All other documents are the unlabelled pool.
+    need the given ``confidence``. All other documents are the unlabelled pool. A last column,
+    ``text_hash``, tells apart rows whose ids are equal or null.
 
     A text that is null or blank scores 0, and a null category is one of its own. Null labels are
     ignored, and of two labels for one document the worse counts. Unless the labels hold both good
@@ -77,9 +79,17 @@ def score_quality(
 
     names = ["content_score", "metadata_score", "score"]
     scores = [F.when(F.col("blank"), 0.0).otherwise(1 / (1 + F.exp(-z))) for z in log_odds]
-    return measured.select(
-        "doc_id", *[score.alias(name) for score, name in zip(scores, names)]
-    ).withColumn("kept", F.col("score") >= 0.5)
+    return measured.withColumns(dict(zip(names, scores))).select(
+        "doc_id", *names, (F.col("score") >= 0.5).alias("kept"), "text_hash"
+    )
+
+
+def drop_low_quality(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """The rows that ``score_quality`` keeps with these options, with all their columns.
+
+    Rows that agree in both id and text go together if any of them is rejected.
+    """
+    return without(documents, score_quality(documents, labels, **options).where("NOT kept"))
 
 
 def _measured(
@@ -98,13 +108,14 @@ def _measured(
         documents.select(
             "doc_id",
             F.xxhash64("doc_id", "text").alias("lot"),
+            F.xxhash64("text").alias("text_hash"),
             F.coalesce(~F.col("text").rlike(r"\S"), F.lit(True)).alias("blank"),
             F.array(*buckets).cast("array<float>").alias("buckets"),
             measures(F.make_valid_utf8("text")).alias("measures"),
         )
         .join(F.broadcast(drawn), "doc_id", "left")
         .withColumn("metadata", F.concat("measures.page", "buckets"))
-        .select("doc_id", "lot", "blank", "measures.content", "metadata", "label")
+        .select("doc_id", "lot", "text_hash", "blank", "measures.content", "metadata", "label")
     )
 
 

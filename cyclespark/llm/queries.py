@@ -54,7 +54,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, by either view and by both."""
     return quality.score_quality(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    )
+    ).drop("text_hash")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -18,7 +19,7 @@ from cyclespark.llm import queries, queries_sql
 from cyclespark.llm.packing import TOKENIZER_FILE
 from cyclespark.sources.folders import materialize
 from tests.llm import test_decontamination, test_minhash
-from tests.llm.corpus import documents, odd_rows, same_rows
+from tests.llm.corpus import documents, odd_rows, prose, same_rows
 
 
 def table(folder, name):
@@ -110,3 +111,48 @@ def test_every_stage_takes_odd_rows(spark, sample_dir, rows):
         assert kept.columns == given.columns
         assert not Counter(kept.collect()) - Counter(given.collect())
     assert pack(spark, given, sample_dir).where("piece = 0").count() == len(rows)
+
+
+def test_a_rejected_text_takes_no_other_text_of_its_id_with_it(spark, sample_dir):
+    _, item = pairs(table(sample_dir, "benchmark"))[0]
+    clean = [(doc_id, prose(doc_id, 80)) for doc_id in (5_000, 5_000, None)]
+    rejects = {corpus_pipeline.drop_low_quality: None, corpus_pipeline.drop_contaminated: item}
+    for stage, rejected in rejects.items():
+        given = documents(spark, [*clean, (5_000, rejected), (None, rejected)])
+        kept = stage(spark, given.withColumn("text_hash", F.lit(0)), sample_dir)
+        same_rows(kept.select("doc_id", "text"), clean)
+
+
+def test_a_stopped_build_resumes_and_writes_every_token(spark, sample_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def short(spark, docs, sf_dir):
+        calls.append("short")
+        fails = calls.count("short") == 1
+        return docs.where(F.raise_error("lost").isNull() if fails else "length(text) < 900")
+
+    stages = [("even", even), ("short", short), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.build(spark, sample_dir, str(tmp_path))
+    sizes = corpus_pipeline.build(spark, sample_dir, str(tmp_path))
+    assert calls == ["even", "short", "short"]
+
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
+    expected = {
+        doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        for doc_id, text in pairs(table(sample_dir, "documents"))
+        if doc_id % 2 == 0 and len(text) < 900
+    }
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    written = {
+        piece.doc_id: np.frombuffer(row.ids, "<u4", piece.length, 4 * piece.offset).tolist()
+        for row in sequences
+        for piece in row.pieces
+    }
+    assert written == expected
+    assert (sizes["short"], sizes["sequences"]) == (len(expected), len(sequences))
