@@ -75,4 +75,5 @@ def align_model_input(
 ) -> DataFrame:
     """The model input from a long monthly panel and a table of ``target`` labels."""
     months = pivot_wide(panel, settings.series_behind(settings.candidates))
-    return _complete_rows(months.join(labels, MONTH_KEY), settings)
+    # Saved labels take a few bits a month, so Spark would broadcast any number of them.
+    return _complete_rows(months.join(labels.hint("merge"), MONTH_KEY), settings)

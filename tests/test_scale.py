@@ -7,13 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cyclespark.modelling import screening
+from cyclespark.modelling import inputs, screening
 from cyclespark.modelling.labels import forward_targets
 from cyclespark.operators import event_studies, joins, panels, regimes, status
 from cyclespark.plans import events, exploration
 from cyclespark.plans import status as status_plans
 from cyclespark.plans.catalog import QUERIES
 from cyclespark.session import configured
+from cyclespark.sources.folders import materialize
 from cyclespark.sources.snapshot import Snapshot
 
 AS_ON_A_CLUSTER = {
@@ -142,3 +143,9 @@ def test_adaptive_execution_can_split_what_salting_leaves_too_large(spark, lopsi
         handed = joins.hand_out(members, panels.calendars(lopsided))
         assert len(handed.collect()) == 100_000
         assert "skew=true" in plan_of(handed)
+
+
+def test_saved_labels_do_not_pass_through_a_broadcast(lopsided, plan_of):
+    panel = materialize(panels.monthly_panel(lopsided), "panel")
+    labels = forward_targets(lopsided).withColumnRenamed("target_h6", "target")
+    assert "Broadcast" not in plan_of(inputs.align_model_input(panel, materialize(labels, "saved")))
