@@ -7,15 +7,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cyclespark import schemas
 from cyclespark.modelling import inputs, screening
 from cyclespark.modelling.labels import forward_targets
-from cyclespark.operators import event_studies, joins, panels, regimes, status
+from cyclespark.operators import event_studies, joins, panels, regimes, spans, status
 from cyclespark.plans import events, exploration
 from cyclespark.plans import status as status_plans
 from cyclespark.plans.catalog import QUERIES
 from cyclespark.session import configured
 from cyclespark.sources.folders import materialize
 from cyclespark.sources.snapshot import Snapshot
+from cyclespark.sources.tables import Table
+from tests.helpers import monthly, observations, rows_of
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -64,6 +67,13 @@ def lopsided(spark):
     )
 
 
+@pytest.fixture
+def many_keys(monkeypatch):
+    """Makes a few changed keys count as many, in a table that is far larger still."""
+    monkeypatch.setattr(spans, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("cyclespark.sources.tables.COMPACT_AT_SHARE", float("inf"))
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_need_no_python_no_broadcast_and_no_single_task(spark, sample_dir, plan_of, name):
     with configured(spark, AS_ON_A_CLUSTER):
@@ -149,3 +159,28 @@ def test_saved_labels_do_not_pass_through_a_broadcast(lopsided, plan_of):
     panel = materialize(panels.monthly_panel(lopsided), "panel")
     labels = forward_targets(lopsided).withColumnRenamed("target_h6", "target")
     assert "Broadcast" not in plan_of(inputs.align_model_input(panel, materialize(labels, "saved")))
+
+
+def revise_both_ends(spark, table):
+    """Revise and remove the rows on either side of one that stays. Returns what should be left."""
+    other = monthly("B", "2025-01", [7, 8])
+    table.replace(observations(spark, monthly("A", "2025-01", [1, 2, 3, 4]), other))
+    revised = observations(spark, monthly("A", "2025-02", [20, None], step=2))
+    table.upsert(revised.withColumn("action", F.expr("if(value IS NULL, 'removed', 'updated')")))
+    return monthly("A", "2025-01", [1, 20, 3]) + other
+
+
+@pytest.mark.parametrize("buckets", [1, spans.BUCKETS])
+def test_many_hidden_keys_are_neither_broadcast_nor_shuffled_against(
+    spark, folder, plan_of, many_keys, monkeypatch, buckets
+):
+    monkeypatch.setattr(spans, "BUCKETS", buckets)
+    table = Table(folder / "table", schemas.OBSERVATIONS, schemas.OBSERVATION_KEY)
+    expected = revise_both_ends(spark, table)
+    assert rows_of(table.read()) == expected
+    (join,) = re.findall(r"\w+Join.*", plan_of(table.read()))
+    assert join.startswith("BroadcastHashJoin") and "span_bucket" in join
+
+    again = monthly("A", "2025-04", [40])
+    table.append(observations(spark, again))
+    assert rows_of(table.read()) == sorted(expected + again)
