@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclespark.functions.dates import month_end
 from cyclespark.functions.numbers import flag_below, sigmoid
 from cyclespark.modelling import collinearity, folds, logistic, metrics
 from cyclespark.modelling.feature_choice import SET_SIZE
 from cyclespark.modelling.labels import fires_within, target_name
-from cyclespark.operators.joins import hand_out
+from cyclespark.operators.panels import calendars
 from cyclespark.operators.selection import select_series, stack
 from cyclespark.schemas import ECONOMY, MONTH_KEY
 from cyclespark.settings import DEFAULTS, INVERSION_FLAG, Settings
+from cyclespark.sources.folders import materialize
 
 SLOTS = [f"slot_{number:02d}" for number in range(SET_SIZE + 1)]
 KEPT = "kept"
@@ -46,7 +48,9 @@ def split_targets(targets: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 def earlier_months(panel: DataFrame, targets: DataFrame) -> DataFrame:
     """The panel without the months that :func:`split_targets` holds out."""
     ends = targets.where("NOT is_held_out").groupBy(*ECONOMY).agg(F.max("obs_date").alias("end"))
-    return hand_out(panel, ends).where(F.col("obs_date") <= F.col("end")).select(panel.columns)
+    # One date per economy, written down so that Spark knows whether the panel can stay in place.
+    dated = panel.join(materialize(ends, "ends"), ECONOMY)
+    return dated.where(F.col("obs_date") <= F.col("end")).select(panel.columns)
 
 
 def starting_features(picks: DataFrame) -> DataFrame:
@@ -72,7 +76,8 @@ def model_input(
         _feature_values(panel, features, settings)
         .groupBy(*MONTH_KEY, "horizon")
         .agg(F.bool_and(F.col("value").isNotNull()).alias("is_complete"), *slots)
-        .join(targets, MONTH_KEY)
+        # Saved labels take a few bits a month, so Spark would broadcast any number of them.
+        .join(targets.hint("merge"), MONTH_KEY)
         .withColumn("target", F.coalesce(*labels))
         .where("is_complete AND target IS NOT NULL")
     )
@@ -139,7 +144,8 @@ def predict(panel: DataFrame, models: DataFrame, settings: Settings = DEFAULTS)
 
 def report(rows: DataFrame, outcomes: DataFrame, models: DataFrame, scores: DataFrame) -> DataFrame:
     """Per economy with a model and starting feature: its fate, and the hold-out's measures."""
-    measures = metrics.evaluate(rows.where("is_held_out").join(scores, MONTH_KEY), ECONOMY)
+    tested = rows.where("is_held_out").join(scores.hint("merge"), MONTH_KEY)
+    measures = metrics.evaluate(tested, ECONOMY)
     key = [*ECONOMY, "feature"]
     return (
         outcomes.join(models.select(*ECONOMY, "intercept", "train_rows").distinct(), ECONOMY)
@@ -156,9 +162,14 @@ def report(rows: DataFrame, outcomes: DataFrame, models: DataFrame, scores: Data
 
 def _feature_values(panel: DataFrame, features: DataFrame, settings: Settings) -> DataFrame:
     """Each row of ``features`` in every month of its economy, with the ``value`` there."""
-    curve = F.max(F.when(F.col("indicator_code") == settings.curve, F.col("value")))
-    inversion = panel.groupBy(*MONTH_KEY).agg(
-        F.lit(INVERSION_FLAG).alias("indicator_code"), flag_below(curve, 0).alias("value")
+    months = (
+        calendars(panel)
+        .withColumn("month", F.explode(F.sequence("first_month", "last_month")))
+        .select(*ECONOMY, month_end("month").alias("obs_date"))
+    )
+    curve = stack([select_series(panel, [settings.curve]), months])
+    inversion = curve.groupBy(*MONTH_KEY).agg(
+        F.lit(INVERSION_FLAG).alias("indicator_code"), flag_below(F.max("value"), 0).alias("value")
     )
     values = stack([select_series(panel, exclude=[INVERSION_FLAG]), inversion]).select(
         *MONTH_KEY, F.col("indicator_code").alias("feature"), F.col("value").cast("double")

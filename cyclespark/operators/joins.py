@@ -27,7 +27,8 @@ def hand_out(
     # Unlike a remainder, a mask cannot be null, so no filter on it is pushed into the members.
     salted = members.withColumn("salt", F.hash(member).bitwiseAND(SALTS - 1))
     copies = per_economy.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "salt"]).drop("salt")
+    # Spark's size estimate ignores the copies, and would have all of them broadcast.
+    return salted.join(copies.hint("merge"), [*on, "salt"]).drop("salt")
 
 
 def series_of(observations: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclespark import schemas
-from cyclespark.modelling import inputs, screening
+from cyclespark.modelling import inputs, screening, tailored
 from cyclespark.modelling.labels import forward_targets
 from cyclespark.operators import event_studies, joins, panels, regimes, spans, status
 from cyclespark.plans import events, exploration
@@ -184,3 +184,12 @@ def test_many_hidden_keys_are_neither_broadcast_nor_shuffled_against(
     again = monthly("A", "2025-04", [40])
     table.append(observations(spark, again))
     assert rows_of(table.read()) == sorted(expected + again)
+
+
+def test_choosing_features_broadcasts_no_label_history(spark, lopsided, plan_of):
+    panel = materialize(panels.monthly_panel(lopsided), "panel")
+    targets = materialize(tailored.split_targets(forward_targets(lopsided)), "targets")
+    assert "Broadcast" not in plan_of(screening.screen(panel, targets))
+    features = spark.createDataFrame([(1, 6, "is_inverted", 0)], tailored.FEATURE_SCHEMA)
+    plan = plan_of(tailored.model_input(panel, targets, features))
+    assert not re.findall("BroadcastHashJoin.*obs_date", plan)
