@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclespark.operators.spans import inside, spans_of, too_many_to_broadcast
 from cyclespark.sources.folders import materialize
 
 ACTION = "action"
@@ -21,11 +22,15 @@ def overlapping(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> D
 
     ``key`` is the series' columns followed by the date's. Only these rows can share a key with an
     incoming one. The spans are written down so that Spark knows their size: while they are small
-    it filters the stored table where it lies, and beyond that it shuffles it once, by series.
+    it filters the stored table where it lies. Beyond that, a bounded number of coarser spans does
+    so, and only what they let through is shuffled.
     """
     *series, date = key
     bounds = F.min(date).alias("first"), F.max(date).alias("last")
     spans = materialize(incoming.groupBy(*series).agg(*bounds), "spans")
+    if too_many_to_broadcast(spans):
+        ends = spans.withColumn(date, F.explode(F.array("first", "last")))
+        stored, spans = inside(stored, spans_of(ends, stored, key), key), spans.hint("merge")
     same_series = [stored[column] == spans[column] for column in series]
     within = stored[date].between(spans["first"], spans["last"])
     return stored.join(spans, [*same_series, within], "left_semi")

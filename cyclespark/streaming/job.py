@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from cyclespark import schemas
 from cyclespark.operators.selection import no_rows
 from cyclespark.session import configured
-from cyclespark.sources.folders import Folder, materialized
+from cyclespark.sources.folders import Folder, materialized, scratch_scope
 
 # State grows with the number of keys, so it is kept on disk and not on the heap.
 STATE_ON_DISK = {
@@ -90,7 +90,7 @@ class StreamJob(ABC):
 
         def write_batch(rows: DataFrame, number: int) -> None:
             # The state moves on only if the batch is computed, even where nothing is written.
-            with materialized(rows, "batch") as batch:
+            with materialized(rows, "batch") as batch, scratch_scope():
                 write(batch, f"{job}batch{number}")
 
         return aggregate.writeStream.outputMode("update").foreachBatch(write_batch)

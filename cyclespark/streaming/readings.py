@@ -47,7 +47,7 @@ class MergedObservations(StreamJob):
         incoming = winners.join(series_directory(self._indicators), SERIES)
         compared = changes.compare(
             incoming.select(table.schema.names),
-            table.read().join(winners, table.key, "left_semi"),
+            changes.overlapping(table.read(), winners, table.key),
             table.key,
             keep_stored=["indicator_id"],
         )

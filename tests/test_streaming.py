@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import itertools
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cyclespark import schemas
 from cyclespark.modelling.logistic import MODEL_SCHEMA
+from cyclespark.operators import changes, spans
+from cyclespark.session import configured
 from cyclespark.settings import Settings
 from cyclespark.sources.tables import Table
 from cyclespark.streaming.bars import BarIntake
@@ -208,3 +211,23 @@ def test_a_recorded_feed_is_delivered_in_parts_by_arrival(spark, folder):
     )
     delivered = [rows_of(spark.read.parquet(part.path), "update_id") for part in parts]
     assert delivered == [[(n,), (n + 1,), (n + 2,)] for n in (1, 4, 7)]
+
+
+def test_a_large_batch_filters_the_stored_rows_before_any_shuffle(
+    spark, folder, indicators, deliver, monkeypatch, capsys
+):
+    table = Table(folder / "table", schemas.OBSERVATIONS, schemas.OBSERVATION_KEY)
+    table.replace(observations(spark, monthly("CREDIT", "2025-07", [7, 8], key=55)))
+    compare = changes.compare
+
+    def explain_stored(incoming, stored, *arguments, **options):
+        stored.explain()
+        return compare(incoming, stored, *arguments, **options)
+
+    monkeypatch.setattr(changes, "compare", explain_stored)
+    monkeypatch.setattr(spans, "MAX_BROADCAST_KEYS", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = deliver(MergedObservations(folder / "job", table, indicators), REVISION)
+    assert rows_of(merged, "indicator_id", "value") == [(55, 2), (55, 7)]
+    above_the_scan = capsys.readouterr().out.split("FileScan")[0]
+    assert re.findall(r"Exchange|\w+Join", above_the_scan)[-1] == "BroadcastHashJoin"
