@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cyclespark.functions.dates import calendar_months
 from cyclespark.functions.numbers import rebase
 from cyclespark.operators.joins import asof_join, hand_out, series_of
-from cyclespark.operators.ordering import for_presentation, most_recent, presented
+from cyclespark.operators.ordering import for_presentation, most_recent, presented, tasks_for
 from cyclespark.operators.selection import select_series
 from cyclespark.schemas import ECONOMY, SERIES
 from cyclespark.settings import DEFAULTS, Settings
@@ -33,11 +33,11 @@ def around_events(
 
     Each row takes its predecessor along. An anchor is either inside the window or the
     predecessor of the window's first row, so the older history need not be joined. All steps
-    share one shuffle of ``rows``.
+    share one shuffle of ``rows``, into tasks whose number grows with them.
     """
     day, event_day = F.col(date), F.col("event_date")
     in_time = Window.partitionBy(*on).orderBy(date)
-    linked = rows.withColumns(
+    linked = rows.repartition(tasks_for(rows), *on).withColumns(
         {"prior_date": F.lag(date).over(in_time), "prior_value": F.lag(value).over(in_time)}
     )
     # The rows are sorted by key already, and compress so well that Spark might broadcast them.

@@ -1,7 +1,8 @@
-"""Newest rows, presentation order and running totals."""
+"""Task sizes, newest rows, presentation order and running totals."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +10,18 @@ from pyspark.sql import functions as F
 
 from cyclespark.sources.folders import materialize
 
+ROWS_PER_TASK = 1_000_000
+MIN_TASKS = 8
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Over how many tasks to spread the rows, so that none grows with the table. They are counted.
+
+    Spark sizes tasks by compressed bytes, and readings take over ten times that room in a sort.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), cores, MIN_TASKS)
+
 
 def most_recent(rows: DataFrame, keys: Sequence[str], date: str = "obs_date") -> DataFrame:
     """The newest row of each key, null cells included. Dates must be unique within a key.

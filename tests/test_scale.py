@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cyclespark import schemas
 from cyclespark.modelling import inputs, screening, tailored
 from cyclespark.modelling.labels import forward_targets
-from cyclespark.operators import event_studies, joins, panels, regimes, spans, status
+from cyclespark.operators import event_studies, joins, ordering, panels, regimes, spans, status
 from cyclespark.plans import events, exploration
 from cyclespark.plans import status as status_plans
 from cyclespark.plans.catalog import QUERIES
@@ -18,7 +18,7 @@ from cyclespark.session import configured
 from cyclespark.sources.folders import materialize
 from cyclespark.sources.snapshot import Snapshot
 from cyclespark.sources.tables import Table
-from tests.helpers import monthly, observations, rows_of
+from tests.helpers import monthly, observations, rows_of, write_snapshot
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -74,6 +74,27 @@ def many_keys(monkeypatch):
     monkeypatch.setattr("cyclespark.sources.tables.COMPACT_AT_SHARE", float("inf"))
 
 
+@pytest.fixture
+def crowded_dir(tmp_path, monkeypatch):
+    """400 economies with a recession each, whose credit spreads are enough for 40 tasks."""
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 30)
+    rows = [
+        row
+        for economy in range(400)
+        for code in ("REGIME", "CREDIT")
+        for row in monthly(code, "2020-01", [0, 1, 1], economy)
+    ]
+    return write_snapshot(
+        tmp_path, fact_macro_observations=rows, indicator_groups=[("CREDIT", "credit")]
+    )
+
+
+def assert_in_small_parts(result, part):
+    """The result has all 1,200 months of ``crowded_dir``, and no part has a tenth of them."""
+    sizes = [row["count"] for row in result.groupBy(part).count().collect()]
+    assert sum(sizes) == 1200 and max(sizes) < 120
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_need_no_python_no_broadcast_and_no_single_task(spark, sample_dir, plan_of, name):
     with configured(spark, AS_ON_A_CLUSTER):
@@ -193,3 +214,7 @@ def test_choosing_features_broadcasts_no_label_history(spark, lopsided, plan_of)
     features = spark.createDataFrame([(1, 6, "is_inverted", 0)], tailored.FEATURE_SCHEMA)
     plan = plan_of(tailored.model_input(panel, targets, features))
     assert not re.findall("BroadcastHashJoin.*obs_date", plan)
+
+
+def test_typical_paths_take_more_tasks_for_more_rows(spark, crowded_dir):
+    assert_in_small_parts(events.typical_indicator_path(spark, crowded_dir), F.spark_partition_id())
