@@ -218,3 +218,7 @@ def test_choosing_features_broadcasts_no_label_history(spark, lopsided, plan_of)
 
 def test_typical_paths_take_more_tasks_for_more_rows(spark, crowded_dir):
     assert_in_small_parts(events.typical_indicator_path(spark, crowded_dir), F.spark_partition_id())
+
+
+def test_the_study_by_group_is_written_by_more_tasks_for_more_rows(spark, crowded_dir):
+    assert_in_small_parts(events.event_study_by_group(spark, crowded_dir), F.input_file_name())
