@@ -2,14 +2,15 @@
 
 One revision can renumber all later episodes, or be carried into many later months. These jobs
 therefore keep the few readings that they depend on in a table, recompute the economies that a
-batch touches with the batch operators, and write only what came out differently.
+batch touches with the batch operators, and write only what came out differently. Scores are
+recomputed only from the earliest month that the batch touches in each economy.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,7 +20,7 @@ from cyclespark.operators.selection import select_series, stack
 from cyclespark.operators.vintages import newest_releases
 from cyclespark.schemas import ECONOMY, MONTH_KEY, OBSERVATION_KEY, SERIES
 from cyclespark.settings import DEFAULTS, Settings
-from cyclespark.sources.folders import Folder
+from cyclespark.sources.folders import Folder, materialize
 from cyclespark.sources.tables import Table
 from cyclespark.streaming.job import StreamJob
 
@@ -49,8 +50,16 @@ class _PerEconomyJob(StreamJob):
         """The table's rows for the economies of these readings."""
 
     def _as_readings(self, winners: DataFrame) -> DataFrame:
-        """What is kept of the winning updates of known series."""
-        return winners
+        """What is kept of the winning updates."""
+        return winners.join(self._indicators, SERIES, "left_semi")
+
+    def _affected(self, revised: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The readings to derive anew after these were revised, and the rows that this replaces."""
+        touched = revised.select(*ECONOMY).distinct()
+        return (
+            self._readings.read().join(touched, ECONOMY, "left_semi"),
+            self.table.read().join(touched, ECONOMY, "left_semi"),
+        )
 
     def prepare(self) -> None:
         """At the first start, take over the stored readings and derive the table from them."""
@@ -63,15 +72,9 @@ class _PerEconomyJob(StreamJob):
         return {"revise": self._on_updates(newest_releases(self._relevant(stream)), self._revise)}
 
     def _revise(self, winners: DataFrame, label: str) -> None:
-        readings = self._as_readings(winners.join(self._indicators, SERIES, "left_semi"))
-        touched = self._readings.upsert(readings, label).select(*ECONOMY).distinct()
-        derived = self._derive(self._readings.read().join(touched, ECONOMY, "left_semi"))
-        compared = changes.compare(
-            derived.select(self.table.schema.names),
-            self.table.read().join(touched, ECONOMY, "left_semi"),
-            self.table.key,
-            remove_absent=True,
-        )
+        readings, stored = self._affected(self._readings.upsert(self._as_readings(winners), label))
+        derived = self._derive(readings).select(self.table.schema.names)
+        compared = changes.compare(derived, stored, self.table.key, remove_absent=True)
         self.table.upsert(changes.changed(compared), label)
 
     def read(self) -> DataFrame:
@@ -133,15 +136,50 @@ class LiveRiskScores(_PerEconomyJob):
         stored = stack([select_series(observations, self._codes), marks])
         super().__init__(folder, table, stored, indicators)
 
+    def prepare(self) -> None:
+        """Also note which models the job is started with."""
+        digest = self._models.agg(F.bit_xor(F.xxhash64(*self._models.columns))).first()[0]
+        (self.folder / "models_seen" / str(digest)).create()
+        super().prepare()
+
     def _relevant(self, stream: DataFrame) -> DataFrame:
-        # Any other series can only lengthen the calendar, so only its months matter.
-        is_feature, day = F.col("indicator_code").isin(self._codes), F.col("obs_date")
-        return stream.withColumn("obs_date", F.when(is_feature, day).otherwise(F.last_day(day)))
+        # Other series can only lengthen the calendar, so an economy's share one key per month.
+        code, day = F.col("indicator_code"), F.col("obs_date")
+        is_feature = code.isin(self._codes)
+        return stream.join(self._indicators, SERIES, "left_semi").withColumns(
+            {
+                "indicator_code": F.when(is_feature, code).otherwise(_CALENDAR_MARK),
+                "obs_date": F.when(is_feature, day).otherwise(F.last_day(day)),
+            }
+        )
 
     def _as_readings(self, winners: DataFrame) -> DataFrame:
-        code = F.col("indicator_code")
-        marked = F.when(code.isin(self._codes), code).otherwise(_CALENDAR_MARK)
-        return newest_releases(winners.withColumn("indicator_code", marked))
+        return winners
+
+    def _affected(self, revised: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Values are only carried forward, so the months before a revision keep their scores.
+
+        Their readings are folded into one per series, dated on the economy's last day before the
+        revised months. That also fills the gap if a revision lies past the calendar's end.
+        """
+        if len(self.folder.glob("models_seen/*")) > 1:
+            # Earlier months may have been scored by other models, and a history must not mix them.
+            return super()._affected(revised)
+        day = F.col("obs_date")
+        since = revised.groupBy(*ECONOMY).agg(F.trunc(F.min(day), "month").alias("since"))
+        last_value = F.max_by("value", F.when(F.col("value").isNotNull(), day))
+        eve = F.max(F.when(F.isnull("month"), day)).over(Window.partitionBy(*ECONOMY))
+        readings = materialize(
+            self._readings.read()
+            .join(materialize(since, "since"), ECONOMY)
+            .groupBy(*SERIES, F.when(day >= F.col("since"), F.last_day(day)).alias("month"))
+            .agg(F.max(day).alias("obs_date"), last_value.alias("value"))
+            .select(*SERIES, F.coalesce("month", eve).alias("obs_date"), "value"),
+            "recent-readings",
+        )
+        starts = materialize(readings.groupBy(*ECONOMY).agg(F.min(day).alias("start")), "starts")
+        stored = self.table.read().join(starts, ECONOMY).where(day >= F.col("start"))
+        return readings, stored.drop("start")
 
     def _derive(self, readings: DataFrame) -> DataFrame:
         months = panels.wide_panel(readings, self._codes, self._settings)

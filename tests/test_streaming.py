@@ -231,3 +231,28 @@ def test_a_large_batch_filters_the_stored_rows_before_any_shuffle(
     assert rows_of(merged, "indicator_id", "value") == [(55, 2), (55, 7)]
     above_the_scan = capsys.readouterr().out.split("FileScan")[0]
     assert re.findall(r"Exchange|\w+Join", above_the_scan)[-1] == "BroadcastHashJoin"
+
+
+def test_months_long_before_a_revision_are_not_scored_again(
+    spark, folder, indicators, deliver, monkeypatch
+):
+    stored = observations(spark, monthly("CREDIT", "2020-01", [1] * 60 + [None]))
+    compare, sizes = changes.compare, []
+
+    def job(coefficient):
+        models = spark.createDataFrame([(1, "CREDIT", 9, 0.0, 1.0, coefficient, 0.0)], MODEL_SCHEMA)
+        settings = Settings(features=("CREDIT",))
+        return LiveRiskScores(folder / "job", stored, indicators, models, settings)
+
+    def count_sides(derived, replaced, *arguments, **options):
+        sizes.append((derived.count(), replaced.count()))
+        return compare(derived, replaced, *arguments, **options)
+
+    monkeypatch.setattr(changes, "compare", count_sides)
+    scores = [score for *_, score in rows_of(deliver(job(1.0), REVISION))]
+    assert scores == pytest.approx([sigmoid(1)] * 67 + [sigmoid(2)])
+    assert sizes == [(8, 1)]
+
+    later = update(3, "CREDIT", "2025-08-01", 3, "2025-11-01")
+    by_other_models = [score for *_, score in rows_of(deliver(job(-1.0), later))]
+    assert by_other_models == pytest.approx([sigmoid(-1)] * 67 + [sigmoid(-3)])
