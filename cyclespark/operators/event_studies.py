@@ -24,7 +24,13 @@ OVERLAY_KINDS = ("equity", "volatility")
 
 
 def around_events(
-    rows: DataFrame, events: DataFrame, on: Sequence[str], date: str, value: str, days: int
+    rows: DataFrame,
+    events: DataFrame,
+    on: Sequence[str],
+    date: str,
+    value: str,
+    days: int,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The rows within ``days`` of each event of their key, with the ``anchor`` value.
 
@@ -33,11 +39,11 @@ def around_events(
 
     Each row takes its predecessor along. An anchor is either inside the window or the
     predecessor of the window's first row, so the older history need not be joined. All steps
-    share one shuffle of ``rows``, into tasks whose number grows with them.
+    share one shuffle of ``rows``, into ``tasks`` whose number by default grows with them.
     """
     day, event_day = F.col(date), F.col("event_date")
     in_time = Window.partitionBy(*on).orderBy(date)
-    linked = rows.repartition(tasks_for(rows), *on).withColumns(
+    linked = rows.repartition(tasks or tasks_for(rows), *on).withColumns(
         {"prior_date": F.lag(date).over(in_time), "prior_value": F.lag(value).over(in_time)}
     )
     # The rows are sorted by key already, and compress so well that Spark might broadcast them.
@@ -86,14 +92,15 @@ def market_study(
     """
     order = [*ECONOMY, "episode_number", "ticker"]
     ticker_events = hand_out(tickers.select("ticker", *ECONOMY), events, "ticker")
+    tasks = tasks_for(prices)
     if in_order:
-        ticker_events = for_presentation(ticker_events, *order)
+        ticker_events = for_presentation(ticker_events, *order, ranges=tasks)
     windows = around_events(
-        prices, ticker_events, ["ticker"], "trade_date", "close", settings.event_days
+        prices, ticker_events, ["ticker"], "trade_date", "close", settings.event_days, tasks
     )
     if in_order:
         needed = [*EVENT, "ticker", "trade_date", "close", "anchor", "range_id"]
-        windows = presented(windows.select(needed), *order, "trade_date")
+        windows = presented(windows.select(needed), *order, "trade_date", ranges=tasks)
     return windows.select(
         *EVENT,
         "ticker",
@@ -115,13 +122,14 @@ def _indicator_windows(
     )
     # Most recessions predate most series, and need not be compared with any of their rows.
     series_events = hand_out(series, events).where(F.col("first_date") <= F.col("event_date"))
+    tasks = tasks_for(studied)
     if in_order:
-        series_events = for_presentation(series_events, *order)
+        series_events = for_presentation(series_events, *order, ranges=tasks)
     windows = around_events(
-        studied, series_events, SERIES, "obs_date", "value", settings.event_days
+        studied, series_events, SERIES, "obs_date", "value", settings.event_days, tasks
     )
     if in_order:
-        windows = presented(windows, *order, "obs_date")
+        windows = presented(windows, *order, "obs_date", ranges=tasks)
     return windows.select(
         *EVENT,
         "indicator_id",

@@ -43,17 +43,18 @@ def with_range_ids(rows: DataFrame, *keys: str, ranges: int | None = None) -> Da
     return materialize(cut.withColumn("range_id", F.spark_partition_id()), "ranges")
 
 
-def for_presentation(groups: DataFrame, *order: str) -> DataFrame:
+def for_presentation(groups: DataFrame, *order: str, ranges: int | None = None) -> DataFrame:
     """Give a small table of groups the ``range_id`` that :func:`presented` sorts their rows by."""
-    return with_range_ids(groups, *order, ranges=_shuffle_partitions(groups))
+    return with_range_ids(groups, *order, ranges=ranges or _shuffle_partitions(groups))
 
 
-def presented(rows: DataFrame, *order: str) -> DataFrame:
+def presented(rows: DataFrame, *order: str, ranges: int | None = None) -> DataFrame:
     """All rows in order, given the ``range_id`` of the smaller table that they were joined with.
 
     A plain sort samples its input to find even ranges, and so computes or shuffles it twice.
+    ``ranges`` is the number that :func:`for_presentation` was given.
     """
-    ranges = _shuffle_partitions(rows)
+    ranges = ranges or _shuffle_partitions(rows)
     return rows.repartitionById(ranges, "range_id").drop("range_id").sortWithinPartitions(*order)
 
 

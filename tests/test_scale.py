@@ -222,3 +222,10 @@ def test_typical_paths_take_more_tasks_for_more_rows(spark, crowded_dir):
 
 def test_the_study_by_group_is_written_by_more_tasks_for_more_rows(spark, crowded_dir):
     assert_in_small_parts(events.event_study_by_group(spark, crowded_dir), F.input_file_name())
+
+
+def test_a_study_is_sorted_in_more_ranges_for_more_rows(spark, crowded_dir):
+    study = events.indicator_event_study(spark, crowded_dir)
+    assert_in_small_parts(study, F.spark_partition_id())
+    keys = study.select("economy_id", "episode_number", "indicator_id", "obs_date").collect()
+    assert keys == sorted(keys)
