@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cyclespark.functions.dates import month_end, month_number, months_in, period_bounds
 from cyclespark.operators.joins import hand_out
+from cyclespark.operators.ordering import tasks_for
 from cyclespark.operators.selection import select_series, stack
 from cyclespark.schemas import ECONOMY, MONTH_KEY, SERIES
 from cyclespark.settings import DEFAULTS, Settings
@@ -156,9 +157,14 @@ def beside_months(panel: DataFrame, months: DataFrame) -> DataFrame:
 
 
 def pivot_wide(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """One row per economy and date, with each code's value on exactly that date."""
+    """One row per economy and date, with each code's value on exactly that date.
+
+    Few rows share a date, so widening them before the shuffle would only fill memory. They are
+    shuffled as they are, by economy, which has at most one row per code and day.
+    """
+    chosen = select_series(rows, codes)
     values = [
         F.max(F.when(F.col("indicator_code") == code, F.col("value"))).alias(code.lower())
         for code in codes
     ]
-    return select_series(rows, codes).groupBy(*MONTH_KEY).agg(*values)
+    return chosen.repartition(tasks_for(chosen), *ECONOMY).groupBy(*MONTH_KEY).agg(*values)

@@ -229,3 +229,9 @@ def test_a_study_is_sorted_in_more_ranges_for_more_rows(spark, crowded_dir):
     assert_in_small_parts(study, F.spark_partition_id())
     keys = study.select("economy_id", "episode_number", "indicator_id", "obs_date").collect()
     assert keys == sorted(keys)
+
+
+def test_rows_are_widened_after_the_shuffle_in_tasks_of_bounded_size(spark, crowded_dir, plan_of):
+    wide = exploration.pivot_wide(spark, crowded_dir)
+    assert "Aggregate" not in plan_of(wide).split("Exchange")[-1]
+    assert_in_small_parts(wide, F.spark_partition_id())
