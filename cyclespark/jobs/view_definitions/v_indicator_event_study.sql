@@ -28,7 +28,8 @@ linked AS (
   WINDOW in_time AS (PARTITION BY economy_id, indicator_code ORDER BY obs_date)
 ),
 windows AS (
-  SELECT /*+ MERGE(series_events) */
+  -- A hash join, so that a query that asks for no anchor sorts nothing.
+  SELECT /*+ SHUFFLE_HASH(series_events) */
     *,
     CASE
       WHEN obs_date <= event_date THEN obs_date

@@ -1,15 +1,22 @@
 -- Daily closes around each recession start, rebased to 100 at the last bar on or before it. That
 -- bar is in the window or precedes the window's first, so each bar takes its predecessor along.
-WITH ticker_events AS (
+WITH traded AS (
+  SELECT ticker, min(trade_date) AS first_date
+  FROM {warehouse}.fact_market_prices
+  GROUP BY ticker
+),
+ticker_events AS (
   -- Salted, as one economy may own a large share of all tickers.
   SELECT dim_tickers.economy_id, episode_number, start_date AS event_date, ticker
   FROM {warehouse}.dim_tickers
+  JOIN traded USING (ticker)
   JOIN (
     SELECT *, explode(sequence(0, 15)) AS salt
     FROM {warehouse}.v_economic_cycle_episodes
     WHERE state = 1
   ) AS recessions
     ON recessions.economy_id = dim_tickers.economy_id AND salt = pmod(hash(ticker), 16)
+  WHERE first_date <= start_date
 ),
 linked AS (
   SELECT
@@ -22,7 +29,8 @@ linked AS (
   WINDOW in_time AS (PARTITION BY ticker ORDER BY trade_date)
 ),
 windows AS (
-  SELECT /*+ MERGE(ticker_events) */
+  -- A hash join, so that a query that asks for no anchor sorts nothing.
+  SELECT /*+ SHUFFLE_HASH(ticker_events) */
     *,
     CASE
       WHEN trade_date <= event_date THEN trade_date
@@ -34,10 +42,7 @@ windows AS (
   WHERE abs(datediff(trade_date, event_date)) <= {event_days}
 ),
 anchored AS (
-  SELECT
-    *,
-    max(candidate_date) OVER whole_window AS anchor_date,
-    max_by(candidate, candidate_date) OVER whole_window AS price_at_event
+  SELECT *, max_by(candidate, candidate_date) OVER whole_window AS price_at_event
   FROM windows
   WINDOW whole_window AS (PARTITION BY ticker, episode_number)
 )
@@ -52,4 +57,3 @@ SELECT
   price_at_event,
   CAST(try_divide(price * 100, price_at_event) AS DECIMAL(21, 2)) AS normalized_price
 FROM anchored
-WHERE anchor_date IS NOT NULL

@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql.types import StructType
 
 from cyclespark.operators.changes import ACTION, INSERTED, REMOVED
+from cyclespark.operators.spans import in_span
 from cyclespark.sources.folders import Folder
 from cyclespark.sources.tables import WRITE_NUMBER, Table
 
@@ -51,15 +52,23 @@ def declare_overlay(table: Table, name: str, parts_database: str) -> None:
             f" FROM {part(folder, table.change_schema)}"
             for action, folder in change_folders
         )
-        query = f"""
-            SELECT {columns} FROM ({query})
-            ANTI JOIN (SELECT {key} FROM ({changes}) WHERE {ACTION} != '{INSERTED}') USING ({key})
-            UNION ALL
-            SELECT {columns} FROM (
-                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {WRITE_NUMBER} DESC) AS age
-                FROM ({changes})
-            ) WHERE age = 1 AND {ACTION} != '{REMOVED}'
-        """
+        if mask := table.mask():
+            spans, spared = (part(*files) for files in mask)
+            visible = f"""
+                SELECT /*+ BROADCAST(spans) */ {columns} FROM ({query})
+                ANTI JOIN {spans} AS spans ON {in_span(table.key)}
+                UNION ALL
+                SELECT {columns} FROM {spared}
+            """
+        else:
+            hiding = f"SELECT {key} FROM ({changes}) WHERE {ACTION} != '{INSERTED}'"
+            visible = f"SELECT {columns} FROM ({query}) ANTI JOIN ({hiding}) USING ({key})"
+        # A single write holds each key once, so there is no latest change to look for.
+        if len({folder.parent for _, folder in change_folders}) > 1:
+            age = f"row_number() OVER (PARTITION BY {key} ORDER BY {WRITE_NUMBER} DESC)"
+            changes = f"SELECT * FROM (SELECT *, {age} AS age FROM ({changes})) WHERE age = 1"
+        latest = f"SELECT {columns} FROM ({changes}) WHERE {ACTION} != '{REMOVED}'"
+        query = f"{visible} UNION ALL {latest}"
     spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
     for row in spark.sql(f"SHOW TABLES IN {parts_database} LIKE '{prefix}*'").collect():
         if row.tableName not in in_use and not row.isTemporary:

@@ -18,6 +18,7 @@ from cyclespark.session import configured
 from cyclespark.sources.folders import materialize
 from cyclespark.sources.snapshot import Snapshot
 from cyclespark.sources.tables import Table
+from cyclespark.sources.warehouse import Warehouse
 from tests.helpers import monthly, observations, rows_of, write_snapshot
 
 AS_ON_A_CLUSTER = {
@@ -235,3 +236,12 @@ def test_rows_are_widened_after_the_shuffle_in_tasks_of_bounded_size(spark, crow
     wide = exploration.pivot_wide(spark, crowded_dir)
     assert "Aggregate" not in plan_of(wide).split("Exchange")[-1]
     assert_in_small_parts(wide, F.spark_partition_id())
+
+
+def test_sql_reads_a_merged_table_without_a_shuffle(spark, folder, plan_of, many_keys):
+    warehouse = Warehouse(spark, folder.path, namespace="masked")
+    expected = revise_both_ends(spark, warehouse.observations)
+    with configured(spark, AS_ON_A_CLUSTER):
+        served = spark.table(warehouse.sql_name("fact_macro_observations"))
+        assert "Exchange hashpartitioning" not in plan_of(served)
+        assert rows_of(served) == expected
