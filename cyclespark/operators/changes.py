@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclespark.operators.spans import inside, spans_of, too_many_to_broadcast
+from cyclespark.operators.selection import stack
+from cyclespark.operators.spans import inside, outside, spans_of, too_many_to_broadcast
 from cyclespark.sources.folders import materialize
 
 ACTION = "action"
@@ -80,6 +81,15 @@ def changed(compared: DataFrame) -> DataFrame:
 
 
 def with_actions(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A table's rows after a merge, each with the ``action`` that the merge's changes name."""
-    labelled = rows.join(changes.select(*key, ACTION), list(key), "left")
+    """A table's rows after a merge, each with the ``action`` that the merge's changes name.
+
+    Where the changes are many, only the rows within their spans are shuffled to meet them.
+    """
+    actions = changes.select(*key, ACTION)
+    if too_many_to_broadcast(actions):
+        spans = materialize(spans_of(actions, rows, key), "spans")
+        near = inside(rows, spans, key).join(actions.hint("merge"), list(key), "left")
+        labelled = stack([near, outside(rows, spans, key)])
+    else:
+        labelled = rows.join(actions, list(key), "left")
     return labelled.select(*rows.columns, F.coalesce(ACTION, F.lit(KEPT)).alias(ACTION))

@@ -11,6 +11,7 @@ from cyclespark import schemas
 from cyclespark.modelling import inputs, screening, tailored
 from cyclespark.modelling.labels import forward_targets
 from cyclespark.operators import event_studies, joins, ordering, panels, regimes, spans, status
+from cyclespark.operators.changes import with_actions
 from cyclespark.plans import events, exploration
 from cyclespark.plans import status as status_plans
 from cyclespark.plans.catalog import QUERIES
@@ -245,3 +246,15 @@ def test_sql_reads_a_merged_table_without_a_shuffle(spark, folder, plan_of, many
         served = spark.table(warehouse.sql_name("fact_macro_observations"))
         assert "Exchange hashpartitioning" not in plan_of(served)
         assert rows_of(served) == expected
+
+
+def test_only_rows_near_a_change_are_shuffled_to_learn_their_action(spark, plan_of, many_keys):
+    rows = materialize(observations(spark, monthly("A", "2025-01", [1, 2, 3, 4])), "rows")
+    revised = observations(spark, monthly("A", "2025-02", [2, 4], step=2))
+    changes = revised.withColumn("action", F.lit("updated"))
+    with configured(spark, AS_ON_A_CLUSTER):
+        merged = with_actions(rows, changes, schemas.OBSERVATION_KEY)
+        above_the_scan = plan_of(merged).split("FileScan")[0]
+    assert re.findall(r"Exchange|\w+Join", above_the_scan)[-1] == "BroadcastHashJoin"
+    expected = [(1, "kept"), (2, "updated"), (3, "kept"), (4, "updated")]
+    assert rows_of(merged, "value", "action") == expected
