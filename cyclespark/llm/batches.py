@@ -4,15 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2**22
+from cyclespark.session import bound_arrow_batches
 
 
 def bound_text_batches(spark: SparkSession) -> None:
-    """Keep the session's Arrow batches small, unless it has a setting of its own for that.
-
-    A batch is held several times over outside the heap, in the JVM and in Python. By default a
-    batch of texts has tens of megabytes. Plans run later, so the setting has to stay.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    """Keep the session's batches of texts small, which by default have tens of megabytes."""
+    bound_arrow_batches(spark)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclespark.schemas import ECONOMY
+from cyclespark.session import bound_arrow_batches
 
 
 def fold_test_size(rows: Column, folds: int) -> Column:
@@ -36,7 +37,11 @@ def has_both_classes(months: str) -> Column:
 
 
 def histories(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ECONOMY) -> DataFrame:
-    """Pack monthly rows into one history per key, keeping the date, ``columns`` and the target."""
+    """Pack monthly rows into one history per key, keeping the date, ``columns`` and the target.
+
+    Such a row has tens of kilobytes, so the batches in which it reaches Python are bounded by size.
+    """
+    bound_arrow_batches(rows.sparkSession)
     month = F.struct("obs_date", *columns, "target")
     return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(month)).alias("months"))
 

@@ -20,6 +20,7 @@ from cyclespark.operators.joins import hand_out
 from cyclespark.operators.panels import beside_months, packed_series
 from cyclespark.operators.selection import select_series
 from cyclespark.schemas import ECONOMY, MONTH_KEY, SERIES
+from cyclespark.session import bound_arrow_batches
 from cyclespark.settings import DEFAULTS, Settings
 
 RESULT_SCHEMA = """
@@ -78,6 +79,7 @@ def fold_scores(
     Each series is split over its own ``n_rows`` months that have a value and a label. ``slope``
     and ``pr_auc`` are null where training has one class, or nothing is left to test on.
     """
+    bound_arrow_batches(panel.sparkSession)
     candidates = select_series(panel, exclude=settings.not_screened)
     series = packed_series(candidates.withColumn("value", F.col("value").cast("double")))
 

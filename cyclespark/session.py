@@ -17,6 +17,8 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
 
 
 def build_session(
@@ -32,6 +34,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, unless it has a setting of its own for that.
+
+    A batch is held several times over outside the heap, in the JVM and in Python. Plans run later,
+    so the setting has to stay.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Session settings that hold inside the block only."""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cyclespark import schemas
-from cyclespark.modelling import inputs, screening, tailored
+from cyclespark.modelling import folds, inputs, screening, tailored
 from cyclespark.modelling.labels import forward_targets
 from cyclespark.operators import event_studies, joins, ordering, panels, regimes, spans, status
 from cyclespark.operators.changes import with_actions
@@ -258,3 +259,18 @@ def test_only_rows_near_a_change_are_shuffled_to_learn_their_action(spark, plan_
     assert re.findall(r"Exchange|\w+Join", above_the_scan)[-1] == "BroadcastHashJoin"
     expected = [(1, "kept"), (2, "updated"), (3, "kept"), (4, "updated")]
     assert rows_of(merged, "value", "action") == expected
+
+
+def test_histories_reach_python_a_few_megabytes_at_a_time(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(months: pa.Array) -> pa.Array:
+        return pa.array([months.nbytes] * len(months))
+
+    rows = spark.newSession().range(1_000_000).selectExpr(
+        "id div 400 AS economy_id",
+        "date_from_unix_date(int(id % 400)) AS obs_date",
+        "double(id) AS credit",
+        "0 AS target",
+    )
+    in_one_task = folds.histories(rows, ["credit"]).repartition(1)
+    assert in_one_task.select(F.max(batch_bytes("months"))).first()[0] < 5_000_000
