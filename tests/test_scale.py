@@ -274,3 +274,8 @@ def test_histories_reach_python_a_few_megabytes_at_a_time(spark):
     )
     in_one_task = folds.histories(rows, ["credit"]).repartition(1)
     assert in_one_task.select(F.max(batch_bytes("months"))).first()[0] < 5_000_000
+
+
+def test_differences_take_more_tasks_for_more_rows(spark, crowded_dir):
+    differences = events.indicator_event_difference(spark, crowded_dir)
+    assert_in_small_parts(differences, F.spark_partition_id())
