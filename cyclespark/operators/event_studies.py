@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from cyclespark.functions.dates import calendar_months
 from cyclespark.functions.numbers import rebase
 from cyclespark.operators.joins import asof_join, hand_out, series_of
-from cyclespark.operators.ordering import for_presentation, most_recent, presented, tasks_for
+from cyclespark.operators.ordering import (
+    for_presentation,
+    most_recent,
+    presented,
+    spread,
+    tasks_for,
+)
 from cyclespark.operators.selection import select_series
 from cyclespark.schemas import ECONOMY, SERIES
 from cyclespark.settings import DEFAULTS, Settings
@@ -43,7 +49,7 @@ def around_events(
     """
     day, event_day = F.col(date), F.col("event_date")
     in_time = Window.partitionBy(*on).orderBy(date)
-    linked = rows.repartition(tasks or tasks_for(rows), *on).withColumns(
+    linked = spread(rows, *on, tasks=tasks).withColumns(
         {"prior_date": F.lag(date).over(in_time), "prior_value": F.lag(value).over(in_time)}
     )
     # The rows are sorted by key already, and compress so well that Spark might broadcast them.

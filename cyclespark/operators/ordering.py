@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclespark.session import bound_scan_splits
 from cyclespark.sources.folders import materialize
 
 ROWS_PER_TASK = 1_000_000
@@ -23,6 +24,15 @@ def tasks_for(rows: DataFrame) -> int:
     return max(math.ceil(rows.count() / ROWS_PER_TASK), cores, MIN_TASKS)
 
 
+def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Shuffle the rows by key into ``tasks`` whose number by default grows with them.
+
+    A task that sends to more than 200 others buffers all its rows, so scans are kept small too.
+    """
+    bound_scan_splits(rows.sparkSession)
+    return rows.repartition(tasks or tasks_for(rows), *keys)
+
+
 def most_recent(rows: DataFrame, keys: Sequence[str], date: str = "obs_date") -> DataFrame:
     """The newest row of each key, null cells included. Dates must be unique within a key.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cyclespark.functions.dates import month_end, month_number, months_in, period_bounds
 from cyclespark.operators.joins import hand_out
-from cyclespark.operators.ordering import tasks_for
+from cyclespark.operators.ordering import spread
 from cyclespark.operators.selection import select_series, stack
 from cyclespark.schemas import ECONOMY, MONTH_KEY, SERIES
 from cyclespark.settings import DEFAULTS, Settings
@@ -167,4 +167,4 @@ def pivot_wide(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
         F.max(F.when(F.col("indicator_code") == code, F.col("value"))).alias(code.lower())
         for code in codes
     ]
-    return chosen.repartition(tasks_for(chosen), *ECONOMY).groupBy(*MONTH_KEY).agg(*values)
+    return spread(chosen, *ECONOMY).groupBy(*MONTH_KEY).agg(*values)

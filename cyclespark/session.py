@@ -19,6 +19,8 @@ RECOMMENDED = {
 }
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2**22
+SPLIT_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+SPLIT_BYTES = 2**23
 
 
 def build_session(
@@ -44,6 +46,16 @@ def bound_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def bound_scan_splits(spark: SparkSession) -> None:
+    """Keep the session's scan tasks small, unless it has a setting of its own for that.
+
+    Spark's default split of 128 MB holds some forty million readings. Plans run later, so the
+    setting has to stay.
+    """
+    if spark.conf.get(SPLIT_BYTES_SETTING, None) is None:
+        spark.conf.set(SPLIT_BYTES_SETTING, SPLIT_BYTES)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Session settings that hold inside the block only."""

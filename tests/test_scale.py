@@ -279,3 +279,26 @@ def test_histories_reach_python_a_few_megabytes_at_a_time(spark):
 def test_differences_take_more_tasks_for_more_rows(spark, crowded_dir):
     differences = events.indicator_event_difference(spark, crowded_dir)
     assert_in_small_parts(differences, F.spark_partition_id())
+
+
+@pytest.mark.parametrize("name", ["event_study_by_group", "pivot_wide"])
+def test_no_scan_task_sends_a_large_share_of_the_rows(spark, crowded_dir, folder, name):
+    data, copy = Snapshot(spark, crowded_dir), folder / "copy"
+    data.observations.repartition(30).write.parquet((copy / "fact_macro_observations.parquet").path)
+    data.indicator_groups.write.parquet((copy / "indicator_groups.parquet").path)
+    # Each file counts for 4 MB, and idle cores are no reason to split a scan.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+
+    assert QUERIES[name](session, copy.path).count() == 1200
+    scanned = Snapshot(session, copy.path).observations.groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in scanned.collect()]
+    assert sum(sizes) == 2400 and max(sizes) < 240
+
+
+def test_a_session_keeps_its_own_split_size(spark, crowded_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32m")
+    events.indicator_event_difference(session, crowded_dir)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
