@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cyclespark.functions.dates import as_of_date, calendar_months, elapsed_months, month_number
 from cyclespark.operators.joins import asof_join, hand_out
-from cyclespark.operators.ordering import most_recent
+from cyclespark.operators.ordering import most_recent, spread
 from cyclespark.operators.selection import Slice, names_where, select_series
 from cyclespark.schemas import ECONOMY
 from cyclespark.settings import DEFAULTS, INVERSION_FLAG, Settings
@@ -81,7 +81,8 @@ def episodes(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def recession_starts(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The events of every event study: the ``event_date`` on which each recession began."""
-    recessions = episodes(observations, settings).where(F.col("state") == RECESSION)
+    flags = spread(select_series(observations, [settings.regime]), *ECONOMY)
+    recessions = episodes(flags, settings).where(F.col("state") == RECESSION)
     return recessions.select(*ECONOMY, "episode_number", F.col("start_date").alias("event_date"))
 
 

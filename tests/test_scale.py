@@ -302,3 +302,9 @@ def test_a_session_keeps_its_own_split_size(spark, crowded_dir):
     session.conf.set("spark.sql.files.maxPartitionBytes", "32m")
     events.indicator_event_difference(session, crowded_dir)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+
+
+def test_recession_starts_are_found_by_more_tasks_for_more_rows(spark, crowded_dir):
+    starts = regimes.recession_starts(Snapshot(spark, crowded_dir).observations)
+    sizes = [row["count"] for row in starts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 40
