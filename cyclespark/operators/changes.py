@@ -18,14 +18,21 @@ REMOVED = "removed"
 KEPT = "kept"
 
 
-def overlapping(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def overlapping(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], *, exact: bool = True
+) -> DataFrame:
     """The stored rows within the dates that the incoming rows span for the same series.
 
     ``key`` is the series' columns followed by the date's. Only these rows can share a key with an
     incoming one. The spans are written down so that Spark knows their size: while they are small
     it filters the stored table where it lies. Beyond that, a bounded number of coarser spans does
     so, and only what they let through is shuffled.
+
+    Unless the result has to be ``exact``, the coarser spans do it alone. That shuffles no stored
+    row at any size, and also keeps the rows of series that share a bucket with an incoming one.
     """
+    if not exact:
+        return inside(stored, spans_of(incoming, stored, key), key)
     *series, date = key
     bounds = F.min(date).alias("first"), F.max(date).alias("last")
     spans = materialize(incoming.groupBy(*series).agg(*bounds), "spans")

@@ -36,6 +36,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of files up to which the session broadcasts a side of a join by itself."""
+    return max(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), 0)
+
+
 def bound_arrow_batches(spark: SparkSession) -> None:
     """Keep the session's Arrow batches small, unless it has a setting of its own for that.
 

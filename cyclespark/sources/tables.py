@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cyclespark.operators import changes as comparison
 from cyclespark.operators import spans
 from cyclespark.operators.changes import ACTION, INSERTED, REMOVED, UPDATED
 from cyclespark.operators.selection import conform, no_rows, stack
-from cyclespark.sources.folders import PENDING, Folder
+from cyclespark.session import broadcast_limit
+from cyclespark.sources.folders import PENDING, Folder, materialized
 from cyclespark.sources.formats import PARQUET, FileFormat
 
 # At so many folders, the changes are folded into one; or into the rows, if they weigh this share.
@@ -92,16 +94,7 @@ class Table:
     def read(self) -> DataFrame:
         """The table's rows as they are now."""
         version = self._version()
-        rows, changes = self._scan(self._row_folders(version), self.schema), self._changes(version)
-        if not changes.glob("*"):
-            return rows
-        if mask := self.mask():
-            masked, spared = (self._scan([folder], schema) for folder, schema in mask)
-            visible = stack([spans.outside(rows, masked, self.key), spared])
-        else:
-            visible = rows.join(self._hiding(changes), self.key, "left_anti")
-        latest = self._net_changes(changes).where(F.col(ACTION) != REMOVED)
-        return stack([visible, latest]).select(rows.columns)
+        return self._overlay(self._plain_rows(version), self._changes(version))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, in one step, and return them as written."""
@@ -138,13 +131,16 @@ class Table:
         self._on_write(self)
         return self._scan([written], self.schema)
 
-    def upsert(self, changes: DataFrame, label: str | None = None) -> DataFrame:
+    def upsert(
+        self, changes: DataFrame, label: str | None = None, *, nearby: DataFrame | None = None
+    ) -> DataFrame:
         """Insert or replace one row per key, all or none of them, and return them as written.
 
         The rows may bring the ``action`` that ``changes.compare`` gave them; those ``removed``
         take their key out of the table. Only the changes are written. Now and then they are folded
         together, so that a read never opens more than ``MAX_CHANGE_FOLDERS`` of them. Once they
-        hide many rows, a :meth:`mask` is written beside them.
+        hide many rows, a :meth:`mask` is written beside them. That scans the plain rows, unless the
+        caller has ``nearby`` all those in the spans of these changes and of the keys hidden so far.
         """
         if not self.key:
             raise ValueError(f"{self.folder.name} has no key to match changes by")
@@ -157,10 +153,31 @@ class Table:
                 written.move_to(target)
                 written = target
         self._fold_if_due()
-        self._mask_if_due()
+        self._mask_if_due(nearby)
         self._on_write(self)
         return self._scan_changes(written).drop(WRITE_NUMBER)
 
+    def merge(
+        self, incoming: DataFrame, label: str | None = None, keep_stored: Sequence[str] = ()
+    ) -> DataFrame:
+        """Upsert the rows that differ from the stored ones, and return them with their ``action``.
+
+        The plain rows are scanned once. Those near an incoming or a hidden key are written down,
+        and serve both the comparison and the next :meth:`mask`. ``incoming`` is read several times,
+        so it should lie in files. ``keep_stored`` is passed to ``changes.compare``.
+        """
+        if not self.key:
+            raise ValueError(f"{self.folder.name} has no key to match changes by")
+        version, key = self._version(), self.key
+        changes, incoming = self._changes(version), incoming.select(self.schema.names)
+        touched = stack([incoming.select(key), self._hiding(changes).select(key)])
+        in_reach = comparison.overlapping(self._plain_rows(version), touched, key, exact=False)
+        with materialized(in_reach, "nearby") as nearby:
+            current = self._overlay(nearby, changes)
+            stored = comparison.overlapping(current, incoming, key, exact=False)
+            compared = comparison.compare(incoming, stored, key, keep_stored=keep_stored)
+            return self.upsert(comparison.changed(compared), label, nearby=nearby)
+
     def compact(self) -> None:
         """Rewrite the table as plain files, with all changes folded in."""
         self.replace(self.read())
@@ -185,6 +202,18 @@ class Table:
         schema = StructType.fromDDL(f"span_bucket int, span_first {bound}, span_last {bound}")
         return [(folder / "spans", schema), (folder / "spared", self.schema)]
 
+    def _overlay(self, rows: DataFrame, changes: Folder) -> DataFrame:
+        """Lay the changes over plain rows."""
+        if not changes.glob("*"):
+            return rows
+        if mask := self.mask():
+            masked, spared = (self._scan([folder], schema) for folder, schema in mask)
+            visible = stack([spans.outside(rows, masked, self.key), spared])
+        else:
+            visible = rows.join(self._hiding(changes), self.key, "left_anti")
+        latest = self._net_changes(changes).where(F.col(ACTION) != REMOVED)
+        return stack([visible, latest]).select(rows.columns)
+
     def _write_rows(self, rows: DataFrame, target: Folder) -> None:
         rows = conform(rows, self.schema)
         in_order = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
@@ -228,12 +257,15 @@ class Table:
         self._write_changes(self._net_changes(changes), number, folded)
         pending.move_to(version / f"changes-{number:05d}")
 
-    def _mask_if_due(self) -> None:
+    def _mask_if_due(self, nearby: DataFrame | None) -> None:
+        """A mask that costs no scan is due as soon as reads without it would shuffle the table."""
         version, target = self._version(), self._mask_folder()
-        hiding = self._hiding(self._changes(version))
-        if target.exists() or not spans.too_many_to_broadcast(hiding):
+        changes = self._changes(version)
+        hiding = self._hiding(changes)
+        due_early = nearby is not None and self._hides_by_shuffle(changes)
+        if target.exists() or not (due_early or spans.too_many_to_broadcast(hiding)):
             return
-        rows = self._scan(self._row_folders(version), self.schema)
+        rows = self._plain_rows(version) if nearby is None else nearby
         pending = self.folder.temporary(PENDING)
         masked = spans.spans_of(hiding, rows, self.key)
         self._format.write(masked, (pending / "spans").path)
@@ -243,6 +275,11 @@ class Table:
         if self._is_heavy(target / "spared"):
             self.compact()
 
+    def _hides_by_shuffle(self, changes: Folder) -> bool:
+        """Whether the files of the hidden keys are too large for the session to broadcast."""
+        hiding = changes.glob(f"*/{ACTION}={UPDATED}") + changes.glob(f"*/{ACTION}={REMOVED}")
+        return sum(folder.size() for folder in hiding) > broadcast_limit(self.folder.spark)
+
     def _is_heavy(self, files: Folder) -> bool:
         """Whether so much lies beside the plain rows that they had better be rewritten."""
         plain = sum(folder.size() for folder in self._row_folders(self._version()))
@@ -272,6 +309,9 @@ class Table:
         origin = [self._origin] if self._starts_from_origin(version) else []
         return origin + version.glob("rows/*")
 
+    def _plain_rows(self, version: Folder) -> DataFrame:
+        return self._scan(self._row_folders(version), self.schema)
+
     def _labelled(self, kind: str, label: str | None) -> Folder | None:
         found = self.folder.glob(f"[0-9]*/{kind}/[0-9]*.{label}") if label else []
         return found[0] if found else None

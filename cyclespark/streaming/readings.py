@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cyclespark import schemas
 from cyclespark.functions.numbers import single_bit
-from cyclespark.operators import changes
 from cyclespark.operators.joins import series_directory
 from cyclespark.operators.vintages import newest_releases, release
 from cyclespark.schemas import SERIES
@@ -37,21 +36,14 @@ class MergedObservations(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         unknown = stream.join(self._indicators, SERIES, "left_anti")
+        winners = newest_releases(stream).join(series_directory(self._indicators), SERIES)
         return {
-            "merge": self._on_updates(newest_releases(stream), self._merge),
+            "merge": self._on_updates(winners, self._merge),
             "set_aside": appending_to(unknown, self.folder / "unknown_series"),
         }
 
     def _merge(self, winners: DataFrame, label: str) -> None:
-        table = self.table
-        incoming = winners.join(series_directory(self._indicators), SERIES)
-        compared = changes.compare(
-            incoming.select(table.schema.names),
-            changes.overlapping(table.read(), winners, table.key),
-            table.key,
-            keep_stored=["indicator_id"],
-        )
-        table.upsert(changes.changed(compared), label)
+        self.table.merge(winners, label, keep_stored=["indicator_id"])
 
     def read(self) -> DataFrame:
         return self.table.read()
