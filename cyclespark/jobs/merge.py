Let the views of serve_sql_views share their scans of the observations

Symptom: Counting the six views scanned the observations six times, and after a merge they shuffled the stored rows to hide the revised ones.
Evidence: On 15.4 million observations the query read 206,484,238 rows and shuffled 965 MB. The newest reading of each series was found twice, the regime was scanned twice because joins pushed a not-null filter into one copy, and the revised keys had neither a broadcast nor a mask.
Fix: v_indicator_change takes its newest readings from v_latest_indicator_values, the event studies join the episodes without filtering them, and the merge goes through Table.merge, which leaves a mask. Reading the earlier levels of v_indicator_change on its own now takes two scans instead of one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1564 -> 1002 s, shuffle 4.88 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 3.05 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 754 -> 310 MB; at 6 GB of input CPU 7222 -> 4220 s, shuffle 34.82 -> 24.15 GB, spill 0.00 -> 0.00 GB, read 30.33 -> 19.24 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 807 -> 807 MB; with hot keys, at 1 GB of input CPU 1491 -> 955 s, shuffle 4.47 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 3.24 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 754 -> 218 MB.

@@ -62,9 +62,7 @@ def merge_prices(warehouse: Warehouse, market_bars: DataFrame, run: Run) -> Data
 
 def _merge(table: Table, incoming: DataFrame, keep_stored: Sequence[str] = ()) -> DataFrame:
     incoming = materialize(incoming.select(table.schema.names), "incoming")
-    stored = changes.overlapping(table.read(), incoming, table.key)
-    compared = changes.compare(incoming, stored, table.key, keep_stored=keep_stored)
-    return table.upsert(changes.changed(compared))
+    return table.merge(incoming, keep_stored=keep_stored)
 
 
 def refresh_histories(warehouse: Warehouse, series_values: DataFrame, run: Run) -> DataFrame:

@@ -15,11 +15,7 @@ aged AS (
 ),
 levels AS (
   SELECT
-    economy_id,
-    indicator_code,
-    max_by(indicator_id, obs_date) AS indicator_id,
-    max(obs_date) AS obs_date,
-    max_by(value, obs_date) AS current_value,
+    struct(economy_id, indicator_code) AS series,
     max_by(value, obs_date) FILTER (WHERE months_back = 1) AS previous_month_value,
     max_by(value, obs_date) FILTER (WHERE months_back = 3) AS previous_quarter_value,
     max_by(value, obs_date) FILTER (WHERE months_back = 12) AS previous_year_value,
@@ -27,13 +23,17 @@ levels AS (
     max_by(value, obs_date) FILTER (WHERE months_back = 60) AS previous_5years_value,
     max_by(value, obs_date) FILTER (WHERE months_back = 120) AS previous_10years_value
   FROM aged
-  WHERE months_back IN (0, 1, 3, 12, 36, 60, 120)
-  GROUP BY economy_id, indicator_code
+  WHERE months_back IN (1, 3, 12, 36, 60, 120)
+  GROUP BY series
 )
 SELECT
-  levels.economy_id,
-  levels.indicator_code,
+  economy_id,
+  indicator_code,
   indicator_name,
-  levels.* EXCEPT (economy_id, indicator_code, indicator_id)
-FROM levels
-JOIN {warehouse}.dim_indicators ON dim_indicators.indicator_id = levels.indicator_id
+  obs_date,
+  value AS current_value,
+  levels.* EXCEPT (series)
+FROM {warehouse}.v_latest_indicator_values
+-- An outer join on a unique key, so that a query that asks for no earlier level ranks nothing.
+-- Inside a struct, null matches null.
+LEFT JOIN levels ON series = struct(economy_id, indicator_code)

@@ -11,7 +11,8 @@ series AS (
   GROUP BY economy_id, indicator_code
 ),
 series_events AS (
-  -- Salted, as one economy may own a large share of all series.
+  -- Salted, as one economy may own a large share of all series. The null-safe match puts no filter
+  -- on the episodes, so all views of one query share one scan of the regime.
   SELECT series.economy_id, indicator_code, episode_number, start_date AS event_date
   FROM series
   JOIN (
@@ -19,8 +20,8 @@ series_events AS (
     FROM {warehouse}.v_economic_cycle_episodes
     WHERE state = 1
   ) AS recessions
-    ON recessions.economy_id = series.economy_id AND salt = pmod(hash(indicator_code), 16)
-  WHERE first_date <= start_date
+    ON recessions.economy_id <=> series.economy_id AND salt = pmod(hash(indicator_code), 16)
+  WHERE series.economy_id IS NOT NULL AND first_date <= start_date
 ),
 linked AS (
   SELECT *, lag(obs_date) OVER in_time AS prior_date, lag(value) OVER in_time AS prior_value

@@ -6,7 +6,8 @@ WITH traded AS (
   GROUP BY ticker
 ),
 ticker_events AS (
-  -- Salted, as one economy may own a large share of all tickers.
+  -- Salted, as one economy may own a large share of all tickers. The null-safe match puts no filter
+  -- on the episodes, so all views of one query share one scan of the regime.
   SELECT dim_tickers.economy_id, episode_number, start_date AS event_date, ticker
   FROM {warehouse}.dim_tickers
   JOIN traded USING (ticker)
@@ -15,8 +16,8 @@ ticker_events AS (
     FROM {warehouse}.v_economic_cycle_episodes
     WHERE state = 1
   ) AS recessions
-    ON recessions.economy_id = dim_tickers.economy_id AND salt = pmod(hash(ticker), 16)
-  WHERE first_date <= start_date
+    ON recessions.economy_id <=> dim_tickers.economy_id AND salt = pmod(hash(ticker), 16)
+  WHERE dim_tickers.economy_id IS NOT NULL AND first_date <= start_date
 ),
 linked AS (
   SELECT
