Hold fewer rows in each task of feature_correlations

Symptom: The tasks that sort the monthly panel and those that group the features by month grew with the input until they spilled.
Evidence: On 15.4 million observations the panel was sorted in the session's 12 partitions, with 117 MB in a task. All series, not only the four features, were grouped by economy and month: 7,859,259 groups, with 84 MB in a task.
Fix: The panel is sorted in one task per million observations, and months without a value are dropped before packing. Only the features are grouped by month; the calendar comes from each series' first and last date, which are now computed once for both panels.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 952 -> 769 s, shuffle 6.19 -> 5.64 GB, spill 0.54 -> 0.00 GB, read 1.18 -> 1.12 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 570 -> 202 MB; at 6 GB of input CPU 4116 -> 3259 s, shuffle 38.23 -> 34.16 GB, spill 7.40 -> 0.00 GB, read 7.06 -> 6.70 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 941 -> 805 s, shuffle 6.19 -> 5.64 GB, spill 0.56 -> 0.00 GB, read 1.30 -> 1.21 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 570 -> 202 MB.

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclespark.modelling.solvers import TICK_TOLERANCE, TICKS_PER_UNIT, TOO_FINE
-from cyclespark.operators.panels import beside_months, monthly_panel, wide_panel
+from cyclespark.operators.ordering import tasks_for
+from cyclespark.operators.panels import beside_months, monthly_panel, on_full_calendar, wide_panel
 from cyclespark.schemas import ECONOMY, SERIES
 from cyclespark.settings import DEFAULTS, Settings
 
@@ -170,9 +171,11 @@ def feature_correlations(observations: DataFrame, settings: Settings = DEFAULTS)
         spread = F.sqrt(co_moment(own, own) * co_moment(other, other))
         pearson = F.try_divide(co_moment(own, other), spread)
         bounded = F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)
+        # A filter on the code would reach only some readers of the series' ends, and cost a scan.
+        months = F.when(F.col("indicator_code") != code, F.count(other))
         return F.struct(
             F.lit(code).alias("feature"),
-            F.count(other).alias("months"),
+            months.alias("months"),
             bounded.alias("correlation"),
         )
 
@@ -181,12 +184,14 @@ def feature_correlations(observations: DataFrame, settings: Settings = DEFAULTS)
         column: (F.col(column) - F.first(column).over(newest_first)).cast("double")
         for column in map(str.lower, codes)
     }
-    features = wide_panel(observations, codes, settings).withColumns(moves)
+    features = wide_panel(on_full_calendar(observations, codes), codes, settings).withColumns(moves)
+    # A task holds its readings and the months that they fill at once, so tasks are sized by rows.
+    panel = monthly_panel(observations, settings, tasks=tasks_for(observations))
     return (
-        beside_months(monthly_panel(observations, settings), features)
+        beside_months(panel.where(F.col("value").isNotNull()), features)
         .withColumn("move", (F.col("value") - F.col("last_value")).cast("double"))
         .groupBy(*SERIES)
         .agg(F.array(*map(against, codes)).alias("pairs"))
         .select(*SERIES, F.inline("pairs"))
-        .where((F.col("months") > 0) & (F.col("feature") != F.col("indicator_code")))
+        .where(F.col("months") > 0)
     )

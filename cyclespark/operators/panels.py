@@ -33,19 +33,34 @@ def calendars(observations: DataFrame) -> DataFrame:
     )
 
 
+def series_ends(observations: DataFrame) -> DataFrame:
+    """One row per series, with its first and last date as ``ends``."""
+    ends = F.array(F.min("obs_date"), F.max("obs_date")).alias("ends")
+    return observations.groupBy(*SERIES).agg(ends)
+
+
+def on_full_calendar(observations: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """The rows of these series, and rows without a value that keep every calendar's length."""
+    ends = series_ends(observations).select(*SERIES, F.explode("ends").alias("obs_date"))
+    return stack([select_series(observations, codes), ends])
+
+
 def reading_spans(
-    observations: DataFrame, include: Sequence[str] | None = None, exclude: Sequence[str] = ()
+    observations: DataFrame,
+    include: Sequence[str] | None = None,
+    exclude: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Cut each series' calendar into spans, ``from_month`` to ``to_month``, of one reading each.
 
     A span starts in the month of a reading that is the last of that month, and ends before the
     month of the next. The months before the first reading form a span without date and value.
     Two markers per series stand for the calendar's ends, so the readings are shuffled only once.
+    They are sorted in so many ``tasks``; by default Spark chooses.
     """
     # The series and the calendars come from one aggregate. Both read all of its columns, which
     # lets Spark compute it once.
-    ends = F.array(F.min("obs_date"), F.max("obs_date")).alias("ends")
-    series = observations.groupBy(*SERIES).agg(ends)
+    series = series_ends(observations)
     economies = calendars(series.withColumn("obs_date", F.explode("ends")))
     first = F.least("first_month", month_number(F.array_min("ends")))
     markers = hand_out(select_series(series, include, exclude), economies).select(
@@ -55,9 +70,10 @@ def reading_spans(
     readings = chosen.where(F.col("value").isNotNull()).select(
         *SERIES, month_number("obs_date").alias("from_month"), "obs_date", "value"
     )
+    rows = stack([readings, markers])
     in_time = Window.partitionBy(*SERIES).orderBy("from_month", F.asc_nulls_first("obs_date"))
     return (
-        stack([readings, markers])
+        (spread(rows, *SERIES, tasks=tasks) if tasks else rows)
         .withColumn("to_month", F.lead("from_month").over(in_time) - 1)
         .where(F.col("from_month") <= F.col("to_month"))
     )
@@ -81,13 +97,15 @@ def monthly_panel(
     settings: Settings = DEFAULTS,
     include: Sequence[str] | None = None,
     exclude: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per series and month end of the panel, with the latest value known by then.
 
     Values are carried forward without limit, also from before the panel's start. ``include`` and
-    ``exclude`` choose series codes; the calendar is always that of all series.
+    ``exclude`` choose series codes; the calendar is always that of all series. The series are
+    spread over so many ``tasks``; by default Spark chooses.
     """
-    spans = reading_spans(observations, include, exclude)
+    spans = reading_spans(observations, include, exclude, tasks)
     in_panel = months_in(F.greatest("from_month", first_panel_month(settings)), F.col("to_month"))
     return spans.withColumn("month", F.explode(in_panel)).select(
         *SERIES, month_end("month").alias("obs_date"), "value"
